@@ -1,0 +1,85 @@
+"""The state of each series as sales arrive: its next day's features and its remaining stock."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.functions.history import HISTORY_ROWS, history_features
+from shelfcast.operators.cleaning import valid_sales, winning_sales
+from shelfcast.operators.series import latest_rows
+from shelfcast.operators.stock import sales_since_count, stock_positions, usable_stock
+from shelfcast.plans.workspace import Workspace
+from shelfcast.schemas import SALES, SALES_PRECEDENCE, SERIES, SERIES_DAY, STOCK
+from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.folders import materialize
+from shelfcast.sources.tables import StoredTable
+from shelfcast.streaming.runner import Stream
+
+
+def stream_next_step_features(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Keep every series' next-day lag and rolling features current as sales arrive, ready for scoring.
+
+    Each row of ``live_features/series`` carries the winning rows of its 30 latest dates. That is all the state
+    there is: days are only ever added, so one that has dropped out can never matter again.
+    """
+    workspace = Workspace(spark, input_dir, output_dir, settings)
+    stream = Stream(workspace, "live_features")
+    states = StoredTable(stream.folder / "series", SERIES)
+    newest = StoredTable(stream.folder / "latest_batch")
+    masters = workspace.masters
+
+    def apply_batch(sales: DataFrame, _: int) -> None:
+        days = _latest_days(valid_sales(sales, masters))
+        if states.is_complete():
+            arrived = newest.replace(days)
+            tracked = states.read(matching=arrived.select(*SERIES)).select(*SERIES, F.inline("days"))
+            days = _latest_days(tracked.unionByName(arrived).repartition(*SERIES))
+        states.upsert(_series_states(days))
+
+    stream.run(stream.read(SALES), apply_batch)
+    return states.read().drop("days")
+
+
+def stream_stock_position(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run counted stock down as sales arrive, and flag the series that have sold out since their count.
+
+    Only sales after a count are kept, in a ledger. The series that a batch touches are worked out again from
+    it into ``live_stock/positions``, so a correction can move a sold-out date or withdraw it.
+    """
+    workspace = Workspace(spark, input_dir, output_dir, settings)
+    stream = Stream(workspace, "live_stock")
+    ledger = StoredTable(stream.folder / "ledger", SERIES_DAY, SALES_PRECEDENCE)
+    positions = StoredTable(stream.folder / "positions", SERIES)
+    counts = materialize(usable_stock(workspace.inputs.read(STOCK)).where(F.isnotnull("inventory_date")))
+    masters = workspace.masters
+
+    def apply_batch(sales: DataFrame, _: int) -> None:
+        arrived = ledger.upsert(winning_sales(sales_since_count(valid_sales(sales, masters), counts)))
+        due = counts.join(arrived, SERIES, "left_semi") if positions.is_complete() else counts
+        positions.upsert(stock_positions(due, ledger.read(matching=due.select(*SERIES))))
+
+    stream.run(stream.read(SALES), apply_batch)
+    return positions.read()
+
+
+def _latest_days(valid: DataFrame) -> DataFrame:
+    return latest_rows(winning_sales(valid), HISTORY_ROWS)
+
+
+def _series_states(days: DataFrame) -> DataFrame:
+    """One row per series with its tracked ``days`` and, once there are 30 of them, the features of its next day."""
+    full_history = F.when(F.col("history_rows") == HISTORY_ROWS, F.col("days.qty").cast("array<double>"))
+    return (
+        days.groupBy(*SERIES)
+        .agg(
+            F.max("date").alias("last_date"),
+            F.count("*").cast("int").alias("history_rows"),
+            F.sort_array(F.collect_list(F.struct("date", *SALES_PRECEDENCE))).alias("days"),
+        )
+        .withColumn("history", full_history)
+        .withColumns(history_features())
+        .drop("history")
+    )
