@@ -16,6 +16,7 @@ from shelfcast.functions.dates import WEEKDAY, day_type
 from shelfcast.functions.values import look_up
 from shelfcast.operators.sales_analysis import sums
 from shelfcast.schemas import NO_PROMOTION_ID, SERIES
+from shelfcast.session import small_table
 from shelfcast.sources.folders import materialize
 
 log = logging.getLogger(__name__)
@@ -48,9 +49,8 @@ def fit_demand_factors(dataset: DataFrame) -> DataFrame:
             break
         last_step = step
     else:
-        log.warning("demand factors still move by %.2g after %d passes; the data barely determine some", step, MAX_PASSES)
-    log.debug("passes %d", _)
-    return dataset.sparkSession.createDataFrame(_relative_factors(cells, factors), RESULT_SCHEMA)
+        log.warning("demand factors still move by %.2g after %d passes", step, MAX_PASSES)
+    return small_table(dataset.sparkSession, _relative_factors(cells, factors), RESULT_SCHEMA)
 
 
 def _cells_per_series(dataset: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import NotEnoughDataError
 from shelfcast.models.inputs import MODEL_COLUMNS, NUMERIC_INPUTS, TARGET, TEXT_INPUTS, value_counts
 from shelfcast.schemas import SERIES_DAY
-from shelfcast.session import run_together
+from shelfcast.session import run_together, small_table
 from shelfcast.settings import ForestSettings
 from shelfcast.sources.folders import Location, scratch_folder
 from shelfcast.sources.tables import StoredTable
@@ -32,10 +32,10 @@ from shelfcast.sources.tables import StoredTable
 NUMERIC_PREFIX = "numeric__"
 INDICATOR_PREFIX = "categorical__"
 
-# Groves make training cheaper and scoring dearer, so there are more of them only when there are many rows.
+# Groves make training cheaper and scoring dearer, so there are more than usual only when there are many rows.
 USUAL_GROVES, MOST_GROVES = 8, 20
-LEAST_ROWS_PER_GROVE = 500
-ROWS_PER_TASK = 250_000
+LEAST_ROWS_PER_GROVE, AMPLE_ROWS_PER_GROVE = 500, 100_000
+ROWS_PER_TASK, MOST_TASKS_PER_GROVE = 500_000, 5_000
 
 
 @dataclass(frozen=True)
@@ -54,27 +54,24 @@ class Forest:
         for grove in self.groves:
             scored = grove.transform(scored)
         votes = " + ".join(f"{trees} * _vote_{number}" for number, trees in enumerate(self.tree_counts))
-        return scored.selectExpr(*rows.columns, f"({votes}) / {sum(self.tree_counts)} AS prediction")
+        return scored.select(*rows.columns, F.expr(f"({votes}) / {sum(self.tree_counts)} AS prediction"))
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the reduction in squared error, averaged over the trees. They add up to 1."""
         shares = Counter()
         for grove, trees in zip(self.groves, self.tree_counts):
-            *indicators, _, model = grove.stages
-            names = [NUMERIC_PREFIX + name for name in NUMERIC_INPUTS] + (indicators[0].vocabulary if indicators else [])
-            shares.update(dict(zip(names, trees * model.featureImportances.toArray())))
+            *encoders, _, model = grove.stages
+            names = [NUMERIC_PREFIX + name for name in NUMERIC_INPUTS]
+            names += [name for encoder in encoders for name in encoder.vocabulary]
+            shares.update(dict(zip(names, trees * model.featureImportances.toArray(), strict=True)))
         total = sum(shares.values()) or 1.0
         return {name: float(share / total) for name, share in shares.items()}
 
     def save(self, folder: Location) -> None:
         """Store the trees with their input encoding, replacing an earlier forest in ``folder``."""
-
-        def save_groves(_: DataFrame) -> None:
-            paths = (_grove_path(folder, number) for number in range(len(self.groves)))
-            run_together(folder.spark, [partial(grove.save, path) for grove, path in zip(self.groves, paths)])
-
-        numbers = folder.spark.range(len(self.groves), numPartitions=1).toDF("grove")
-        StoredTable(folder).replace(numbers, finish=save_groves)
+        saves = [partial(grove.save, _grove_path(folder, number)) for number, grove in enumerate(self.groves)]
+        contents = small_table(folder.spark, list(enumerate(self.tree_counts)), "grove int, trees int")
+        StoredTable(folder).replace(contents, finish=lambda _: run_together(folder.spark, saves))
 
     @classmethod
     def load(cls, folder: Location) -> "Forest":
@@ -89,32 +86,35 @@ def fit_forest(train: DataFrame, settings: ForestSettings) -> Forest:
     row_count = train.count()
     if not row_count:
         raise NotEnoughDataError("there are no feature rows to train on")
-    wanted = min(max(USUAL_GROVES, row_count // ROWS_PER_TASK), MOST_GROVES)
-    groves = max(1, min(wanted, settings.trees, row_count // LEAST_ROWS_PER_GROVE))
+    groves = _grove_count(row_count, settings.trees)
+    tasks_per_grove = min(ceil(row_count / groves / ROWS_PER_TASK), MOST_TASKS_PER_GROVE)
     indicators, patches = run_together(
         spark,
         [
             partial(_indicator_names, train, settings.min_leaf_share * row_count),
-            partial(deal_rows, train, groves, ceil(row_count / groves / ROWS_PER_TASK), settings.seed),
+            partial(deal_rows, train, groves, tasks_per_grove, settings.seed),
         ],
     )
-    fits = [
-        partial(_fit_grove, number, rows, indicators[number::groves], len(range(number, settings.trees, groves)), settings)
-        for number, rows in enumerate(patches)
-    ]
-    return Forest(run_together(spark, fits))
+
+    def fit(number: int) -> PipelineModel:
+        trees = len(range(number, settings.trees, groves))
+        return _fit_grove(number, patches[number], indicators[number::groves], trees, settings)
+
+    return Forest(run_together(spark, [partial(fit, number) for number in range(groves)]))
 
 
 def deal_rows(train: DataFrame, groves: int, tasks_per_grove: int, seed: int) -> list[DataFrame]:
-    """Split ``train`` at random into one stored table per grove. Together they hold every row once."""
-    spark = train.sparkSession
-    folder = scratch_folder(spark) / "patches"
+    """Split ``train`` at random into one stored table per grove. Together they hold every row once.
+
+    Rows are stored by level of demand, so neighbours take the same way down a tree and find it in the CPU cache.
+    """
+    folder = scratch_folder(train.sparkSession) / "patches"
     tasks = groves * tasks_per_grove
     lot = F.xxhash64(F.lit(seed), *SERIES_DAY)
     rows = train.select(*MODEL_COLUMNS, F.pmod(lot, groves).cast("int").alias("grove"))
-    shuffled = rows.repartitionById(tasks, F.pmod(lot, tasks).cast("int")).sortWithinPartitions("grove", lot)
-    shuffled.write.partitionBy("grove").parquet(folder.path)
-    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    dealt = rows.repartitionById(tasks, F.pmod(lot, tasks).cast("int"))
+    dealt.sortWithinPartitions("grove", "rolling_mean_14", lot).write.partitionBy("grove").parquet(folder.path)
+    stored = train.sparkSession.read.schema(rows.schema).parquet(folder.path)
     return [stored.where(F.col("grove") == number).coalesce(tasks_per_grove) for number in range(groves)]
 
 
@@ -122,7 +122,12 @@ def most_important_inputs(spark: SparkSession, forest: Forest, count: int = 30)
     """The ``count`` inputs that the forest relies on most, ranked from 1; ties go by name."""
     ranking = sorted(forest.importances().items(), key=lambda entry: (-entry[1], entry[0]))[:count]
     rows = [(rank, name, share) for rank, (name, share) in enumerate(ranking, start=1)]
-    return spark.createDataFrame(rows, "importance_rank int, feature string, importance double").coalesce(1)
+    return small_table(spark, rows, "importance_rank int, feature string, importance double")
+
+
+def _grove_count(row_count: int, trees: int) -> int:
+    wanted = min(max(USUAL_GROVES, row_count // AMPLE_ROWS_PER_GROVE), MOST_GROVES)
+    return max(1, min(wanted, trees, row_count // LEAST_ROWS_PER_GROVE))
 
 
 def _grove_path(folder: Location, number: int) -> str:
@@ -136,19 +141,20 @@ def _indicator_names(train: DataFrame, least_rows: float) -> list[str]:
 
 def _with_raw_inputs(rows: DataFrame) -> DataFrame:
     """Add the numeric inputs as one vector and the text inputs as the names of their indicators."""
-    numbers = ", ".join(f"double({name})" for name in NUMERIC_INPUTS)
-    names = ", ".join(f"'{INDICATOR_PREFIX}{name}_' || {name}" for name in TEXT_INPUTS)
-    vector = array_to_vector(F.expr(f"array({numbers})"))
-    inputs = rows.withColumns({"_numbers": vector, "_names": F.expr(f"array({names})")})
+    numbers = F.expr(f"array({', '.join(f'double({name})' for name in NUMERIC_INPUTS)})")
+    names = F.array(*(F.expr(f"'{INDICATOR_PREFIX}{name}_' || {name}") for name in TEXT_INPUTS))
+    inputs = rows.withColumns({"_numbers": array_to_vector(numbers), "_names": names})
     return VectorSizeHint(inputCol="_numbers", size=len(NUMERIC_INPUTS), handleInvalid="optimistic").transform(inputs)
 
 
-def _fit_grove(number: int, rows: DataFrame, indicators: list[str], trees: int, settings: ForestSettings) -> PipelineModel:
-    encoders = [CountVectorizerModel.from_vocabulary(indicators, "_names", f"_indicators_{number}")] if indicators else []
-    parts = ["_numbers", *(encoder.getOutputCol() for encoder in encoders)]
-    stages = [*encoders, VectorAssembler(inputCols=parts, outputCol=f"_inputs_{number}")]
+def _fit_grove(
+    number: int, rows: DataFrame, indicators: list[str], trees: int, settings: ForestSettings
+) -> PipelineModel:
+    flags, vector = f"_flags_{number}", f"_inputs_{number}"
+    encoders = [CountVectorizerModel.from_vocabulary(indicators, "_names", flags)] if indicators else []
+    assembler = VectorAssembler(inputCols=["_numbers", flags] if indicators else ["_numbers"], outputCol=vector)
     learner = RandomForestRegressor(
-        featuresCol=f"_inputs_{number}",
+        featuresCol=vector,
         labelCol=TARGET,
         predictionCol=f"_vote_{number}",
         numTrees=trees,
@@ -158,4 +164,8 @@ def _fit_grove(number: int, rows: DataFrame, indicators: list[str], trees: int,
         minWeightFractionPerNode=settings.min_leaf_share,
         seed=settings.seed + number,
     )
-    return PipelineModel([*stages, learner.fit(PipelineModel(stages).transform(_with_raw_inputs(rows)))])
+    examples = PipelineModel([*encoders, assembler]).transform(_with_raw_inputs(rows)).select(TARGET, vector).persist()
+    try:
+        return PipelineModel([*encoders, assembler, learner.fit(examples)])
+    finally:
+        examples.unpersist()

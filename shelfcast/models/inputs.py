@@ -45,7 +45,7 @@ class Scaling:
     def standardized(self) -> dict[str, Column]:
         """Each numeric input as a double, with true as 1, minus its centre and over its scale."""
         return {
-            name: F.expr(f"(double({name}) - ({self.centers[name]!r}D)) / {self.scales[name]!r}D")
+            name: F.expr(f"(double({name}) - double('{self.centers[name]}')) / double('{self.scales[name]}')")
             for name in NUMERIC_INPUTS
         }
 
@@ -61,7 +61,8 @@ def indicator_slots(train: DataFrame) -> DataFrame:
 
     The numbering is a table rather than a list in memory, because it grows with the catalogue.
     """
-    values = value_counts(train, TEXT_INPUTS).withColumn("input_no", F.array_position(F.lit(TEXT_INPUTS), F.col("input")))
+    input_no = F.array_position(F.lit(TEXT_INPUTS), F.col("input"))
+    values = value_counts(train, TEXT_INPUTS).withColumn("input_no", input_no)
     numbered = with_running_totals(values, ["input_no", "value"], {"place": F.lit(1)})
     return materialize(
         numbered.selectExpr("input", "value", "int(place - 1) AS slot", "int(place_overall) AS slot_count")

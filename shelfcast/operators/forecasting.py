@@ -83,13 +83,14 @@ def future_days(series: DataFrame, last_date: date | None, horizon_days: int) ->
     return rows.withColumns(no_promotion()).withColumns(known_features())
 
 
-def inputs_of_day(states: DataFrame, horizon_day: int, promotion: Mapping[str, Column]) -> DataFrame:
-    """``states`` with every model input of the day that lies ``horizon_day`` days after their origin."""
-    return (
-        states.withColumn("date", F.date_add("origin_date", horizon_day))
-        .withColumns(promotion)
-        .withColumns({**known_features(), **history_features()})
-    )
+def next_day_inputs(tails: DataFrame, last_date: date | None) -> DataFrame:
+    """Every model input of the day after ``last_date``, for each series with a full history."""
+    next_day = _on_day(starting_states(tails, date_literal(last_date)), 1, no_promotion())
+    return next_day.withColumns({**known_features(), **history_features()})
+
+
+def _on_day(states: DataFrame, horizon_day: Column | int, promotion: Mapping[str, Column]) -> DataFrame:
+    return states.withColumn("date", F.date_add("origin_date", horizon_day)).withColumns(promotion)
 
 
 def roll_forward(
@@ -100,22 +101,19 @@ def roll_forward(
     A prediction is raised to 0 and taken to two decimals before it joins the history of the following day.
     """
     carried = [name for name in states.columns if name != "history"]
+    features = {**known_features(), **history_features()}
     quantity = F.col("forecast_qty")
     forecast = to_cents(F.greatest("prediction", F.lit(0.0)))
     advanced = [advance_history(quantity).alias("history"), F.array_append("path", quantity).alias("path")]
     states = states.withColumn("path", F.array().cast("array<double>"))
     for day in range(1, horizon_days + 1):
-        scored = predict(inputs_of_day(states, day, promotion))
+        scored = predict(_on_day(states, day, promotion).withColumns(features))
         states = scored.withColumn("forecast_qty", forecast).select(*carried, *advanced)
         if day % DAYS_PER_PLAN == 0 and day < horizon_days:
             states = materialize(states)
     # The outer variant keeps Spark from inferring a filter on the path, which would repeat every prediction.
-    days = states.select(*carried, F.posexplode_outer("path").alias("horizon_day", "forecast_qty"))
-    return (
-        days.withColumn("horizon_day", F.col("horizon_day") + 1)
-        .withColumn("date", F.date_add("origin_date", "horizon_day"))
-        .withColumns(promotion)
-    )
+    days = states.select(*carried, F.posexplode_outer("path").alias("step", "forecast_qty"))
+    return _on_day(days.withColumn("horizon_day", F.col("step") + 1).drop("step"), F.col("horizon_day"), promotion)
 
 
 def _forecast_revenue() -> Column:

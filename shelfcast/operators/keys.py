@@ -18,14 +18,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], keep: int = 1) -> DataFrame:
-    """For each key, the ``keep`` rows that are greatest in the ``order`` columns.
+def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the row that is greatest in the ``order`` columns.
 
     Spark plans the rank filter as a group limit on both sides of the shuffle. The key's hash leads the
     window, which lets the two sorts compare one number instead of several strings.
     """
     places = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*(F.desc(name) for name in order))
-    return rows.withColumn("_place", F.row_number().over(places)).where(F.col("_place") <= keep).drop("_place")
+    return rows.withColumn("_place", F.row_number().over(places)).where("_place = 1").drop("_place")
 
 
 def undisputed_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

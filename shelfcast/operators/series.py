@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_literal, first_of_last_days, week_start
 from shelfcast.operators.features import series_by_date
-from shelfcast.operators.keys import greatest_per_key
 from shelfcast.schemas import NO_PROMOTION_ID, SERIES
 
 
-def last_date_of(rows: DataFrame) -> date | None:
+def last_date_of(rows: DataFrame, column: Column | str = "date") -> date | None:
     """The latest date in a table; ``None`` if it has no rows."""
-    return rows.agg(F.max("date")).first()[0]
+    return rows.agg(F.max(column)).first()[0]
 
 
 def latest_rows(rows: DataFrame, count: int) -> DataFrame:
-    """The ``count`` latest rows of every series."""
-    return greatest_per_key(rows, SERIES, ["date"], keep=count)
+    """The ``count`` latest rows of every series. They stay partitioned by series for whatever groups them next."""
+    latest_first = Window.partitionBy(*SERIES).orderBy(F.desc("date"))
+    return rows.withColumn("_place", F.row_number().over(latest_first)).where(F.col("_place") <= count).drop("_place")
 
 
 def from_latest_row(*columns: str) -> Column:

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.history import HISTORY_ROWS
 from shelfcast.operators.features import with_history_features
 from shelfcast.operators.forecasting import future_days, next_day_features, series_tails
 from shelfcast.operators.series import absent_runs, demand_of_last_days, fill_absent_days, last_date_of, weekly_totals
 from shelfcast.plans.preparation.dataset import dataset_of, last_sales_date, latest_dataset_rows
 from shelfcast.plans.workspace import Workspace
 from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.folders import materialize
 
 
 def daily_panel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,12 +44,12 @@ def recent_demand(
 
 def next_step_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each series' starting state for a forecast: its last 30 quantities and the features of its next day."""
-    return next_day_features(series_tails(dataset_of(Workspace(spark, input_dir, output_dir))))
+    return next_day_features(series_tails(latest_dataset_rows(Workspace(spark, input_dir, output_dir), HISTORY_ROWS)))
 
 
 def future_rows(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Lay out the next seven days of every series with all model inputs that are known in advance."""
-    series = latest_dataset_rows(Workspace(spark, input_dir, output_dir, settings), 1)
+    series = materialize(latest_dataset_rows(Workspace(spark, input_dir, output_dir, settings), 1))
     return future_days(series, last_date_of(series), settings.horizon_days)

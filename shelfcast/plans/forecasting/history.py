@@ -8,25 +8,34 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.history import HISTORY_ROWS
 from shelfcast.operators.forecasting import Predictor, daily_forecast, series_tails, short_series
-from shelfcast.operators.series import last_date_of
 from shelfcast.plans.preparation.dataset import latest_dataset_rows
 from shelfcast.plans.workspace import Workspace
+from shelfcast.schemas import SERIES
+from shelfcast.sources.folders import materialize
 
 log = logging.getLogger(__name__)
 
+# A series is a small row but much work for a forest, so tasks are sized by series and not by bytes.
+SERIES_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class RecentHistory:
-    """The latest dataset ``rows`` of every series, the same as one row of ``tails`` each, and their last date."""
+    """The last days of every series, stored as one row of ``tails`` each, and the last date of them all."""
 
-    rows: DataFrame
     tails: DataFrame
     last_date: date | None
 
     @classmethod
     def load(cls, workspace: Workspace, rows_per_series: int = HISTORY_ROWS) -> "RecentHistory":
-        rows = latest_dataset_rows(workspace, rows_per_series)
-        return cls(rows, series_tails(rows, rows_per_series), last_date_of(rows))
+        tails = materialize(series_tails(latest_dataset_rows(workspace, rows_per_series), rows_per_series))
+        series_count, last_date = tails.selectExpr("count(*)", "max(last_date)").first()
+        tasks = max(workspace.spark.sparkContext.defaultParallelism, series_count // SERIES_PER_TASK)
+        return cls(tails.repartition(tasks, *SERIES), last_date)
+
+    def days(self) -> DataFrame:
+        """The same history as one row per series and day."""
+        return self.tails.selectExpr("* EXCEPT (tail, last_date)", "inline(tail)")
 
 
 def forecast_from(workspace: Workspace, history: RecentHistory, predict: Predictor) -> DataFrame:

@@ -14,18 +14,9 @@ from shelfcast.operators.masters import USABLE, row_status
 from shelfcast.operators.series import last_date_of, latest_rows
 from shelfcast.operators.table_checks import dataset_faults, require_no_faults
 from shelfcast.plans.workspace import Stage, Workspace
-from shelfcast.schemas import (
-    DATASET_COLUMNS,
-    MASTER_TABLES,
-    RAW_TABLES,
-    SALES,
-    SALES_PRECEDENCE,
-    SERIES_DAY,
-    SERIES_ORDER,
-)
+from shelfcast.schemas import DATASET_COLUMNS, MASTER_TABLES, RAW_TABLES, SALES, SERIES_DAY, SERIES_ORDER
 from shelfcast.session import run_together
 from shelfcast.settings import DEFAULTS, Settings
-from shelfcast.sources.folders import materialize
 from shelfcast.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -78,7 +69,7 @@ def write_dataset(workspace: Workspace, table: StoredTable, sales: DataFrame | N
             [
                 lambda: _quarantine_sales(workspace, sales, dataset),
                 lambda: require_no_faults(dataset_faults(dataset), "the dataset"),
-                lambda: workspace.store(MASTER_QUARANTINE, _master_statuses(workspace).where(F.col("status") != USABLE)),
+                lambda: _quarantine_masters(workspace),
                 lambda: log_headline(dataset),
             ],
         )
@@ -86,14 +77,14 @@ def write_dataset(workspace: Workspace, table: StoredTable, sales: DataFrame | N
     return table.replace(clean_sales(sales, workspace.masters).orderBy(*SERIES_ORDER), finish=audit)
 
 
-DATASET = Stage("retail_dataset", write_dataset, SERIES_DAY, SALES_PRECEDENCE)
+DATASET = Stage("retail_dataset", write_dataset, SERIES_DAY)
 
 
 def dataset_of(workspace: Workspace) -> DataFrame:
     """The stored dataset, or for a one-off report an unevaluated one that Spark prunes to what the report reads."""
     if workspace.stores_stages:
         return DATASET.load(workspace)
-    return describe_sales(winning_sales(_valid_feed(workspace)), workspace.masters)
+    return clean_sales(workspace.inputs.read(SALES), workspace.masters)
 
 
 def last_sales_date(workspace: Workspace) -> date | None:
@@ -102,10 +93,10 @@ def last_sales_date(workspace: Workspace) -> date | None:
 
 
 def latest_dataset_rows(workspace: Workspace, count: int) -> DataFrame:
-    """The ``count`` latest dataset rows of every series, computed once for the several steps that need only those."""
+    """The ``count`` latest dataset rows of every series. A one-off report picks them before it adds the names."""
     if workspace.stores_stages:
-        return materialize(latest_rows(DATASET.load(workspace), count))
-    return materialize(describe_sales(latest_rows(winning_sales(_valid_feed(workspace)), count), workspace.masters))
+        return latest_rows(DATASET.load(workspace), count)
+    return describe_sales(latest_rows(winning_sales(_valid_feed(workspace)), count), workspace.masters)
 
 
 def log_headline(dataset: DataFrame) -> None:
@@ -122,6 +113,10 @@ def _master_statuses(workspace: Workspace) -> DataFrame:
     return union_all(row_status(workspace.inputs.read(table), table) for table in MASTER_TABLES)
 
 
+def _quarantine_masters(workspace: Workspace) -> None:
+    workspace.store(MASTER_QUARANTINE, _master_statuses(workspace).where(F.col("status") != USABLE))
+
+
 def _quarantine_sales(workspace: Workspace, sales: DataFrame, dataset: DataFrame) -> None:
     """Store the rows that were left out, and check that they and the kept rows account for the whole input."""
     quarantined = workspace.store(SALES_QUARANTINE, left_out_sales(sales, workspace.masters, dataset)).count()

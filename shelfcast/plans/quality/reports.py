@@ -1,9 +1,12 @@
 """Data quality reports. They count faults; only a strict run stops on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import input_checks
+from shelfcast.operators.input_checks import RawTables
 from shelfcast.operators.keys import union_all
 from shelfcast.operators.table_checks import dataset_faults, feature_faults, table_profile
 from shelfcast.plans.features.table import features_of
@@ -83,6 +86,6 @@ def check_features(spark: SparkSession, input_dir: str, output_dir: str | None =
     return feature_faults(features_of(Workspace(spark, input_dir, output_dir)))
 
 
-def _raw_tables(spark: SparkSession, input_dir: str, tables: tuple[InputTable, ...] = RAW_TABLES) -> input_checks.RawTables:
+def _raw_tables(spark: SparkSession, input_dir: str, tables: Sequence[InputTable] = RAW_TABLES) -> RawTables:
     inputs = Inputs(spark, input_dir)
     return {table: inputs.read(table) for table in tables}

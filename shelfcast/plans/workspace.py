@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.masters import Masters
 from shelfcast.schemas import MASTER_TABLES
-from shelfcast.session import run_together
+from shelfcast.session import enable_skew_handling, run_together
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Location, scratch_folder
 from shelfcast.sources.inputs import Inputs
@@ -30,6 +30,7 @@ class Workspace:
         settings: Settings = DEFAULTS,
         store_stages: bool = False,
     ):
+        enable_skew_handling(spark)
         self.spark = spark
         self.inputs = Inputs(spark, input_dir)
         self.settings = settings
@@ -61,10 +62,9 @@ class Stage:
     name: str
     write: Callable[[Workspace, StoredTable], DataFrame]
     key: Sequence[str] = ()
-    precedence: Sequence[str] = ()
 
     def table(self, workspace: Workspace) -> StoredTable:
-        return StoredTable(workspace.output / self.name, self.key, self.precedence)
+        return StoredTable(workspace.output / self.name, self.key)
 
     def rebuild(self, workspace: Workspace) -> DataFrame:
         """Build the stage anew, replacing earlier output."""

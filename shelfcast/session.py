@@ -1,19 +1,29 @@
-"""The Spark session that the jobs are written for, and running several actions in it at once."""
+"""The Spark session that the jobs are written for, and small helpers for working with it."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-SESSION_SETTINGS = {
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A catalogue too large to broadcast is joined by a shuffle on product_id, which the steps after the join
     # reuse. By default Spark would rather keep that partitioning than split a hot product.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+SESSION_SETTINGS = {
+    **SKEW_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
+    # Jobs and stream batches repeat the same cleaning stages, which can then share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -22,6 +32,20 @@ def session_builder(app_name: str = "shelfcast") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
+def enable_skew_handling(spark: SparkSession) -> None:
+    """Let a session that was made elsewhere split hot keys too. What its owner has set is left as it is."""
+    for name, value in SKEW_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
+    """A short report that is already in memory as a DataFrame. Going through Arrow spares it a Python worker."""
+    schema = StructType.fromDDL(ddl)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema).coalesce(1)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Submit independent Spark actions at the same time, so that the cluster works on all of them.
 

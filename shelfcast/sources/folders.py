@@ -34,10 +34,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getFileStatus(path).isDirectory()
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength()
+    def count_data_files(self) -> int:
+        """The number of entries in this folder that Spark would read: those that are not markers or hidden."""
+        file_system, pattern = (self / "[^_.]*")._resolve()
+        return len(file_system.globStatus(pattern))
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""

@@ -29,19 +29,22 @@ class Inputs:
         present = self._open(table).columns
         return [name for name in table.required if name not in present]
 
-    def read(self, table: InputTable) -> DataFrame:
-        """The declared columns of ``table``, in declared order and types. Stops if one is absent."""
+    def require_columns(self, table: InputTable) -> None:
+        """Stop if the stored table lacks a required column."""
         if absent := self.absent_columns(table):
             raise MissingInputError(f"{table.file_name} lacks the column(s) {', '.join(absent)}")
+
+    def read(self, table: InputTable) -> DataFrame:
+        """The declared columns of ``table``, in declared order and types. Stops if one is absent."""
+        self.require_columns(table)
         return self.read_padded(table)
 
     def read_padded(self, table: InputTable) -> DataFrame:
         """Like ``read``, but an absent column is all null, so that a quality report can still be made."""
         rows = self._open(table)
-        present = rows.columns
-        return rows.selectExpr(
-            *(f"try_cast({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in table.columns.items())
-        )
+        values = {name: name if name in rows.columns else "NULL" for name in table.columns}
+        typed = [f"try_cast({values[name]} AS {kind}) AS {name}" for name, kind in table.columns.items()]
+        return rows.selectExpr(*typed)
 
     def _open(self, table: InputTable) -> DataFrame:
         if table not in self._opened:

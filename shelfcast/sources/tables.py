@@ -15,10 +15,12 @@ CHANGES_FOLDER = "_changes"
 FULL_COPY_SUFFIX = "-full"
 CHANGE_SETS_PER_COMPACTION = 32
 
+Finish = Callable[[DataFrame], object]
 
-def _write(rows: DataFrame, folder: Location, finish: Callable[[DataFrame], None] | None = None) -> DataFrame:
+
+def _write(rows: DataFrame, folder: Location, finish: Finish | None = None, **options) -> DataFrame:
     """Write ``rows``, hand them to ``finish`` as stored, and only then mark the folder complete."""
-    rows.write.parquet(folder.path, mode="overwrite")
+    rows.write.options(**options).parquet(folder.path, mode="overwrite")
     written = folder.spark.read.schema(rows.schema).parquet(folder.path)
     if finish:
         finish(written)
@@ -46,12 +48,12 @@ class StoredTable:
     def is_complete(self) -> bool:
         return _is_complete(self.folder)
 
-    def replace(self, rows: DataFrame, finish: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored.
+    def replace(self, rows: DataFrame, finish: Finish | None = None, **options) -> DataFrame:
+        """Make ``rows`` the whole table, written with the Parquet ``options``, and return them as stored.
 
         ``finish`` may check them or write what belongs with them. If it raises, the table stays incomplete.
         """
-        return _write(rows, self.folder, finish)
+        return _write(rows, self.folder, finish, **options)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, all or nothing. Returns them as stored."""
@@ -70,15 +72,22 @@ class StoredTable:
         if not self.is_complete():
             raise MissingInputError(f"there is no complete table at {self.folder.path}")
         spark = self.folder.spark
-        base, *change_sets = self._layers()
-        rows = spark.read.parquet(base.path)
-        layers = [rows, *(spark.read.schema(rows.schema).parquet(folder.path) for folder in change_sets)]
+        first, *later = self._layers()
+        base = spark.read.parquet(first.path)
+        layers = [base, *(spark.read.schema(base.schema).parquet(folder.path) for folder in later)]
+        if len(layers) == 1 or self.precedence or matching is not None:
+            return self._winners(layers, matching)
+        # Every change beats the base, which therefore needs no shuffle while the changes are few enough to broadcast.
+        changed = self._winners(layers[1:])
+        return changed.unionByName(base.join(changed, list(self.key), "left_anti"))
+
+    def _winners(self, layers: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
         rows = union_all(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        if change_sets:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if len(layers) > 1:
             rows = greatest_per_key(rows, self.key, [*self.precedence, "_layer"])
-        return rows.drop("_layer")
+        return rows.select(layers[0].columns)
 
     def _layers(self) -> list[Location]:
         """The latest full copy and the complete change sets after it, oldest first."""

@@ -23,11 +23,10 @@ def stream_next_step_features(
     Each row of ``live_features/series`` carries the winning rows of its 30 latest dates. That is all the state
     there is: days are only ever added, so one that has dropped out can never matter again.
     """
-    workspace = Workspace(spark, input_dir, output_dir, settings)
-    stream = Stream(workspace, "live_features")
+    stream = Stream(Workspace(spark, input_dir, output_dir, settings), "live_features")
     states = StoredTable(stream.folder / "series", SERIES)
     newest = StoredTable(stream.folder / "latest_batch")
-    masters = workspace.masters
+    masters = stream.static_masters()
 
     def apply_batch(sales: DataFrame, _: int) -> None:
         days = _latest_days(valid_sales(sales, masters))
@@ -54,7 +53,7 @@ def stream_stock_position(
     ledger = StoredTable(stream.folder / "ledger", SERIES_DAY, SALES_PRECEDENCE)
     positions = StoredTable(stream.folder / "positions", SERIES)
     counts = materialize(usable_stock(workspace.inputs.read(STOCK)).where(F.isnotnull("inventory_date")))
-    masters = workspace.masters
+    masters = stream.static_masters()
 
     def apply_batch(sales: DataFrame, _: int) -> None:
         arrived = ledger.upsert(winning_sales(sales_since_count(valid_sales(sales, masters), counts)))
