@@ -1,19 +1,20 @@
 """Demand as a product of four factors: the series' own level, the month, the kind of day and the promotion.
 
-The factors are found by iterative proportional fitting, so modelled and actual units agree on every margin.
-The levels, one per series, are worked out in Spark on each pass and never leave it. What comes back is one
-sum per cell, a combination of month, kind of day and promotion, so at most 24 rows per promotion.
+Modelled and actual units are to agree for every series and every label, which makes this a Poisson regression.
+Given the labels' factors, a series' level follows from its own rows, so levels are worked out inside the tasks
+and never leave them. Newton's method on the labels alone then needs a handful of passes.
 """
 
 import logging
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import WEEKDAY, day_type
 from shelfcast.functions.values import look_up
+from shelfcast.models.matrices import sum_matrices
 from shelfcast.operators.sales_analysis import sums
 from shelfcast.schemas import NO_PROMOTION_ID, SERIES
 from shelfcast.session import small_table
@@ -26,11 +27,11 @@ BASE_LABELS = {"month": "1", "day_type": WEEKDAY, "promotion": NO_PROMOTION_ID}
 EFFECTS = list(BASE_LABELS)
 RESULT_SCHEMA = "effect string, label string, row_count bigint, qty bigint, factor double"
 
-TOLERANCE = 1e-5
-MAX_PASSES = 200
-MAX_SWEEPS_PER_PASS = 1000
-
-Factors = dict[str, pd.Series]
+# Newton's method works on the logarithms of the factors. Once its steps are short, each squares the error.
+LONGEST_STEP = 1.0
+FINAL_STEP = 1e-3
+MAX_PASSES = 50
+COLLINEARITY_CUTOFF = 1e-10
 
 
 def fit_demand_factors(dataset: DataFrame) -> DataFrame:
@@ -39,69 +40,77 @@ def fit_demand_factors(dataset: DataFrame) -> DataFrame:
     A label that sold nothing has factor 0. If the base label sold nothing, the other factors of its effect are null.
     """
     series = materialize(_cells_per_series(dataset))
-    factors = {effect: pd.Series(dtype=float) for effect in EFFECTS}
-    last_step = 0.0
-    for _ in range(MAX_PASSES):
-        cells = _cell_exposures(series, factors)
-        factors, step = _balance(cells, factors)
-        # Steps shrink geometrically, so the last two tell how far the solution still is.
-        if step < TOLERANCE**2 or step < TOLERANCE * (last_step - step) / step:
-            break
-        last_step = step
-    else:
-        log.warning("demand factors still move by %.2g after %d passes", step, MAX_PASSES)
-    return small_table(dataset.sparkSession, _relative_factors(cells, factors), RESULT_SCHEMA)
+    # Twelve months, two kinds of day and the promotions of the calendar.
+    labels = (
+        series.select(F.inline("cells"))
+        .unpivot(["row_count", "qty"], EFFECTS, "effect", "label")
+        .groupBy("effect", "label")
+        .agg(*sums("row_count", "qty"))
+        .collect()
+    )
+    selling = [label for label in labels if label.qty]
+    factors = {(row.effect, row.label): factor for row, factor in zip(selling, _fit(series, selling))}
+
+    def relative_factor(row: Row) -> float | None:
+        if not row.qty:
+            return 0.0
+        base = factors.get((row.effect, BASE_LABELS[row.effect]))
+        return base and factors[row.effect, row.label] / base
+
+    return small_table(dataset.sparkSession, [(*row, relative_factor(row)) for row in sorted(labels)], RESULT_SCHEMA)
 
 
 def _cells_per_series(dataset: DataFrame) -> DataFrame:
-    """One row per series: its units, and the rows and units that it has in each cell."""
+    """One row per series with its ``cells``: its rows and units for each month, kind of day and promotion."""
     labels = {"month": F.month("date").cast("string"), "day_type": day_type(), "promotion": F.col("promotion_id")}
     cells = dataset.withColumns(labels).groupBy(*SERIES, *EFFECTS).agg(F.count("*").alias("row_count"), *sums("qty"))
-    return cells.groupBy(*SERIES).agg(
-        F.sum("qty").alias("series_qty"), F.collect_list(F.struct(*EFFECTS, "row_count", "qty")).alias("cells")
-    )
+    return cells.groupBy(*SERIES).agg(F.collect_list(F.struct(*EFFECTS, "row_count", "qty")).alias("cells"))
+
 
+def _fit(series: DataFrame, labels: list[Row]) -> list[float]:
+    """The factors of ``labels``, up to a constant per effect. Cells with any other label are modelled as 0."""
+    numbers = {e: {row.label: number for number, row in enumerate(labels) if row.effect == e} for e in EFFECTS}
 
-def _cell_exposures(series: DataFrame, factors: Factors) -> pd.DataFrame:
-    """Give each series the level that matches its units under ``factors``, and sum the rows' levels per cell."""
-
-    def add_cell(total, cell):
-        weight = cell["row_count"]
-        for effect in EFFECTS:
-            weight *= F.coalesce(look_up(cell[effect], factors[effect].to_dict(), "double"), F.lit(1.0))
-        return total + weight
-
-    level = F.coalesce(F.try_divide("series_qty", F.aggregate("cells", F.lit(0.0), add_cell)), F.lit(0.0))
-    rows = series.withColumn("level", level).select("level", F.inline("cells"))
-    exposures = rows.groupBy(*EFFECTS).agg(F.expr("sum(level * row_count) AS exposure"), *sums("row_count", "qty"))
-    return exposures.toArrow().to_pandas()
-
-
-def _balance(cells: pd.DataFrame, start: Factors) -> tuple[Factors, float]:
-    """The factors that match all three margins for fixed series levels, and their greatest relative change."""
-    codes, labels = zip(*(pd.factorize(cells[effect]) for effect in EFFECTS))
-    before = [start[effect].reindex(names, fill_value=1.0).to_numpy() for effect, names in zip(EFFECTS, labels)]
-    changes = [np.ones(len(names)) for names in labels]
-    modelled = cells["exposure"].to_numpy() * np.prod([factor[code] for factor, code in zip(before, codes)], axis=0)
-    actual = [np.bincount(code, cells["qty"]) for code in codes]
-    for _ in range(MAX_SWEEPS_PER_PASS):
-        settled = True
-        for code, margin, change in zip(codes, actual, changes):
-            ratio = np.divide(margin, np.bincount(code, modelled), out=np.zeros_like(change), where=margin > 0)
-            settled &= np.allclose(ratio[margin > 0], 1, rtol=0, atol=TOLERANCE**2)
-            change *= ratio
-            modelled *= ratio[code]
-        if settled:
+    def numbered(cell):
+        slots = F.array(*(look_up(cell[effect], numbers[effect], "bigint") for effect in EFFECTS))
+        return F.struct(slots.alias("slots"), cell["row_count"].alias("row_count"), cell["qty"].alias("qty"))
+
+    selling_cells = F.filter(F.transform("cells", numbered), lambda cell: F.forall(cell["slots"], F.isnotnull))
+    cells = series.select(selling_cells.alias("cells"))
+    scale = 1 / np.sqrt([row.qty for row in labels])
+    logs = np.zeros(len(labels))
+    for _ in range(MAX_PASSES):
+        shortfall, curvature = _derivatives(cells, logs)
+        scaled = np.linalg.lstsq(curvature * np.outer(scale, scale), shortfall * scale, rcond=COLLINEARITY_CUTOFF)[0]
+        step = scaled * scale
+        length = np.abs(step).max(initial=0)
+        logs += step / max(1, length / LONGEST_STEP)
+        if length < FINAL_STEP:
             break
-    step = max(np.abs(np.log(change[change > 0])).max(initial=0) for change in changes)
-    return {e: pd.Series(old * change, names) for e, old, change, names in zip(EFFECTS, before, changes, labels)}, step
-
-
-def _relative_factors(cells: pd.DataFrame, factors: Factors) -> list[tuple]:
-    rows = []
-    for effect, base_label in BASE_LABELS.items():
-        base = factors[effect].get(base_label)
-        for label, row_count, qty in cells.groupby(effect)[["row_count", "qty"]].sum().itertuples():
-            relative = float(factors[effect][label] / base) if base else None
-            rows.append((effect, label, row_count, qty, relative if qty else 0.0))
-    return rows
+    else:
+        log.warning("some demand factors still moved after %d passes; the data do not determine them", MAX_PASSES)
+    return np.exp(logs).tolist()
+
+
+def _derivatives(series: DataFrame, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Actual minus modelled units per label, and how fast the modelled units grow with the log factors ``logs``."""
+    width, effects = len(logs), len(EFFECTS)
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        [cells] = batch.columns
+        owner = cells.value_parent_indices().to_numpy()
+        slots, row_count, qty = cells.flatten().flatten()
+        slots, qty = slots.flatten().to_numpy().reshape(-1, effects), qty.to_numpy()
+
+        weight = row_count.to_numpy() * np.exp(logs[slots].sum(axis=1))
+        series_qty = np.bincount(owner, qty, len(batch))
+        modelled = weight * series_qty[owner] / np.bincount(owner, weight)[owner]
+
+        shortfall, curvature, per_series = np.zeros(width), np.zeros((width, width)), np.zeros((len(batch), width))
+        np.add.at(shortfall, slots, (qty - modelled)[:, None])
+        np.add.at(curvature, (slots[:, :, None], slots[:, None, :]), modelled[:, None, None])
+        np.add.at(per_series, (owner[:, None], slots), modelled[:, None])
+        return np.vstack([shortfall, curvature - (per_series.T / np.maximum(series_qty, 1)) @ per_series])
+
+    total = sum_matrices(series, of_batch, (width + 1, width))
+    return total[0], total[1:]

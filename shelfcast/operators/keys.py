@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 100_000
+MOST_PARTITIONS = 2**24
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -29,10 +30,14 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 
 
 def undisputed_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row for each key whose rows are all identical. A key with differing rows is left out."""
+    """One row for each key whose rows are all identical. A key with differing rows is left out.
+
+    The result is meant to be joined to tables with hot keys, and Spark splits those only if both sides of a join
+    come straight from a shuffle. The ``coalesce`` merges nothing; it makes Spark forget this side's partitioning.
+    """
     values = F.struct(*(name for name in rows.columns if name not in key))
     extremes = rows.groupBy(*key).agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
-    return extremes.where(F.col("least") == F.col("greatest")).select(*key, "least.*")
+    return extremes.where(F.col("least") == F.col("greatest")).select(*key, "least.*").coalesce(MOST_PARTITIONS)
 
 
 def repeat_rows(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
@@ -40,9 +45,10 @@ def repeat_rows(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) ->
     chunks = rows.where(F.col(copies) > 0).withColumn(
         "_done", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(chunk)))
     )
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_chunk = F.least(F.col(copies) - F.col("_done"), F.lit(chunk)).cast("int")
     return (
-        chunks.repartition(*chunks.columns)
+        chunks.repartition(tasks, *chunks.columns)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_chunk)))
         .drop(copies, "_done", "_copy")
     )

@@ -53,11 +53,16 @@ class Inputs:
 
     def _scan(self, table: InputTable) -> DataFrame:
         path = self.locate(table).path
-        if path.endswith(".parquet"):
-            rows = self.spark.read.parquet(path)
-        else:
-            # Names in the masters may span lines. Sales hold no free text, so their large files stay splittable.
-            rows = self.spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=table is not SALES)
+        rows = self.spark.read.parquet(path) if path.endswith(".parquet") else self._scan_csv(path, table)
         if table is SALES and "received_at" not in rows.columns:
             return rows.withColumn("received_at", F.col("_metadata.file_modification_time"))
         return rows
+
+    def _scan_csv(self, path: str, table: InputTable) -> DataFrame:
+        """All columns as text. Names in a master may span lines; sales hold no free text and so stay splittable."""
+        reader = self.spark.read.options(header=True, enforceSchema=False, escape='"')
+        if table is SALES:
+            return reader.csv(path)
+        # Unless Spark is told how lines end, it rewrites the line breaks inside quoted names.
+        rows = reader.csv(path, multiLine=True, lineSep="\n")
+        return reader.csv(path, multiLine=True, lineSep="\r\n") if rows.columns[-1].endswith("\r") else rows

@@ -122,10 +122,11 @@ def test_the_checks_of_finished_tables_find_planted_faults(chain_dataset, chain_
 
 def test_another_csv_reader_gets_the_export_back_in_order(spark, chain_dir, chain_output, chain_dataset):
     ordered_csv_export(spark, chain_dir, chain_output)
+    compared = [*SERIES_ORDER, "product_name", "store_name"]
     records = []
     for path in sorted(Path(chain_output, "retail_dataset_csv").glob("part-*")):
         with open(path, encoding="utf-8", newline="") as file:
             reader = csv.DictReader(file)
             assert reader.fieldnames == DATASET_COLUMNS
-            records += [(r["store_id"], r["product_id"], date.fromisoformat(r["date"]), r["product_name"]) for r in reader]
-    assert records == rows_of(chain_dataset, *SERIES_ORDER, "product_name")
+            records += [tuple(record[name] for name in compared) for record in reader]
+    assert records == rows_of(chain_dataset.withColumn("date", F.col("date").cast("string")), *compared)

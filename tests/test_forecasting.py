@@ -102,7 +102,7 @@ def test_the_forest_carries_planted_levels_and_promotion_lift_into_the_future(sp
     assert scenario.groupby(SERIES).base_forecast_qty.sum().rank().corr(recent.rank()) >= 0.8
 
 
-def test_the_backtest_is_the_forecast_that_could_have_been_made_a_week_earlier(spark, chain_dir, chain_output, tmp_path):
+def test_the_backtest_is_the_forecast_of_a_week_earlier(spark, chain_dir, chain_output, tmp_path):
     tables = made_up.odd_chain()
     tables[SALES] = [row for row in tables[SALES] if (row[0] or "") <= str(LAST_DAY - timedelta(days=7))]
     earlier = to_pandas(forest.demand_forecast(spark, made_up.write_tables(tmp_path, tables), settings=SMALL_FOREST))

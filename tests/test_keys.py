@@ -11,8 +11,9 @@ from tests.comparing import rows_of
 
 
 def test_later_order_columns_break_ties(spark):
-    rows = small_table(spark, [("a", 1, 9), ("a", 2, 1), ("a", 2, 3), ("a", 2, 3), (None, 0, 0)], "k string, x int, y int")
-    assert rows_of(greatest_per_key(rows, ["k"], ["x", "y"])) == [(None, 0, 0), ("a", 2, 3)]
+    rows = [("a", 1, 9), ("a", 2, 1), ("a", 2, 3), ("a", 2, 3), (None, 0, 0)]
+    greatest = greatest_per_key(small_table(spark, rows, "k string, x int, y int"), ["k"], ["x", "y"])
+    assert rows_of(greatest) == [(None, 0, 0), ("a", 2, 3)]
 
 
 def test_copies_agree_even_in_their_nulls(spark):
@@ -21,8 +22,7 @@ def test_copies_agree_even_in_their_nulls(spark):
     assert rows_of(undisputed) == [("copies", None, 1), ("single", 2, 2)]
 
 
-def test_many_copies_of_one_row_are_spread_over_tasks(spark, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_many_copies_of_one_row_are_spread_over_tasks(spark):
     counts = {"none": 0, "one": 1, "chunk": 10, "hot": 1001}
     repeated = repeat_rows(small_table(spark, list(counts.items()), "k string, n bigint"), "n", chunk=10)
     assert rows_of(repeated.groupBy("k").count()) == [("chunk", 10), ("hot", 1001), ("one", 1)]
