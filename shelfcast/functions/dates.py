@@ -1,5 +1,6 @@
 """Calendar attributes of the ``date`` column."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -22,6 +23,12 @@ def first_of_last_days(last_date: date | None, days: int) -> Column:
     return F.date_sub(date_literal(last_date), days - 1)
 
 
+def is_one_of_dates(days: Iterable[date]) -> Column:
+    """True on the given ``days``, in a form that Spark can push down into a Parquet scan."""
+    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
+    return F.expr(f"date IN ({literals})") if literals else F.lit(False)
+
+
 def is_weekend() -> Column:
     return F.weekday("date") >= SATURDAY
 

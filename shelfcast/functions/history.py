@@ -1,4 +1,4 @@
-"""Lag and rolling features of a ``history`` column: a series' last 30 quantities, oldest first.
+"""Lag and rolling features of a ``history`` column: a series' last 30 or more quantities, oldest first.
 
 Training rows, forecast days and the stream all take their features from this one definition, so a model
 is always scored on the same inputs that it was fitted on.
@@ -14,7 +14,7 @@ HISTORY_ROWS = max(*LAGS, *MEAN_WINDOWS, SPREAD_WINDOW)
 
 
 def _lag(rows_back: int) -> str:
-    return f"get(history, {HISTORY_ROWS - rows_back})"
+    return f"get(history, size(history) - {rows_back})"
 
 
 def _last(rows: int) -> list[str]:
@@ -50,8 +50,3 @@ HISTORY_FEATURES = list(_DEFINITIONS)
 def history_features() -> dict[str, Column]:
     """The features of the row that follows ``history``. All are null where ``history`` is null."""
     return {name: F.expr(definition) for name, definition in _DEFINITIONS.items()}
-
-
-def advance_history(quantity: Column) -> Column:
-    """``history`` one day later: the oldest value leaves and ``quantity`` joins."""
-    return F.array_append(F.slice("history", 2, HISTORY_ROWS - 1), quantity)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_literal
-from shelfcast.functions.history import HISTORY_FEATURES, HISTORY_ROWS, advance_history, history_features
+from shelfcast.functions.history import HISTORY_FEATURES, HISTORY_ROWS, history_features
 from shelfcast.functions.money import exact_sum, net_unit_price, to_cents
 from shelfcast.functions.promotions import no_promotion, planned_promotion
 from shelfcast.operators.features import known_features
@@ -52,14 +52,18 @@ def series_tails(dataset: DataFrame, rows: int = HISTORY_ROWS) -> DataFrame:
     )
 
 
-def starting_states(tails: DataFrame, origin: Column) -> DataFrame:
-    """The series that can be forecast from ``origin_date``, with the ``history`` that was known on that day."""
-    known = F.expr("CAST(filter(tail, day -> day.date <= origin_date).qty AS array<double>)")
+def starting_states(tails: DataFrame, *origins: Column) -> DataFrame:
+    """Each series once per ``origin_date`` that it can be forecast from, with the ``history`` known on that day."""
+
+    def with_known_rows(origin: Column) -> Column:
+        known_rows = F.size(F.filter("tail.date", lambda day: day <= origin))
+        return F.struct(origin.alias("origin_date"), known_rows.alias("known_rows"))
+
+    history = F.slice("tail.qty", F.col("known_rows") - HISTORY_ROWS + 1, HISTORY_ROWS)
     return (
-        tails.withColumn("origin_date", origin)
-        .withColumn("history", known)
-        .where(F.size("history") >= HISTORY_ROWS)
-        .withColumn("history", F.slice("history", -HISTORY_ROWS, HISTORY_ROWS))
+        tails.select("*", F.inline(F.transform(F.array(*origins), with_known_rows)))
+        .where(F.col("known_rows") >= HISTORY_ROWS)
+        .withColumn("history", history.cast("array<double>"))
     )
 
 
@@ -102,17 +106,14 @@ def roll_forward(
     """
     carried = [name for name in states.columns if name != "history"]
     features = {**known_features(), **history_features()}
-    quantity = F.col("forecast_qty")
-    forecast = to_cents(F.greatest("prediction", F.lit(0.0)))
-    advanced = [advance_history(quantity).alias("history"), F.array_append("path", quantity).alias("path")]
-    states = states.withColumn("path", F.array().cast("array<double>"))
+    # With array_append, the code that Spark generates for seven days grows too large for the JVM to compile.
+    extended = F.concat("history", F.array(to_cents(F.greatest("prediction", F.lit(0.0))))).alias("history")
     for day in range(1, horizon_days + 1):
-        scored = predict(_on_day(states, day, promotion).withColumns(features))
-        states = scored.withColumn("forecast_qty", forecast).select(*carried, *advanced)
+        states = predict(_on_day(states, day, promotion).withColumns(features)).select(*carried, extended)
         if day % DAYS_PER_PLAN == 0 and day < horizon_days:
             states = materialize(states)
-    # The outer variant keeps Spark from inferring a filter on the path, which would repeat every prediction.
-    days = states.select(*carried, F.posexplode_outer("path").alias("step", "forecast_qty"))
+    forecasts = F.slice("history", -horizon_days, horizon_days)
+    days = states.select(*carried, F.posexplode(forecasts).alias("step", "forecast_qty"))
     return _on_day(days.withColumn("horizon_day", F.col("step") + 1).drop("step"), F.col("horizon_day"), promotion)
 
 

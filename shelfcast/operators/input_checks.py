@@ -59,13 +59,18 @@ def repeated_keys(raw: RawTables) -> DataFrame:
     return union_all(map(report, RAW_TABLES))
 
 
+def _id_combinations(raw: RawTables) -> DataFrame:
+    """The number of ``sales`` per product, store and promotion: far fewer rows to join, and none of them hot."""
+    return raw[SALES].groupBy(*FOREIGN_KEYS).agg(F.count("*").alias("sales"))
+
+
 def unknown_ids(raw: RawTables) -> DataFrame:
     """The ids in sales that no master row has, with the number of sales rows that use each."""
     used = (
-        raw[SALES]
-        .unpivot([], list(FOREIGN_KEYS), "key_name", "key_value")
+        _id_combinations(raw)
+        .unpivot("sales", list(FOREIGN_KEYS), "key_name", "key_value")
         .groupBy("key_name", "key_value")
-        .agg(F.count("*").alias("sales_rows"))
+        .agg(F.sum("sales").alias("sales_rows"))
         .where(F.col("key_value") != "")
     )
     known = union_all(raw[table].unpivot([], name, "key_name", "key_value") for name, table in FOREIGN_KEYS.items())
@@ -101,7 +106,7 @@ def join_cardinality(raw: RawTables) -> DataFrame:
 
     Match counts are multiplied; the join that is being measured, which could be huge, is never made.
     """
-    combinations = raw[SALES].groupBy(*FOREIGN_KEYS).agg(F.count("*").alias("sales"))
+    combinations = _id_combinations(raw)
     weight = F.lit(1)
     for name, table in FOREIGN_KEYS.items():
         matches = raw[table].groupBy(name).agg(F.count("*").alias(table.label))

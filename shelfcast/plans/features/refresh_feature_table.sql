@@ -1,7 +1,7 @@
 -- The history features of all sales, and whether each row was still absent before the last week of arrivals.
--- uses: judged_sales, feature_table
+-- uses: screened_sales, feature_table
 WITH earlier_days AS (
-    SELECT DISTINCT sales_date AS date, store_id, product_id FROM judged_sales
+    SELECT DISTINCT sales_date AS date, store_id, product_id FROM screened_sales
     WHERE fault IS NULL AND received_at::DATE <= (SELECT max(received_at)::DATE - 7 FROM sales_transaction)
 ), earlier_features AS (
     SELECT *, true AS was_stored FROM earlier_days

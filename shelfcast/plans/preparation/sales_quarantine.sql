@@ -1,4 +1,4 @@
 -- The raw sales rows that the dataset leaves out.
--- uses: judged_sales
+-- uses: screened_sales
 SELECT date, store_id, product_id, promotion_id, qty, revenue, received_at, reason
-FROM judged_sales WHERE reason IS NOT NULL
+FROM screened_sales WHERE reason IS NOT NULL

@@ -12,8 +12,7 @@ from shelfcast.sources.folders import Location
 
 COMPLETE_MARKER = "_COMPLETE"
 CHANGES_FOLDER = "_changes"
-FULL_COPY_SUFFIX = "-full"
-CHANGE_SETS_PER_COMPACTION = 32
+CHANGE_SETS_PER_MERGE = 8
 
 Finish = Callable[[DataFrame], object]
 
@@ -36,9 +35,9 @@ def _is_complete(folder: Location) -> bool:
 class StoredTable:
     """A Parquet folder with one writer at a time.
 
-    A table with a ``key`` can be upserted. Each upsert adds one folder under ``_changes`` and rewrites nothing,
-    so it costs as much as the change and not as much as the table. Reading keeps, for each key, the row that
-    is greatest in the ``precedence`` columns and, among equals, the one written last.
+    A table with a ``key`` can be upserted. Each upsert adds one change set under ``_changes`` and leaves the rest
+    alone, so it costs as much as the change and not as much as the table. Reading keeps, for each key, the row
+    that is greatest in the ``precedence`` columns and, among equals, the one written last.
     """
 
     folder: Location
@@ -59,28 +58,27 @@ class StoredTable:
         """Insert or replace ``rows``, at most one per key, all or nothing. Returns them as stored."""
         if not self.is_complete():
             return self.replace(rows)
-        if len(self._layers()) > CHANGE_SETS_PER_COMPACTION:
-            self.compact()
-        return _write(rows, self._next_change_set())
-
-    def compact(self) -> None:
-        """Write the current rows as one full copy, from which later reads start. Older folders are left alone."""
-        _write(self.read(), self._next_change_set(FULL_COPY_SUFFIX))
+        number = max((upserts.stop for upserts in self._change_sets()), default=1)
+        written = _write(rows, self._folder_of(range(number, number + 1)))
+        self._merge_change_sets()
+        return written
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that agree with one of its rows on its key columns."""
         if not self.is_complete():
             raise MissingInputError(f"there is no complete table at {self.folder.path}")
-        spark = self.folder.spark
-        first, *later = self._layers()
-        base = spark.read.parquet(first.path)
-        layers = [base, *(spark.read.schema(base.schema).parquet(folder.path) for folder in later)]
-        if len(layers) == 1 or self.precedence or matching is not None:
+        base, *changes = layers = self._scan([self.folder, *map(self._folder_of, self._change_sets())])
+        if not changes or self.precedence or matching is not None:
             return self._winners(layers, matching)
         # Every change beats the base, which therefore needs no shuffle while the changes are few enough to broadcast.
-        changed = self._winners(layers[1:])
+        changed = self._winners(changes)
         return changed.unionByName(base.join(changed, list(self.key), "left_anti"))
 
+    def _scan(self, folders: list[Location]) -> list[DataFrame]:
+        spark = self.folder.spark
+        first = spark.read.parquet(folders[0].path)
+        return [first, *(spark.read.schema(first.schema).parquet(folder.path) for folder in folders[1:])]
+
     def _winners(self, layers: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
         rows = union_all(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
         if matching is not None:
@@ -89,21 +87,27 @@ class StoredTable:
             rows = greatest_per_key(rows, self.key, [*self.precedence, "_layer"])
         return rows.select(layers[0].columns)
 
-    def _layers(self) -> list[Location]:
-        """The latest full copy and the complete change sets after it, oldest first."""
-        changes = self.folder / CHANGES_FOLDER
-        layers = []
-        for name in reversed(changes.names()):
-            if _is_complete(changes / name):
-                layers.insert(0, changes / name)
-                if name.endswith(FULL_COPY_SUFFIX):
-                    return layers
-        return [self.folder, *layers]
-
-    def _next_change_set(self, suffix: str = "") -> Location:
-        changes = self.folder / CHANGES_FOLDER
-        last = max((int(name.removesuffix(FULL_COPY_SUFFIX)) for name in changes.names()), default=0)
-        return changes / f"{last + 1:09d}{suffix}"
+    def _folder_of(self, upserts: range) -> Location:
+        return self.folder / CHANGES_FOLDER / f"{upserts[0]}-{upserts[-1]}"
+
+    def _change_sets(self) -> list[range]:
+        """The fewest complete change sets that hold all upserts, oldest first, each as the numbers of its upserts."""
+        bounds = (map(int, name.split("-")) for name in (self.folder / CHANGES_FOLDER).names())
+        present = [range(first, last + 1) for first, last in bounds]
+        needed = []
+        for upserts in sorted(present, key=lambda upserts: (upserts.start, -upserts.stop)):
+            if (not needed or upserts.start >= needed[-1].stop) and _is_complete(self._folder_of(upserts)):
+                needed.append(upserts)
+        return needed
+
+    def _merge_change_sets(self) -> None:
+        """Merge the latest change sets while they are of one size, so that a read opens logarithmically many."""
+        while True:
+            latest = self._change_sets()[-CHANGE_SETS_PER_MERGE:]
+            if len(latest) < CHANGE_SETS_PER_MERGE or len(latest[0]) > len(latest[-1]):
+                return
+            merged = self._winners(self._scan([self._folder_of(upserts) for upserts in latest]))
+            _write(merged, self._folder_of(range(latest[0].start, latest[-1].stop)))
 
 
 @dataclass(frozen=True)
@@ -117,4 +121,5 @@ class AppendedTable:
         return _write(rows, self.folder / f"batch_id={batch_id}")
 
     def read(self) -> DataFrame:
+        """The rows of all batches, each with its ``batch_id``."""
         return self.folder.spark.read.parquet(self.folder.path)

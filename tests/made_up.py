@@ -128,9 +128,24 @@ def odd_chain() -> Tables:
         (LAST_DAY, "", "P1", 1),
         (LAST_DAY, "S1", None, 1),
     ]
+    tables[UPLOADS] = _odd_uploads()
     return tables
 
 
+def _odd_uploads() -> list[tuple]:
+    sent = datetime(2026, 6, 1)
+    missed_and_recounted = [sale(day, "S2", qty=33) for day in days(date(2026, 4, 28), date(2026, 5, 2))]
+    products = '\ufeffunit_price,product_id,product_name,category,base_demand\r\n"12,50",P20,"ชา ""เย็น""\n",,3\r\n\r\n'
+    return [
+        sales_file(1, sent, missed_and_recounted, "too,short\n5/5/2026,,P1,PROMO00,five,1e3"),
+        sales_file(2, sent, [*missed_and_recounted, sale(date(2026, 8, 1), qty=1)]),
+        (3, "products.csv", "products", sent, products),
+        (4, "stores.csv", "stores", sent, "store_id, store_name,STORE_TYPE,demand_multiplier\nS9,New,Mall,1.0"),
+        (5, "empty.csv", "promotions", sent, ""),
+        (6, "returns.csv", "returns", sent, "qty\n1"),
+    ]
+
+
 def _regular_sales() -> list[tuple]:
     period = days(FIRST_DAY, LAST_DAY)
     return [

@@ -62,18 +62,19 @@ def test_precedence_beats_the_order_of_upserts(folder, pairs):
 def test_an_unfinished_upsert_is_ignored(folder, pairs):
     table = StoredTable(folder, ["k"])
     table.replace(pairs(("a", 1)))
-    pairs(("a", 2)).write.parquet((folder / tables.CHANGES_FOLDER / "000000001").path)
+    pairs(("a", 2)).write.parquet((folder / tables.CHANGES_FOLDER / "1-1").path)
+    assert rows_of(table.read()) == [("a", 1)]
     table.upsert(pairs(("b", 3)))
     assert rows_of(table.read()) == [("a", 1), ("b", 3)]
 
 
-def test_compaction_keeps_the_rows_and_shortens_reads(folder, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "CHANGE_SETS_PER_COMPACTION", 2)
+def test_merging_change_sets_keeps_the_rows_and_shortens_reads(folder, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "CHANGE_SETS_PER_MERGE", 2)
     table = StoredTable(folder, ["k"])
-    for number in range(4):
+    for number in range(6):
         table.upsert(pairs(("shared", number), (str(number), number)))
-    assert rows_of(table.read()) == [("0", 0), ("1", 1), ("2", 2), ("3", 3), ("shared", 3)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"000000003-full", "000000004"}
+    assert rows_of(table.read()) == [*((str(number), number) for number in range(6)), ("shared", 5)]
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"table", "1-4", "5-5"}
 
 
 def test_a_batch_that_is_appended_twice_counts_once(folder, pairs):
