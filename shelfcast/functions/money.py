@@ -1,4 +1,4 @@
-"""Rounding to cents, exact sums, ratios, and the price columns of a sale."""
+"""Rounding to cents, percentages, and the price columns of a sale."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,16 +15,6 @@ def to_cents(amount: Column) -> Column:
     return F.rint(amount * 100) / 100
 
 
-def whole_cents(name: str) -> Column:
-    """A two-decimal column in hundredths. These are whole numbers, so they add up without error in any order."""
-    return F.rint(F.col(name) * 100)
-
-
-def exact_sum(name: str) -> Column:
-    """The sum of a two-decimal column, free of the noise that a plain sum of doubles picks up."""
-    return F.sum(whole_cents(name)) / 100
-
-
 def percent_change(value: Column, base: Column) -> Column:
     """By how many percent ``value`` exceeds ``base``; null if ``base`` is null or 0."""
     return (F.try_divide(value, base) - 1) * 100

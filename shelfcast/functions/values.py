@@ -56,11 +56,6 @@ def first_that_applies(cases: Mapping[str, Column], otherwise: str | None = None
     return F.coalesce(*(F.when(condition, label) for label, condition in cases.items()), F.lit(otherwise))
 
 
-def sum_or_zero(value: Column | str) -> Column:
-    """A sum that is 0 rather than null when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def look_up(text: Column | str, table: Mapping[str, float], kind: str) -> Column:
     """The entry of a small ``table`` for the column ``text``, as the SQL type ``kind``; null if it has none."""
     return F.try_element_at(F.from_json(F.lit(json.dumps(table)), f"map<string, {kind}>"), text)

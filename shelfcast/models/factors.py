@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfcast.functions.aggregates import sums
 from shelfcast.functions.dates import WEEKDAY, day_type
 from shelfcast.functions.values import look_up
 from shelfcast.models.matrices import sum_matrices
-from shelfcast.operators.sales_analysis import sums
 from shelfcast.schemas import NO_PROMOTION_ID, SERIES
 from shelfcast.session import small_table
 from shelfcast.sources.folders import materialize
@@ -37,7 +37,7 @@ COLLINEARITY_CUTOFF = 1e-10
 def fit_demand_factors(dataset: DataFrame) -> DataFrame:
     """The ``factor`` of each month, kind of day and promotion, relative to January, weekdays and no promotion.
 
-    A label that sold nothing has factor 0. If the base label sold nothing, the other factors of its effect are null.
+    A label that sold nothing has factor 0. If that is the base label, the commonest one takes its place.
     """
     series = materialize(_cells_per_series(dataset))
     # Twelve months, two kinds of day and the promotions of the calendar.
@@ -49,17 +49,19 @@ def fit_demand_factors(dataset: DataFrame) -> DataFrame:
         .collect()
     )
     selling = [label for label in labels if label.qty]
-    factors = {(row.effect, row.label): factor for row, factor in zip(selling, _fit(series, selling))}
+    factors = dict(zip(selling, _fit(series, selling)))
 
-    def relative_factor(row: Row) -> float | None:
-        if not row.qty:
-            return 0.0
-        base = factors.get((row.effect, BASE_LABELS[row.effect]))
-        return base and factors[row.effect, row.label] / base
+    def relative_factor(row: Row) -> float:
+        return factors[row] / factors[_base_of(row.effect, selling)] if row.qty else 0.0
 
     return small_table(dataset.sparkSession, [(*row, relative_factor(row)) for row in sorted(labels)], RESULT_SCHEMA)
 
 
+def _base_of(effect: str, labels: list[Row]) -> Row:
+    of_effect = (row for row in labels if row.effect == effect)
+    return min(of_effect, key=lambda row: (row.label != BASE_LABELS[effect], -row.row_count, row.label))
+
+
 def _cells_per_series(dataset: DataFrame) -> DataFrame:
     """One row per series with its ``cells``: its rows and units for each month, kind of day and promotion."""
     labels = {"month": F.month("date").cast("string"), "day_type": day_type(), "promotion": F.col("promotion_id")}

@@ -9,15 +9,14 @@ which bounds their number by ``8 / min_leaf_share`` however large the catalogue
 """
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from math import ceil
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSlicer
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotEnoughDataError
@@ -38,46 +37,75 @@ LEAST_ROWS_PER_GROVE, AMPLE_ROWS_PER_GROVE = 500, 100_000
 ROWS_PER_TASK, MOST_TASKS_PER_GROVE = 500_000, 5_000
 
 
+@dataclass(frozen=True)
+class Grove:
+    """Some of the forest's trees. Their inputs are the numeric ones, followed by the named ``indicators``."""
+
+    model: RandomForestRegressionModel
+    trees: int
+    indicators: list[str]
+
+
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. Each grove is an MLlib pipeline of its indicators, its input vector and its trees."""
+    """A fitted forest."""
 
-    groves: list[PipelineModel]
+    groves: list[Grove]
+
+    @property
+    def trees(self) -> int:
+        return sum(grove.trees for grove in self.groves)
+
+    @cached_property
+    def _encoder(self) -> PipelineModel:
+        return _encoder_of([name for grove in self.groves for name in grove.indicators])
 
     @cached_property
-    def tree_counts(self) -> list[int]:
-        return [grove.stages[-1].getNumTrees for grove in self.groves]
+    def _voters(self) -> PipelineModel:
+        """For each grove, picks its own inputs out of those of all groves and adds its prediction as ``vote_<n>``."""
+        stages = []
+        numeric = own = range(len(NUMERIC_INPUTS))
+        for number, grove in enumerate(self.groves):
+            own = range(own.stop, own.stop + len(grove.indicators))
+            stages.append(VectorSlicer(inputCol="features", outputCol=f"inputs_{number}", indices=[*numeric, *own]))
+            stages.append(grove.model.setFeaturesCol(f"inputs_{number}").setPredictionCol(f"vote_{number}"))
+        return PipelineModel(stages)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, the mean over all trees. A value that was unseen in training sets no indicator."""
-        scored = _with_raw_inputs(rows)
-        for grove in self.groves:
-            scored = grove.transform(scored)
-        votes = " + ".join(f"{trees} * _vote_{number}" for number, trees in enumerate(self.tree_counts))
-        return scored.select(*rows.columns, F.expr(f"({votes}) / {sum(self.tree_counts)} AS prediction"))
+        scored = self._voters.transform(_encode(rows, self._encoder))
+        votes = " + ".join(f"{grove.trees} * vote_{number}" for number, grove in enumerate(self.groves))
+        return scored.selectExpr("row.*", f"({votes}) / {self.trees} AS prediction")
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the reduction in squared error, averaged over the trees. They add up to 1."""
         shares = Counter()
-        for grove, trees in zip(self.groves, self.tree_counts):
-            *encoders, _, model = grove.stages
-            names = [NUMERIC_PREFIX + name for name in NUMERIC_INPUTS]
-            names += [name for encoder in encoders for name in encoder.vocabulary]
-            shares.update(dict(zip(names, trees * model.featureImportances.toArray(), strict=True)))
+        for grove in self.groves:
+            names = [NUMERIC_PREFIX + name for name in NUMERIC_INPUTS] + grove.indicators
+            shares.update(dict(zip(names, grove.trees * grove.model.featureImportances.toArray(), strict=True)))
         total = sum(shares.values()) or 1.0
         return {name: float(share / total) for name, share in shares.items()}
 
     def save(self, folder: Location) -> None:
         """Store the trees with their input encoding, replacing an earlier forest in ``folder``."""
-        saves = [partial(grove.save, _grove_path(folder, number)) for number, grove in enumerate(self.groves)]
-        contents = small_table(folder.spark, list(enumerate(self.tree_counts)), "grove int, trees int")
-        StoredTable(folder).replace(contents, finish=lambda _: run_together(folder.spark, saves))
+        spark = folder.spark
+        contents = [(number, grove.trees, grove.indicators) for number, grove in enumerate(self.groves)]
+        saves = [partial(grove.model.save, _grove_path(folder, number)) for number, grove in enumerate(self.groves)]
+        StoredTable(folder).replace(
+            small_table(spark, contents, "grove int, trees int, indicators array<string>"),
+            finish=lambda _: run_together(spark, saves),
+        )
 
     @classmethod
     def load(cls, folder: Location) -> "Forest":
         """The forest that was stored in ``folder``. Stops if there is none or if storing it did not finish."""
-        paths = [_grove_path(folder, number) for number in range(StoredTable(folder).read().count())]
-        return cls(run_together(folder.spark, [partial(PipelineModel.load, path) for path in paths]))
+
+        def load_grove(entry: Row) -> Grove:
+            model = RandomForestRegressionModel.load(_grove_path(folder, entry.grove))
+            return Grove(model, entry.trees, entry.indicators)
+
+        contents = sorted(StoredTable(folder).read().collect())
+        return cls(run_together(folder.spark, [partial(load_grove, entry) for entry in contents]))
 
 
 def fit_forest(train: DataFrame, settings: ForestSettings) -> Forest:
@@ -96,9 +124,9 @@ def fit_forest(train: DataFrame, settings: ForestSettings) -> Forest:
         ],
     )
 
-    def fit(number: int) -> PipelineModel:
-        trees = len(range(number, settings.trees, groves))
-        return _fit_grove(number, patches[number], indicators[number::groves], trees, settings)
+    def fit(number: int) -> Grove:
+        share = replace(settings, trees=len(range(number, settings.trees, groves)), seed=settings.seed + number)
+        return _fit_grove(patches[number], indicators[number::groves], share)
 
     return Forest(run_together(spark, [partial(fit, number) for number in range(groves)]))
 
@@ -139,33 +167,33 @@ def _indicator_names(train: DataFrame, least_rows: float) -> list[str]:
     return sorted(f"{INDICATOR_PREFIX}{row.input}_{row.value}" for row in common.collect())
 
 
-def _with_raw_inputs(rows: DataFrame) -> DataFrame:
-    """Add the numeric inputs as one vector and the text inputs as the names of their indicators."""
-    numbers = F.expr(f"array({', '.join(f'double({name})' for name in NUMERIC_INPUTS)})")
-    names = F.array(*(F.expr(f"'{INDICATOR_PREFIX}{name}_' || {name}") for name in TEXT_INPUTS))
-    inputs = rows.withColumns({"_numbers": array_to_vector(numbers), "_names": names})
-    return VectorSizeHint(inputCol="_numbers", size=len(NUMERIC_INPUTS), handleInvalid="optimistic").transform(inputs)
+def _encoder_of(indicators: list[str]) -> PipelineModel:
+    """The stages that build the vector ``features``: the numeric inputs, followed by the ``indicators``."""
+    if not indicators:
+        return PipelineModel([VectorAssembler(inputCols=NUMERIC_INPUTS, outputCol="features")])
+    flagger = CountVectorizerModel.from_vocabulary(indicators, "names", "flags")
+    return PipelineModel([flagger, VectorAssembler(inputCols=[*NUMERIC_INPUTS, "flags"], outputCol="features")])
+
+
+def _encode(rows: DataFrame, encoder: PipelineModel) -> DataFrame:
+    """Just each ``row``, as a struct, and its ``features``, which keeps the plan of a week's forecast small."""
+    names = ", ".join(f"'{INDICATOR_PREFIX}{name}_' || {name}" for name in TEXT_INPUTS)
+    packed = rows.selectExpr("struct(*) AS row", *NUMERIC_INPUTS, f"array({names}) AS names")
+    return encoder.transform(packed).select("row", "features")
 
 
-def _fit_grove(
-    number: int, rows: DataFrame, indicators: list[str], trees: int, settings: ForestSettings
-) -> PipelineModel:
-    flags, vector = f"_flags_{number}", f"_inputs_{number}"
-    encoders = [CountVectorizerModel.from_vocabulary(indicators, "_names", flags)] if indicators else []
-    assembler = VectorAssembler(inputCols=["_numbers", flags] if indicators else ["_numbers"], outputCol=vector)
+def _fit_grove(rows: DataFrame, indicators: list[str], settings: ForestSettings) -> Grove:
     learner = RandomForestRegressor(
-        featuresCol=vector,
         labelCol=TARGET,
-        predictionCol=f"_vote_{number}",
-        numTrees=trees,
+        numTrees=settings.trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_leaf_rows,
         minWeightFractionPerNode=settings.min_leaf_share,
-        seed=settings.seed + number,
+        seed=settings.seed,
     )
-    examples = PipelineModel([*encoders, assembler]).transform(_with_raw_inputs(rows)).select(TARGET, vector).persist()
+    examples = _encode(rows, _encoder_of(indicators)).select(f"row.{TARGET}", "features").persist()
     try:
-        return PipelineModel([*encoders, assembler, learner.fit(examples)])
+        return Grove(learner.fit(examples), settings.trees, indicators)
     finally:
         examples.unpersist()

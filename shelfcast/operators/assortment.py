@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.aggregates import sums
 from shelfcast.functions.dates import month_start
 from shelfcast.functions.money import percent_share
 from shelfcast.functions.values import first_that_applies
 from shelfcast.operators.ranking import with_running_totals
-from shelfcast.operators.sales_analysis import sums
 from shelfcast.schemas import SERIES
 
 # A product is in the first class whose percentage of all units the products before it have not yet reached.

@@ -1,12 +1,13 @@
 """The model table: what is known about a series on the morning of each day."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import CALENDAR_FEATURES, calendar_features
 from shelfcast.functions.history import HISTORY_FEATURES, HISTORY_ROWS, history_features
 from shelfcast.functions.promotions import PROMOTION_FEATURES, promotion_features
-from shelfcast.schemas import DATASET_COLUMNS, SERIES
+from shelfcast.operators.series import series_by_date
+from shelfcast.schemas import DATASET_COLUMNS
 
 _INTERACTIONS = {
     "category_month": "concat(category, '_', month(date))",
@@ -17,11 +18,6 @@ INTERACTION_FEATURES = list(_INTERACTIONS)
 FEATURE_COLUMNS = [*DATASET_COLUMNS, *CALENDAR_FEATURES, *PROMOTION_FEATURES, *HISTORY_FEATURES, *INTERACTION_FEATURES]
 
 
-def series_by_date() -> WindowSpec:
-    """The rows of one series in date order. Clean data has one row a day, so the calendar bounds its size."""
-    return Window.partitionBy(*SERIES).orderBy("date")
-
-
 def known_features() -> dict[str, Column]:
     """The features that need no sales history: calendar, promotion timing and interactions."""
     interactions = {name: F.expr(definition) for name, definition in _INTERACTIONS.items()}

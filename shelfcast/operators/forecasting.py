@@ -10,12 +10,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.aggregates import exact_sum, from_latest_row
 from shelfcast.functions.dates import date_literal
 from shelfcast.functions.history import HISTORY_FEATURES, HISTORY_ROWS, history_features
-from shelfcast.functions.money import exact_sum, net_unit_price, to_cents
+from shelfcast.functions.money import net_unit_price, to_cents
 from shelfcast.functions.promotions import no_promotion, planned_promotion
 from shelfcast.operators.features import known_features
-from shelfcast.operators.series import from_latest_row, latest_rows
+from shelfcast.operators.series import latest_rows
 from shelfcast.schemas import PRODUCT_COLUMNS, PROMOTION_COLUMNS, SERIES, SERIES_DAY, STORE_COLUMNS
 from shelfcast.sources.folders import materialize
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import FailedCheckError
-from shelfcast.functions.money import REVENUE_TOLERANCE, exact_sum, is_revenue_off
+from shelfcast.functions.aggregates import exact_sum, sum_or_zero
+from shelfcast.functions.money import REVENUE_TOLERANCE, is_revenue_off
 from shelfcast.functions.rules import broken_rules
-from shelfcast.functions.values import any_missing, any_of, parse_date, sum_or_zero
+from shelfcast.functions.values import any_missing, any_of, parse_date
 from shelfcast.operators.cleaning import REVENUE_MISMATCH, screen_sales
 from shelfcast.operators.keys import union_all
 from shelfcast.operators.masters import Masters

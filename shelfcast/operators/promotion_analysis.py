@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.aggregates import sums
 from shelfcast.functions.dates import date_literal, is_weekend
 from shelfcast.functions.money import percent_change
 from shelfcast.functions.promotions import has_promo, is_within_promotion
-from shelfcast.operators.sales_analysis import daily_totals, sums
+from shelfcast.operators.sales_analysis import daily_totals
 from shelfcast.schemas import SERIES
 
 

@@ -10,10 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.aggregates import sum_or_zero, sums
 from shelfcast.functions.dates import WEEKDAY, day_type, month_start
 from shelfcast.functions.money import percent_change, percent_share
 from shelfcast.functions.promotions import WITHOUT_PROMOTION, promo_status
-from shelfcast.functions.values import sum_or_zero
 from shelfcast.operators.keys import union_all
 from shelfcast.schemas import SERIES
 
@@ -21,11 +21,6 @@ MONTHS = range(1, 13)
 CUBE_DIMENSIONS = ["store_type", "category", "quarter", "has_promo"]
 
 
-def sums(*names: str) -> list[Column]:
-    """The sum of each column, under the column's own name."""
-    return [F.expr(f"sum({name}) AS {name}") for name in names]
-
-
 def daily_totals(dataset: DataFrame, *dimensions: str) -> DataFrame:
     """Rows, units and revenue per date and combination of the ``dimensions``."""
     return dataset.groupBy("date", *dimensions).agg(F.count("*").alias("row_count"), *sums("qty", "revenue"))

@@ -2,14 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.functions.aggregates import from_latest_row
 from shelfcast.functions.dates import date_literal, first_of_last_days, week_start
-from shelfcast.operators.features import series_by_date
 from shelfcast.schemas import NO_PROMOTION_ID, SERIES
 
 
+def series_by_date() -> WindowSpec:
+    """The rows of one series in date order. Clean data has one row a day, so the calendar bounds its size."""
+    return Window.partitionBy(*SERIES).orderBy("date")
+
+
 def last_date_of(rows: DataFrame, column: Column | str = "date") -> date | None:
     """The latest date in a table; ``None`` if it has no rows."""
     return rows.agg(F.max(column)).first()[0]
@@ -21,11 +26,6 @@ def latest_rows(rows: DataFrame, count: int) -> DataFrame:
     return rows.withColumn("_place", F.row_number().over(latest_first)).where(F.col("_place") <= count).drop("_place")
 
 
-def from_latest_row(*columns: str) -> Column:
-    """An aggregate that takes the ``columns`` of a group's latest row, as the struct ``latest``."""
-    return F.max_by(F.struct(*columns), "date").alias("latest")
-
-
 def _day_before_next_row(last_date: date | None) -> Column:
     return F.coalesce(F.date_sub(F.lead("date").over(series_by_date()), 1), date_literal(last_date))
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import FailedCheckError
+from shelfcast.functions.aggregates import sum_or_zero
 from shelfcast.functions.money import is_revenue_off
-from shelfcast.functions.values import count_missing, sum_or_zero
+from shelfcast.functions.values import count_missing
 from shelfcast.operators.features import FEATURE_COLUMNS
 from shelfcast.schemas import DATASET_COLUMNS, SERIES, SERIES_DAY
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import any_missing, parse_date, sum_or_zero
-from shelfcast.operators.sales_analysis import sums
+from shelfcast.functions.aggregates import sum_or_zero, sums
+from shelfcast.functions.values import any_missing, parse_date
 from shelfcast.operators.uploads import files_of, split_records, typed_rows, upload_faults
 from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import SALES, UPLOADS

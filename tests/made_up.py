@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.schemas import PRODUCT_LABELS, PRODUCTS, PROMOTIONS, SALES, STOCK, STORES, UPLOADS, InputTable
+from shelfcast.schemas import PRODUCTS, PRODUCT_LABELS, PROMOTIONS, SALES, STOCK, STORES, UPLOADS, InputTable
 from shelfcast.settings import ForestSettings, Settings
 
 Tables = dict[InputTable, list[tuple]]

@@ -127,7 +127,7 @@ def test_demand_factors_converge_when_each_series_spans_only_two_months(spark):
 
 
 def test_demand_factors_without_a_base_label_or_without_rows(chain_dataset):
-    factors = factors_of(fit_demand_factors(chain_dataset.where("month(date) = 2")))
-    assert factors["month", "2"] is None
-    assert factors["day_type", "Weekday"] == 1
+    factors = factors_of(fit_demand_factors(chain_dataset.where("month(date) IN (2, 3)")))
+    assert factors["month", "3"] == factors["day_type", "Weekday"] == 1
+    assert factors["month", "2"] == pytest.approx(1, rel=0.02)
     assert fit_demand_factors(chain_dataset.limit(0)).isEmpty()

@@ -112,7 +112,7 @@ def test_the_forest_finds_the_input_that_the_target_depends_on(split, target, ca
 def test_the_forest_stays_narrow_when_every_row_is_another_product(split):
     rows = split.train.withColumn("product_id", F.concat_ws("/", "product_id", "store_id", "date"))
     fitted = fit_forest(rows, ForestSettings(trees=7, max_depth=2))
-    assert sum(fitted.tree_counts) == 7
+    assert fitted.trees == 7
     assert not [name for name in fitted.importances() if "product_id" in name]
 
 
