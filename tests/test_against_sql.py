@@ -10,11 +10,12 @@ from tests import made_up
 from tests.comparing import assert_same_rows, sql_result
 
 STATED = sorted(sql_definitions.names() & set(JOBS))
-USING_STORED_STAGES = [
+CHANGING_STORED_STAGES = ["retail_dataset", "feature_table", "merge_sales_uploads", "refresh_feature_table"]
+READING_STORED_STAGES = [
     name
     for name in STATED
     if "output_dir" in inspect.signature(JOBS[name]).parameters
-    and name not in ("retail_dataset", "feature_table", "refresh_feature_table")
+    and name not in CHANGING_STORED_STAGES
     and not name.startswith("stream_")
 ]
 SENSITIVE_TO_EMPTY_INPUT = [
@@ -38,15 +39,18 @@ def test_one_off_run_on_odd_rows(spark, chain_dir, name):
     assert_same_rows(JOBS[name](spark, chain_dir), expected)
 
 
-@pytest.mark.parametrize("name", USING_STORED_STAGES)
+@pytest.mark.parametrize("name", READING_STORED_STAGES)
 def test_run_from_stored_stages_on_sample_tables(spark, sample_dir, sample_output, name):
     assert_same_rows(JOBS[name](spark, sample_dir, sample_output), sql_result(sample_dir, name))
 
 
-@pytest.mark.parametrize("name", ["retail_dataset", "feature_table", "sales_quarantine"])
-def test_stored_tables_of_the_sample(spark, sample_dir, sample_output, name):
-    expected = sql_result(sample_dir, name)
-    assert_same_rows(spark.read.parquet(f"{sample_output}/{name}").select(expected.column_names), expected)
+@pytest.mark.parametrize("name", CHANGING_STORED_STAGES)
+def test_run_into_a_new_folder_on_sample_tables(spark, sample_dir, tmp_path, name):
+    assert_same_rows(JOBS[name](spark, sample_dir, tmp_path), sql_result(sample_dir, name))
+
+
+def test_the_quarantine_that_is_stored_with_the_dataset(spark, chain_dir, chain_output):
+    assert_same_rows(spark.read.parquet(f"{chain_output}/sales_quarantine"), sql_result(chain_dir, "sales_quarantine"))
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
