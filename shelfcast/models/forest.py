@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotEnoughDataError
+from shelfcast.functions.history import HISTORY_FEATURES
 from shelfcast.models.inputs import MODEL_COLUMNS, NUMERIC_INPUTS, TARGET, TEXT_INPUTS, value_counts
 from shelfcast.schemas import SERIES_DAY
 from shelfcast.session import run_together, small_table
@@ -36,6 +37,10 @@ USUAL_GROVES, MOST_GROVES = 8, 20
 LEAST_ROWS_PER_GROVE, AMPLE_ROWS_PER_GROVE = 500, 100_000
 ROWS_PER_TASK, MOST_TASKS_PER_GROVE = 500_000, 5_000
 
+# MLlib cuts an input with many distinct values at its quantiles, which puts all best sellers into one bin and
+# forecasts them too low. In steps of about 10%, past demand has so few values that each gets a bin of its own.
+DEMAND_STEPS = "rint(10 * log1p({0})) AS {0}"
+
 
 @dataclass(frozen=True)
 class Grove:
@@ -178,7 +183,8 @@ def _encoder_of(indicators: list[str]) -> PipelineModel:
 def _encode(rows: DataFrame, encoder: PipelineModel) -> DataFrame:
     """Just each ``row``, as a struct, and its ``features``, which keeps the plan of a week's forecast small."""
     names = ", ".join(f"'{INDICATOR_PREFIX}{name}_' || {name}" for name in TEXT_INPUTS)
-    packed = rows.selectExpr("struct(*) AS row", *NUMERIC_INPUTS, f"array({names}) AS names")
+    numbers = (DEMAND_STEPS.format(name) if name in HISTORY_FEATURES else name for name in NUMERIC_INPUTS)
+    packed = rows.selectExpr("struct(*) AS row", *numbers, f"array({names}) AS names")
     return encoder.transform(packed).select("row", "features")
 
 

@@ -33,12 +33,15 @@ class Scaling:
     @classmethod
     def learn(cls, train: DataFrame) -> "Scaling":
         """Mean and population standard deviation. A constant input is centred on its value and keeps scale 1."""
-        statistics = ("avg", "stddev_pop", "min", "max")
-        summary = train.selectExpr(
-            *(f"array({', '.join(f'{kind}(double({name}))' for kind in statistics)})" for name in NUMERIC_INPUTS)
-        ).first()
+        numbers = F.array(*(F.expr(f"double({name})") for name in NUMERIC_INPUTS))
+        summary = (
+            train.select(F.posexplode(numbers).alias("input_no", "value"))
+            .groupBy("input_no")
+            .agg(F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
+        )
         centers, scales = {}, {}
-        for name, (mean, deviation, least, greatest) in zip(NUMERIC_INPUTS, summary):
+        for input_no, mean, deviation, least, greatest in summary.collect():
+            name = NUMERIC_INPUTS[input_no]
             centers[name], scales[name] = (least, 1.0) if least == greatest else (mean, deviation)
         return cls(centers, scales)
 

@@ -29,12 +29,13 @@ def with_history_features(rows: DataFrame) -> DataFrame:
 
     History counts rows, not days, and ends just before the row itself, so the target never leaks.
     """
-    earlier_rows = series_by_date().rowsBetween(-HISTORY_ROWS, -1)
+    series = series_by_date()
+    history = F.collect_list(F.col("qty").cast("double")).over(series.rowsBetween(-HISTORY_ROWS, -1))
     return (
-        rows.withColumn("history", F.collect_list(F.col("qty").cast("double")).over(earlier_rows))
-        .where(F.size("history") == HISTORY_ROWS)
+        rows.withColumns({"history": history, "row_no": F.row_number().over(series)})
+        .where(F.col("row_no") > HISTORY_ROWS)
         .withColumns(history_features())
-        .drop("history")
+        .drop("history", "row_no")
     )
 
 

@@ -21,7 +21,7 @@ class ForestSettings:
 
     trees: int = _setting(200, "number of trees")
     max_depth: int = _setting(8, "greatest depth of a tree")
-    max_bins: int = _setting(64, "number of ranges into which a numeric input is cut")
+    max_bins: int = _setting(100, "most ranges into which a numeric input is cut")
     min_leaf_rows: int = _setting(2, "least number of rows in a leaf")
     min_leaf_share: float = _setting(0.001, "least share of a tree's rows in a leaf")
     seed: int = _setting(42, "seed of every random choice")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError, NotEnoughDataError
+from shelfcast.functions.history import HISTORY_FEATURES
 from shelfcast.models.forest import Forest, deal_rows, fit_forest
 from shelfcast.models.inputs import EXCLUDED_COLUMNS, MODEL_COLUMNS, NUMERIC_INPUTS, TEXT_INPUTS, Scaling
 from shelfcast.models.linear import fit_linear_model
@@ -109,6 +110,14 @@ def test_the_forest_finds_the_input_that_the_target_depends_on(split, target, ca
     assert sum(importances.values()) == pytest.approx(1)
 
 
+def test_a_few_best_sellers_are_not_averaged_with_the_rest(split):
+    lot = F.pmod(F.xxhash64("date", "store_id", "product_id"), 1000)
+    level = F.when(lot < 4, 5000).otherwise(lot / 3)
+    rows = split.train.withColumns({name: level for name in ["qty", *HISTORY_FEATURES]})
+    predicted = fit_forest(rows, ForestSettings(trees=1)).predict(rows.where("qty = 5000"))
+    assert predicted.agg(F.avg("prediction")).first()[0] == pytest.approx(5000, rel=0.05)
+
+
 def test_the_forest_stays_narrow_when_every_row_is_another_product(split):
     rows = split.train.withColumn("product_id", F.concat_ws("/", "product_id", "store_id", "date"))
     fitted = fit_forest(rows, ForestSettings(trees=7, max_depth=2))
