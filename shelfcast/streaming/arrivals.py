@@ -11,6 +11,7 @@ from shelfcast.schemas import SALES, UPLOADS
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.tables import AppendedTable, StoredTable
 from shelfcast.streaming.runner import Stream
+from shelfcast.streaming.totals import RunningTotals
 
 # The feed is nightly, so a row is on time up to the day after the sale.
 EXPECTED_DELAY_DAYS = 1
@@ -38,7 +39,7 @@ def stream_feed_monitor(
             F.max("delay").alias("max_delay_days"),
         )
     )
-    stream.run(counters, lambda changed, _: counts.upsert(changed), output_mode="update")
+    stream.run(counters, lambda changed, _: counts.upsert(_in_few_partitions(changed)), output_mode="update")
     return counts.read()
 
 
@@ -48,25 +49,30 @@ def stream_sales_files(
     """Load uploaded sales files as they arrive, each exactly once, and keep running totals per store.
 
     Typed records are appended to ``live_uploads/records``, and rejected files and malformed records to
-    ``live_uploads/quarantine``. A file is in one batch only, so the totals are sums of small per-batch subtotals.
+    ``live_uploads/quarantine``. A file is in one batch only, so even the file counts in ``live_uploads/totals`` add up.
     """
     stream = Stream(Workspace(spark, input_dir, output_dir, settings), "live_uploads")
     loaded = AppendedTable(stream.folder / "records")
     quarantine = AppendedTable(stream.folder / "quarantine")
-    subtotals = AppendedTable(stream.folder / "store_subtotals")
+    additive = sums("file_count", "record_count", "incomplete_records", "qty")
+    totals = RunningTotals(stream.folder, ["store_id"], [*additive, F.max("last_date").alias("last_date")])
 
-    def apply_batch(files: DataFrame, batch_id: int) -> None:
-        files.persist()
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        files = _in_few_partitions(batch).persist()
         try:
             records = split_records(files)
-            subtotals.append(_store_subtotals(loaded.append(typed_rows(records, SALES), batch_id)), batch_id)
+            totals.add(_store_subtotals(loaded.append(typed_rows(records, SALES), batch_id)), batch_id)
             quarantine.append(upload_faults(files, records), batch_id)
         finally:
             files.unpersist()
 
     stream.run(files_of(stream.read(UPLOADS), SALES).dropDuplicates(["file_id"]), apply_batch)
-    additive = sums("file_count", "record_count", "incomplete_records", "qty")
-    return subtotals.read().groupBy("store_id").agg(*additive, F.max("last_date").alias("last_date"))
+    return totals.read()
+
+
+def _in_few_partitions(batch: DataFrame) -> DataFrame:
+    """A stateful batch has all shuffle partitions however few rows it holds, and would write a file for each."""
+    return batch.coalesce(batch.sparkSession.sparkContext.defaultParallelism)
 
 
 def _store_as_written() -> Column:
