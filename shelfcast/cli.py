@@ -13,7 +13,7 @@ from shelfcast.jobs import JOBS, REPORTS
 from shelfcast.session import session_builder
 from shelfcast.settings import Settings
 from shelfcast.sources.csv_export import write_csv
-from shelfcast.sources.folders import Location
+from shelfcast.sources.folders import Location, shared_folder
 from shelfcast.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    log.info("intermediate tables go to %s", shared_folder(spark).path)
     job = JOBS[options.job]
     keywords = {}
     if _takes(job, "output_dir"):

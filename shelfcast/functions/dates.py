@@ -30,6 +30,7 @@ def is_one_of_dates(days: Iterable[date]) -> Column:
 
 
 def is_weekend() -> Column:
+    """True on Saturday and Sunday."""
     return F.weekday("date") >= SATURDAY
 
 
@@ -44,6 +45,7 @@ def week_start() -> Column:
 
 
 def month_start() -> Column:
+    """The first day of the date's month."""
     return F.trunc("date", "month")
 
 

@@ -13,6 +13,7 @@ PROMOTION_FEATURES = ["promo_days_since_start", "promo_days_until_end", "is_prom
 
 
 def has_promo() -> Column:
+    """True for a row that names a real promotion, even outside that promotion's period."""
     return F.col("promotion_id") != NO_PROMOTION_ID
 
 

@@ -23,6 +23,7 @@ class Masters:
 
     @classmethod
     def from_raw(cls, products: DataFrame, stores: DataFrame, promotions: DataFrame) -> "Masters":
+        """Keep the usable rows. A promotion's dates become ``promo_start_date`` and ``promo_end_date``."""
         dated = {f"promo_{name}": parse_date(name) for name in PROMOTIONS.text_dates}
         return cls(
             products=usable_rows(products, PRODUCTS),

@@ -28,6 +28,7 @@ class RecentHistory:
 
     @classmethod
     def load(cls, workspace: Workspace, rows_per_series: int = HISTORY_ROWS) -> "RecentHistory":
+        """Take the last ``rows_per_series`` of every series, in one pass over the dataset."""
         tails = materialize(series_tails(latest_dataset_rows(workspace, rows_per_series), rows_per_series))
         series_count, last_date = tails.selectExpr("count(*)", "max(last_date)").first()
         tasks = max(workspace.spark.sparkContext.defaultParallelism, series_count // SERIES_PER_TASK)

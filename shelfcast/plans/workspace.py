@@ -39,10 +39,12 @@ class Workspace:
 
     @cached_property
     def output(self) -> Location:
+        """The output folder, or a new scratch folder if none was given."""
         return scratch_folder(self.spark) if self._output_dir is None else Location(self.spark, str(self._output_dir))
 
     @cached_property
     def masters(self) -> Masters:
+        """The usable rows of the input folder's master tables."""
         return Masters.from_raw(*(self.inputs.read(table) for table in MASTER_TABLES))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
@@ -64,6 +66,7 @@ class Stage:
     key: Sequence[str] = ()
 
     def table(self, workspace: Workspace) -> StoredTable:
+        """Where the stage is stored, whether or not it has been built."""
         return StoredTable(workspace.output / self.name, self.key)
 
     def rebuild(self, workspace: Workspace) -> DataFrame:

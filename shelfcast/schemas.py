@@ -32,6 +32,7 @@ class InputTable:
 
     @property
     def ddl(self) -> str:
+        """The columns as a schema string for Spark."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
 

@@ -17,7 +17,6 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 SESSION_SETTINGS = {
-    **SKEW_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # Jobs and stream batches repeat the same cleaning stages, which can then share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
@@ -28,12 +27,12 @@ SESSION_SETTINGS = {
 
 
 def session_builder(app_name: str = "shelfcast") -> SparkSession.Builder:
-    """A builder with the settings that the jobs count on. Master, memory and folders are left to the cluster."""
+    """A builder with settings that suit the jobs. Master, memory and folders are left to the cluster."""
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
 def enable_skew_handling(spark: SparkSession) -> None:
-    """Let a session that was made elsewhere split hot keys too. What its owner has set is left as it is."""
+    """Let the session split hot keys in joins. Whatever its owner has set is left as it is."""
     for name, value in SKEW_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

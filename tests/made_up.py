@@ -206,11 +206,12 @@ def write_tables(folder: Path, tables: Tables) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, table: InputTable, rows: list[tuple]) -> None:
-    """Let one more file arrive in the folder that a stream of ``table`` watches."""
+def deliver(folder: Path, table: InputTable, rows: list[tuple]) -> Path:
+    """Let one more file arrive, all at once, in the folder that a stream of ``table`` watches."""
     arrivals = folder / f"{table.file_name}.parquet"
     arrivals.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), arrivals / f"delivery-{len(list(arrivals.iterdir()))}.parquet")
+    pq.write_table(arrow_table(table, rows), folder / "in_transit")
+    return (folder / "in_transit").rename(arrivals / f"delivery-{len(list(arrivals.iterdir()))}.parquet")
 
 
 def sales_file(file_id: int, uploaded_at: datetime, sales: list[tuple], extra_lines: str = "") -> tuple:
