@@ -36,8 +36,16 @@ class Location:
 
     def count_data_files(self) -> int:
         """The number of entries in this folder that Spark would read: those that are not markers or hidden."""
-        file_system, pattern = (self / "[^_.]*")._resolve()
-        return len(file_system.globStatus(pattern))
+        return self._count("[^_.]*")
+
+    def _count(self, pattern: str) -> int:
+        file_system, paths = (self / pattern)._resolve()
+        return len(file_system.globStatus(paths))
+
+    def require_replaceable(self) -> None:
+        """Stop unless this is absent or holds just earlier output, so that a wrong path costs nobody their files."""
+        if self.exists() and not (self.is_folder() and self.count_data_files() == self._count("part-*")):
+            raise ConfigurationError(f"{self.path} holds something other than earlier output and is not replaced")
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""

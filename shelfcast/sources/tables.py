@@ -19,6 +19,7 @@ Finish = Callable[[DataFrame], object]
 
 def _write(rows: DataFrame, folder: Location, finish: Finish | None = None, **options) -> DataFrame:
     """Write ``rows``, hand them to ``finish`` as stored, and only then mark the folder complete."""
+    folder.require_replaceable()
     rows.write.options(**options).parquet(folder.path, mode="overwrite")
     written = folder.spark.read.schema(rows.schema).parquet(folder.path)
     if finish:

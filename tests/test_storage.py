@@ -42,6 +42,17 @@ def test_a_table_that_fails_its_check_is_not_complete(folder, pairs):
         table.read()
 
 
+def test_a_folder_with_other_files_is_never_replaced(folder, pairs):
+    notes = Path(folder.path, "notes.txt")
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(ConfigurationError):
+        StoredTable(folder).replace(pairs(("a", 1)))
+    with pytest.raises(ConfigurationError):
+        write_csv(pairs(("a", 1)), folder / notes.name)
+    assert notes.read_text() == "keep me"
+
+
 def test_the_last_upsert_wins_and_replacing_forgets_them_all(folder, pairs):
     table = StoredTable(folder, ["k"])
     for rows in ([("a", 9), ("b", 9)], [("b", 2), ("c", 2)], [("c", 1)]):
