@@ -1,6 +1,8 @@
 """Files and folders on whatever storage the session is set up for, and scratch space on shared storage."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -54,10 +56,32 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def uri(self) -> str:
+        """The full address, with its scheme, by which any machine of the cluster finds this location."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def touch(self) -> None:
         """Create an empty file."""
+        self.write_bytes(b"")
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file."""
+        file_system, path = self._resolve()
+        stream = file_system.create(path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         file_system, path = self._resolve()
-        file_system.create(path).close()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def new_temporary_folder(self) -> "Location":
         """Make a folder with a new name below this one. It goes away when the application ends."""
@@ -84,9 +108,24 @@ def scratch_folder(spark: SparkSession) -> Location:
     return shared_folder(spark).new_temporary_folder()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table that outlives any executor, and go on from there."""
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[Location]:
+    """A new, empty folder on shared storage that is removed at the end of the ``with`` block."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, path = folder._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
+def materialize(rows: DataFrame, within: Location | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a table that outlives any executor, and go on from there.
+
+    The table lasts as long as the folder ``within``, or else as long as the application.
+    """
     spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
+    path = ((within or scratch_folder(spark)) / f"rows-{uuid4().hex}").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
