@@ -56,7 +56,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"^[^0-9]*$",
     r"^[^A-Za-z]*$",
-    r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
+    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"^sha(1|256|384|512)-",
     r"(?i)example|sample|placeholder|changeme|dummy",
     r"(?i)0123456789|abcdefghij",
@@ -136,7 +136,7 @@ def _slide(candidate: Column, characters: CharacterClass) -> Column:
             def recount(count: Column, symbol: Column) -> Column:
                 return count + (symbol == entering).cast("int") - symbol.eqNullSafe(leaving).cast("int")
 
-            lost = F.coalesce(gain[seen["counts"][leaving]], F.lit(0.0))
+            lost = F.when(end > width, gain[seen["counts"][leaving]]).otherwise(0.0)
             total = seen["total"] - lost + gain[recount(seen["counts"][entering], entering)]
             entropy = F.when(end >= width, F.round(math.log2(width) - total / width, 6))
             secret = entropy >= characters.least_bits
