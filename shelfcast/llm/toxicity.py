@@ -137,11 +137,15 @@ def _least_share(toxic: Column, clean: Column) -> Column:
 
 
 def _model_inputs(words: Words, hits: Hits) -> np.ndarray:
-    """One row for each input of ``PRIOR_WEIGHTS`` and one column for each text."""
+    """One row for each input of ``PRIOR_WEIGHTS`` and one column for each text.
+
+    A long text has more matches by chance, so length qualifies the matches. By itself it says nothing.
+    """
     parts = hits.abuse * (hits.edits == 0), hits.abuse * (hits.edits > 0), np.maximum(1 - hits.abuse, 0)
     exact, misspelled, quoted = (np.bincount(words.owners[hits.places], part, len(words.counts)) for part in parts)
     density = np.sqrt(exact / np.maximum(words.counts, 1))
-    return np.stack([np.ones(len(exact)), np.log1p(exact), density, *np.log1p([misspelled, quoted, words.counts])])
+    length = words.counts * (exact + misspelled > 0)
+    return np.stack([np.ones(len(exact)), np.log1p(exact), density, *np.log1p([misspelled, quoted, length])])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
