@@ -1,5 +1,7 @@
 """The ways in which a job refuses to go on."""
 
+from collections.abc import Sequence
+
 
 class ShelfcastError(Exception):
     """Base of every error that the library raises on purpose."""
@@ -12,8 +14,9 @@ class MissingInputError(ShelfcastError):
 class FailedCheckError(ShelfcastError):
     """A data check found violations."""
 
-    def __init__(self, subject: str, check_name: str, violations: int):
-        super().__init__(f"{subject} failed the check '{check_name}' with {violations} violation(s)")
+    def __init__(self, subject: str, check_name: str, violations: int, examples: Sequence[str] = ()):
+        message = f"{subject} failed the check '{check_name}' with {violations} violation(s)"
+        super().__init__(f"{message}: {'; '.join(examples)}" if examples else message)
         self.check_name = check_name
         self.violations = violations
 
@@ -22,5 +25,9 @@ class NotEnoughDataError(ShelfcastError):
     """There are no rows to train on, or none to test on."""
 
 
+class NotConvergedError(ShelfcastError):
+    """A fit did not arrive at a solution of its equations."""
+
+
 class ConfigurationError(ShelfcastError):
     """A setting of the job or of the Spark session cannot be worked with."""

@@ -1,6 +1,7 @@
 """Files and folders on whatever storage the session is set up for, and scratch space on shared storage."""
 
 import tempfile
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,14 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self.path.rstrip("/").removesuffix(self.name) or ".")
+
     def _resolve(self):
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -61,18 +70,22 @@ class Location:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
-    def touch(self) -> None:
-        """Create an empty file."""
-        self.write_bytes(b"")
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
 
     def write_bytes(self, content: bytes) -> None:
-        """Create a small file."""
+        """Create a small file. It appears whole or not at all."""
         file_system, path = self._resolve()
-        stream = file_system.create(path)
+        _, unfinished = (self.parent / f"_unfinished-{uuid4().hex}")._resolve()
+        stream = file_system.create(unfinished)
         try:
             stream.write(content)
         finally:
             stream.close()
+        if not file_system.rename(unfinished, path):
+            raise OSError(f"could not create {self.path}")
 
     def read_bytes(self) -> bytes:
         """The content of a small file."""
@@ -83,15 +96,26 @@ class Location:
         finally:
             stream.close()
 
-    def new_temporary_folder(self) -> "Location":
-        """Make a folder with a new name below this one. It goes away when the application ends."""
-        folder = self / f"shelfcast-{uuid4().hex}"
+    def new_folder(self, prefix: str) -> "OwnFolder":
+        """Make a folder below this one under a new name. Names with the same prefix sort by age."""
+        folder = OwnFolder(self.spark, (self / f"{prefix}-{time.time_ns()}-{uuid4().hex[:8]}").path)
         file_system, path = folder._resolve()
         file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
         return folder
 
 
+class OwnFolder(Location):
+    """A folder that this run has made under a name of its own. These are the only ones that the library removes."""
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
+    def remove_on_exit(self) -> None:
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors can reach. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
@@ -105,19 +129,19 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return shared_folder(spark).new_temporary_folder()
+    folder = shared_folder(spark).new_folder("shelfcast")
+    folder.remove_on_exit()
+    return folder
 
 
 @contextmanager
 def working_folder(spark: SparkSession) -> Iterator[Location]:
     """A new, empty folder on shared storage that is removed at the end of the ``with`` block."""
-    folder = scratch_folder(spark)
+    folder = shared_folder(spark).new_folder("shelfcast")
     try:
         yield folder
     finally:
-        file_system, path = folder._resolve()
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, within: Location | None = None) -> DataFrame:

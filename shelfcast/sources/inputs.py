@@ -1,6 +1,10 @@
 """The tables of an input folder, read by declared column name from Parquet or CSV."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from functools import partial, reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError
@@ -8,13 +12,27 @@ from shelfcast.schemas import SALES, InputTable
 from shelfcast.sources.folders import Location
 
 
+def file_time() -> Column:
+    """When a row's file was written. It stands in for ``received_at`` where sales come without one."""
+    return F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+
+
+def _with_arrival_time(sales: DataFrame) -> DataFrame:
+    return sales if "received_at" in sales.columns else sales.withColumn("received_at", file_time())
+
+
+def _literal_path(file_url: str) -> str:
+    """The path that makes Spark read just this file, even if its name looks like a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file_url))
+
+
 class Inputs:
     """An input folder that holds each table as ``<name>.parquet`` or ``<name>.csv``, a file or a folder of files."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, str(folder))
-        self._opened: dict[InputTable, DataFrame] = {}
+        self._opened: dict[InputTable, list[DataFrame]] = {}
 
     def locate(self, table: InputTable) -> Location:
         """Where ``table`` lies. An absent table is an error: no job makes up data in its place."""
@@ -25,44 +43,55 @@ class Inputs:
         raise MissingInputError(f"{self.folder.path} has no {table.file_name}.parquet and no {table.file_name}.csv")
 
     def absent_columns(self, table: InputTable) -> list[str]:
-        """The required columns that the stored table lacks."""
-        present = self._open(table).columns
-        return [name for name in table.required if name not in present]
+        """The required columns that the stored table, or one of its CSV files, lacks."""
+        return [name for name in table.required if any(name not in part.columns for part in self._parts(table))]
 
     def require_columns(self, table: InputTable) -> None:
         """Stop if the stored table lacks a required column."""
         if absent := self.absent_columns(table):
             raise MissingInputError(f"{table.file_name} lacks the column(s) {', '.join(absent)}")
 
-    def read(self, table: InputTable) -> DataFrame:
-        """The declared columns of ``table``, in declared order and types. Stops if one is absent."""
+    def read(self, table: InputTable, keep_extra_columns: bool = False) -> DataFrame:
+        """The declared columns of ``table`` in their order and types, and if asked the rest. Stops if one is absent."""
         self.require_columns(table)
-        return self.read_padded(table)
+        return self.read_padded(table, keep_extra_columns)
 
-    def read_padded(self, table: InputTable) -> DataFrame:
+    def read_padded(self, table: InputTable, keep_extra_columns: bool = False) -> DataFrame:
         """Like ``read``, but an absent column is all null, so that a quality report can still be made."""
-        rows = self._open(table)
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), self._parts(table))
         values = {name: name if name in rows.columns else "NULL" for name in table.columns}
         typed = [f"try_cast({values[name]} AS {kind}) AS {name}" for name, kind in table.columns.items()]
-        return rows.selectExpr(*typed)
+        extra = [name for name in rows.columns if keep_extra_columns and name not in table.columns]
+        # Spark reads a dot or a backtick in a name as syntax.
+        renamed = [f"`{name.replace('`', '``')}` AS `{re.sub('[.`]', '_', name)}`" for name in extra]
+        return rows.selectExpr(*typed, *renamed)
 
-    def _open(self, table: InputTable) -> DataFrame:
+    def _parts(self, table: InputTable) -> list[DataFrame]:
+        """The table as it is stored, in parts whose files have the same columns."""
         if table not in self._opened:
-            self._opened[table] = self._scan(table)
+            path = self.locate(table).path
+            if path.endswith(".parquet"):
+                parts = [self.spark.read.parquet(path)]
+            else:
+                parts = [self._scan_csv(files, table) for files in self._files_by_header(path)]
+            self._opened[table] = list(map(_with_arrival_time, parts)) if table is SALES else parts
         return self._opened[table]
 
-    def _scan(self, table: InputTable) -> DataFrame:
-        path = self.locate(table).path
-        rows = self.spark.read.parquet(path) if path.endswith(".parquet") else self._scan_csv(path, table)
-        if table is SALES and "received_at" not in rows.columns:
-            return rows.withColumn("received_at", F.col("_metadata.file_modification_time"))
-        return rows
+    def _files_by_header(self, path: str) -> list[list[str]]:
+        """Spark binds CSV columns by position, so only files with the same header can be read together."""
+        if not Location(self.spark, path).is_folder():
+            return [[path]]
+        lines = self.spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) <> ''")
+        numbered = lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS line_no")
+        headers = numbered.groupBy("file_path").agg(F.min_by("value", "line_no").alias("header"))
+        groups = sorted(headers.groupBy("header").agg(F.collect_list("file_path")).collect())
+        return [list(map(_literal_path, files)) for _, files in groups] or [[path]]
 
-    def _scan_csv(self, path: str, table: InputTable) -> DataFrame:
+    def _scan_csv(self, paths: list[str], table: InputTable) -> DataFrame:
         """All columns as text. Names in a master may span lines; sales hold no free text and so stay splittable."""
         reader = self.spark.read.options(header=True, enforceSchema=False, escape='"')
         if table is SALES:
-            return reader.csv(path)
+            return reader.csv(paths)
         # Unless Spark is told how lines end, it rewrites the line breaks inside quoted names.
-        rows = reader.csv(path, multiLine=True, lineSep="\n")
-        return reader.csv(path, multiLine=True, lineSep="\r\n") if rows.columns[-1].endswith("\r") else rows
+        rows = reader.csv(paths, multiLine=True, lineSep="\n")
+        return reader.csv(paths, multiLine=True, lineSep="\r\n") if rows.columns[-1].endswith("\r") else rows

@@ -1,74 +1,179 @@
-"""Output tables: Parquet folders that a stopped job never leaves looking finished."""
+"""Output tables: Parquet folders that a stopped job never leaves looking finished, and a failed one never costs."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError
 from shelfcast.operators.keys import greatest_per_key, union_all
-from shelfcast.sources.folders import Location
+from shelfcast.sources.folders import Location, materialize, working_folder
 
 COMPLETE_MARKER = "_COMPLETE"
 CHANGES_FOLDER = "_changes"
+LEDGER_FOLDER = "_ledger/rows"
 CHANGE_SETS_PER_MERGE = 8
 
-Finish = Callable[[DataFrame], object]
+# Values that only ever rise, such as a table's last date. They are stored together with the rows they describe.
+Marks = Mapping[str, str | int | None]
+Check = Callable[[DataFrame], object]
+Attach = Callable[[Location], object]
 
 
-def _write(rows: DataFrame, folder: Location, finish: Finish | None = None, **options) -> DataFrame:
-    """Write ``rows``, hand them to ``finish`` as stored, and only then mark the folder complete."""
+def _write(rows: DataFrame, folder: Location, **options) -> DataFrame:
     folder.require_replaceable()
     rows.write.options(**options).parquet(folder.path, mode="overwrite")
-    written = folder.spark.read.schema(rows.schema).parquet(folder.path)
-    if finish:
-        finish(written)
-    (folder / COMPLETE_MARKER).touch()
-    return written
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def _complete(folder: Location, marks: Marks | None = None) -> None:
+    (folder / COMPLETE_MARKER).write_bytes(json.dumps(marks or {}).encode())
 
 
 def _is_complete(folder: Location) -> bool:
     return (folder / COMPLETE_MARKER).exists()
 
 
+def _greatest_marks(folders: Sequence[Location]) -> Marks:
+    stored = [json.loads((folder / COMPLETE_MARKER).read_bytes() or "{}") for folder in folders]
+    return dict(sorted((name, value) for marks in stored for name, value in marks.items() if value is not None))
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet folder with one writer at a time.
+    """A Parquet folder with one writer at a time, sorted by the SQL expressions ``order``.
 
     A table with a ``key`` can be upserted. Each upsert adds one change set under ``_changes`` and leaves the rest
     alone, so it costs as much as the change and not as much as the table. Reading keeps, for each key, the row
-    that is greatest in the ``precedence`` columns and, among equals, the one written last.
+    that is greatest in the ``precedence`` columns and, among equals, the one written last. ``compact`` folds the
+    change sets in, for readers that know only Parquet.
+
+    A table can have a ledger: bookkeeping columns for each key, which are no part of the table itself.
     """
 
     folder: Location
     key: Sequence[str] = ()
     precedence: Sequence[str] = ()
+    order: Sequence[str] = ()
 
     def is_complete(self) -> bool:
-        return _is_complete(self.folder)
-
-    def replace(self, rows: DataFrame, finish: Finish | None = None, **options) -> DataFrame:
+        return _is_complete(self._home())
+
+    def replace(
+        self,
+        rows: DataFrame,
+        check: Check | None = None,
+        marks: Marks | None = None,
+        attach: Attach | None = None,
+        **options,
+    ) -> DataFrame:
         """Make ``rows`` the whole table, written with the Parquet ``options``, and return them as stored.
 
-        ``finish`` may check them or write what belongs with them. If it raises, the table stays incomplete.
+        ``check`` sees the stored rows and may raise. ``attach`` writes what belongs with them into the given folder.
+        A complete table is only replaced once a draft beside it has been written and checked. Should the job stop
+        while it is being replaced, the draft stays and is read in its place.
         """
-        return _write(rows, self.folder, finish, **options)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace ``rows``, at most one per key, all or nothing. Returns them as stored."""
+        def store(content: DataFrame, folder: Location, verify: Check | None) -> DataFrame:
+            written = _write(content, folder, **options)
+            if verify:
+                verify(written)
+            if attach:
+                attach(folder)
+            _complete(folder, marks)
+            return written
+
         if not self.is_complete():
-            return self.replace(rows)
-        number = max((upserts.stop for upserts in self._change_sets()), default=1)
-        written = _write(rows, self._folder_of(range(number, number + 1)))
+            return store(self._in_order(rows), self.folder, check)
+        draft = self.folder.parent.new_folder(self._draft_prefix())
+        try:
+            checked = store(rows, draft, check)
+            self.folder.require_replaceable()
+        except Exception:
+            draft.remove()
+            raise
+        stored = store(self._in_order(checked), self.folder, None)
+        draft.remove()
+        return stored
+
+    def upsert(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
+        """Insert or replace ``rows``, at most one per key, and raise ``marks``, all or nothing.
+
+        The rows have the columns of the table and of its ledger. Returns them as stored.
+        """
+        if not self.is_complete():
+            return self.replace(rows, marks=marks)
+        number = self.pending_upserts() + 1
+        folder = self._folder_of(range(number, number + 1))
+        written = _write(rows, folder)
+        _complete(folder, marks)
         self._merge_change_sets()
         return written
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with one of its rows on its key columns."""
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or only those whose key meets ``where`` and agrees with a row of ``matching``."""
+        return self._current(self._layers(), matching, where)
+
+    def attach_ledger(self, ledger: DataFrame) -> Attach:
+        """For ``replace``: store ``ledger``, one row per key, where readers of the table do not see it.
+
+        Each value of the leading ``order`` expression gets files of its own. That allows skipping and takes no shuffle.
+        """
+        sections = ledger.withColumn("section", F.expr(self.order[0] if self.order else "0"))
+        return lambda folder: sections.write.partitionBy("section").parquet((folder / LEDGER_FOLDER).path)
+
+    def read_ledger(self, where: Column | None = None) -> DataFrame:
+        """The current rows of the ledger that was stored by ``attach_ledger``."""
+        return self._current([self.attachment(LEDGER_FOLDER), *self._layers()[1:]], None, where).drop("section")
+
+    def attachment(self, name: str) -> Location:
+        """Where to find what ``attach`` stored under ``name``."""
+        return self._home() / name
+
+    def marks(self) -> Marks:
+        """The greatest value that was stored under each name; none while the table is incomplete."""
+        return _greatest_marks(self._layers()) if self.is_complete() else {}
+
+    def pending_upserts(self) -> int:
+        """The number of upserts since the table was last written as a whole."""
+        return max((upserts[-1] for upserts in self._change_sets()), default=0)
+
+    def is_outweighed_by_changes(self) -> bool:
+        """Whether compacting would cost no more than writing the change sets did."""
+        return self.pending_upserts() > 0 and 2 * (self._home() / CHANGES_FOLDER).size() >= self._home().size()
+
+    def compact(self, check: Check | None = None) -> None:
+        """Rewrite the table with all changes folded in, which discards the change sets and the rows they replaced."""
+        if not self._layers()[1:] and _is_complete(self.folder):
+            return
+        with working_folder(self.folder.spark) as work:
+            has_ledger = self.attachment(LEDGER_FOLDER).exists()
+            attach = self.attach_ledger(materialize(self.read_ledger(), work)) if has_ledger else None
+            self.replace(self.read(), check, self.marks(), attach)
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*map(F.expr, self.order)) if self.order else rows
+
+    def _draft_prefix(self) -> str:
+        return f"_{self.folder.name}-draft"
+
+    def _home(self) -> Location:
+        """The table's folder or, if a job stopped while replacing that, the checked draft that it was writing from."""
+        if _is_complete(self.folder) or not self.folder.exists():
+            return self.folder
+        beside = self.folder.parent
+        drafts = (beside / name for name in reversed(beside.names()) if name.startswith(self._draft_prefix()))
+        return next(filter(_is_complete, drafts), self.folder)
+
+    def _layers(self) -> list[Location]:
         if not self.is_complete():
             raise MissingInputError(f"there is no complete table at {self.folder.path}")
-        base, *changes = layers = self._scan([self.folder, *map(self._folder_of, self._change_sets())])
+        return [self._home(), *map(self._folder_of, self._change_sets())]
+
+    def _current(self, folders: list[Location], matching: DataFrame | None, where: Column | None) -> DataFrame:
+        base, *changes = layers = [layer if where is None else layer.where(where) for layer in self._scan(folders)]
         if not changes or self.precedence or matching is not None:
             return self._winners(layers, matching)
         # Every change beats the base, which therefore needs no shuffle while the changes are few enough to broadcast.
@@ -89,11 +194,11 @@ class StoredTable:
         return rows.select(layers[0].columns)
 
     def _folder_of(self, upserts: range) -> Location:
-        return self.folder / CHANGES_FOLDER / f"{upserts[0]}-{upserts[-1]}"
+        return self._home() / CHANGES_FOLDER / f"{upserts[0]}-{upserts[-1]}"
 
     def _change_sets(self) -> list[range]:
         """The fewest complete change sets that hold all upserts, oldest first, each as the numbers of its upserts."""
-        bounds = (map(int, name.split("-")) for name in (self.folder / CHANGES_FOLDER).names())
+        bounds = (map(int, name.split("-")) for name in (self._home() / CHANGES_FOLDER).names())
         present = [range(first, last + 1) for first, last in bounds]
         needed = []
         for upserts in sorted(present, key=lambda upserts: (upserts.start, -upserts.stop)):
@@ -107,8 +212,9 @@ class StoredTable:
             latest = self._change_sets()[-CHANGE_SETS_PER_MERGE:]
             if len(latest) < CHANGE_SETS_PER_MERGE or len(latest[0]) > len(latest[-1]):
                 return
-            merged = self._winners(self._scan([self._folder_of(upserts) for upserts in latest]))
-            _write(merged, self._folder_of(range(latest[0].start, latest[-1].stop)))
+            parts, merged = list(map(self._folder_of, latest)), self._folder_of(range(latest[0].start, latest[-1].stop))
+            _write(self._winners(self._scan(parts)), merged)
+            _complete(merged, _greatest_marks(parts))
 
 
 @dataclass(frozen=True)

@@ -10,16 +10,21 @@ from pyspark.sql import DataFrame
 from shelfcast import sql_definitions
 
 
-def sql_result(folder: str | Path, name: str, query: str = "SELECT * FROM result") -> pa.Table:
-    """The SQL definition ``name`` over the Parquet tables of ``folder``; ``query`` can read it as ``result``."""
+def query_result(folder: str | Path, statement: str, query: str = "SELECT * FROM result") -> pa.Table:
+    """``statement`` over the Parquet tables of ``folder``; ``query`` can read it as ``result``."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        connection.execute(f"CREATE TABLE result AS {sql_definitions.statement(name)}")
+        connection.execute(f"CREATE TABLE result AS {statement}")
         return connection.sql(query).to_arrow_table()
 
 
+def sql_result(folder: str | Path, name: str, query: str = "SELECT * FROM result") -> pa.Table:
+    """The ``query_result`` of the SQL definition ``name``."""
+    return query_result(folder, sql_definitions.statement(name), query)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both tables have the same columns, types and rows. Doubles may differ by the noise of a sum's order."""
     tables = [table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected)]

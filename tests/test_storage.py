@@ -29,19 +29,53 @@ def pairs(spark):
     return lambda *rows: small_table(spark, rows, "k string, v int")
 
 
-def test_a_table_that_fails_its_check_is_not_complete(folder, pairs):
-    def refuse(_):
-        raise ValueError("made-up failure")
+def refuse(_):
+    raise ValueError("made-up failure")
+
 
+def test_a_table_that_fails_its_check_is_not_complete(folder, pairs):
     table = StoredTable(folder)
-    table.replace(pairs(("a", 1)))
     with pytest.raises(ValueError):
-        table.replace(pairs(("b", 2)), finish=refuse)
+        table.replace(pairs(("b", 2)), refuse)
     assert not table.is_complete()
     with pytest.raises(MissingInputError):
         table.read()
 
 
+def test_a_failed_rebuild_leaves_the_old_table_to_any_reader(spark, folder, pairs):
+    table = StoredTable(folder)
+    table.replace(pairs(("a", 1)))
+    with pytest.raises(ValueError):
+        table.replace(pairs(("b", 2)), refuse)
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace(spark.range(1).selectExpr("string(raise_error('made-up failure')) AS k"))
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(folder.path)) == [("a", 1)]
+    assert folder.parent.names() == ["table"]
+
+
+def test_a_stop_while_switching_over_leaves_the_checked_draft_in_use(spark, folder, pairs):
+    table = StoredTable(folder, ["k"])
+    table.replace(pairs(("a", 1)))
+    with pytest.raises(ValueError):
+        table.replace(pairs(("b", 2)), attach=lambda target: target.path == folder.path and refuse(target))
+    table.upsert(pairs(("c", 3)))
+    assert rows_of(table.read()) == [("b", 2), ("c", 3)]
+    table.compact()
+    assert rows_of(spark.read.parquet(folder.path)) == [("b", 2), ("c", 3)]
+
+
+def test_compacting_folds_changes_in_and_keeps_ledger_and_marks(spark, folder, pairs):
+    table = StoredTable(folder, ["k"])
+    first = pairs(("a", 1), ("b", 1))
+    table.replace(first.select("k"), marks={"x": 5, "y": 5}, attach=table.attach_ledger(first))
+    table.upsert(pairs(("b", 2), ("c", 2)), {"x": 4, "y": 10, "z": None})
+    table.compact()
+    assert not (folder / tables.CHANGES_FOLDER).exists()
+    assert rows_of(spark.read.parquet(folder.path)) == [("a",), ("b",), ("c",)]
+    assert rows_of(table.read_ledger()) == [("a", 1), ("b", 2), ("c", 2)]
+    assert table.marks() == {"x": 5, "y": 10}
+
+
 def test_a_folder_with_other_files_is_never_replaced(folder, pairs):
     notes = Path(folder.path, "notes.txt")
     notes.parent.mkdir()
@@ -116,6 +150,18 @@ def test_input_columns_bind_by_name(spark, tmp_path):
     assert rows_of(Inputs(spark, tmp_path).read(STORES)) == made_up.STORE_ROWS
 
 
+def test_csv_files_of_one_folder_may_order_their_columns_differently(spark, tmp_path):
+    files = {
+        "north (1).csv": "store_id,store_name,store_type,demand_multiplier\nS1,One,Mall,1.5\n",
+        "south+%20.csv": 'demand_multiplier,note,store_type,store_name,store_id\r\n2,x,Pier,"T\nwo",S2\r\n',
+        "empty.csv": "",
+    }
+    (tmp_path / "store_master.csv").mkdir()
+    for name, content in files.items():
+        (tmp_path / "store_master.csv" / name).write_bytes(content.encode())
+    assert rows_of(Inputs(spark, tmp_path).read(STORES)) == [("S1", "One", "Mall", 1.5), ("S2", "T\nwo", "Pier", 2.0)]
+
+
 def test_csv_export_keeps_awkward_text_and_numbers_across_files(spark, folder, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     texts = ['"', '""', '\\"', "\\", " ", " pad ", "a,b", "\n", "a\r\nb", "a\rb", "#x", "null", "\\N", "\0", "\ufeffก"]
