@@ -5,23 +5,21 @@ Given the labels' factors, a series' level follows from its own rows, so levels
 and never leave them. Newton's method on the labels alone then needs a handful of passes.
 """
 
-import logging
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfcast.errors import ConfigurationError, NotConvergedError
 from shelfcast.functions.aggregates import sums
 from shelfcast.functions.dates import WEEKDAY, day_type
 from shelfcast.functions.values import look_up
+from shelfcast.models.inputs import MOST_INDICATORS
 from shelfcast.models.matrices import sum_matrices
 from shelfcast.schemas import NO_PROMOTION_ID, SERIES
 from shelfcast.session import small_table
 from shelfcast.sources.folders import materialize
 
-log = logging.getLogger(__name__)
-
 # Each effect is stated relative to one of its labels.
 BASE_LABELS = {"month": "1", "day_type": WEEKDAY, "promotion": NO_PROMOTION_ID}
 EFFECTS = list(BASE_LABELS)
@@ -30,14 +28,16 @@ RESULT_SCHEMA = "effect string, label string, row_count bigint, qty bigint, fact
 # Newton's method works on the logarithms of the factors. Once its steps are short, each squares the error.
 LONGEST_STEP = 1.0
 FINAL_STEP = 1e-3
-MAX_PASSES = 50
+GREATEST_RELATIVE_SHORTFALL = 1e-5
+PASSES_BEFORE_GIVING_UP = 200
 COLLINEARITY_CUTOFF = 1e-10
 
 
 def fit_demand_factors(dataset: DataFrame) -> DataFrame:
     """The ``factor`` of each month, kind of day and promotion, relative to January, weekdays and no promotion.
 
-    A label that sold nothing has factor 0. If that is the base label, the commonest one takes its place.
+    A label that sold nothing has factor 0. If that is the base label, the commonest one takes its place. Raises
+    ``NotConvergedError`` rather than return factors under which modelled and actual units disagree.
     """
     series = materialize(_cells_per_series(dataset))
     # Twelve months, two kinds of day and the promotions of the calendar.
@@ -46,8 +46,11 @@ def fit_demand_factors(dataset: DataFrame) -> DataFrame:
         .unpivot(["row_count", "qty"], EFFECTS, "effect", "label")
         .groupBy("effect", "label")
         .agg(*sums("row_count", "qty"))
+        .limit(MOST_INDICATORS + 1)
         .collect()
     )
+    if len(labels) > MOST_INDICATORS:
+        raise ConfigurationError(f"factors are solved for in memory, which takes at most {MOST_INDICATORS} labels")
     selling = [label for label in labels if label.qty]
     factors = dict(zip(selling, _fit(series, selling)))
 
@@ -81,24 +84,23 @@ def _fit(series: DataFrame, labels: list[Row]) -> list[float]:
     cells = series.select(selling_cells.alias("cells"))
     scale = 1 / np.sqrt([row.qty for row in labels])
     logs = np.zeros(len(labels))
-    for _ in range(MAX_PASSES):
+    for _ in range(PASSES_BEFORE_GIVING_UP):
         shortfall, curvature = _derivatives(cells, logs)
         scaled = np.linalg.lstsq(curvature * np.outer(scale, scale), shortfall * scale, rcond=COLLINEARITY_CUTOFF)[0]
         step = scaled * scale
         length = np.abs(step).max(initial=0)
         logs += step / max(1, length / LONGEST_STEP)
-        if length < FINAL_STEP:
-            break
-    else:
-        log.warning("some demand factors still moved after %d passes; the data do not determine them", MAX_PASSES)
-    return np.exp(logs).tolist()
+        disagreement = np.abs(shortfall * scale**2).max(initial=0)
+        if length < FINAL_STEP and disagreement < GREATEST_RELATIVE_SHORTFALL:
+            return np.exp(logs).tolist()
+    raise NotConvergedError(f"the factors did not settle; modelled and actual units differ by {disagreement:.2%}")
 
 
 def _derivatives(series: DataFrame, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Actual minus modelled units per label, and how fast the modelled units grow with the log factors ``logs``."""
     width, effects = len(logs), len(EFFECTS)
 
-    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+    def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
         [cells] = batch.columns
         owner = cells.value_parent_indices().to_numpy()
         slots, row_count, qty = cells.flatten().flatten()
@@ -108,11 +110,11 @@ def _derivatives(series: DataFrame, logs: np.ndarray) -> tuple[np.ndarray, np.nd
         series_qty = np.bincount(owner, qty, len(batch))
         modelled = weight * series_qty[owner] / np.bincount(owner, weight)[owner]
 
-        shortfall, curvature, per_series = np.zeros(width), np.zeros((width, width)), np.zeros((len(batch), width))
+        shortfall, curvature, per_series = total[0], total[1:], np.zeros((len(batch), width))
         np.add.at(shortfall, slots, (qty - modelled)[:, None])
         np.add.at(curvature, (slots[:, :, None], slots[:, None, :]), modelled[:, None, None])
         np.add.at(per_series, (owner[:, None], slots), modelled[:, None])
-        return np.vstack([shortfall, curvature - (per_series.T / np.maximum(series_qty, 1)) @ per_series])
+        curvature -= (per_series.T / np.maximum(series_qty, 1)) @ per_series
 
-    total = sum_matrices(series, of_batch, (width + 1, width))
-    return total[0], total[1:]
+    summed = sum_matrices(series, add_batch, (width + 1, width))
+    return summed[0], summed[1:]

@@ -1,205 +1,235 @@
-"""The random forest, grown by MLlib on random patches of the training table (Louppe and Geurts, 2012).
+"""The random forest: one MLlib forest whose trees all draw from every training row and every input.
 
-MLlib visits every row once for each tree and level, and holds a dense copy of all inputs. So the trees are
-grown in groves, side by side: each training row and each indicator is dealt to exactly one grove, and every
-grove sees all numeric inputs. No row is left out, and the work per row falls with the number of groves.
-
-A value that has a smaller share of the rows than a leaf must have cannot be split off. It gets no indicator,
-which bounds their number by ``8 / min_leaf_share`` however large the catalogue is.
+Each value of a text input has an indicator, except for products. The catalogue grows with the business, so a
+product enters by its level: its mean training quantity, in steps of about 10%, each step a category of its own.
+The levels stay in a table and are joined to the rows, so no product is left out and none is held in memory.
 """
 
-from collections import Counter
-from dataclasses import dataclass, replace
+import json
+from bisect import bisect_left
+from dataclasses import asdict, dataclass
+from datetime import date
 from functools import cached_property, partial
 from math import ceil
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSlicer
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotEnoughDataError
 from shelfcast.functions.history import HISTORY_FEATURES
-from shelfcast.models.inputs import MODEL_COLUMNS, NUMERIC_INPUTS, TARGET, TEXT_INPUTS, value_counts
+from shelfcast.models.inputs import TARGET, ModelInputs
 from shelfcast.schemas import SERIES_DAY
 from shelfcast.session import run_together, small_table
 from shelfcast.settings import ForestSettings
-from shelfcast.sources.folders import Location, scratch_folder
+from shelfcast.sources.folders import Location, materialize, working_folder
 from shelfcast.sources.tables import StoredTable
 
-# Input names are these prefixes with the column, and for an indicator an underscore and the value.
+# Input names are these prefixes with the column, and for a text input an underscore and the value.
 NUMERIC_PREFIX = "numeric__"
 INDICATOR_PREFIX = "categorical__"
 
-# Groves make training cheaper and scoring dearer, so there are more than usual only when there are many rows.
-USUAL_GROVES, MOST_GROVES = 8, 20
-LEAST_ROWS_PER_GROVE, AMPLE_ROWS_PER_GROVE = 500, 100_000
-ROWS_PER_TASK, MOST_TASKS_PER_GROVE = 500_000, 5_000
+ROWS_PER_TASK = 250_000
+# What a task may spend on the split statistics of the nodes that grow in one pass.
+NODE_MEMORY_MB = 32
+TREES_FOLDER, DESCRIPTION_FILE = "_trees", "_description.json"
+
 
-# MLlib cuts an input with many distinct values at its quantiles, which puts all best sellers into one bin and
-# forecasts them too low. In steps of about 10%, past demand has so few values that each gets a bin of its own.
-DEMAND_STEPS = "rint(10 * log1p({0})) AS {0}"
+@dataclass(frozen=True)
+class Training:
+    """What a forest has to remember of its training rows.
+
+    ``indicators`` are pairs of a text input and a value, and ``product_steps`` the steps that products have, ascending.
+    """
+
+    numeric: list[str]
+    indicators: list[tuple[str, str]]
+    product_steps: list[int]
+    row_count: int
+    last_date: str
+    least_qty: float
+    mean_qty: float
+    greatest_qty: float
 
 
 @dataclass(frozen=True)
-class Grove:
-    """Some of the forest's trees. Their inputs are the numeric ones, followed by the named ``indicators``."""
+class Encoding:
+    """Turns rows into the vector of the numeric inputs, the product's level and the indicators."""
+
+    training: Training
+    products: DataFrame
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Just each ``row``, as a struct, and its ``features``, which keeps the plan of a week's forecast small."""
+        return self.to_vectors(self.with_levels(rows))
+
+    def with_levels(self, rows: DataFrame) -> DataFrame:
+        packed = rows.select(F.struct("*").alias("row"), "product_id")
+        return packed.join(self.products.select("product_id", "level"), "product_id", "left")
+
+    def to_vectors(self, levelled: DataFrame) -> DataFrame:
+        training, row = self.training, F.col("row")
+        numbers = [_demand_step(row[name]) if name in HISTORY_FEATURES else row[name] for name in training.numeric]
+        categories = [bisect_left(training.product_steps, step) for step in range(training.product_steps[-1] + 1)]
+        step = _demand_step(F.coalesce("level", F.lit(training.mean_qty))).cast("int")
+        numbers.append(F.coalesce(F.get(F.lit(np.array(categories)), step), F.lit(categories[-1])))
+        texts = dict.fromkeys(name for name, _ in training.indicators)
+        values = F.array(*(F.concat(F.lit(f"{name}="), row[name]) for name in texts))
+        flat = levelled.select("row", values, *numbers).toDF("row", "values", *self._number_columns)
+        return self._vectorizer.transform(flat).select("row", "features")
+
+    def slot_kinds(self) -> dict:
+        """Tells MLlib which slots are categories. It would otherwise look for values in a sample and miss rare ones."""
+        training = self.training
+        sizes = [*[0] * len(training.numeric), len(training.product_steps), *[2] * len(training.indicators)]
+        # MLlib refuses a slot with more categories than there are rows.
+        nominal = {slot: size for slot, size in enumerate(sizes) if 0 < size <= training.row_count}
+        kinds = {
+            "numeric": [{"idx": slot} for slot in range(len(sizes)) if slot not in nominal],
+            "nominal": [{"idx": slot, "num_vals": size} for slot, size in nominal.items()],
+        }
+        return {"ml_attr": {"attrs": kinds, "num_attrs": len(sizes)}}
 
-    model: RandomForestRegressionModel
-    trees: int
-    indicators: list[str]
+    @property
+    def _number_columns(self) -> list[str]:
+        return [f"number_{slot}" for slot in range(len(self.training.numeric) + 1)]
+
+    @cached_property
+    def _vectorizer(self) -> PipelineModel:
+        vocabulary = [f"{name}={value}" for name, value in self.training.indicators]
+        flagger = CountVectorizerModel.from_vocabulary(vocabulary, "values", "flags")
+        assembler = VectorAssembler(inputCols=[*self._number_columns, "flags"], outputCol="features")
+        return PipelineModel([flagger, assembler])
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest."""
+    """A fitted forest. ``gains`` has, for each slot of the encoding, the squared error that its splits removed.
 
-    groves: list[Grove]
+    A tree whose bootstrap sample is empty predicts 0 whatever it is asked, and is not among the ``voting_trees``.
+    """
 
-    @property
-    def trees(self) -> int:
-        return sum(grove.trees for grove in self.groves)
+    encoding: Encoding
+    model: RandomForestRegressionModel
+    voting_trees: int
+    gains: list[float]
 
-    @cached_property
-    def _encoder(self) -> PipelineModel:
-        return _encoder_of([name for grove in self.groves for name in grove.indicators])
+    @property
+    def train_rows(self) -> int:
+        return self.encoding.training.row_count
 
-    @cached_property
-    def _voters(self) -> PipelineModel:
-        """For each grove, picks its own inputs out of those of all groves and adds its prediction as ``vote_<n>``."""
-        stages = []
-        numeric = own = range(len(NUMERIC_INPUTS))
-        for number, grove in enumerate(self.groves):
-            own = range(own.stop, own.stop + len(grove.indicators))
-            stages.append(VectorSlicer(inputCol="features", outputCol=f"inputs_{number}", indices=[*numeric, *own]))
-            stages.append(grove.model.setFeaturesCol(f"inputs_{number}").setPredictionCol(f"vote_{number}"))
-        return PipelineModel(stages)
+    @property
+    def trained_through(self) -> date:
+        return date.fromisoformat(self.encoding.training.last_date)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``, the mean over all trees. A value that was unseen in training sets no indicator."""
-        scored = self._voters.transform(_encode(rows, self._encoder))
-        votes = " + ".join(f"{grove.trees} * vote_{number}" for number, grove in enumerate(self.groves))
-        return scored.selectExpr("row.*", f"({votes}) / {self.trees} AS prediction")
-
-    def importances(self) -> dict[str, float]:
-        """Each input's share of the reduction in squared error, averaged over the trees. They add up to 1."""
-        shares = Counter()
-        for grove in self.groves:
-            names = [NUMERIC_PREFIX + name for name in NUMERIC_INPUTS] + grove.indicators
-            shares.update(dict(zip(names, grove.trees * grove.model.featureImportances.toArray(), strict=True)))
-        total = sum(shares.values()) or 1.0
-        return {name: float(share / total) for name, share in shares.items()}
+        """Add ``prediction``. An unseen product has the mean level, and any other unseen value sets no indicator."""
+        training = self.encoding.training
+        mean = F.col("prediction") * (self.model.getNumTrees / self.voting_trees)
+        bounded = F.least(F.greatest(mean, F.lit(training.least_qty)), F.lit(training.greatest_qty))
+        return self.model.transform(self.encoding.apply(rows)).select("row.*", bounded.alias("prediction"))
+
+    def importances(self) -> DataFrame:
+        """Each ``feature`` and its ``importance``, its share of the squared error that all splits removed.
+
+        A split on the level sets many products apart at once. The products share what those splits removed as they
+        share the variance of the levels.
+        """
+        training, products = self.encoding.training, self.encoding.products
+        shares = [gain / (sum(self.gains) or 1) for gain in self.gains]
+        of_products = shares.pop(len(training.numeric))
+        names = [NUMERIC_PREFIX + name for name in training.numeric]
+        names += [f"{INDICATOR_PREFIX}{name}_{value}" for name, value in training.indicators]
+        spread = F.col("row_count") * (F.col("level") - training.mean_qty) ** 2
+        per_product = products.select(
+            F.concat(F.lit(f"{INDICATOR_PREFIX}product_id_"), "product_id"),
+            spread * (of_products / (products.agg(F.sum(spread)).first()[0] or 1)),
+        )
+        named = small_table(products.sparkSession, list(zip(names, shares)), "feature string, importance double")
+        return named.union(per_product)
 
     def save(self, folder: Location) -> None:
         """Store the trees with their input encoding, replacing an earlier forest in ``folder``."""
-        spark = folder.spark
-        contents = [(number, grove.trees, grove.indicators) for number, grove in enumerate(self.groves)]
-        saves = [partial(grove.model.save, _grove_path(folder, number)) for number, grove in enumerate(self.groves)]
-        StoredTable(folder).replace(
-            small_table(spark, contents, "grove int, trees int, indicators array<string>"),
-            finish=lambda _: run_together(spark, saves),
-        )
+        training = asdict(self.encoding.training)
+        description = {"training": training, "voting_trees": self.voting_trees, "gains": self.gains}
+
+        def attach(target: Location) -> None:
+            self.model.save((target / TREES_FOLDER).path)
+            (target / DESCRIPTION_FILE).write_bytes(json.dumps(description).encode())
+
+        StoredTable(folder).replace(self.encoding.products, attach=attach)
 
     @classmethod
     def load(cls, folder: Location) -> "Forest":
         """The forest that was stored in ``folder``. Stops if there is none or if storing it did not finish."""
-
-        def load_grove(entry: Row) -> Grove:
-            model = RandomForestRegressionModel.load(_grove_path(folder, entry.grove))
-            return Grove(model, entry.trees, entry.indicators)
-
-        contents = sorted(StoredTable(folder).read().collect())
-        return cls(run_together(folder.spark, [partial(load_grove, entry) for entry in contents]))
+        table = StoredTable(folder)
+        products = table.read()
+        description = json.loads(table.attachment(DESCRIPTION_FILE).read_bytes())
+        model = RandomForestRegressionModel.load(table.attachment(TREES_FOLDER).path)
+        return cls(Encoding(Training(**description.pop("training")), products), model, **description)
 
 
 def fit_forest(train: DataFrame, settings: ForestSettings) -> Forest:
-    """Fit ``qty`` on all of ``train``. The result depends on the rows and the seed, not on their order or files."""
-    spark = train.sparkSession
-    row_count = train.count()
-    if not row_count:
-        raise NotEnoughDataError("there are no feature rows to train on")
-    groves = _grove_count(row_count, settings.trees)
-    tasks_per_grove = min(ceil(row_count / groves / ROWS_PER_TASK), MOST_TASKS_PER_GROVE)
-    indicators, patches = run_together(
-        spark,
-        [
-            partial(_indicator_names, train, settings.min_leaf_share * row_count),
-            partial(deal_rows, train, groves, tasks_per_grove, settings.seed),
-        ],
+    """Fit ``qty`` on all of ``train``. On a given cluster, the result does not depend on the rows' order or files."""
+    encoding = _learn_encoding(train)
+    tasks = max(train.sparkSession.sparkContext.defaultParallelism, ceil(encoding.training.row_count / ROWS_PER_TASK))
+    lot = F.xxhash64(*(f"row.{name}" for name in SERIES_DAY))
+    # Rows of like demand take the same way down a tree, so in this order they find it in the processor's cache.
+    ordered = encoding.with_levels(train).repartition(tasks, lot).sortWithinPartitions("row.rolling_mean_14", lot)
+    examples = encoding.to_vectors(ordered).select(f"row.{TARGET}", "features")
+    learner = RandomForestRegressor(
+        labelCol=TARGET,
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        maxBins=max(settings.max_bins, len(encoding.training.product_steps)),
+        minInstancesPerNode=settings.min_leaf_rows,
+        # MLlib counts rows that a tree's sample left out towards a leaf's size, so the weight has to be asked for too.
+        minWeightFractionPerNode=min((settings.min_leaf_rows - 0.5) / encoding.training.row_count, 0.49),
+        maxMemoryInMB=NODE_MEMORY_MB,
+        seed=settings.seed,
     )
+    model = learner.fit(examples.withMetadata("features", encoding.slot_kinds()))
+    return Forest(encoding, model, *_read_nodes(model, train))
 
-    def fit(number: int) -> Grove:
-        share = replace(settings, trees=len(range(number, settings.trees, groves)), seed=settings.seed + number)
-        return _fit_grove(patches[number], indicators[number::groves], share)
-
-    return Forest(run_together(spark, [partial(fit, number) for number in range(groves)]))
-
-
-def deal_rows(train: DataFrame, groves: int, tasks_per_grove: int, seed: int) -> list[DataFrame]:
-    """Split ``train`` at random into one stored table per grove. Together they hold every row once.
 
-    Rows are stored by level of demand, so neighbours take the same way down a tree and find it in the CPU cache.
-    """
-    folder = scratch_folder(train.sparkSession) / "patches"
-    tasks = groves * tasks_per_grove
-    lot = F.xxhash64(F.lit(seed), *SERIES_DAY)
-    rows = train.select(*MODEL_COLUMNS, F.pmod(lot, groves).cast("int").alias("grove"))
-    dealt = rows.repartitionById(tasks, F.pmod(lot, tasks).cast("int"))
-    dealt.sortWithinPartitions("grove", "rolling_mean_14", lot).write.partitionBy("grove").parquet(folder.path)
-    stored = train.sparkSession.read.schema(rows.schema).parquet(folder.path)
-    return [stored.where(F.col("grove") == number).coalesce(tasks_per_grove) for number in range(groves)]
-
-
-def most_important_inputs(spark: SparkSession, forest: Forest, count: int = 30) -> DataFrame:
+def most_important_inputs(forest: Forest, count: int = 30) -> DataFrame:
     """The ``count`` inputs that the forest relies on most, ranked from 1; ties go by name."""
-    ranking = sorted(forest.importances().items(), key=lambda entry: (-entry[1], entry[0]))[:count]
-    rows = [(rank, name, share) for rank, (name, share) in enumerate(ranking, start=1)]
-    return small_table(spark, rows, "importance_rank int, feature string, importance double")
-
-
-def _grove_count(row_count: int, trees: int) -> int:
-    wanted = min(max(USUAL_GROVES, row_count // AMPLE_ROWS_PER_GROVE), MOST_GROVES)
-    return max(1, min(wanted, trees, row_count // LEAST_ROWS_PER_GROVE))
-
+    importances = forest.importances()
+    ranking = importances.orderBy(F.desc("importance"), "feature").limit(count).collect()
+    rows = [(rank, *entry) for rank, entry in enumerate(ranking, start=1)]
+    return small_table(importances.sparkSession, rows, "importance_rank int, feature string, importance double")
 
-def _grove_path(folder: Location, number: int) -> str:
-    return (folder / "_groves" / str(number)).path
 
+def _demand_step(quantity: Column) -> Column:
+    """MLlib cuts an input with many values at its quantiles, which would put all best sellers into one bin."""
+    return F.rint(10 * F.log1p(quantity))
 
-def _indicator_names(train: DataFrame, least_rows: float) -> list[str]:
-    common = value_counts(train, TEXT_INPUTS).where(F.col("row_count") >= least_rows)
-    return sorted(f"{INDICATOR_PREFIX}{row.input}_{row.value}" for row in common.collect())
 
-
-def _encoder_of(indicators: list[str]) -> PipelineModel:
-    """The stages that build the vector ``features``: the numeric inputs, followed by the ``indicators``."""
-    if not indicators:
-        return PipelineModel([VectorAssembler(inputCols=NUMERIC_INPUTS, outputCol="features")])
-    flagger = CountVectorizerModel.from_vocabulary(indicators, "names", "flags")
-    return PipelineModel([flagger, VectorAssembler(inputCols=[*NUMERIC_INPUTS, "flags"], outputCol="features")])
-
-
-def _encode(rows: DataFrame, encoder: PipelineModel) -> DataFrame:
-    """Just each ``row``, as a struct, and its ``features``, which keeps the plan of a week's forecast small."""
-    names = ", ".join(f"'{INDICATOR_PREFIX}{name}_' || {name}" for name in TEXT_INPUTS)
-    numbers = (DEMAND_STEPS.format(name) if name in HISTORY_FEATURES else name for name in NUMERIC_INPUTS)
-    packed = rows.selectExpr("struct(*) AS row", *numbers, f"array({names}) AS names")
-    return encoder.transform(packed).select("row", "features")
-
-
-def _fit_grove(rows: DataFrame, indicators: list[str], settings: ForestSettings) -> Grove:
-    learner = RandomForestRegressor(
-        labelCol=TARGET,
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        minInstancesPerNode=settings.min_leaf_rows,
-        minWeightFractionPerNode=settings.min_leaf_share,
-        seed=settings.seed,
+def _learn_encoding(train: DataFrame) -> Encoding:
+    inputs, qty = ModelInputs.of(train), F.col(TARGET).cast("double")
+    per_product = train.groupBy("product_id").agg(F.count("*").alias("row_count"), F.avg(qty).alias("level"))
+    overall = train.agg(F.count("*"), F.max("date").cast("string"), F.min(qty), F.avg(qty), F.max(qty))
+    products, indicators, figures = run_together(
+        train.sparkSession, [partial(materialize, per_product), partial(inputs.indicators, train), overall.first]
     )
-    examples = _encode(rows, _encoder_of(indicators)).select(f"row.{TARGET}", "features").persist()
-    try:
-        return Grove(learner.fit(examples), settings.trees, indicators)
-    finally:
-        examples.unpersist()
+    if not figures[0]:
+        raise NotEnoughDataError("there are no feature rows to train on")
+    [steps] = products.agg(F.collect_set(_demand_step(F.col("level")).cast("int"))).first()
+    return Encoding(Training(inputs.numeric, indicators, sorted(steps), *figures), products)
+
+
+def _read_nodes(model: RandomForestRegressionModel, train: DataFrame) -> tuple[int, list[float]]:
+    """The number of voting trees and the gain of each slot. MLlib shows its nodes only in a saved model."""
+    with working_folder(train.sparkSession) as work:
+        model.save((work / "trees").path)
+        nodes = train.sparkSession.read.parquet((work / "trees/data").path).select("nodeData.*")
+        weight = F.col("impurityStats")[0]
+        per_slot = nodes.groupBy("split.featureIndex").agg(
+            F.sum(F.col("gain") * weight).alias("gain"), F.count_if((F.col("id") == 0) & (weight > 0)).alias("roots")
+        )
+        found = per_slot.collect()
+    gains = {slot: gain for slot, gain, _ in found}
+    return max(sum(row.roots for row in found), 1), [gains.get(slot, 0.0) for slot in range(model.numFeatures)]

@@ -5,7 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
+from shelfcast.errors import ConfigurationError
 from shelfcast.operators.features import FEATURE_COLUMNS, INTERACTION_FEATURES
 from shelfcast.operators.ranking import with_running_totals
 from shelfcast.sources.folders import materialize
@@ -21,6 +23,32 @@ EXCLUDED_COLUMNS = [
 TEXT_INPUTS = ["store_id", "product_id", "promotion_id", "category", "store_type", *INTERACTION_FEATURES]
 NUMERIC_INPUTS = [name for name in FEATURE_COLUMNS if name not in EXCLUDED_COLUMNS + TEXT_INPUTS]
 MODEL_COLUMNS = ["date", TARGET, *TEXT_INPUTS, *NUMERIC_INPUTS]
+# Stores, promotions and categories are short lists, which the models hold in memory. This is the check of that.
+MOST_INDICATORS = 10_000
+
+
+@dataclass(frozen=True)
+class ModelInputs:
+    """The columns of a table that the models learn from."""
+
+    numeric: list[str]
+    text: list[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "ModelInputs":
+        """All but the excluded columns: text as categories, and numbers and booleans as numbers."""
+        kinds = {field.name: field.dataType for field in rows.schema if field.name not in EXCLUDED_COLUMNS}
+        numeric = [name for name, kind in kinds.items() if isinstance(kind, NumericType | BooleanType)]
+        return cls(numeric, [name for name, kind in kinds.items() if isinstance(kind, StringType)])
+
+    def indicators(self, train: DataFrame) -> list[tuple[str, str]]:
+        """Every value of every text input but ``product_id``, in order. Stops rather than leave one out."""
+        values = value_counts(train, [name for name in self.text if name != "product_id"])
+        found = values.select("input", "value").limit(MOST_INDICATORS + 1).collect()
+        if len(found) > MOST_INDICATORS:
+            widest, size = values.groupBy("input").count().orderBy(F.desc("count")).first()
+            raise ConfigurationError(f"the text inputs have over {MOST_INDICATORS} values; {widest} alone has {size}")
+        return sorted(map(tuple, found))
 
 
 @dataclass(frozen=True)
@@ -33,23 +61,24 @@ class Scaling:
     @classmethod
     def learn(cls, train: DataFrame) -> "Scaling":
         """Mean and population standard deviation. A constant input is centred on its value and keeps scale 1."""
-        numbers = F.array(*(F.expr(f"double({name})") for name in NUMERIC_INPUTS))
+        names = ModelInputs.of(train).numeric
+        numbers = F.array(*(F.expr(f"double(`{name}`)") for name in names))
         summary = (
             train.select(F.posexplode(numbers).alias("input_no", "value"))
             .groupBy("input_no")
             .agg(F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
         )
         centers, scales = {}, {}
-        for input_no, mean, deviation, least, greatest in summary.collect():
-            name = NUMERIC_INPUTS[input_no]
+        for input_no, mean, deviation, least, greatest in sorted(summary.collect()):
+            name = names[input_no]
             centers[name], scales[name] = (least, 1.0) if least == greatest else (mean, deviation)
         return cls(centers, scales)
 
     def standardized(self) -> dict[str, Column]:
         """Each numeric input as a double, with true as 1, minus its centre and over its scale."""
         return {
-            name: F.expr(f"(double({name}) - double('{self.centers[name]}')) / double('{self.scales[name]}')")
-            for name in NUMERIC_INPUTS
+            name: F.expr(f"(double(`{name}`) - double('{self.centers[name]}')) / double('{self.scales[name]}')")
+            for name in self.centers
         }
 
 

@@ -23,13 +23,11 @@ class ForestSettings:
     max_depth: int = _setting(8, "greatest depth of a tree")
     max_bins: int = _setting(100, "most ranges into which a numeric input is cut")
     min_leaf_rows: int = _setting(2, "least number of rows in a leaf")
-    min_leaf_share: float = _setting(0.001, "least share of a tree's rows in a leaf")
     seed: int = _setting(42, "seed of every random choice")
 
     def __post_init__(self):
         _require_at_least(self, 1, "trees", "max_depth", "min_leaf_rows")
         _require_at_least(self, 2, "max_bins")
-        _require_at_least(self, 1e-5, "min_leaf_share")
 
 
 @dataclass(frozen=True)
@@ -60,7 +58,8 @@ class StreamSettings:
 class Settings:
     """Everything that a job can be told besides its folders."""
 
-    strict: bool = _setting(False, "stop at the first failed input check instead of quarantining bad rows")
+    strict: bool = _setting(False, "stop at the first failed check of sales, masters or stock; quarantine nothing")
+    keep_extra_columns: bool = _setting(False, "carry other input columns along and let the holdout models use them")
     holdout_days: int = _setting(90, "last days that are kept from training to test on")
     horizon_days: int = _setting(7, "days to forecast")
     recent_days: int = _setting(30, "last days that count as recent demand")

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.errors import NotConvergedError
 from shelfcast.models.factors import BASE_LABELS, fit_demand_factors
 from shelfcast.operators.assortment import active_assortment, demand_quantiles
 from shelfcast.plans.analysis.products import approx_active_assortment, approx_demand_quantiles
@@ -131,3 +132,9 @@ def test_demand_factors_without_a_base_label_or_without_rows(chain_dataset):
     assert factors["month", "3"] == factors["day_type", "Weekday"] == 1
     assert factors["month", "2"] == pytest.approx(1, rel=0.02)
     assert fit_demand_factors(chain_dataset.limit(0)).isEmpty()
+
+
+def test_demand_factors_that_have_not_settled_are_refused(chain_dataset, monkeypatch):
+    monkeypatch.setattr("shelfcast.models.factors.PASSES_BEFORE_GIVING_UP", 1)
+    with pytest.raises(NotConvergedError, match="modelled and actual units differ"):
+        fit_demand_factors(chain_dataset)

@@ -3,15 +3,16 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfcast.errors import MissingInputError, NotEnoughDataError
+from shelfcast.errors import ConfigurationError, MissingInputError, NotConvergedError, NotEnoughDataError
 from shelfcast.functions.history import HISTORY_FEATURES
-from shelfcast.models.forest import Forest, deal_rows, fit_forest
-from shelfcast.models.inputs import EXCLUDED_COLUMNS, MODEL_COLUMNS, NUMERIC_INPUTS, TEXT_INPUTS, Scaling
+from shelfcast.models import inputs, linear
+from shelfcast.models.forest import Forest, fit_forest
+from shelfcast.models.inputs import EXCLUDED_COLUMNS, NUMERIC_INPUTS, TEXT_INPUTS, Scaling
 from shelfcast.models.linear import fit_linear_model
 from shelfcast.models.split import split_by_time
-from shelfcast.operators.keys import union_all
 from shelfcast.settings import ForestSettings
 from shelfcast.sources.folders import Location
 from tests.comparing import assert_same_rows, rows_of
@@ -28,6 +29,12 @@ def forest(split):
     return fit_forest(split.train, SMALL_FOREST.forest)
 
 
+@pytest.fixture(scope="module")
+def many_rows(split):
+    """Over 10,000 rows: the training rows in five different years."""
+    return split.train.withColumn("date", F.explode(F.expr("transform(sequence(0, 4), n -> date - 364 * n)")))
+
+
 def least_squares(rows: pd.DataFrame) -> np.ndarray:
     numbers = rows[NUMERIC_INPUTS].astype(float)
     design = np.hstack([numbers - numbers.mean(), pd.get_dummies(rows[TEXT_INPUTS], dtype=float)])
@@ -71,18 +78,24 @@ def test_the_linear_model_scores_unseen_products_and_promotions_sensibly(split):
     assert rmse(scored.prediction - scored.qty) < 0.5 * scored.qty.std()
 
 
-def test_inputs_with_too_many_values_are_fitted_in_turns(split):
-    model = fit_linear_model(split.train, max_direct_indicators=40)
-    assert set(model.effect_tables) == {"product_id", "category_month"}
-    scored = model.predict(split.train).toArrow().to_pandas()
-    assert rmse(scored.prediction - scored.qty) <= 1.01 * rmse(least_squares(scored) - scored.qty)
-    assert scored.prediction.mean() == pytest.approx(scored.qty.mean())
+@pytest.mark.parametrize("promotions", [100, 2100])
+def test_the_linear_fit_is_exact_for_few_and_for_many_indicators(split, promotions):
+    number = F.row_number().over(Window.orderBy(F.xxhash64("date", "store_id", "product_id")))
+    train = split.train.withColumn("promotion_id", (number % promotions).cast("string"))
+    scored = fit_linear_model(train).predict(train).toArrow().to_pandas()
+    np.testing.assert_allclose(scored.prediction, least_squares(scored), atol=1e-2)
 
 
-def test_every_training_row_is_dealt_to_exactly_one_grove(split):
-    patches = deal_rows(split.train, groves=3, tasks_per_grove=2, seed=1)
-    assert min(patch.count() for patch in patches) > split.train.count() / 4
-    assert_same_rows(union_all(patches).select(MODEL_COLUMNS), split.train.select(MODEL_COLUMNS))
+def test_a_linear_fit_that_misses_its_equations_is_refused(split, monkeypatch):
+    monkeypatch.setattr(linear, "COLLINEARITY_CUTOFF", 0.5)
+    with pytest.raises(NotConvergedError):
+        fit_linear_model(split.train)
+
+
+def test_too_many_values_stop_a_fit_instead_of_being_dropped(split, monkeypatch):
+    monkeypatch.setattr(inputs, "MOST_INDICATORS", 40)
+    with pytest.raises(ConfigurationError, match="category_month"):
+        fit_linear_model(split.train)
 
 
 def test_the_forest_does_not_depend_on_row_order_or_partitions(split, forest):
@@ -105,7 +118,7 @@ def test_a_stored_forest_predicts_as_before(spark, split, forest, tmp_path):
 )
 def test_the_forest_finds_the_input_that_the_target_depends_on(split, target, cause):
     rows = split.train.where("month BETWEEN 1 AND 2 AND category <> 'Snacks'").withColumn("qty", F.expr(target))
-    importances = fit_forest(rows, ForestSettings(trees=20)).importances()
+    importances = dict(fit_forest(rows, ForestSettings(trees=20)).importances().collect())
     assert max(importances, key=importances.get) == cause
     assert sum(importances.values()) == pytest.approx(1)
 
@@ -118,16 +131,59 @@ def test_a_few_best_sellers_are_not_averaged_with_the_rest(split):
     assert predicted.agg(F.avg("prediction")).first()[0] == pytest.approx(5000, rel=0.05)
 
 
-def test_the_forest_stays_narrow_when_every_row_is_another_product(split):
+def test_every_tree_can_learn_from_every_store_however_many_rows_there_are(many_rows):
+    rows = many_rows.withColumn("store_id", F.expr("'S' || pmod(xxhash64(date, store_id, product_id), 5)"))
+    rows = rows.withColumn("qty", F.expr("IF(store_id = 'S3', 100, 1)"))
+    predicted = fit_forest(rows, ForestSettings()).predict(rows).groupBy("qty").avg("prediction")
+    assert dict(predicted.collect()) == {100: pytest.approx(100, rel=0.1), 1: pytest.approx(1, abs=2)}
+
+
+def test_a_product_with_a_handful_of_rows_keeps_its_effect_and_gets_the_credit(many_rows):
+    is_rare = F.pmod(F.xxhash64("date", "store_id", "product_id"), 1500) == 0
+    planted = {
+        "product_id": F.when(is_rare, "RARE").otherwise(F.col("product_id")), "qty": 10 + 490 * is_rare.cast("int")
+    }
+    rows = many_rows.withColumns(planted)
+    rare = rows.where("product_id = 'RARE'")
+    assert rare.count() < 0.001 * rows.count()
+    fitted = fit_forest(rows, ForestSettings(trees=50))
+    assert fitted.predict(rare).agg(F.avg("prediction")).first()[0] > 250
+    assert fitted.importances().orderBy(F.desc("importance")).first().feature == "categorical__product_id_RARE"
+
+
+def test_importances_are_shares_of_the_squared_error_that_all_splits_removed(many_rows):
+    """Two fair and independent coins worth 30 and 10 units have variances of 225 and 25."""
+    coins = {
+        name: F.xxhash64(F.lit(name), "date", "store_id", "product_id") > 0 for name in ("has_promo", "is_weekend")
+    }
+    rows = many_rows.withColumns(coins).selectExpr(
+        *("date", "'S1' AS store_id", "'P1' AS product_id", "0D AS rolling_mean_14", *coins),
+        "30 * int(has_promo) + 10 * int(is_weekend) AS qty",
+    )
+    importances = fit_forest(rows, ForestSettings(trees=1)).importances().where("importance > 0")
+    assert dict(importances.collect()) == pytest.approx(
+        {"numeric__has_promo": 0.9, "numeric__is_weekend": 0.1}, abs=0.005
+    )
+
+
+def test_the_forest_stays_narrow_and_drops_no_product_when_every_row_is_another(split, forest):
     rows = split.train.withColumn("product_id", F.concat_ws("/", "product_id", "store_id", "date"))
     fitted = fit_forest(rows, ForestSettings(trees=7, max_depth=2))
-    assert fitted.trees == 7
-    assert not [name for name in fitted.importances() if "product_id" in name]
+    assert (fitted.model.getNumTrees, fitted.model.numFeatures) == (7, forest.model.numFeatures)
+    assert fitted.importances().where("feature LIKE '%product_id%'").count() == rows.count()
+
+
+@pytest.mark.parametrize("row_count", [1, 2, 30])
+def test_a_constant_is_predicted_as_itself_from_any_number_of_rows(split, row_count):
+    rows = split.train.orderBy("date", "store_id", "product_id").limit(row_count).withColumn("qty", F.lit(100))
+    assert rows_of(fit_forest(rows, ForestSettings()).predict(rows), "prediction") == [(100,)] * row_count
 
 
-def test_the_forest_needs_one_row_but_no_more(split):
-    row = split.train.where("qty > 0").orderBy("date", "store_id", "product_id").limit(1)
-    [(qty, prediction)] = rows_of(fit_forest(row, ForestSettings()).predict(row), "qty", "prediction")
-    assert 0 <= prediction <= qty
+def test_trees_that_drew_no_row_have_no_vote(split):
+    row = split.train.orderBy("date", "store_id", "product_id").limit(1)
+    rows = row.withColumn("qty", F.explode(F.lit([900, 1100])))
+    fitted = fit_forest(rows, ForestSettings())
+    assert fitted.voting_trees < 200
+    assert fitted.predict(row).first().prediction == pytest.approx(1000, abs=25)
     with pytest.raises(NotEnoughDataError):
         fit_forest(row.limit(0), ForestSettings())
