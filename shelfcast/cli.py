@@ -36,11 +36,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("intermediate tables go to %s", shared_folder(spark).path)
     job = JOBS[options.job]
     keywords = {}
+    if _takes(job, "input_dir"):
+        keywords["input_dir"] = options.input
     if _takes(job, "output_dir"):
         keywords["output_dir"] = options.output
     if _takes(job, "settings"):
         keywords["settings"] = _read_settings(Settings, options)
-    result = job(spark, options.input, **keywords)
+    result = job(spark, **keywords)
 
     output = Location(spark, options.output)
     if job in REPORTS:
@@ -58,7 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--input", required=True, metavar="FOLDER", help="folder of the input tables")
+        if _takes(job, "input_dir"):
+            command.add_argument("--input", required=True, metavar="FOLDER", help="folder of the input tables")
         command.add_argument("--output", required=True, metavar="FOLDER", help="folder of the stored tables")
         command.add_argument("--csv", action="store_true", help="also write the result as CSV, to csv/JOB")
         command.add_argument("--show", type=int, metavar="ROWS", help="print this many rows of the result")

@@ -15,8 +15,13 @@ def sum_or_zero(value: Column | str) -> Column:
 
 
 def exact_sum(name: str) -> Column:
-    """The sum of a two-decimal column. It adds whole hundredths, which picks up no noise in whatever order."""
-    return F.expr(f"sum(rint({name} * 100)) / 100")
+    """The sum of a two-decimal column. Whole hundredths are added as decimals, so no size or order loses a cent.
+
+    A single value too large to have cents, such as infinity, is added as it is.
+    """
+    cents = f"try_cast(rint({name} * 100) AS bigint)"
+    exact = f"double(sum(CAST({cents} AS decimal(19, 0))) * 0.01)"
+    return F.expr(f"zeroifnull({exact}) + sum(IF({cents} IS NULL, {name}, 0D))")
 
 
 def from_latest_row(*names: str) -> Column:

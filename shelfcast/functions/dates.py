@@ -23,10 +23,10 @@ def first_of_last_days(last_date: date | None, days: int) -> Column:
     return F.date_sub(date_literal(last_date), days - 1)
 
 
-def is_one_of_dates(days: Iterable[date]) -> Column:
-    """True on the given ``days``, in a form that Spark can push down into a Parquet scan."""
-    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
-    return F.expr(f"date IN ({literals})") if literals else F.lit(False)
+def is_in_months(first_days: Iterable[date]) -> Column:
+    """True in the months that begin on ``first_days``, in a form that Spark can push down into a Parquet scan."""
+    ranges = [f"date BETWEEN DATE'{day.isoformat()}' AND last_day(DATE'{day.isoformat()}')" for day in first_days]
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def is_weekend() -> Column:

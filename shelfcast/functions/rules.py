@@ -6,6 +6,18 @@ from pyspark.sql import functions as F
 from shelfcast.functions.values import parse_date
 from shelfcast.schemas import PRODUCTS, PROMOTIONS, SALES, STORES, InputTable
 
+# The columns whose values break each rule.
+RULE_COLUMNS = {
+    "negative_qty": ["qty"],
+    "negative_revenue": ["revenue"],
+    "non_positive_price": ["unit_price"],
+    "negative_base_demand": ["base_demand"],
+    "non_positive_multiplier": ["demand_multiplier"],
+    "discount_out_of_range": ["discount_percent"],
+    "negative_boost": ["demand_boost"],
+    "start_after_end": ["start_date", "end_date"],
+}
+
 
 def broken_rules(table: InputTable) -> dict[str, Column]:
     """For each rule of ``table``, the condition under which a raw row breaks it.

@@ -3,7 +3,7 @@
 from shelfcast.plans.analysis import products, promotions, sales
 from shelfcast.plans.features import series, table, updates
 from shelfcast.plans.forecasting import baseline, forest
-from shelfcast.plans.full_run import full_run
+from shelfcast.plans.full_run import export_run_outputs, full_run
 from shelfcast.plans.inventory import orders, snapshot
 from shelfcast.plans.modeling import holdout, inputs
 from shelfcast.plans.preparation import dataset, export, uploads
@@ -13,6 +13,7 @@ from shelfcast.streaming import arrivals, live_sales, live_series
 # Jobs that write their own tables to the output folder.
 BUILDS = (
     full_run,
+    export_run_outputs,
     dataset.retail_dataset,
     dataset.sales_quarantine,
     uploads.load_raw_tables,
@@ -20,6 +21,7 @@ BUILDS = (
     table.feature_table,
     updates.merge_sales_uploads,
     updates.refresh_feature_table,
+    updates.compact_dataset,
     sales.sales_analysis_report,
     inputs.time_split,
     holdout.holdout_evaluation,
@@ -47,6 +49,7 @@ REPORTS = (
     uploads.load_product_files,
     uploads.check_required_columns,
     reports.validation_gate,
+    reports.validation_findings,
     reports.check_dates,
     reports.check_primary_keys,
     reports.check_foreign_keys,
@@ -64,6 +67,8 @@ REPORTS = (
     series.recent_demand,
     series.next_step_features,
     series.future_rows,
+    series.bulk_order_days,
+    series.empty_shelf_spells,
     sales.dataset_summary,
     sales.master_data_counts,
     sales.monthly_trend,
@@ -86,6 +91,7 @@ REPORTS = (
     promotions.promotion_window_violations,
     inputs.standardize_inputs,
     inputs.one_hot_inputs,
+    inputs.input_drift,
     holdout.holdout_error_by_segment,
     holdout.linear_baseline,
     holdout.daily_actual_vs_predicted,
@@ -94,14 +100,18 @@ REPORTS = (
     forest.promotion_scenario_forecast,
     forest.forecast_backtest,
     baseline.baseline_forecast,
+    baseline.new_series_forecast,
     baseline.baseline_backtest,
     baseline.safety_stock_backtest,
+    baseline.replenishment_replay,
     snapshot.stock_quarantine,
+    snapshot.stock_gate,
     snapshot.inventory_totals,
     snapshot.check_inventory_match,
     orders.forecast_totals,
     orders.store_order_summary,
     orders.stockout_projection,
+    orders.stock_transfers,
 )
 
 JOBS = {job.__name__: job for job in BUILDS + REPORTS}

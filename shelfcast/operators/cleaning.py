@@ -38,10 +38,15 @@ def screen_sales(sales: DataFrame, masters: Masters) -> DataFrame:
     )
 
 
+def passed_rows(screened: DataFrame) -> DataFrame:
+    """The rows of ``screen_sales`` that pass every rule, with ``date`` as a date. A key may occur several times."""
+    passed = screened.where(F.isnull("reason")).withColumn("date", F.col("sales_date"))
+    return passed.drop("sales_date", "revenue_diff", "reason")
+
+
 def valid_sales(sales: DataFrame, masters: Masters) -> DataFrame:
-    """The raw rows that pass every rule, with ``date`` as a date. A key may still occur several times."""
-    valid = screen_sales(sales, masters).where(F.isnull("reason"))
-    return valid.withColumn("date", F.col("sales_date")).select(*SALES.columns)
+    """The ``passed_rows`` of raw sales."""
+    return passed_rows(screen_sales(sales, masters))
 
 
 def invalid_sales(sales: DataFrame, masters: Masters) -> DataFrame:
@@ -51,18 +56,31 @@ def invalid_sales(sales: DataFrame, masters: Masters) -> DataFrame:
 
 def winning_sales(valid: DataFrame) -> DataFrame:
     """For each series and day, the valid row that was received last."""
-    return greatest_per_key(valid, SERIES_DAY, SALES_PRECEDENCE)
+    return greatest_per_key(valid, SERIES_DAY, _precedence(valid))
+
+
+def counted_winners(valid: DataFrame) -> DataFrame:
+    """Like ``winning_sales``, with the number of ``contenders`` for each series and day. Tasks pre-aggregate both."""
+    keys = valid.groupBy(F.xxhash64(*SERIES_DAY), *SERIES_DAY)
+    winners = keys.agg(F.max(F.struct(*_precedence(valid))).alias("winner"), F.count("*").alias("contenders"))
+    return winners.select(*SERIES_DAY, "winner.*", "contenders")
+
+
+def _precedence(valid: DataFrame) -> list[str]:
+    """Extra columns settle only what would otherwise be left to chance."""
+    return [*SALES_PRECEDENCE, *(name for name in valid.columns if name not in SALES.columns)]
 
 
 def describe_sales(sales: DataFrame, masters: Masters) -> DataFrame:
-    """Valid sales rows as dataset rows: with master columns and prices, and still with ``received_at``."""
+    """Valid sales rows as dataset rows: with master columns and prices, then ``received_at`` and extra columns."""
     pricing = {
         "has_promo": has_promo(),
         "net_unit_price": net_unit_price(),
         "expected_revenue": expected_revenue(),
         "revenue_diff": revenue_diff(),
     }
-    return masters.attach_to(sales).withColumns(pricing).select(*DATASET_COLUMNS, "received_at")
+    described = masters.attach_to(sales).withColumns(pricing)
+    return described.select(*DATASET_COLUMNS, *(name for name in described.columns if name not in DATASET_COLUMNS))
 
 
 def clean_sales(sales: DataFrame, masters: Masters) -> DataFrame:
@@ -70,17 +88,16 @@ def clean_sales(sales: DataFrame, masters: Masters) -> DataFrame:
     return describe_sales(winning_sales(valid_sales(sales, masters)), masters)
 
 
-def left_out_sales(sales: DataFrame, masters: Masters, kept: DataFrame) -> DataFrame:
-    """Every raw row that is not among the ``kept`` dataset rows, repeats included, with the ``reason``.
+def left_out_sales(screened: DataFrame, contested: DataFrame) -> DataFrame:
+    """Every raw row that the dataset leaves out, repeats included, with the ``reason``.
 
-    Raw rows count +1 and kept rows -1 towards each distinct row. Unlike ranking the rows of a key, that
-    never brings all the resends of one day into one task.
+    ``contested`` are the ``counted_winners`` that had a rival; only the rows of their keys are shuffled. Those count
+    +1 and the winners -1 towards each distinct row. Unlike ranking the rows of a key, that never brings all the
+    resends of one day into one task.
     """
-    received = screen_sales(sales, masters).select(
-        *SALES.columns, F.coalesce("reason", F.lit(SUPERSEDED)).alias("reason"), F.lit(1).alias("copies")
-    )
-    taken = kept.select(*SALES.columns).withColumns(
-        {"date": F.col("date").cast("string"), "reason": F.lit(SUPERSEDED), "copies": F.lit(-1)}
-    )
-    remaining = received.unionByName(taken).groupBy(*SALES.columns, "reason").agg(F.sum("copies").alias("copies"))
-    return repeat_rows(remaining, "copies")
+    contenders = passed_rows(screened).join(contested, SERIES_DAY, "left_semi")
+    kept = contested.select(*SALES.columns, F.lit(-1).alias("copies"))
+    counted = contenders.select(*SALES.columns, F.lit(1).alias("copies")).union(kept)
+    beaten = repeat_rows(counted.groupBy(*SALES.columns).agg(F.sum("copies").alias("copies")), "copies")
+    superseded = beaten.withColumns({"date": F.col("date").cast("string"), "reason": F.lit(SUPERSEDED)})
+    return screened.where(F.isnotnull("reason")).select(*SALES.columns, "reason").unionByName(superseded)

@@ -39,6 +39,12 @@ def with_history_features(rows: DataFrame) -> DataFrame:
     )
 
 
+def extra_columns(rows: DataFrame) -> list[str]:
+    """The columns of a dataset or feature table that came along from the inputs."""
+    return [name for name in rows.columns if name not in (*FEATURE_COLUMNS, "received_at")]
+
+
 def feature_rows(dataset: DataFrame) -> DataFrame:
     """The feature table of a dataset, at the cost of one shuffle by series."""
-    return with_history_features(dataset).withColumns(known_features()).select(*FEATURE_COLUMNS)
+    features = with_history_features(dataset).withColumns(known_features())
+    return features.select(*FEATURE_COLUMNS, *extra_columns(dataset))

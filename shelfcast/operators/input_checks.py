@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.errors import FailedCheckError
 from shelfcast.functions.aggregates import exact_sum, sum_or_zero
 from shelfcast.functions.money import REVENUE_TOLERANCE, is_revenue_off
 from shelfcast.functions.rules import broken_rules
@@ -18,6 +17,17 @@ from shelfcast.schemas import MASTER_TABLES, PROMOTIONS, RAW_TABLES, SALES, Inpu
 RawTables = Mapping[InputTable, DataFrame]
 
 FOREIGN_KEYS = {table.key[0]: table for table in MASTER_TABLES}
+# The checks that gate a strict build, in their order.
+GATE_CHECKS = [
+    "required_columns",
+    "dates",
+    "primary_keys",
+    "foreign_keys",
+    "missing_values",
+    "business_rules",
+    "join_cardinality",
+    "revenue",
+]
 
 
 def _measure_each(rows: DataFrame, table: InputTable, item: str, measures: Mapping[str, list[Column]]) -> DataFrame:
@@ -102,20 +112,25 @@ def rule_violations(raw: RawTables) -> DataFrame:
     return union_all(map(report, RAW_TABLES))
 
 
-def join_cardinality(raw: RawTables) -> DataFrame:
-    """What joining raw sales to the raw masters would do to the row count.
-
-    Match counts are multiplied; the join that is being measured, which could be huge, is never made.
-    """
+def _matched_combinations(raw: RawTables) -> DataFrame:
+    """The id combinations with their number of rows in each master, and the ``weight`` that those multiply to."""
     combinations = _id_combinations(raw)
     weight = F.lit(1)
     for name, table in FOREIGN_KEYS.items():
         matches = raw[table].groupBy(name).agg(F.count("*").alias(table.label))
         combinations = combinations.join(matches, name, "left")
         weight *= F.coalesce(table.label, F.lit(1))
-    sales = F.col("sales")
+    return combinations.withColumn("weight", weight)
+
+
+def join_cardinality(raw: RawTables) -> DataFrame:
+    """What joining raw sales to the raw masters would do to the row count.
+
+    Match counts are multiplied; the join that is being measured, which could be huge, is never made.
+    """
+    sales, weight = F.col("sales"), F.col("weight")
     unmatched = any_of(F.isnull(table.label) for table in MASTER_TABLES)
-    return combinations.agg(
+    return _matched_combinations(raw).agg(
         sum_or_zero(sales).alias("sales_rows"),
         sum_or_zero(sales * weight).alias("joined_rows"),
         sum_or_zero(F.when(weight > 1, sales)).alias("multiplied_rows"),
@@ -123,12 +138,14 @@ def join_cardinality(raw: RawTables) -> DataFrame:
     ).withColumn("passed", F.expr("joined_rows = sales_rows"))
 
 
+def _has_comparable_revenue() -> Column:
+    return (F.isnull("reason") | (F.col("reason") == REVENUE_MISMATCH)) & (F.abs("revenue_diff") < float("inf"))
+
+
 def revenue_differences(sales: DataFrame, masters: Masters) -> DataFrame:
     """Per store, how far the revenue of its otherwise valid rows is from quantity times net price."""
     size = F.abs("revenue_diff")
-    checked = screen_sales(sales, masters).where(
-        (F.isnull("reason") | (F.col("reason") == REVENUE_MISMATCH)) & (size < float("inf"))
-    )
+    checked = screen_sales(sales, masters).where(_has_comparable_revenue())
     return (
         checked.groupBy("store_id")
         .agg(
@@ -142,38 +159,46 @@ def revenue_differences(sales: DataFrame, masters: Masters) -> DataFrame:
     )
 
 
-def gate_checks(raw: RawTables, absent_columns: int) -> dict[str, DataFrame]:
-    """The input checks in the order in which they gate a build, each as one row with its ``violations``."""
-    masters = Masters.from_raw(*(raw[table] for table in MASTER_TABLES))
-    findings = {
-        "required_columns": (raw[SALES].sparkSession.range(1), str(absent_columns)),
-        "dates": (unreadable_dates(raw), "violations"),
-        "primary_keys": (repeated_keys(raw), "surplus_rows"),
-        "foreign_keys": (unknown_ids(raw), "1"),
-        "missing_values": (missing_values(raw), "violations"),
-        "business_rules": (rule_violations(raw), "violations"),
-        "join_cardinality": (join_cardinality(raw), "joined_rows - sales_rows"),
-        "revenue": (revenue_differences(raw[SALES], masters), "failing_rows"),
-    }
-    return {
-        name: report.agg(sum_or_zero(F.expr(violations)).alias("violations"))
-        for name, (report, violations) in findings.items()
-    }
+def gate_report(raw: RawTables, absent_columns: int) -> DataFrame:
+    """The violations of all ``GATE_CHECKS``, with the first failed one marked as the one that stops a strict build.
 
+    The feed is scanned three times: for what a row shows by itself, for its key, and for its ids.
+    """
+    tallies = union_all([*(_row_tallies(raw, table) for table in RAW_TABLES), _id_tallies(raw)]).drop("table_name")
+    tallies = tallies.union(repeated_keys(raw).select(F.lit("primary_keys"), "surplus_rows"))
+
+    def check(number: int, name: str) -> Column:
+        counted = sum_or_zero(F.when(F.col("check_name") == name, F.col("violations")))
+        violations = counted + (absent_columns if name == "required_columns" else 0)
+        return F.struct(
+            F.lit(number).alias("check_no"), F.lit(name).alias("check_name"), violations.alias("violations")
+        )
 
-def gate_report(checks: Mapping[str, DataFrame]) -> DataFrame:
-    """All ``checks`` side by side, with the first failed one marked as the one that stops a strict build."""
-    report = union_all(
-        check.select(F.lit(number).alias("check_no"), F.lit(name).alias("check_name"), "violations")
-        for number, (name, check) in enumerate(checks.items(), start=1)
-    )
+    checks = F.array(*(check(number, name) for number, name in enumerate(GATE_CHECKS, start=1)))
+    report = tallies.agg(checks.alias("checks")).select(F.inline("checks"))
     failed = F.col("violations") > 0
     failures_so_far = F.count_if(failed).over(Window.orderBy("check_no"))
     return report.withColumns({"passed": ~failed, "stops_build": failed & (failures_so_far == 1)})
 
 
-def enforce_gate(checks: Mapping[str, DataFrame]) -> None:
-    """Run ``checks`` in order and raise at the first that fails, sparing the cost of the rest."""
-    for name, check in checks.items():
-        if violations := check.first().violations:
-            raise FailedCheckError("the input", name, violations)
+def _row_tallies(raw: RawTables, table: InputTable) -> DataFrame:
+    rows = raw[table]
+    faults = {
+        "dates": [parse_date(name).isNull() for name in table.text_dates],
+        "missing_values": [any_missing({name: kind}) for name, kind in table.required.items()],
+        "business_rules": broken_rules(table).values(),
+    }
+    if table is SALES:
+        rows = screen_sales(rows, Masters.from_raw(*(raw[master] for master in MASTER_TABLES)))
+        faults |= {"dates": [F.isnull("sales_date")], "revenue": [_has_comparable_revenue() & is_revenue_off()]}
+    tallies = {name: [sum(map(F.count_if, own)).alias("violations")] for name, own in faults.items() if own}
+    return _measure_each(rows, table, "check_name", tallies)
+
+
+def _id_tallies(raw: RawTables) -> DataFrame:
+    unknown = (F.when(F.isnull(table.label), F.nullif(name, F.lit(""))) for name, table in FOREIGN_KEYS.items())
+    tallies = {
+        "foreign_keys": [sum(map(F.count_distinct, unknown)).alias("violations")],
+        "join_cardinality": [F.expr("sum(sales * (weight - 1)) AS violations")],
+    }
+    return _measure_each(_matched_combinations(raw), SALES, "check_name", tallies)

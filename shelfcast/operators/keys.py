@@ -29,15 +29,16 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return rows.withColumn("_place", F.row_number().over(places)).where("_place = 1").drop("_place")
 
 
-def undisputed_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row for each key whose rows are all identical. A key with differing rows is left out.
+def undisputed_per_key(rows: DataFrame, key: Sequence[str], ignoring: Sequence[str] = ()) -> DataFrame:
+    """The greatest row of each key whose rows are identical, ``ignoring`` the last columns. Other keys are left out.
 
     The result is meant to be joined to tables with hot keys, and Spark splits those only if both sides of a join
     come straight from a shuffle. The ``coalesce`` merges nothing; it makes Spark forget this side's partitioning.
     """
     values = F.struct(*(name for name in rows.columns if name not in key))
     extremes = rows.groupBy(*key).agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
-    return extremes.where(F.col("least") == F.col("greatest")).select(*key, "least.*").coalesce(MOST_PARTITIONS)
+    least, greatest = (F.col(name).dropFields(*ignoring) if ignoring else F.col(name) for name in ("least", "greatest"))
+    return extremes.where(least == greatest).select(*key, "greatest.*").coalesce(MOST_PARTITIONS)
 
 
 def repeat_rows(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:

@@ -57,8 +57,9 @@ def _own_fault(table: InputTable) -> Column:
 
 
 def usable_rows(master: DataFrame, table: InputTable) -> DataFrame:
-    """The sound rows of a master whose id no different sound row claims, each once."""
-    return undisputed_per_key(master.where(_own_fault(table).isNull()), table.key)
+    """The sound rows of a master whose id no different sound row claims, each once. Extra columns have no say."""
+    extra = [f"`{name}`" for name in master.columns if name not in table.columns]
+    return undisputed_per_key(master.where(_own_fault(table).isNull()), table.key, ignoring=extra)
 
 
 def row_status(master: DataFrame, table: InputTable) -> DataFrame:

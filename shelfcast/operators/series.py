@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import from_latest_row
-from shelfcast.functions.dates import date_literal, first_of_last_days, week_start
+from shelfcast.functions.dates import date_literal, first_of_last_days, is_in_months, month_start, week_start
 from shelfcast.schemas import NO_PROMOTION_ID, SERIES
 
 
@@ -20,6 +20,11 @@ def last_date_of(rows: DataFrame, column: Column | str = "date") -> date | None:
     return rows.agg(F.max(column)).first()[0]
 
 
+def in_months_of(rows: DataFrame) -> Column:
+    """True in the months in which ``rows`` have a date. The calendar keeps their list short."""
+    return is_in_months(sorted(rows.agg(F.collect_set(month_start())).first()[0]))
+
+
 def latest_rows(rows: DataFrame, count: int) -> DataFrame:
     """The ``count`` latest rows of every series. They stay partitioned by series for whatever groups them next."""
     latest_first = Window.partitionBy(*SERIES).orderBy(F.desc("date"))

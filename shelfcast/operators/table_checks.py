@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import FailedCheckError
 from shelfcast.functions.aggregates import sum_or_zero
+from shelfcast.functions.dates import month_start
 from shelfcast.functions.money import is_revenue_off
-from shelfcast.functions.values import count_missing
-from shelfcast.operators.features import FEATURE_COLUMNS
+from shelfcast.functions.values import any_missing, count_missing
+from shelfcast.operators.features import FEATURE_COLUMNS, extra_columns
 from shelfcast.schemas import DATASET_COLUMNS, SERIES, SERIES_DAY
 
 
 def table_profile(rows: DataFrame, key: Sequence[str], conditions: Mapping[str, Column] | None = None) -> DataFrame:
     """One row that counts rows, missing cells, incomplete rows, rows that meet each condition, and surplus rows.
 
-    It takes one pass, and only the key and a few counters are shuffled.
+    It takes one pass and shuffles only keys and counters. Where the key has a real date, the days of a month travel
+    as the bits of one number.
     """
     counters = {
         "row_count": F.count("*"),
@@ -24,14 +26,19 @@ def table_profile(rows: DataFrame, key: Sequence[str], conditions: Mapping[str,
         "incomplete_rows": F.count_if(F.col("_missing") > 0),
         **{name: F.count_if(condition) for name, condition in (conditions or {}).items()},
     }
+    has_days = "date" in key and dict(rows.dtypes)["date"] == "date"
+    day = "coalesce(dayofmonth(date), 0)" if has_days else "0"
     per_key = (
         rows.withColumn("_missing", count_missing(dict(rows.dtypes)))
-        .groupBy(*key)
-        .agg(*(counter.alias(name) for name, counter in counters.items()))
+        .groupBy(*(month_start() if has_days and name == "date" else name for name in key))
+        .agg(
+            F.expr(f"bit_count(bit_or(shiftleft(1L, {day}))) AS _keys"),
+            *(counter.alias(name) for name, counter in counters.items()),
+        )
     )
     return per_key.agg(
         *(sum_or_zero(name).alias(name) for name in counters),
-        sum_or_zero(F.col("row_count") - 1).alias("duplicate_rows"),
+        sum_or_zero(F.expr("row_count - _keys")).alias("duplicate_rows"),
     )
 
 
@@ -65,3 +72,12 @@ def require_no_faults(faults: DataFrame, subject: str) -> None:
     for check in faults.collect():
         if check.violations:
             raise FailedCheckError(subject, check.check_name, check.violations)
+
+
+def require_filled_extra_columns(dataset: DataFrame) -> None:
+    """Raise, naming them, if columns that came along from the inputs have missing values."""
+    kinds = dict(dataset.dtypes)
+    gaps = [F.count_if(any_missing({name: kinds[name]})).alias(name) for name in extra_columns(dataset)]
+    counts = dataset.agg(*gaps).first().asDict() if gaps else {}
+    if named := [f"{name} is missing in {count} row(s)" for name, count in counts.items() if count]:
+        raise FailedCheckError("the dataset", "extra_columns", sum(counts.values()), named)

@@ -6,6 +6,7 @@ from shelfcast.functions.history import HISTORY_ROWS
 from shelfcast.operators.features import with_history_features
 from shelfcast.operators.forecasting import future_days, next_day_features, series_tails
 from shelfcast.operators.series import absent_runs, demand_of_last_days, fill_absent_days, last_date_of, weekly_totals
+from shelfcast.operators.unusual_days import bulk_orders, zero_spells
 from shelfcast.plans.preparation.dataset import dataset_of, last_sales_date, latest_dataset_rows
 from shelfcast.plans.workspace import Workspace
 from shelfcast.settings import DEFAULTS, Settings
@@ -53,3 +54,13 @@ def future_rows(
     """Lay out the next seven days of every series with all model inputs that are known in advance."""
     series = materialize(latest_dataset_rows(Workspace(spark, input_dir, output_dir, settings), 1))
     return future_days(series, last_date_of(series), settings.horizon_days)
+
+
+def bulk_order_days(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Flag the rare bulk orders that inflate a series' lag and rolling features."""
+    return bulk_orders(dataset_of(Workspace(spark, input_dir, output_dir)))
+
+
+def empty_shelf_spells(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the runs of zero sales in series that normally sell, and estimate what the empty shelves cost."""
+    return zero_spells(dataset_of(Workspace(spark, input_dir, output_dir)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.inputs import MODEL_COLUMNS
-from shelfcast.operators.features import feature_rows
+from shelfcast.operators.features import extra_columns, feature_rows
 from shelfcast.operators.table_checks import feature_faults, require_no_faults
 from shelfcast.plans.preparation.dataset import DATASET, dataset_of
 from shelfcast.plans.workspace import Stage, Workspace
@@ -28,7 +28,7 @@ def _write_features(workspace: Workspace, table: StoredTable) -> DataFrame:
     def check(features: DataFrame) -> None:
         require_no_faults(feature_faults(features), "the feature table")
 
-    return table.replace(feature_rows(DATASET.load(workspace)), finish=check)
+    return table.replace(feature_rows(DATASET.load(workspace)), check)
 
 
 FEATURES = Stage("feature_table", _write_features, SERIES_DAY)
@@ -43,3 +43,9 @@ def model_rows(workspace: Workspace, columns: list[str] = MODEL_COLUMNS) -> Data
     """The ``columns`` of the feature table, from storage, for work that passes over them several times."""
     rows = features_of(workspace).select(*columns)
     return rows if workspace.stores_stages else materialize(rows)
+
+
+def holdout_rows(workspace: Workspace) -> DataFrame:
+    """The ``model_rows`` and any extra columns. Forecasts do without those, because their future is not known."""
+    extra = extra_columns(FEATURES.load(workspace)) if workspace.settings.keep_extra_columns else []
+    return model_rows(workspace, [*MODEL_COLUMNS, *extra])

@@ -5,7 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.history import HISTORY_ROWS
 from shelfcast.models.blend import predict_blend
 from shelfcast.operators.evaluation import replay_errors, replay_forecasts, service_levels
+from shelfcast.operators.forecasting import daily_forecast
+from shelfcast.operators.new_series import forecast_from_peers
+from shelfcast.operators.replenishment import replay_orders
 from shelfcast.plans.forecasting.history import RecentHistory, forecast_from
+from shelfcast.plans.preparation.dataset import dataset_of
 from shelfcast.plans.workspace import Workspace
 from shelfcast.settings import DEFAULTS, Settings
 
@@ -18,6 +22,17 @@ def baseline_forecast(
     return forecast_from(workspace, RecentHistory.load(workspace), predict_blend)
 
 
+def new_series_forecast(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Forecast the series that are too new for any other forecast, from the established series of their category."""
+    workspace = Workspace(spark, input_dir, output_dir, settings)
+    history = RecentHistory.load(workspace)
+    days = settings.horizon_days
+    established = daily_forecast(history.tails, history.last_date, predict_blend, days)
+    return forecast_from_peers(dataset_of(workspace), history.tails, established, history.last_date, days)
+
+
 def baseline_backtest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -33,8 +48,23 @@ def safety_stock_backtest(
     return service_levels(_replay_holdout(Workspace(spark, input_dir, output_dir, settings)), settings.horizon_days)
 
 
-def _replay_holdout(workspace: Workspace) -> DataFrame:
+def replenishment_replay(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Replay twelve weeks of ordering by the training-free forecast, to show the lost sales and stock it causes."""
+    history, origins = _holdout_history(Workspace(spark, input_dir, output_dir, settings))
+    return replay_orders(
+        history.tails, history.last_date, predict_blend, settings.horizon_days, origins, settings.policy
+    )
+
+
+def _holdout_history(workspace: Workspace) -> tuple[RecentHistory, int]:
+    """The number of whole horizons in the holdout, after enough history to forecast from the start of each."""
     horizon_days = workspace.settings.horizon_days
     origins = max(1, workspace.settings.holdout_days // horizon_days)
-    history = RecentHistory.load(workspace, HISTORY_ROWS + origins * horizon_days)
-    return replay_forecasts(history.tails, history.last_date, predict_blend, horizon_days, origins)
+    return RecentHistory.load(workspace, HISTORY_ROWS + origins * horizon_days), origins
+
+
+def _replay_holdout(workspace: Workspace) -> DataFrame:
+    history, origins = _holdout_history(workspace)
+    return replay_forecasts(history.tails, history.last_date, predict_blend, workspace.settings.horizon_days, origins)

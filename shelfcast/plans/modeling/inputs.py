@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.models.drift import stability_of_inputs
 from shelfcast.models.inputs import NUMERIC_INPUTS, TEXT_INPUTS, Scaling, indicator_slots, with_active_slots
 from shelfcast.models.split import describe_split, split_by_time
 from shelfcast.operators.features import FEATURE_COLUMNS
@@ -39,3 +40,11 @@ def one_hot_inputs(
     split = split_by_time(rows, settings.holdout_days)
     encoded = with_active_slots(split.rows, indicator_slots(split.train))
     return encoded.select(*SERIES_DAY, "is_test", "slot_count", "active_slots")
+
+
+def input_drift(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Measure how far each model input has moved since the training period, to judge when to fit again."""
+    rows = model_rows(Workspace(spark, input_dir, output_dir, settings))
+    return stability_of_inputs(split_by_time(rows, settings.holdout_days))

@@ -3,26 +3,29 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import FailedCheckError
-from shelfcast.operators.cleaning import clean_sales, describe_sales, left_out_sales, valid_sales, winning_sales
-from shelfcast.operators.input_checks import enforce_gate, gate_checks
+from shelfcast.operators import cleaning
 from shelfcast.operators.keys import union_all
 from shelfcast.operators.masters import USABLE, row_status
 from shelfcast.operators.series import last_date_of, latest_rows
-from shelfcast.operators.table_checks import dataset_faults, require_no_faults
+from shelfcast.operators.table_checks import dataset_faults, require_filled_extra_columns, require_no_faults
+from shelfcast.plans.quality.gates import enforce_input_gate
 from shelfcast.plans.workspace import Stage, Workspace
-from shelfcast.schemas import DATASET_COLUMNS, MASTER_TABLES, RAW_TABLES, SALES, SERIES_DAY, SERIES_ORDER
+from shelfcast.schemas import MASTER_TABLES, SALES, SERIES_DAY, STORAGE_ORDER
 from shelfcast.session import run_together
 from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.folders import Location, materialize, working_folder
 from shelfcast.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
 SALES_QUARANTINE = "sales_quarantine"
 MASTER_QUARANTINE = "master_quarantine"
+# Marks of the stored dataset: its last date, and the latest arrival in the feed that it has taken in.
+LAST_DATE, FEED_UNTIL = "last_date", "feed_until"
 
 
 def retail_dataset(
@@ -33,15 +36,15 @@ def retail_dataset(
     Writes ``retail_dataset``, and the rows that it leaves out to ``sales_quarantine`` and ``master_quarantine``.
     With ``settings.strict`` nothing is quarantined: the first failed input check stops the job before it writes.
     """
-    return DATASET.rebuild(Workspace(spark, input_dir, output_dir, settings)).select(*DATASET_COLUMNS)
+    return DATASET.rebuild(Workspace(spark, input_dir, output_dir, settings))
 
 
 def sales_quarantine(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every raw sales row that the dataset leaves out, with the reason, for repair at the source."""
     workspace = Workspace(spark, input_dir, output_dir)
-    sales = workspace.inputs.read(SALES)
-    kept = winning_sales(valid_sales(sales, workspace.masters))
-    return workspace.store(SALES_QUARANTINE, left_out_sales(sales, workspace.masters, kept))
+    with working_folder(spark) as work:
+        screened = materialize(cleaning.screen_sales(workspace.read(SALES), workspace.masters), work)
+        return _store_left_out(workspace, screened, cleaning.counted_winners(cleaning.passed_rows(screened)), work)
 
 
 def master_row_status(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -49,64 +52,94 @@ def master_row_status(spark: SparkSession, input_dir: str) -> DataFrame:
     return _master_statuses(Workspace(spark, input_dir)).drop("record")
 
 
-def input_gate(workspace: Workspace) -> dict[str, DataFrame]:
-    """The checks that a strict build has to pass. They can be counted even if columns are absent."""
-    inputs = workspace.inputs
-    absent_columns = sum(len(inputs.absent_columns(table)) for table in RAW_TABLES)
-    return gate_checks({table: inputs.read_padded(table) for table in RAW_TABLES}, absent_columns)
-
-
 def write_dataset(workspace: Workspace, table: StoredTable, sales: DataFrame | None = None) -> DataFrame:
-    """Store the dataset of ``sales``, by default the whole feed. It counts as complete once its checks have passed."""
+    """Store the dataset of ``sales``, by default the whole feed. It counts as complete once its checks have passed.
+
+    The feed is read and screened once. Winners are chosen and ranged while they are narrow, and get their names
+    last. They also become the table's ledger, which remembers for later merges when each row was received.
+    """
     if workspace.settings.strict:
-        enforce_gate(input_gate(workspace))
-    if sales is None:
-        sales = workspace.inputs.read(SALES)
-
-    def audit(dataset: DataFrame) -> None:
-        run_together(
-            workspace.spark,
-            [
-                lambda: _quarantine_sales(workspace, sales, dataset),
+        enforce_input_gate(workspace)
+    sales = workspace.read(SALES) if sales is None else sales
+    feed, kept = Observation(), Observation()
+    with working_folder(workspace.spark) as work:
+        screened = cleaning.screen_sales(sales, workspace.masters)
+        screened = materialize(screened.observe(feed, F.count("*").alias("rows"), feed_mark()), work)
+        winners = cleaning.counted_winners(cleaning.passed_rows(screened))
+        winners = materialize(winners.observe(kept, *_headline()), work)
+        _log_headline(*kept.get.values())
+
+        def account_for_every_row(dataset: DataFrame) -> None:
+            quarantined, received = _store_left_out(workspace, screened, winners, work).count(), feed.get["rows"]
+            log.info("quarantined %d of %d sales rows", quarantined, received)
+            if unaccounted := abs(received - dataset.count() - quarantined):
+                raise FailedCheckError("the dataset", "unaccounted_rows", unaccounted)
+
+        def audit(dataset: DataFrame) -> None:
+            steps = [
+                lambda: account_for_every_row(dataset),
                 lambda: require_no_faults(dataset_faults(dataset), "the dataset"),
+                lambda: require_filled_extra_columns(dataset),
                 lambda: _quarantine_masters(workspace),
-                lambda: log_headline(dataset),
-            ],
-        )
+            ]
+            run_together(workspace.spark, steps)
+
+        ranged = winners.drop("contenders").repartitionByRange(*map(F.expr, STORAGE_ORDER))
+        dataset = cleaning.describe_sales(ranged, workspace.masters).drop("received_at")
+        marks = {LAST_DATE: kept.get[LAST_DATE], FEED_UNTIL: feed.get[FEED_UNTIL]}
+        return table.replace(dataset, audit, marks, table.attach_ledger(winners.select(*SALES.columns)))
+
 
-    return table.replace(clean_sales(sales, workspace.masters).orderBy(*SERIES_ORDER), finish=audit)
+DATASET = Stage("retail_dataset", write_dataset, SERIES_DAY, STORAGE_ORDER)
 
 
-DATASET = Stage("retail_dataset", write_dataset, SERIES_DAY)
+def last_date_mark() -> Column:
+    return F.max("date").cast("string").alias(LAST_DATE)
+
+
+def feed_mark() -> Column:
+    return F.max("received_at").cast("string").alias(FEED_UNTIL)
 
 
 def dataset_of(workspace: Workspace) -> DataFrame:
     """The stored dataset, or for a one-off report an unevaluated one that Spark prunes to what the report reads."""
     if workspace.stores_stages:
         return DATASET.load(workspace)
-    return clean_sales(workspace.inputs.read(SALES), workspace.masters)
+    return cleaning.clean_sales(workspace.read(SALES), workspace.masters)
 
 
 def last_sales_date(workspace: Workspace) -> date | None:
-    """The dataset's last date. Any valid row has a date of the dataset, so this needs no shuffle."""
-    return last_date_of(DATASET.load(workspace) if workspace.stores_stages else _valid_feed(workspace))
+    """The dataset's last date, as stored with it. Without one, any valid row has a date of the dataset."""
+    if not workspace.stores_stages:
+        return last_date_of(_valid_feed(workspace))
+    dataset = DATASET.load(workspace)
+    stored = DATASET.table(workspace).marks().get(LAST_DATE)
+    return date.fromisoformat(stored) if stored else last_date_of(dataset)
 
 
 def latest_dataset_rows(workspace: Workspace, count: int) -> DataFrame:
     """The ``count`` latest dataset rows of every series. A one-off report picks them before it adds the names."""
     if workspace.stores_stages:
         return latest_rows(DATASET.load(workspace), count)
-    return describe_sales(latest_rows(winning_sales(_valid_feed(workspace)), count), workspace.masters)
+    latest = latest_rows(cleaning.winning_sales(_valid_feed(workspace)), count)
+    return cleaning.describe_sales(latest, workspace.masters)
 
 
 def log_headline(dataset: DataFrame) -> None:
     """Report the size, period and totals of a dataset."""
-    figures = dataset.selectExpr("count(*)", "min(date)", "max(date)", "sum(qty)", "round(sum(revenue), 2)").first()
+    _log_headline(*dataset.agg(*_headline()).first())
+
+
+def _headline() -> list[Column]:
+    return [F.count("*"), F.min("date").cast("string"), last_date_mark(), F.sum("qty"), F.round(F.sum("revenue"), 2)]
+
+
+def _log_headline(*figures) -> None:
     log.info("dataset: %s rows from %s to %s, total qty %s, total revenue %s", *figures)
 
 
 def _valid_feed(workspace: Workspace) -> DataFrame:
-    return valid_sales(workspace.inputs.read(SALES), workspace.masters)
+    return cleaning.valid_sales(workspace.read(SALES), workspace.masters)
 
 
 def _master_statuses(workspace: Workspace) -> DataFrame:
@@ -117,10 +150,7 @@ def _quarantine_masters(workspace: Workspace) -> None:
     workspace.store(MASTER_QUARANTINE, _master_statuses(workspace).where(F.col("status") != USABLE))
 
 
-def _quarantine_sales(workspace: Workspace, sales: DataFrame, dataset: DataFrame) -> None:
-    """Store the rows that were left out, and check that they and the kept rows account for the whole input."""
-    quarantined = workspace.store(SALES_QUARANTINE, left_out_sales(sales, workspace.masters, dataset)).count()
-    received = sales.count()
-    log.info("quarantined %d of %d sales rows", quarantined, received)
-    if unaccounted := abs(received - dataset.count() - quarantined):
-        raise FailedCheckError("the dataset", "unaccounted_rows", unaccounted)
+def _store_left_out(workspace: Workspace, screened: DataFrame, winners: DataFrame, work: Location) -> DataFrame:
+    """The contested keys are stored first, so that Spark knows their size when it chooses how to join them."""
+    contested = materialize(winners.where("contenders > 1"), work)
+    return workspace.store(SALES_QUARANTINE, cleaning.left_out_sales(screened, contested))

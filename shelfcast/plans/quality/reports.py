@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import input_checks
+from shelfcast.operators.findings import offending_values
 from shelfcast.operators.input_checks import RawTables
 from shelfcast.operators.keys import union_all
 from shelfcast.operators.table_checks import dataset_faults, feature_faults, table_profile
 from shelfcast.plans.features.table import features_of
-from shelfcast.plans.preparation.dataset import dataset_of, input_gate
+from shelfcast.plans.preparation.dataset import dataset_of
+from shelfcast.plans.quality.gates import enforce_input_gate, input_gate
 from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import DATASET_COLUMNS, PROMOTIONS, RAW_TABLES, SALES, SERIES_DAY, InputTable
 from shelfcast.settings import DEFAULTS, Settings
@@ -20,12 +22,17 @@ from shelfcast.sources.inputs import Inputs
 def validation_gate(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run all input checks in order and say which one would stop a strict build.
 
-    With ``settings.strict`` the job fails instead, naming that check.
+    With ``settings.strict`` the job fails instead, naming that check and the first values at fault.
     """
-    checks = input_gate(Workspace(spark, input_dir))
+    workspace = Workspace(spark, input_dir)
     if settings.strict:
-        input_checks.enforce_gate(checks)
-    return input_checks.gate_report(checks)
+        enforce_input_gate(workspace)
+    return input_gate(workspace)
+
+
+def validation_findings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Name the table, column and value behind each failed input check, so that it can be repaired at the source."""
+    return offending_values(_raw_tables(spark, input_dir))
 
 
 def check_dates(spark: SparkSession, input_dir: str) -> DataFrame:

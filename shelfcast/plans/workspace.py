@@ -1,13 +1,16 @@
 """Where a job reads and writes, and the stages that jobs share."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.errors import ConfigurationError
+from shelfcast.operators.features import FEATURE_COLUMNS
 from shelfcast.operators.masters import Masters
-from shelfcast.schemas import MASTER_TABLES
+from shelfcast.schemas import MASTER_TABLES, RAW_TABLES, WORKING_COLUMNS, InputTable
 from shelfcast.session import enable_skew_handling, run_together
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Location, scratch_folder
@@ -19,7 +22,8 @@ class Workspace:
     """The inputs, the output folder and the settings of one run.
 
     ``stores_stages`` says whether the run goes through the stored, checked dataset and feature table. That is
-    always so with an output folder or in strict mode. A one-off report computes just the columns that it needs.
+    always so with an output folder, in strict mode or with extra columns. A one-off report computes just the columns
+    that it needs.
     """
 
     def __init__(
@@ -34,7 +38,7 @@ class Workspace:
         self.spark = spark
         self.inputs = Inputs(spark, input_dir)
         self.settings = settings
-        self.stores_stages = store_stages or settings.strict or output_dir is not None
+        self.stores_stages = store_stages or settings.strict or settings.keep_extra_columns or output_dir is not None
         self._output_dir = output_dir
 
     @cached_property
@@ -45,11 +49,23 @@ class Workspace:
     @cached_property
     def masters(self) -> Masters:
         """The usable rows of the input folder's master tables."""
-        return Masters.from_raw(*(self.inputs.read(table) for table in MASTER_TABLES))
+        return Masters.from_raw(*map(self.read, MASTER_TABLES))
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def read(self, table: InputTable) -> DataFrame:
+        """Sales or a master, with its extra columns if the settings keep them."""
+        if self.settings.keep_extra_columns:
+            self._require_free_names()
+        return self.inputs.read(table, self.settings.keep_extra_columns)
+
+    def _require_free_names(self) -> None:
+        extra = (name for table in RAW_TABLES for name in self.inputs.read(table, True).columns[len(table.columns) :])
+        uses = Counter(name.lower() for name in [*extra, *FEATURE_COLUMNS, *WORKING_COLUMNS])
+        if taken := [name for name, count in uses.items() if count > 1]:
+            raise ConfigurationError(f"rename the extra column(s) {', '.join(taken)}; the name is in use")
+
+    def store(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Replace the output table ``name`` and return it as stored."""
-        return StoredTable(self.output / name).replace(rows)
+        return StoredTable(self.output / name, order=order).replace(rows)
 
     def store_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent output tables at the same time and return them as stored."""
@@ -64,10 +80,11 @@ class Stage:
     name: str
     write: Callable[[Workspace, StoredTable], DataFrame]
     key: Sequence[str] = ()
+    order: Sequence[str] = ()
 
     def table(self, workspace: Workspace) -> StoredTable:
         """Where the stage is stored, whether or not it has been built."""
-        return StoredTable(workspace.output / self.name, self.key)
+        return StoredTable(workspace.output / self.name, self.key, order=self.order)
 
     def rebuild(self, workspace: Workspace) -> DataFrame:
         """Build the stage anew, replacing earlier output."""

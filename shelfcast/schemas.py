@@ -6,6 +6,8 @@ from dataclasses import dataclass
 SERIES = ["store_id", "product_id"]
 SERIES_DAY = ["date", *SERIES]
 SERIES_ORDER = [*SERIES, "date"]
+# Sales are stored month by month, so that Parquet's statistics let a reader of a few days skip all other months.
+STORAGE_ORDER = ["trunc(date, 'month')", *SERIES_ORDER]
 
 # Of several valid rows for one series and day, the one that is greatest in these columns wins.
 SALES_PRECEDENCE = ["received_at", "qty", "revenue", "promotion_id"]
@@ -116,3 +118,9 @@ PRODUCT_COLUMNS = ["product_name", "category", "unit_price", "base_demand"]
 PROMOTION_COLUMNS = ["promotion_name", "discount_percent", "demand_boost", "promo_start_date", "promo_end_date"]
 PRICING_COLUMNS = ["has_promo", "net_unit_price", "expected_revenue", "revenue_diff"]
 DATASET_COLUMNS = [*SALES.required, *PRODUCT_COLUMNS, *STORE_COLUMNS, *PROMOTION_COLUMNS, *PRICING_COLUMNS]
+# Names that the jobs use on the way to features and predictions, and that an extra input column cannot have.
+WORKING_COLUMNS = [
+    *("received_at", "start_date", "end_date", "sales_date", "reason", "contenders", "rival", "outcome"),
+    *("history", "row_no", "first_change", "rows_back", "changed", "affected"),
+    *("is_test", "model", "prediction", "absolute_error"),
+]

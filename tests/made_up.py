@@ -124,6 +124,7 @@ def odd_chain() -> Tables:
         (LAST_DAY, "S2", "P5", 3),
         (LAST_DAY, "S3", "P1", 8),
         (LAST_DAY, "S3", "P2", 8),
+        (LAST_DAY, "S3", "P3", 1),
         (LAST_DAY, "S3", "P404", 0),
         (LAST_DAY, "", "P1", 1),
         (LAST_DAY, "S1", None, 1),
@@ -178,6 +179,7 @@ def _odd_sales() -> list[tuple]:
         sale(day, product="P3", promotion="PROMO04", qty=0, delay=3),
         sale(day, product="P4", promotion="PROMO01", qty=140, delay=3),
         sale(date(2026, 4, 15), store="S2", qty=41, delay=257),
+        sale(date(2026, 9, 8), product="P3", qty=50, delay=3),
         sale(date(2026, 10, 1), store="S2", product="P2", qty=23, delay=88),
         *((text, *good[1:]) for text in bad_dates),
         *(sale(day, store=store) for store in (None, "", "s1", "S1 ", "S4", "S5")),

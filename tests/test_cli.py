@@ -36,4 +36,4 @@ def test_every_job_explains_itself(capsys):
     for name in JOBS:
         with pytest.raises(SystemExit, match="0"):
             main([name, "--help"])
-        assert "--input FOLDER" in capsys.readouterr().out
+        assert ("--output FOLDER" if name == "compact_dataset" else "--input FOLDER") in capsys.readouterr().out

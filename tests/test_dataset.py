@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.errors import FailedCheckError, MissingInputError
+from shelfcast.operators import cleaning
 from shelfcast.operators.table_checks import dataset_faults, feature_faults
-from shelfcast.plans.preparation import dataset
 from shelfcast.plans.preparation.dataset import DATASET, retail_dataset
 from shelfcast.plans.preparation.export import ordered_csv_export
 from shelfcast.plans.quality.reports import validation_gate
@@ -27,10 +27,10 @@ DAY = date(2026, 5, 5)
 STRICT = Settings(strict=True)
 
 
-def test_rows_are_stored_in_store_product_date_order(chain_output):
+def test_rows_are_stored_month_by_month_in_store_product_date_order(chain_output):
     files = sorted(Path(chain_output, "retail_dataset").glob("part-*"))
     keys = [tuple(row.values()) for file in files for row in pq.read_table(file, columns=SERIES_ORDER).to_pylist()]
-    assert keys == sorted(keys)
+    assert keys == sorted(keys, key=lambda key: (key[-1].replace(day=1), key))
 
 
 def test_the_latest_valid_row_wins_and_ties_go_to_qty_revenue_and_promotion(chain_dataset):
@@ -84,6 +84,19 @@ def test_a_strict_build_stops_at_the_first_failed_check_and_writes_nothing(spark
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    "row, named",
+    [
+        (sale(DAY, "S404"), r"'foreign_keys'.*sales\.store_id = 'S404' in 1 row"),
+        (sale(DAY, None), r"'missing_values'.*sales\.store_id is missing"),
+        (sale(DAY, off_by=2), r"'revenue'.*sales\.revenue = 52.0 for 'P1' in 'S1'"),
+    ],
+)
+def test_a_strict_stop_names_table_column_and_value(spark, tmp_path, row, named):
+    with pytest.raises(FailedCheckError, match=named):
+        validation_gate(spark, made_up.write_tables(tmp_path, made_up.tidy_chain([row])), STRICT)
+
+
 def test_an_absent_column_stops_the_build_but_not_the_gate(spark, tmp_path):
     folder = made_up.write_tables(tmp_path, made_up.tidy_chain([]))
     sales = made_up.arrow_table(SALES, [sale(DAY)])
@@ -98,7 +111,7 @@ def test_an_absent_column_stops_the_build_but_not_the_gate(spark, tmp_path):
 
 
 def test_a_build_that_loses_rows_is_never_reused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(dataset, "left_out_sales", lambda sales, masters, kept: sales.limit(0))
+    monkeypatch.setattr(cleaning, "left_out_sales", lambda screened, contested: screened.limit(0))
     folder = made_up.write_tables(tmp_path / "in", made_up.tidy_chain([sale(DAY)] * 2))
     with pytest.raises(FailedCheckError, match="unaccounted_rows"):
         retail_dataset(spark, folder, tmp_path / "out")
