@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import sum_or_zero, sums
 from shelfcast.functions.values import any_missing, parse_date
+from shelfcast.operators.keys import union_all
 from shelfcast.operators.uploads import files_of, split_records, typed_rows, upload_faults
 from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import SALES, UPLOADS
 from shelfcast.settings import DEFAULTS, Settings
-from shelfcast.sources.tables import AppendedTable, StoredTable
+from shelfcast.sources.folders import Location, materialize, working_folder
+from shelfcast.sources.tables import AppendedTable
 from shelfcast.streaming.runner import Stream
-from shelfcast.streaming.totals import RunningTotals
+from shelfcast.streaming.totals import add_to_totals
 
 # The feed is nightly, so a row is on time up to the day after the sale.
 EXPECTED_DELAY_DAYS = 1
+GREATEST_FILE_ID = "greatest_file_id"
 
 
 def stream_feed_monitor(
@@ -25,7 +28,7 @@ def stream_feed_monitor(
     Spark keeps the counters as stream state, and those that a batch changes are upserted into ``feed_monitor/counts``.
     """
     stream = Stream(Workspace(spark, input_dir, output_dir, settings), "feed_monitor")
-    counts = StoredTable(stream.folder / "counts", ["arrival_date", "store_id"])
+    counts = stream.table("counts", ["arrival_date", "store_id"])
     counters = (
         stream.read(SALES)
         .withColumn("arrival_date", F.to_date("received_at"))
@@ -50,23 +53,33 @@ def stream_sales_files(
 
     Typed records are appended to ``live_uploads/records``, and rejected files and malformed records to
     ``live_uploads/quarantine``. A file is in one batch only, so even the file counts in ``live_uploads/totals`` add up.
+    The stream keeps no state and shuffles no file. Ids normally rise; only a batch with an older one is checked against
+    what is stored, in case that upload was delivered again.
     """
     stream = Stream(Workspace(spark, input_dir, output_dir, settings), "live_uploads")
     loaded = AppendedTable(stream.folder / "records")
     quarantine = AppendedTable(stream.folder / "quarantine")
-    additive = sums("file_count", "record_count", "incomplete_records", "qty")
-    totals = RunningTotals(stream.folder, ["store_id"], [*additive, F.max("last_date").alias("last_date")])
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        files = _in_few_partitions(batch).persist()
-        try:
+    totals = stream.table("totals", ["store_id"])
+    figures = [*sums("file_count", "record_count", "incomplete_records", "qty"), F.max("last_date").alias("last_date")]
+
+    def without_redelivered(files: DataFrame, batch_id: int, work: Location) -> DataFrame:
+        stored = union_all(table.read().select("batch_id", "file_id") for table in (loaded, quarantine))
+        earlier = stored.where(F.col("batch_id") < batch_id).select("file_id")
+        redelivered = materialize(earlier.join(files.select("file_id"), "file_id", "left_semi").distinct(), work)
+        return files.join(redelivered, "file_id", "left_anti")
+
+    def apply_batch(files: DataFrame, batch_id: int) -> None:
+        least_id, greatest_id = files.agg(F.min("file_id"), F.max("file_id")).first()
+        with working_folder(spark) as work:
+            if least_id is not None and least_id <= totals.marks().get(GREATEST_FILE_ID, least_id - 1):
+                in_range = files.where(F.col("file_id").between(least_id, greatest_id))
+                files = without_redelivered(in_range, batch_id, work)
             records = split_records(files)
-            totals.add(_store_subtotals(loaded.append(typed_rows(records, SALES), batch_id)), batch_id)
             quarantine.append(upload_faults(files, records), batch_id)
-        finally:
-            files.unpersist()
+            subtotals = _store_subtotals(loaded.append(typed_rows(records, SALES), batch_id))
+            add_to_totals(totals, subtotals, figures, batch_id, {GREATEST_FILE_ID: greatest_id})
 
-    stream.run(files_of(stream.read(UPLOADS), SALES).dropDuplicates(["file_id"]), apply_batch)
+    stream.run(files_of(stream.read(UPLOADS), SALES), apply_batch)
     return totals.read()
 
 

@@ -10,8 +10,7 @@ from shelfcast.operators.stock import sales_since_count, stock_positions, usable
 from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import SALES, SALES_PRECEDENCE, SERIES, SERIES_DAY, STOCK
 from shelfcast.settings import DEFAULTS, Settings
-from shelfcast.sources.folders import materialize
-from shelfcast.sources.tables import StoredTable
+from shelfcast.sources.folders import materialize, working_folder
 from shelfcast.streaming.runner import Stream
 
 
@@ -24,17 +23,17 @@ def stream_next_step_features(
     there is: days are only ever added, so one that has dropped out can never matter again.
     """
     stream = Stream(Workspace(spark, input_dir, output_dir, settings), "live_features")
-    states = StoredTable(stream.folder / "series", SERIES)
-    newest = StoredTable(stream.folder / "latest_batch")
+    states = stream.table("series", SERIES)
     masters = stream.static_masters()
 
     def apply_batch(sales: DataFrame, _: int) -> None:
         days = _latest_days(valid_sales(sales, masters))
-        if states.is_complete():
-            arrived = newest.replace(days)
-            tracked = states.read(matching=arrived.select(*SERIES)).select(*SERIES, F.inline("days"))
-            days = _latest_days(tracked.unionByName(arrived).repartition(*SERIES))
-        states.upsert(_series_states(days))
+        with working_folder(spark) as work:
+            if states.is_complete():
+                arrived = materialize(days, work)
+                tracked = states.read(matching=arrived.select(*SERIES)).select(*SERIES, F.inline("days"))
+                days = _latest_days(tracked.unionByName(arrived).repartition(*SERIES))
+            states.upsert(_series_states(days))
 
     stream.run(stream.read(SALES), apply_batch)
     return states.read().drop("days")
@@ -50,8 +49,8 @@ def stream_stock_position(
     """
     workspace = Workspace(spark, input_dir, output_dir, settings)
     stream = Stream(workspace, "live_stock")
-    ledger = StoredTable(stream.folder / "ledger", SERIES_DAY, SALES_PRECEDENCE)
-    positions = StoredTable(stream.folder / "positions", SERIES)
+    ledger = stream.table("ledger", SERIES_DAY, SALES_PRECEDENCE)
+    positions = stream.table("positions", SERIES)
     counts = materialize(usable_stock(workspace.inputs.read(STOCK)).where(F.isnotnull("inventory_date")))
     masters = stream.static_masters()
 

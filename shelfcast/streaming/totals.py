@@ -4,28 +4,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from shelfcast.sources.folders import Location
-from shelfcast.sources.tables import AppendedTable, StoredTable
+from shelfcast.sources.folders import materialize, working_folder
+from shelfcast.sources.tables import Marks, StoredTable
 
+LAST_BATCH = "last_batch"
 
-class RunningTotals:
-    """The table ``totals`` in ``folder``, with one row per ``key``.
 
-    Adding to a stored total would count a repeated batch twice. So each batch's subtotals go to a journal, where
-    a repeat replaces them, and the totals that they touch are made from the journal with the ``aggregates``.
-    """
-
-    def __init__(self, folder: Location, key: list[str], aggregates: Sequence[Column]):
-        self._journal = AppendedTable(folder / "journal")
-        self._totals = StoredTable(folder / "totals", key)
-        self._key = key
-        self._aggregates = aggregates
+def add_to_totals(
+    totals: StoredTable, subtotals: DataFrame, aggregates: Sequence[Column], batch_id: int, marks: Marks | None = None
+) -> None:
+    """Combine the ``subtotals`` of one batch with the stored ``totals`` of the same keys, exactly once.
 
-    def add(self, subtotals: DataFrame, batch_id: int) -> None:
-        """Count the ``subtotals`` of one batch, exactly once."""
-        touched = self._journal.append(subtotals, batch_id)
-        entries = self._journal.read().join(touched, self._key, "left_semi")
-        self._totals.upsert(entries.groupBy(*self._key).agg(*self._aggregates))
-
-    def read(self) -> DataFrame:
-        return self._totals.read()
+    The batch's number is stored in the same step as the new totals, so a batch that is run again adds nothing, and
+    no earlier batch is ever read again. The ``aggregates`` must keep the names and types of their columns.
+    """
+    if totals.marks().get(LAST_BATCH, -1) >= batch_id:
+        return
+    with working_folder(subtotals.sparkSession) as work:
+        if totals.is_complete():
+            touched = materialize(subtotals, work)
+            subtotals = touched.unionByName(totals.read(matching=touched.select(*totals.key)))
+        totals.upsert(subtotals.groupBy(*totals.key).agg(*aggregates), {LAST_BATCH: batch_id, **(marks or {})})
