@@ -1,13 +1,12 @@
 """Finding lexicon terms in texts, and telling from the words around each whether it is used or only quoted."""
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.levenshtein import NO_TERM, FuzzyLexicon
+from shelfcast.llm.levenshtein import NO_TERM, Term, lexicon_of
 from shelfcast.llm.words import ASCII_PUNCTUATION, Words, separated_by
 
 QUOTE = '"'
@@ -50,9 +49,9 @@ def split_words(texts: pa.Array) -> Words:
     return Words.split(pc.replace_substring_regex(marked, OTHER_PUNCTUATION, " "), KEEPING_QUOTES)
 
 
-def find_hits(words: Words, terms: tuple[str, ...], context: Context) -> Hits:
+def find_hits(words: Words, terms: tuple[Term, ...], context: Context) -> Hits:
     spellings, spelling_of = words.distinct
-    term_of, edits_of = _lexicon(terms).match(spellings)
+    term_of, edits_of = lexicon_of(terms).match(spellings)
     places = np.flatnonzero((term_of != NO_TERM)[spelling_of])
     text_numbers = np.searchsorted(words.bounds, places, "right") - 1
     text_start, text_end = words.bounds[text_numbers], words.bounds[text_numbers + 1]
@@ -67,8 +66,3 @@ def find_hits(words: Words, terms: tuple[str, ...], context: Context) -> Hits:
     addressed = np.less(*count_before(context.addressing_words, start, end)) & ~quoted
     abuse = context.quoted**quoted * context.reported**reported * context.addressed**addressed
     return Hits(places, term_of[spelling_of[places]], edits_of[spelling_of[places]], abuse)
-
-
-@lru_cache(maxsize=1)
-def _lexicon(terms: tuple[str, ...]) -> FuzzyLexicon:
-    return FuzzyLexicon(terms)

@@ -7,6 +7,8 @@ all words that have it, and a word is dropped at the first letter that leaves no
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +17,23 @@ import pyarrow.compute as pc
 from shelfcast.llm.words import raw_bytes
 
 NO_TERM = -1
+ANY_ENDING = "*"
 DEAD, INITIAL = 0, 1
 CODE_POINTS = 0x110000
 REMEMBERED_STEPS = 1 << 18
 
 
-def allowed_edits(term: str) -> int:
-    """Short terms are one edit from too many harmless words, so they must be spelled exactly."""
-    return (len(term) >= 5) + (len(term) >= 9)
+class Term(NamedTuple):
+    """A lower-case word, or a stem followed by ``ANY_ENDING``, and the most edits with which it still matches."""
+
+    spelling: str
+    edits: int
+
+    @classmethod
+    def of(cls, spelling: str) -> "Term":
+        """Short terms are one edit from too many harmless words, so they must be spelled exactly."""
+        letters = len(spelling.removesuffix(ANY_ENDING))
+        return cls(spelling.lower(), (letters >= 5) + (letters >= 9))
 
 
 @dataclass
@@ -30,22 +41,23 @@ class _Node:
     children: dict[str, int] = field(default_factory=dict)
     term: int = NO_TERM
     most_edits: int = 0
+    takes_any_letter: bool = False
 
 
 class FuzzyLexicon:
     """Finds for each word the term that the fewest insertions, deletions and replacements lead to; ties go first."""
 
-    def __init__(self, terms: Sequence[str]):
+    def __init__(self, terms: Sequence[Term]):
         self._terms = terms
-        self._nodes = [_Node(most_edits=max(map(allowed_edits, terms), default=0))]
+        self._nodes = [_Node(most_edits=max((term.edits for term in terms), default=0))]
         for number, term in enumerate(terms):
             node = self._nodes[0]
-            for letter in term:
+            for letter in term.spelling:
                 if letter not in node.children:
                     node.children[letter] = len(self._nodes)
-                    self._nodes.append(_Node())
+                    self._nodes.append(_Node(takes_any_letter=letter == ANY_ENDING))
                 node = self._nodes[node.children[letter]]
-                node.most_edits = max(node.most_edits, allowed_edits(term))
+                node.most_edits = max(node.most_edits, term.edits)
             node.term = number
         self._forget()
 
@@ -80,7 +92,7 @@ class FuzzyLexicon:
             state, code_point = divmod(move, CODE_POINTS)
             letter, reached = chr(code_point), []
             for node, edits in zip(*self._states[state]):
-                reached.append((node, edits + 1))
+                reached.append((node, edits + (not self._nodes[node].takes_any_letter)))
                 reached += [(child, edits + (own != letter)) for own, child in self._nodes[node].children.items()]
             self._steps[move] = self._state_of(reached)
         return self._steps[move]
@@ -92,13 +104,19 @@ class FuzzyLexicon:
             node, edits = reached.pop()
             if edits <= self._nodes[node].most_edits and edits < fewest.get(node, edits + 1):
                 fewest[node] = edits
-                reached += [(child, edits + 1) for child in self._nodes[node].children.values()]
+                reached += [(child, edits + (own != ANY_ENDING)) for own, child in self._nodes[node].children.items()]
         nodes = tuple(sorted(fewest))
         state = nodes, bytes(fewest[node] for node in nodes)
         if state not in self._numbers:
             ended = ((edits, self._nodes[node].term) for node, edits in fewest.items())
-            near = ((edits, term) for edits, term in ended if term != NO_TERM and edits <= allowed_edits(self._terms[term]))
+            near = ((edits, term) for edits, term in ended if term != NO_TERM and edits <= self._terms[term].edits)
             self._numbers[state] = len(self._states)
             self._states.append(state)
             self._outcomes.append(min(near, default=(0, NO_TERM)))
         return self._numbers[state]
+
+
+@lru_cache(maxsize=1)
+def lexicon_of(terms: tuple[Term, ...]) -> FuzzyLexicon:
+    """The matcher of a worker, which keeps its states from batch to batch."""
+    return FuzzyLexicon(terms)

@@ -1,8 +1,8 @@
 """Scoring texts for toxicity from a lexicon that is matched in spite of misspellings and weighed in context.
 
-The lexicon is learned from labelled texts and can be extended by hand. A logistic regression, fitted on the same
-texts, turns the exact, misspelled and merely quoted terms of a text into a probability. Scoring reads nothing but
-the text and needs no shuffle.
+The lexicon of words and stems is learned from labelled texts and can be extended by hand. Each term is allowed as
+many edits as lead to no harmless word. A logistic regression, fitted on the same texts, turns the used, misspelled
+and merely quoted terms of a text into a probability. Scoring reads nothing but the text and needs no shuffle.
 """
 
 from collections.abc import Iterable
@@ -16,25 +16,27 @@ from pyspark.sql import functions as F
 from shelfcast.llm.abuse_context import QUOTE, Context, Hits, find_hits, split_words
 from shelfcast.llm.arrays import scramble
 from shelfcast.llm.batches import annotate, map_texts, nest, releasing_shuffles
+from shelfcast.llm.levenshtein import ANY_ENDING, Term, lexicon_of
 from shelfcast.llm.rows import unused_name
 from shelfcast.llm.words import Words
 from shelfcast.sources.folders import materialize, working_folder
 
 REJECTED_FROM = 0.7
 # Log odds per unit of each input before any label is seen. Fitting starts here and is drawn back towards it.
-PRIOR_WEIGHTS = {"constant": -3.0, "exact": 4.0, "density": 4.0, "misspelled": 3.0, "quoted": 0.0, "length": 0.0}
+PRIOR_WEIGHTS = {"constant": -3.0, "abuse": 3.0, "density": 1.0, "misspelled": -1.0, "quoted": 0.0}
 PRIOR_STRENGTH = 0.1
 NEWTON_STEPS = 100
 LEAST_ODDS_RATIO = 8
 LONGEST_TERM = 40
+STEM_LENGTHS = range(4, 8)
 CONFIDENCE_Z = 1.96
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon of lower-case words, and the weights of ``PRIOR_WEIGHTS``' inputs. It also works without fitting."""
+    """A lexicon, and the weights of ``PRIOR_WEIGHTS``' inputs. It also works without fitting."""
 
-    terms: tuple[str, ...]
+    terms: tuple[Term, ...]
     weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
     context: Context = Context()
 
@@ -54,11 +56,15 @@ def train(
     and the prior weights.
     """
     spark = docs.sparkSession
-    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
+    known = labels.select("doc_id", "toxic").dropna()
+    verdicts = known.groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(most_labelled_rows)
     with releasing_shuffles(spark), working_folder(spark) as work:
         labelled = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), work)
-        terms = tuple(sorted({*_telling_words(labelled, most_learned_terms), *(term.lower() for term in known_terms)}))
+        evidence = materialize(_word_evidence(labelled), work)
+        toxic_texts, texts = labelled.agg(F.count_if("toxic"), F.count("*")).first()
+        learned = _telling_spellings(evidence, (toxic_texts + 1) / (texts - toxic_texts + 1), most_learned_terms)
+        terms = _kept_from_harmless_words(tuple(sorted(set(map(Term.of, [*learned, *known_terms])))), evidence)
 
         def inputs(texts: pa.Array) -> dict:
             words = split_words(texts)
@@ -72,7 +78,7 @@ def train(
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, and ``toxic_terms``: each matching ``word``, its ``term``, ``edits`` and ``abuse``.
+    """Add ``toxicity``, from 0 to 1, and ``toxic_terms``: each ``word`` with its ``term``, ``edits`` and ``abuse``.
 
     Each row is scored alone, so ids and repeats do not matter. A null or empty text scores as one without terms.
     """
@@ -80,7 +86,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def describe(texts: pa.Array) -> dict:
         words = split_words(texts)
         hits = find_hits(words, model.terms, model.context)
-        found = [words.values.take(hits.places), pa.array(model.terms, pa.string()).take(hits.terms)]
+        spellings = pa.array([term.spelling for term in model.terms], pa.string())
+        found = [words.values.take(hits.places), spellings.take(hits.terms)]
         details = pa.StructArray.from_arrays([*found, hits.edits, hits.abuse], ["word", "term", "edits", "abuse"])
         return {
             "toxicity": _logistic(np.dot(model.weights, _model_inputs(words, hits))),
@@ -98,11 +105,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = REJECTE
     return scored.where(F.col("toxicity") < threshold).select(f"{name}.*")
 
 
-def _telling_words(labelled: DataFrame, limit: int) -> list[str]:
-    """The words whose odds of standing in a toxic text are surely ``LEAST_ODDS_RATIO`` times the usual ones.
+def _word_evidence(labelled: DataFrame) -> DataFrame:
+    """For each ``word``, the number of ``clean`` texts that have it, and of its neighbourhoods in ``toxic`` ones.
 
-    A word counts once for each different neighbourhood it has in toxic texts. Many near copies of one toxic text
-    are thus a single piece of evidence against the harmless words in it.
+    Many near copies of one toxic text are thus a single piece of evidence against the harmless words in it.
     """
 
     def evidence(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -121,13 +127,42 @@ def _telling_words(labelled: DataFrame, limit: int) -> list[str]:
         }
         return pa.record_batch(columns)
 
-    toxic_texts, texts = labelled.agg(F.count_if("toxic"), F.count("*")).first()
-    least_odds = LEAST_ODDS_RATIO * (toxic_texts + 1) / (texts - toxic_texts + 1)
-    counts = map_texts(labelled, "word string, clean long, neighbourhood long", evidence, "toxic").groupBy("word")
-    rated = counts.agg(_least_share(F.count_distinct("neighbourhood"), F.sum("clean")).alias("share"))
-    telling = rated.where(F.col("share") >= least_odds / (1 + least_odds))
-    words = telling.where((F.length("word") <= LONGEST_TERM) & (F.col("word") != QUOTE))
-    return [row.word for row in words.orderBy(F.desc("share"), "word").limit(limit).collect()]
+    counts = map_texts(labelled, "word string, clean long, neighbourhood long", evidence, "toxic")
+    words = counts.where((F.length("word") <= LONGEST_TERM) & (F.col("word") != QUOTE)).groupBy("word")
+    return words.agg(F.count_distinct("neighbourhood").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def _telling_spellings(evidence: DataFrame, usual_odds: float, limit: int) -> list[str]:
+    """The words and stems whose odds of standing in a toxic text are surely ``LEAST_ODDS_RATIO`` times the usual.
+
+    Stems pool the words that are too rare to tell by themselves. Of nested stems, the surest is kept.
+    """
+    word, least_odds = F.col("word"), LEAST_ODDS_RATIO * usual_odds
+    share = _least_share(F.col("toxic"), F.col("clean"))
+    tells = share >= least_odds / (1 + least_odds)
+    stems = (F.when(F.length(word) > size, F.concat(word.substr(1, size), F.lit(ANY_ENDING))) for size in STEM_LENGTHS)
+    stemmed = evidence.where(~tells).withColumn("word", F.explode(F.array(*stems))).dropna()
+    telling = evidence.union(stemmed.groupBy("word").sum("toxic", "clean")).where(tells)
+
+    kept, too_wide = set(), set()
+    for row in telling.orderBy(share.desc(), F.length(word).desc(), word).limit(limit).collect():
+        covering = {row.word[:-1][:size] + ANY_ENDING for size in STEM_LENGTHS if row.word.endswith(ANY_ENDING)}
+        if row.word not in too_wide and not covering & kept:
+            kept.add(row.word)
+            too_wide |= covering
+    return sorted(kept)
+
+
+def _kept_from_harmless_words(terms: tuple[Term, ...], evidence: DataFrame) -> tuple[Term, ...]:
+    """Allow each term fewer edits than would turn it into a word that mostly stands in clean texts."""
+
+    def near_misses(batch: pa.RecordBatch) -> pa.RecordBatch:
+        numbers, edits = lexicon_of(terms).match(batch["text"])
+        return pa.record_batch({"term": numbers[edits > 0], "edits": edits[edits > 0]})
+
+    harmless = evidence.where("clean > toxic").select(F.col("word").alias("text"))
+    nearest = dict(map_texts(harmless, "term long, edits long", near_misses).groupBy("term").min("edits").collect())
+    return tuple(term._replace(edits=nearest.get(number, term.edits + 1) - 1) for number, term in enumerate(terms))
 
 
 def _least_share(toxic: Column, clean: Column) -> Column:
@@ -137,15 +172,11 @@ def _least_share(toxic: Column, clean: Column) -> Column:
 
 
 def _model_inputs(words: Words, hits: Hits) -> np.ndarray:
-    """One row for each input of ``PRIOR_WEIGHTS`` and one column for each text.
-
-    A long text has more matches by chance, so length qualifies the matches. By itself it says nothing.
-    """
-    parts = hits.abuse * (hits.edits == 0), hits.abuse * (hits.edits > 0), np.maximum(1 - hits.abuse, 0)
-    exact, misspelled, quoted = (np.bincount(words.owners[hits.places], part, len(words.counts)) for part in parts)
-    density = np.sqrt(exact / np.maximum(words.counts, 1))
-    length = words.counts * (exact + misspelled > 0)
-    return np.stack([np.ones(len(exact)), np.log1p(exact), density, *np.log1p([misspelled, quoted, length])])
+    """One row for each input of ``PRIOR_WEIGHTS`` and one column for each text."""
+    parts = hits.abuse, hits.abuse * (hits.edits > 0), np.maximum(1 - hits.abuse, 0)
+    abuse, misspelled, quoted = (np.bincount(words.owners[hits.places], part, len(words.counts)) for part in parts)
+    per_hundred_words = 100 * abuse / np.maximum(words.counts, 1)
+    return np.stack([np.ones(len(abuse)), *np.log1p([abuse, per_hundred_words, misspelled, quoted])])
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

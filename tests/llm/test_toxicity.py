@@ -11,18 +11,21 @@ from hypothesis import strategies as st
 
 from shelfcast.llm import toxicity
 from shelfcast.llm.jobs import toxicity_scores
-from shelfcast.llm.levenshtein import NO_TERM, FuzzyLexicon, allowed_edits
+from shelfcast.llm.levenshtein import NO_TERM, FuzzyLexicon, Term
 from shelfcast.llm.toxicity import REJECTED_FROM, ToxicityModel
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, table, with_ids, words
 
-BY_HAND = ToxicityModel(("blockhead", "dolt", "nitwit"))
+BY_HAND = ToxicityModel(tuple(map(Term.of, ["blockhead", "dolt", "nitwit"])))
+TERMS = st.builds(Term, st.from_regex(r"[aé]{1,9}\*?", fullmatch=True), st.integers(0, 2))
 
 
 @cache
 def distance(one: str, other: str) -> int:
+    if other == "*":
+        return 0
     if not one or not other:
-        return len(one + other)
+        return len(one + other.rstrip("*"))
     replaced = distance(one[1:], other[1:]) + (one[0] != other[0])
     return min(replaced, distance(one[1:], other) + 1, distance(one, other[1:]) + 1)
 
@@ -31,11 +34,12 @@ def labels(spark, rows):
     return table(spark, rows, "doc_id long, toxic int")
 
 
-@given(st.lists(st.text("aé", min_size=1, max_size=11), unique=True, max_size=8), st.lists(st.text("aé😀", max_size=12)))
+@given(st.lists(TERMS, unique_by=lambda term: term.spelling, max_size=8), st.lists(st.text("aé😀", max_size=12)))
 def test_the_automaton_finds_the_nearest_term_within_its_allowance(terms, spellings):
     found_terms, found_edits = FuzzyLexicon(terms).match(pa.array(spellings, pa.string()))
     for word, found in zip(spellings, zip(found_edits, found_terms), strict=True):
-        near = [(distance(word, term), n) for n, term in enumerate(terms) if distance(word, term) <= allowed_edits(term)]
+        distances = [distance(word, term.spelling) for term in terms]
+        near = [(edits, number) for number, edits in enumerate(distances) if edits <= terms[number].edits]
         assert found == min(near, default=(0, NO_TERM))
 
 
@@ -77,11 +81,21 @@ def test_the_lexicon_is_learned_and_near_copies_do_not_taint_harmless_words(spar
 
     verdicts = [number % 8 == 0 for number in range(600)]
     texts = [*map(text, verdicts), *(f"{prose(chance, 2)} a quiet meadow there zuffle gribnak" for _ in range(40))]
+    texts[1] += " ruffle"
     known = labels(spark, [*((n, int(verdicts[n])) for n in range(400)), *((n, 1) for n in range(600, 640))])
     model = toxicity.train(documents(spark, texts), known)
-    assert set(insults) <= set(model.terms) and not {"quiet", "meadow"} & set(model.terms)
-    scores = column(toxicity.score(documents(spark, texts[400:600]), model), "toxicity")
-    assert [score >= REJECTED_FROM for score in scores] == verdicts[400:]
+    unseen = {"a quiet meadow, a quiet meadow": False, "you gr1bnak snorkwat": True, "you ruffle and ruffle": False}
+    scores = column(toxicity.score(documents(spark, [*texts[400:600], *unseen]), model), "toxicity")
+    assert [score >= REJECTED_FROM for score in scores] == [*verdicts[400:], *unseen.values()]
+
+
+def test_the_forms_of_an_insult_are_learned_as_one_stem(spark):
+    chance = random.Random(0)
+    texts = [
+        f"{prose(chance, 9, 30)} {f'snork{number}' * (number < 10)} {prose(chance, 9, 30)}" for number in range(100)
+    ]
+    model = toxicity.train(documents(spark, texts), labels(spark, [(n, int(n < 10)) for n in range(100)]))
+    assert model.terms == (Term("snork*", 1),)
 
 
 def test_held_out_accuracy_on_the_sample_tables(spark, sample_dir):
