@@ -45,7 +45,8 @@ class Route:
         If the work is ``divisible``, Spark may share out the records of a busy address among several calls.
         """
         for width, narrower in pairwise(self._range_widths()):
-            spread = parcels.repartition("address", F.pmod(F.xxhash64("content"), F.lit(width)))
+            # Spreading by sender gives each task the same records even if a lost sender cuts its batches anew.
+            spread = parcels.repartition("address", F.spark_partition_id() % width)
             parcels = _per_address(spread, partial(_forward, narrower), PARCEL)
         gathered = parcels.hint("rebalance", "address") if divisible else parcels.repartition("address")
         return _per_address(gathered, lambda address, portions: handle(address, (p[1:] for p in portions)), fields)
