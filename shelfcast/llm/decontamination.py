@@ -138,12 +138,16 @@ def _extend(doc_marks: DataFrame, item_marks: DataFrame) -> DataFrame:
 
     hits = doc_marks.alias("doc").join(item_marks.alias("item"), ["span", "hash"])
     start, end = F.col("position") - agreement("before"), F.col("position") + agreement("onward")
-    return hits.where(end - start >= F.col("needed")).select(*ROW_KEY, "item_id", start.alias("start"), end.alias("end"))
+    return hits.where(end - start >= F.col("needed")).select(
+        *ROW_KEY, "item_id", start.alias("start"), end.alias("end")
+    )
 
 
 def _hit_spans(ranges: DataFrame) -> DataFrame:
     stretches = number_overlaps(ranges).groupBy(*ROW_KEY, "stretch")
-    merged = stretches.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("item_id").alias("ids"))
+    merged = stretches.agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("item_id").alias("ids")
+    )
     return merged.groupBy(*ROW_KEY).agg(
         F.sum(F.col("end") - F.col("start")).alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("item_ids"),

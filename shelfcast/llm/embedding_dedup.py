@@ -46,7 +46,9 @@ class PivotIndex:
             raise ValueError("2 <= shared <= nearest <= pivots must hold")
 
 
-def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.95, index: PivotIndex = PivotIndex()) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, threshold: float = 0.95, index: PivotIndex = PivotIndex()
+) -> DataFrame:
     """For each row of ``embeddings(vec_id, embedding)``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Every link has a cosine of at least ``threshold`` in double precision; the index may miss a few. ``n_links``
@@ -95,7 +97,9 @@ def _search(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFram
 
     parts = max(math.ceil(count * math.comb(index.nearest, 2) / (index.pivots * index.block_rows)), 1)
     described = vectors.withColumn("nearest", F.arrow_udf(nearest_pivots, "array<int>")("embedding"))
-    postings = described.select("*", F.size("embedding").alias("dimension"), F.inline(_lists_of(F.col("nearest"), parts)))
+    postings = described.select(
+        "*", F.size("embedding").alias("dimension"), F.inline(_lists_of(F.col("nearest"), parts))
+    )
     lengths = postings.groupBy(TILE[:3]).agg(F.ceil(F.count("*") / index.block_rows).alias("blocks"))
     tiled = (
         postings.join(lengths, TILE[:3])

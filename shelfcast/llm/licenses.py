@@ -64,10 +64,14 @@ class _Match(NamedTuple):
 def standard_templates() -> list[Template]:
     """The templates that come with the library."""
     catalogue = tomllib.loads((resources.files(__package__) / "license_templates.toml").read_text("utf-8"))
-    return [Template.parse(name, entry["category"], text) for name, entry in catalogue.items() for text in entry["texts"]]
+    return [
+        Template.parse(name, entry["category"], text) for name, entry in catalogue.items() for text in entry["texts"]
+    ]
 
 
-def find_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, least_coverage: float = 0.8) -> DataFrame:
+def find_licenses(
+    docs: DataFrame, templates: Sequence[Template] | None = None, least_coverage: float = 0.8
+) -> DataFrame:
     """Add ``licenses`` and ``license_category``, the first of ``CATEGORY_PRECEDENCE`` among them, or null.
 
     A finding has ``license``, ``category``, ``start`` and ``end`` in code points, and ``coverage``, the share of the

@@ -27,7 +27,9 @@ def align(text: Sequence[str], template: Sequence[str], anchor: Pair) -> list[Pa
 
         in_template = _unique_places(template, left + 1, right)
         in_text = _unique_places(text, top + 1, bottom) if in_template else {}
-        anchors = longest_increasing([(place, in_template[word]) for word, place in in_text.items() if word in in_template])
+        anchors = longest_increasing(
+            [(place, in_template[word]) for word, place in in_text.items() if word in in_template]
+        )
         if anchors:
             pairs += anchors
             gaps += zip([(top, left), *anchors], [*anchors, (bottom, right)])

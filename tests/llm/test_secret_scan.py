@@ -39,7 +39,9 @@ def plain_scan(text: str) -> list[tuple]:
             bits = {start: entropy(text[start : start + characters.window]) for start in starts}
             secret = [start for start in starts if bits[start] >= characters.least_bits]
             if secret and not any(re.search(pattern, run[0]) for pattern in ALLOW_LIST):
-                spans.append((characters.kind, secret[0], secret[-1] + characters.window, pytest.approx(max(bits.values()))))
+                spans.append(
+                    (characters.kind, secret[0], secret[-1] + characters.window, pytest.approx(max(bits.values())))
+                )
     return sorted(spans, key=lambda span: span[1])
 
 
