@@ -20,6 +20,7 @@ from shelfcast.llm.components import connected_components, with_component
 from shelfcast.llm.divide_skip import InvertedIndex, Profile
 from shelfcast.llm.rows import unused_name
 from shelfcast.llm.shingle_lists import IndexLayout, document_profiles
+from shelfcast.operators.keys import union_all
 from shelfcast.sources.folders import Location, materialize, working_folder
 
 LINK = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("similarity", pa.float64())])
@@ -82,19 +83,13 @@ class _Index:
         self.sets = materialize(linkable.groupBy("set_digest").agg(F.min("doc_id").alias("set_id"), *same), work)
         named = linkable.join(self.sets.select("set_digest", "set_id"), "set_digest").select("doc_id", "size", "set_id")
         self.members = named.union(profiles.where(F.col("set_digest").isNull()).select("doc_id", "size", "doc_id"))
-        self.cells = self.sets.select("*", F.posexplode(F.slice("lists", 1, F.col("prefix").cast("int")))).select(
-            "set_id",
-            F.col("col").alias("cell"),
-            (F.col("pos") < F.col("core")).alias("is_core"),
-            (F.col("shared") / F.col("size")).alias("centrality"),
-        )
+        self.cells = materialize(_cells(self.sets), work)
 
     def links_of_central_sets(self) -> DataFrame:
-        """Index each set once, for the one query that shares the largest part of itself among those it meets."""
-        centres = self.cells.groupBy("cell").agg(F.max(F.struct("centrality", "set_id")).alias("centre"))
-        nearest = self.cells.join(centres, "cell").groupBy("set_id").agg(F.max("centre")["set_id"].alias("cell"))
-        indexed = materialize(nearest.where(F.col("set_id") != F.col("cell")), self.work)
-        queries = indexed.select("cell", F.col("cell").alias("set_id")).distinct()
+        """Index each set once, and search it for the most central of the centres of its cells."""
+        nearest = self.cells.groupBy("set_id").agg(F.max("centre")["set_id"].alias("hub"))
+        indexed = nearest.where(F.col("set_id") != F.col("hub"))
+        queries = indexed.select("hub", F.col("hub").alias("set_id"))
         return self._search(_on_their_own(queries), _on_their_own(indexed))
 
     def links_between_groups(self, known: DataFrame) -> DataFrame:
@@ -107,7 +102,7 @@ class _Index:
         largest = tally.agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
         mixed = materialize(cells.join(largest.where(F.col("groups") > 1), "cell"), self.work)
         outside, core = F.col("group") != F.col("largest"), F.col("is_core")
-        annex = mixed.withColumn("cell", F.xxhash64("cell"))
+        annex = mixed.withColumn("hub", F.xxhash64("hub"))
         queries = mixed.where(outside).union(annex.where(outside & core))
         return self._search(queries, mixed.where(core).union(annex.where(~outside & ~core)))
 
@@ -117,7 +112,7 @@ class _Index:
         return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity").distinct()
 
     def _search(self, queries: DataFrame, indexed: DataFrame) -> DataFrame:
-        """Links from the groups of ``queries`` to those of ``indexed``, both ``(cell, set_id, group)``, per cell."""
+        """Links from the groups of ``queries`` to those of ``indexed``, both ``(hub, set_id, group)``, per hub."""
         percent, is_query = self.percent, F.col("is_query")
 
         def block_count(side: Column) -> Column:
@@ -129,7 +124,8 @@ class _Index:
 
         def search_block(rows: pa.Table) -> pa.Table:
             sides = rows["is_query"].to_pylist()
-            profiles = [Profile(*row) for row in zip(*rows.select(Profile._fields).to_pydict().values())]
+            columns = (rows[name].to_numpy() for name in Profile._fields)
+            profiles = [Profile(*(value.tolist() for value in row)) for row in zip(*columns)]
             index = InvertedIndex((profile for profile, asks in zip(profiles, sides) if not asks), percent)
             links = {
                 (query.group, other.group): overlap / (query.size + other.size - overlap)
@@ -139,14 +135,27 @@ class _Index:
             }
             return pa.table([[a for a, _ in links], [b for _, b in links], list(links.values())], schema=LINK)
 
-        both = queries.withColumn("is_query", F.lit(True)).unionByName(indexed.withColumn("is_query", F.lit(False)))
-        sizes = both.groupBy("cell").agg(block_count(is_query).alias("across"), block_count(~is_query).alias("down"))
-        placed = both.join(sizes.where("across > 0 AND down > 0"), "cell").join(self.sets, "set_id")
+        sides = [side.select("hub", "set_id", "group", F.lit(side is queries).alias("is_query")) for side in (queries, indexed)]
+        both = materialize(union_all(sides).distinct(), self.work)
+        sizes = both.groupBy("hub").agg(block_count(is_query).alias("across"), block_count(~is_query).alias("down"))
+        placed = both.join(sizes.where("across > 0 AND down > 0"), "hub").join(self.sets, "set_id")
         tiled = placed.withColumn("column", blocks(is_query, "across")).withColumn("row", blocks(~is_query, "down"))
-        tiles = tiled.select("cell", "column", "row", "is_query", *Profile._fields).groupBy("cell", "column", "row")
+        tiles = tiled.select("hub", "column", "row", "is_query", *Profile._fields).groupBy("hub", "column", "row")
         return tiles.applyInArrow(search_block, "a long, b long, similarity double")
 
 
+def _cells(sets: DataFrame) -> DataFrame:
+    """Each set once per cell in which it can meet another. The ``centre`` is the member that shares most of itself.
+
+    Near copies meet in many cells. Cells with the same centre are searched as one ``hub``, so they meet there once.
+    """
+    joined = sets.select("*", F.posexplode(F.slice("lists", 1, F.col("prefix").cast("int"))).alias("rank", "cell"))
+    cells = joined.withColumn("is_core", F.col("rank") < F.col("core"))
+    centre = F.max(F.struct((F.col("shared") / F.col("size")).alias("centrality"), "set_id"))
+    centres = cells.groupBy("cell").agg(centre.alias("centre"), (F.max("is_core") & (F.count("*") > 1)).alias("useful"))
+    return cells.join(centres.where("useful"), "cell").selectExpr("cell", "set_id", "is_core", "centre", "centre.set_id AS hub")
+
+
 def _on_their_own(rows: DataFrame) -> DataFrame:
     return rows.withColumn("group", F.col("set_id"))
 
