@@ -32,7 +32,8 @@ from shelfcast.sources.tables import StoredTable
 NUMERIC_PREFIX = "numeric__"
 INDICATOR_PREFIX = "categorical__"
 
-ROWS_PER_TASK = 250_000
+# Every task sends statistics for every node, which is worth it only if it has enough rows.
+LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 8_000, 250_000
 # What a task may spend on the split statistics of the nodes that grow in one pass.
 NODE_MEMORY_MB = 32
 TREES_FOLDER, DESCRIPTION_FILE = "_trees", "_description.json"
@@ -175,7 +176,8 @@ class Forest:
 def fit_forest(train: DataFrame, settings: ForestSettings) -> Forest:
     """Fit ``qty`` on all of ``train``. On a given cluster, the result does not depend on the rows' order or files."""
     encoding = _learn_encoding(train)
-    tasks = max(train.sparkSession.sparkContext.defaultParallelism, ceil(encoding.training.row_count / ROWS_PER_TASK))
+    row_count, cores = encoding.training.row_count, train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, row_count // LEAST_ROWS_PER_TASK), ceil(row_count / MOST_ROWS_PER_TASK))
     lot = F.xxhash64(*(f"row.{name}" for name in SERIES_DAY))
     # Rows of like demand take the same way down a tree, so in this order they find it in the processor's cache.
     ordered = encoding.with_levels(train).repartition(tasks, lot).sortWithinPartitions("row.rolling_mean_14", lot)
@@ -187,7 +189,7 @@ def fit_forest(train: DataFrame, settings: ForestSettings) -> Forest:
         maxBins=max(settings.max_bins, len(encoding.training.product_steps)),
         minInstancesPerNode=settings.min_leaf_rows,
         # MLlib counts rows that a tree's sample left out towards a leaf's size, so the weight has to be asked for too.
-        minWeightFractionPerNode=min((settings.min_leaf_rows - 0.5) / encoding.training.row_count, 0.49),
+        minWeightFractionPerNode=min((settings.min_leaf_rows - 0.5) / row_count, 0.49),
         maxMemoryInMB=NODE_MEMORY_MB,
         seed=settings.seed,
     )

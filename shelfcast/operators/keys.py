@@ -19,6 +19,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def for_skewed_join(per_key: DataFrame) -> DataFrame:
+    """An aggregate, made fit to be joined to a table with hot keys.
+
+    Spark splits a hot key only if both sides of a join come straight from a shuffle. The ``coalesce`` merges
+    nothing; it makes Spark forget how the aggregate is partitioned.
+    """
+    return per_key.coalesce(MOST_PARTITIONS)
+
+
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the ``order`` columns.
 
@@ -30,15 +39,11 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 
 
 def undisputed_per_key(rows: DataFrame, key: Sequence[str], ignoring: Sequence[str] = ()) -> DataFrame:
-    """The greatest row of each key whose rows are identical, ``ignoring`` the last columns. Other keys are left out.
-
-    The result is meant to be joined to tables with hot keys, and Spark splits those only if both sides of a join
-    come straight from a shuffle. The ``coalesce`` merges nothing; it makes Spark forget this side's partitioning.
-    """
+    """The greatest row of each key whose rows are identical, ``ignoring`` the last columns. Other keys are left out."""
     values = F.struct(*(name for name in rows.columns if name not in key))
     extremes = rows.groupBy(*key).agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
     least, greatest = (F.col(name).dropFields(*ignoring) if ignoring else F.col(name) for name in ("least", "greatest"))
-    return extremes.where(least == greatest).select(*key, "greatest.*").coalesce(MOST_PARTITIONS)
+    return for_skewed_join(extremes.where(least == greatest).select(*key, "greatest.*"))
 
 
 def repeat_rows(rows: DataFrame, copies: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:

@@ -75,7 +75,8 @@ def test_a_stored_model_forecasts_without_training(spark, chain_dir, chain_outpu
     assert list(next_day.prediction.round(2)) == list(forecast.forecast_qty[forecast.date == next_day.date[0]])
 
     monkeypatch.delattr(forest, "fit_forest")
-    pd.testing.assert_frame_equal(to_pandas(forest.stored_model_forecast(spark, chain_dir, chain_output)), forecast)
+    expected = forecast.assign(trained_through=LAST_DAY, train_rows=sql_result(chain_dir, "feature_table").num_rows)
+    pd.testing.assert_frame_equal(to_pandas(forest.stored_model_forecast(spark, chain_dir, chain_output)), expected)
 
 
 def test_the_scenario_applies_each_days_deepest_promotion(spark, chain_dir, chain_output, forecast):
