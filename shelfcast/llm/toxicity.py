@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.abuse_context import QUOTE, Context, Hits, find_hits, split_words
-from shelfcast.llm.arrays import scramble
 from shelfcast.llm.batches import annotate, map_texts, nest, releasing_shuffles
 from shelfcast.llm.levenshtein import ANY_ENDING, Term, lexicon_of
 from shelfcast.llm.rows import unused_name
@@ -106,9 +105,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = REJECTE
 
 
 def _word_evidence(labelled: DataFrame) -> DataFrame:
-    """For each ``word``, the number of ``clean`` texts that have it, and of its neighbourhoods in ``toxic`` ones.
+    """For each ``word``, the number of ``clean`` texts that have it, and of independent ``toxic`` ones.
 
-    Many near copies of one toxic text are thus a single piece of evidence against the harmless words in it.
+    Toxic texts count as far as they have different words on both sides of it. Many near copies of one toxic text are
+    thus a single piece of evidence against the harmless words in it.
     """
 
     def evidence(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -119,17 +119,20 @@ def _word_evidence(labelled: DataFrame) -> DataFrame:
         clean_words, clean_texts = np.unique(spelling_of[firsts[~is_toxic]], return_counts=True)
         places = firsts[is_toxic]
         before = words.hashes[places - 1] * (places > words.bounds[words.owners[places]])
-        neighbourhoods = pa.array(scramble(before) + words.gram_hashes(2)[places])
+        after = np.roll(words.hashes, -1)[places] * (words.remaining[places] > 1)
         columns = {
-            "word": spellings.take(np.append(clean_words, spelling_of[places])),
-            "clean": np.append(clean_texts, np.zeros_like(places)),
-            "neighbourhood": pa.concat_arrays([pa.nulls(len(clean_words), pa.int64()), neighbourhoods]),
+            "word": spellings.take(np.append(clean_words, np.tile(spelling_of[places], 2))),
+            "clean": np.append(clean_texts, np.zeros(2 * len(places), np.int64)),
+            "side": np.repeat([0, -1, 1], [len(clean_words), len(places), len(places)]),
+            "neighbour": np.concatenate([np.zeros_like(clean_texts), before, after]),
         }
         return pa.record_batch(columns)
 
-    counts = map_texts(labelled, "word string, clean long, neighbourhood long", evidence, "toxic")
-    words = counts.where((F.length("word") <= LONGEST_TERM) & (F.col("word") != QUOTE)).groupBy("word")
-    return words.agg(F.count_distinct("neighbourhood").alias("toxic"), F.sum("clean").alias("clean"))
+    seen = map_texts(labelled, "word string, clean long, side long, neighbour long", evidence, "toxic")
+    usable = seen.where((F.length("word") <= LONGEST_TERM) & (F.col("word") != QUOTE))
+    neighbours = usable.groupBy("word", "side", "neighbour").agg(F.sum("clean").alias("clean"))
+    independent = F.least(F.count_if(F.col("side") < 0), F.count_if(F.col("side") > 0))
+    return neighbours.groupBy("word").agg(independent.alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def _telling_spellings(evidence: DataFrame, usual_odds: float, limit: int) -> list[str]:
