@@ -1,27 +1,27 @@
 """The random forest: one MLlib forest whose trees all draw from every training row and every input.
 
-Each value of a text input has an indicator, except for products. The catalogue grows with the business, so a
-product enters by its level: its mean training quantity, in steps of about 10%, each step a category of its own.
-The levels stay in a table and are joined to the rows, so no product is left out and none is held in memory.
+Each value of a text input is a category, and a split can set any of them apart, one or several at a time. The
+catalogue grows with the business, so a product's category is its level: its mean training quantity, in steps of
+about 10%. The levels stay in a table and are joined to the rows, so no product is left out or held in memory.
 """
 
 import json
 from bisect import bisect_left
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import partial
 from math import ceil
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NotEnoughDataError
 from shelfcast.functions.history import HISTORY_FEATURES
-from shelfcast.models.inputs import TARGET, ModelInputs
+from shelfcast.functions.values import look_up
+from shelfcast.models.inputs import TARGET, ModelInputs, listed_values
 from shelfcast.schemas import SERIES_DAY
 from shelfcast.session import run_together, small_table
 from shelfcast.settings import ForestSettings
@@ -30,12 +30,14 @@ from shelfcast.sources.tables import StoredTable
 
 # Input names are these prefixes with the column, and for a text input an underscore and the value.
 NUMERIC_PREFIX = "numeric__"
-INDICATOR_PREFIX = "categorical__"
+TEXT_PREFIX = "categorical__"
 
 # Every task sends statistics for every node, which is worth it only if it has enough rows.
 LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 8_000, 250_000
 # What a task may spend on the split statistics of the nodes that grow in one pass.
 NODE_MEMORY_MB = 32
+# Lets values of equal level share an input's importance by their rows.
+LEAST_VARIANCE = 1e-12
 TREES_FOLDER, DESCRIPTION_FILE = "_trees", "_description.json"
 
 
@@ -43,11 +45,11 @@ TREES_FOLDER, DESCRIPTION_FILE = "_trees", "_description.json"
 class Training:
     """What a forest has to remember of its training rows.
 
-    ``indicators`` are pairs of a text input and a value, and ``product_steps`` the steps that products have, ascending.
+    ``values`` lists the text inputs but products, and ``product_steps`` the steps of those, all by rising level.
     """
 
     numeric: list[str]
-    indicators: list[tuple[str, str]]
+    values: dict[str, list[str]]
     product_steps: list[int]
     row_count: int
     last_date: str
@@ -58,10 +60,10 @@ class Training:
 
 @dataclass(frozen=True)
 class Encoding:
-    """Turns rows into the vector of the numeric inputs, the product's level and the indicators."""
+    """Turns rows into the vector of the numeric inputs, the categories of the text inputs and the product's."""
 
     training: Training
-    products: DataFrame
+    levels: DataFrame
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Just each ``row``, as a struct, and its ``features``, which keeps the plan of a week's forecast small."""
@@ -69,41 +71,35 @@ class Encoding:
 
     def with_levels(self, rows: DataFrame) -> DataFrame:
         packed = rows.select(F.struct("*").alias("row"), "product_id")
-        return packed.join(self.products.select("product_id", "level"), "product_id", "left")
+        products = self.levels.where("input = 'product_id'").selectExpr("value AS product_id", "level")
+        return packed.join(products, "product_id", "left")
 
     def to_vectors(self, levelled: DataFrame) -> DataFrame:
         training, row = self.training, F.col("row")
         numbers = [_demand_step(row[name]) if name in HISTORY_FEATURES else row[name] for name in training.numeric]
-        categories = [bisect_left(training.product_steps, step) for step in range(training.product_steps[-1] + 1)]
+        for name, values in training.values.items():
+            category = look_up(row[name], {value: number for number, value in enumerate(values)}, "int")
+            numbers.append(F.coalesce(category, F.lit(len(values) // 2)))
+        of_step = [bisect_left(training.product_steps, step) for step in range(training.product_steps[-1] + 1)]
         step = _demand_step(F.coalesce("level", F.lit(training.mean_qty))).cast("int")
-        numbers.append(F.coalesce(F.get(F.lit(np.array(categories)), step), F.lit(categories[-1])))
-        texts = dict.fromkeys(name for name, _ in training.indicators)
-        values = F.array(*(F.concat(F.lit(f"{name}="), row[name]) for name in texts))
-        flat = levelled.select("row", values, *numbers).toDF("row", "values", *self._number_columns)
-        return self._vectorizer.transform(flat).select("row", "features")
+        numbers.append(F.coalesce(F.get(F.lit(np.array(of_step)), step), F.lit(of_step[-1])))
 
-    def slot_kinds(self) -> dict:
-        """Tells MLlib which slots are categories. It would otherwise look for values in a sample and miss rare ones."""
-        training = self.training
-        sizes = [*[0] * len(training.numeric), len(training.product_steps), *[2] * len(training.indicators)]
-        # MLlib refuses a slot with more categories than there are rows.
-        nominal = {slot: size for slot, size in enumerate(sizes) if 0 < size <= training.row_count}
-        kinds = {
-            "numeric": [{"idx": slot} for slot in range(len(sizes)) if slot not in nominal],
-            "nominal": [{"idx": slot, "num_vals": size} for slot, size in nominal.items()],
-        }
-        return {"ml_attr": {"attrs": kinds, "num_attrs": len(sizes)}}
+        slots = [f"slot_{slot}" for slot in range(len(numbers))]
+        flat = levelled.select("row", *numbers).toDF("row", *slots)
+        return VectorAssembler(inputCols=slots, outputCol="features").transform(flat).select("row", "features")
 
     @property
-    def _number_columns(self) -> list[str]:
-        return [f"number_{slot}" for slot in range(len(self.training.numeric) + 1)]
+    def category_counts(self) -> list[int]:
+        return [*map(len, self.training.values.values()), len(self.training.product_steps)]
 
-    @cached_property
-    def _vectorizer(self) -> PipelineModel:
-        vocabulary = [f"{name}={value}" for name, value in self.training.indicators]
-        flagger = CountVectorizerModel.from_vocabulary(vocabulary, "values", "flags")
-        assembler = VectorAssembler(inputCols=[*self._number_columns, "flags"], outputCol="features")
-        return PipelineModel([flagger, assembler])
+    def slot_kinds(self) -> dict:
+        """Tells MLlib which slots are categories, and how many each has."""
+        numeric = len(self.training.numeric)
+        kinds = {
+            "numeric": [{"idx": slot} for slot in range(numeric)],
+            "nominal": [{"idx": slot, "num_vals": size} for slot, size in enumerate(self.category_counts, numeric)],
+        }
+        return {"ml_attr": {"attrs": kinds, "num_attrs": numeric + len(self.category_counts)}}
 
 
 @dataclass(frozen=True)
@@ -127,7 +123,7 @@ class Forest:
         return date.fromisoformat(self.encoding.training.last_date)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``. An unseen product has the mean level, and any other unseen value sets no indicator."""
+        """Add ``prediction``. A value that was unseen in training is treated like one of middling level."""
         training = self.encoding.training
         mean = F.col("prediction") * (self.model.getNumTrees / self.voting_trees)
         bounded = F.least(F.greatest(mean, F.lit(training.least_qty)), F.lit(training.greatest_qty))
@@ -136,21 +132,21 @@ class Forest:
     def importances(self) -> DataFrame:
         """Each ``feature`` and its ``importance``, its share of the squared error that all splits removed.
 
-        A split on the level sets many products apart at once. The products share what those splits removed as they
-        share the variance of the levels.
+        A split on a text input can set many values apart at once. They share what the input's splits removed as they
+        share the variance of its levels.
         """
-        training, products = self.encoding.training, self.encoding.products
-        shares = [gain / (sum(self.gains) or 1) for gain in self.gains]
-        of_products = shares.pop(len(training.numeric))
-        names = [NUMERIC_PREFIX + name for name in training.numeric]
-        names += [f"{INDICATOR_PREFIX}{name}_{value}" for name, value in training.indicators]
-        spread = F.col("row_count") * (F.col("level") - training.mean_qty) ** 2
-        per_product = products.select(
-            F.concat(F.lit(f"{INDICATOR_PREFIX}product_id_"), "product_id"),
-            spread * (of_products / (products.agg(F.sum(spread)).first()[0] or 1)),
+        training, levels = self.encoding.training, self.encoding.levels
+        inputs = [*training.numeric, *training.values, "product_id"]
+        shares = {name: gain / (sum(self.gains) or 1) for name, gain in zip(inputs, self.gains, strict=True)}
+        spread = F.col("row_count") * ((F.col("level") - training.mean_qty) ** 2 + LEAST_VARIANCE)
+        per_spread = {
+            name: shares[name] / total for name, total in levels.groupBy("input").agg(F.sum(spread)).collect()
+        }
+        per_value = levels.select(
+            F.concat(F.lit(TEXT_PREFIX), "input", F.lit("_"), "value"), spread * look_up("input", per_spread, "double")
         )
-        named = small_table(products.sparkSession, list(zip(names, shares)), "feature string, importance double")
-        return named.union(per_product)
+        numeric = [(NUMERIC_PREFIX + name, shares[name]) for name in training.numeric]
+        return small_table(levels.sparkSession, numeric, "feature string, importance double").union(per_value)
 
     def save(self, folder: Location) -> None:
         """Store the trees with their input encoding, replacing an earlier forest in ``folder``."""
@@ -161,16 +157,16 @@ class Forest:
             self.model.save((target / TREES_FOLDER).path)
             (target / DESCRIPTION_FILE).write_bytes(json.dumps(description).encode())
 
-        StoredTable(folder).replace(self.encoding.products, attach=attach)
+        StoredTable(folder).replace(self.encoding.levels, attach=attach)
 
     @classmethod
     def load(cls, folder: Location) -> "Forest":
         """The forest that was stored in ``folder``. Stops if there is none or if storing it did not finish."""
         table = StoredTable(folder)
-        products = table.read()
+        levels = table.read()
         description = json.loads(table.attachment(DESCRIPTION_FILE).read_bytes())
         model = RandomForestRegressionModel.load(table.attachment(TREES_FOLDER).path)
-        return cls(Encoding(Training(**description.pop("training")), products), model, **description)
+        return cls(Encoding(Training(**description.pop("training")), levels), model, **description)
 
 
 def fit_forest(train: DataFrame, settings: ForestSettings) -> Forest:
@@ -186,7 +182,7 @@ def fit_forest(train: DataFrame, settings: ForestSettings) -> Forest:
         labelCol=TARGET,
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
-        maxBins=max(settings.max_bins, len(encoding.training.product_steps)),
+        maxBins=max(settings.max_bins, *encoding.category_counts),
         minInstancesPerNode=settings.min_leaf_rows,
         # MLlib counts rows that a tree's sample left out towards a leaf's size, so the weight has to be asked for too.
         minWeightFractionPerNode=min((settings.min_leaf_rows - 0.5) / row_count, 0.49),
@@ -212,15 +208,14 @@ def _demand_step(quantity: Column) -> Column:
 
 def _learn_encoding(train: DataFrame) -> Encoding:
     inputs, qty = ModelInputs.of(train), F.col(TARGET).cast("double")
-    per_product = train.groupBy("product_id").agg(F.count("*").alias("row_count"), F.avg(qty).alias("level"))
     overall = train.agg(F.count("*"), F.max("date").cast("string"), F.min(qty), F.avg(qty), F.max(qty))
-    products, indicators, figures = run_together(
-        train.sparkSession, [partial(materialize, per_product), partial(inputs.indicators, train), overall.first]
+    levels, figures = run_together(
+        train.sparkSession, [partial(materialize, inputs.value_levels(train)), overall.first]
     )
     if not figures[0]:
         raise NotEnoughDataError("there are no feature rows to train on")
-    [steps] = products.agg(F.collect_set(_demand_step(F.col("level")).cast("int"))).first()
-    return Encoding(Training(inputs.numeric, indicators, sorted(steps), *figures), products)
+    [steps] = levels.where("input = 'product_id'").agg(F.collect_set(_demand_step(F.col("level")).cast("int"))).first()
+    return Encoding(Training(inputs.numeric, listed_values(levels), sorted(steps), *figures), levels)
 
 
 def _read_nodes(model: RandomForestRegressionModel, train: DataFrame) -> tuple[int, list[float]]:

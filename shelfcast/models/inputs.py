@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,14 +42,20 @@ class ModelInputs:
         numeric = [name for name, kind in kinds.items() if isinstance(kind, NumericType | BooleanType)]
         return cls(numeric, [name for name, kind in kinds.items() if isinstance(kind, StringType)])
 
-    def indicators(self, train: DataFrame) -> list[tuple[str, str]]:
-        """Every value of every text input but ``product_id``, in order. Stops rather than leave one out."""
-        values = value_counts(train, [name for name in self.text if name != "product_id"])
-        found = values.select("input", "value").limit(MOST_INDICATORS + 1).collect()
-        if len(found) > MOST_INDICATORS:
-            widest, size = values.groupBy("input").count().orderBy(F.desc("count")).first()
-            raise ConfigurationError(f"the text inputs have over {MOST_INDICATORS} values; {widest} alone has {size}")
-        return sorted(map(tuple, found))
+    def value_levels(self, train: DataFrame) -> DataFrame:
+        """For each ``value`` of each text ``input``, its ``row_count`` and its ``level``, the mean quantity."""
+        values = train.unpivot(TARGET, self.text, "input", "value").groupBy("input", "value")
+        return values.agg(F.count("*").alias("row_count"), F.avg(TARGET).alias("level"))
+
+
+def listed_values(levels: DataFrame) -> dict[str, list[str]]:
+    """Every value of every text input but ``product_id``, by rising level. Stops rather than leave one out."""
+    listed = levels.where("input <> 'product_id'")
+    found = listed.select("input", "level", "value").limit(MOST_INDICATORS + 1).collect()
+    if len(found) > MOST_INDICATORS:
+        widest, size = listed.groupBy("input").count().orderBy(F.desc("count")).first()
+        raise ConfigurationError(f"the text inputs have over {MOST_INDICATORS} values; {widest} alone has {size}")
+    return {name: [row.value for row in rows] for name, rows in groupby(sorted(found), lambda row: row.input)}
 
 
 @dataclass(frozen=True)
