@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from shelfcast.llm.parcels import PARCEL, Route
 from shelfcast.llm.words import AT_WHITESPACE, Words
 
 PROFILE = """
-    doc_id long, size long, shared long, set_digest binary, lists array<long>, weights array<long>, prefix long, core long
+    doc_id long, size long, shared long, set_digest binary,
+    lists array<long>, weights array<long>, prefix long, core long
 """
 LONGER_THAN_ANY_LIST = 1 << 40
 SAMPLED_PER_LONG_LIST = 32
@@ -54,9 +56,7 @@ class SpreadShingles:
         """The sample decides only where postings are sent. A shingle that it misses is gathered like any other."""
 
         def hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
-            shingles, owners = shingle_hashes(batch["text"], words)
-            order = np.lexsort((shingles, owners))
-            return pa.record_batch([shingles[order][run_starts(shingles[order], owners[order])]], ["hash"])
+            return pa.record_batch({"hash": shingle_hashes(batch["text"], words)[0]})
 
         sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(longest_list)) < SAMPLED_PER_LONG_LIST)
         counts = map_texts(sample, "hash long", hashes).groupBy("hash").count()
@@ -73,11 +73,13 @@ class SpreadShingles:
 
 
 def shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each run of ``length`` words, or of all words of a shorter text, and the number of its text."""
+    """A hash of each different run of ``length`` words in a text, or of a shorter text, and the text's number."""
     words = Words.split(texts, AT_WHITESPACE)
     begins_shingle = words.remaining >= length
     begins_shingle[words.bounds[:-1][words.counts > 0]] = True
-    return words.gram_hashes(length)[begins_shingle], words.owners[begins_shingle]
+    shingles, owners = words.gram_hashes(length)[begins_shingle], words.owners[begins_shingle]
+    is_first = ~pd.Index(shingles + owners).duplicated()
+    return shingles[is_first], owners[is_first]
 
 
 def document_profiles(docs: DataFrame, words: int, percent: int, layout: IndexLayout) -> DataFrame:
