@@ -1,22 +1,30 @@
 """Connected components of a graph that is given as a table of links."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.batches import prepare_workers
+from shelfcast.operators.keys import for_skewed_join
 from shelfcast.sources.folders import Location, materialize
 
 
-def connected_components(links: DataFrame, within: Location) -> DataFrame:
+def connected_components(links: DataFrame, within: Location, links_per_task: int = 500_000) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for every node of ``links(a, b)`` but that one.
 
-    Each node takes its smallest neighbour as its parent. A pass points that link at the grandparent and moves every
-    other link to the parents of its two ends (the connect, shortcut and alter steps of Liu and Tarjan), until only
-    stars are left. Paths halve with each pass and links never multiply. The neighbours of a node are never gathered:
-    parents are partial aggregates, and Spark can split the joins. Each pass is written below ``within``.
+    Tasks first reduce their own links to stars. Then each node takes its smallest neighbour as its parent. A pass
+    points that link at the grandparent and moves every other link to the parents of its two ends (the connect,
+    shortcut and alter steps of Liu and Tarjan), until only stars are left. Paths halve with each pass and links never
+    multiply. The neighbours of a node are never gathered: parents are partial aggregates, and Spark can split the
+    joins. Each pass is written below ``within``.
     """
-    edges = materialize(_downward(links.withColumn("moved", F.lit(True))), within)
+    stars = _contract(materialize(links.select("a", "b"), within), links_per_task)
+    edges = materialize(_downward(stars.withColumn("moved", F.lit(True))), within)
     while not edges.where("moved").isEmpty():
-        parents = edges.groupBy("high").agg(F.min("low"))
+        parents = for_skewed_join(edges.groupBy("high").agg(F.min("low")))
         ends = edges.join(parents.toDF("high", "above_high"), "high").join(
             parents.toDF("low", "above_low"), "low", "left"
         )
@@ -36,6 +44,36 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
     return labelled.withColumn("component_id", F.coalesce("component_id", node))
 
 
+def smallest_reachable(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In memory: for each of the nodes numbered from 0, the smallest that the links ``one``-``other`` lead to."""
+    roots = np.arange(nodes)
+    while (roots[one] != roots[other]).any():
+        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _contract(links: DataFrame, links_per_task: int) -> DataFrame:
+    def stars_of(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in held])
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        return pa.record_batch({"a": nodes, "b": nodes[smallest_reachable(len(nodes), *numbers.reshape(2, -1))]})
+
+    def contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= links_per_task:
+                yield stars_of(held)
+                held = []
+        if held:
+            yield stars_of(held)
+
+    prepare_workers(links.sparkSession)
+    return links.coalesce(links.count() // links_per_task + 1).mapInArrow(contracted, "a long, b long")
+
+
 def _downward(links: DataFrame) -> DataFrame:
     ends = F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     return links.where(F.col("a") != F.col("b")).groupBy(*ends).agg(F.max("moved").alias("moved"))

@@ -76,11 +76,13 @@ def test_oversized_batches_are_cut_between_texts(spark, configure):
     assert column(sizes, "batch_rows") == [1, 1, 1]
 
 
-def test_components_of_a_shuffled_path_a_star_and_random_links(spark):
+@pytest.mark.parametrize("links_per_task", [1, 1000])
+def test_components_of_a_shuffled_path_a_star_and_random_links(spark, configure, links_per_task):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(links_per_task))
     chance = random.Random(0)
     path = chance.sample(range(-50, 70), 120)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(700, 900)), (5, 5), (999, 700)]
     links += [(chance.randrange(100, 400), chance.randrange(100, 400)) for _ in range(170)]
     expected = smallest_reachable({node for link in links for node in link}, links)
-    found = connected_components(table(spark, links, "a long, b long"), scratch_folder(spark))
+    found = connected_components(table(spark, links, "a long, b long"), scratch_folder(spark), links_per_task)
     assert rows_of(found) == sorted((node, least) for node, least in expected.items() if node != least)
