@@ -75,7 +75,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, p
 
 
 def winnow(words: Words, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places and hashes of the k-grams that are least, and rightmost among equals, in some run of ``span`` words."""
+    """Places and hashes of the k-grams that are least, and rightmost among equals, in some run of ``span`` words."""
     gram = (2 * span + 1) // 3
     hashes = words.gram_hashes(gram)
     runs = max(len(hashes) - span + 1, 0)

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import prepare_workers, releasing_shuffles
-from shelfcast.llm.components import connected_components, with_component
-from shelfcast.sources.folders import materialize, working_folder
+from shelfcast.llm.components import connected_components, smallest_reachable, with_component
+from shelfcast.operators.keys import for_skewed_join
+from shelfcast.sources.folders import Location, materialize, working_folder
 
 SAMPLED_PER_PIVOT = 2
 ROWS_PER_PRODUCT = 512
@@ -68,7 +69,7 @@ def near_duplicate_vectors(
             F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
         )
         vectors = materialize(distinct.withColumn("vector_no", F.monotonically_increasing_id()), work)
-        found = materialize(_search(vectors, threshold, index), work)
+        found = materialize(_search(vectors, threshold, index, work), work)
         components = connected_components(found.selectExpr("first_id AS a", "root AS b"), work)
         neighbours = found.groupBy("vector_no").agg(F.sum("neighbours").alias("neighbours"))
         judged = with_component(vectors.join(neighbours, "vector_no", "left"), "first_id", components)
@@ -83,7 +84,7 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda component: component != 0), F.lit(False))
 
 
-def _search(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+def _search(vectors: DataFrame, threshold: float, index: PivotIndex, work: Location) -> DataFrame:
     """Per tile and linked vector: its ``neighbours`` there, and the smallest id, ``root``, that it reaches there."""
     count, dimension = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     sample = vectors.orderBy("digest").limit(SAMPLED_PER_PIVOT * index.pivots).select("embedding").toArrow()
@@ -96,13 +97,13 @@ def _search(vectors: DataFrame, threshold: float, index: PivotIndex) -> DataFram
                 yield _permutation_prefixes(batch[first : first + ROWS_PER_PRODUCT], pivots.value, index.nearest)
 
     parts = max(math.ceil(count * math.comb(index.nearest, 2) / (index.pivots * index.block_rows)), 1)
-    described = vectors.withColumn("nearest", F.arrow_udf(nearest_pivots, "array<int>")("embedding"))
+    described = materialize(vectors.withColumn("nearest", F.arrow_udf(nearest_pivots, "array<int>")("embedding")), work)
     postings = described.select(
         "*", F.size("embedding").alias("dimension"), F.inline(_lists_of(F.col("nearest"), parts))
     )
     lengths = postings.groupBy(TILE[:3]).agg(F.ceil(F.count("*") / index.block_rows).alias("blocks"))
     tiled = (
-        postings.join(lengths, TILE[:3])
+        postings.join(for_skewed_join(lengths), TILE[:3])
         .withColumn("block", F.pmod(F.xxhash64("vector_no"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
@@ -165,9 +166,8 @@ def _search_tile(tile: pa.Table, threshold: float, least_shared: int, parts: int
     ends, others = np.append(one[close], other[close]), np.append(other[close], one[close])
 
     neighbours = np.bincount(ends, tile["copies"].to_numpy()[others], len(tile)).astype(np.int64)
-    roots = ids.copy()
-    while (roots[ends] != roots[others]).any():
-        np.minimum.at(roots, ends, roots[others])
+    nodes, numbers = np.unique(ids, return_inverse=True)
+    roots = nodes[smallest_reachable(len(nodes), numbers[ends], numbers[others])[numbers]]
     found = {"vector_no": tile["vector_no"], "first_id": ids, "neighbours": neighbours, "root": roots}
     return pa.table(found).filter(neighbours > 0)
 
@@ -179,7 +179,8 @@ def _candidates(
     rows, others = np.nonzero(nearest != pivot)[0], nearest[nearest != pivot]
     order = np.argsort(others, kind="stable")
     rows, others = rows[order], others[order]
-    asking, asked_for, listed, listed_under = rows[left[rows]], others[left[rows]], rows[right[rows]], others[right[rows]]
+    asking, asked_for = rows[left[rows]], others[left[rows]]
+    listed, listed_under = rows[right[rows]], others[right[rows]]
 
     firsts, ends = np.searchsorted(listed_under, asked_for), np.searchsorted(listed_under, asked_for, "right")
     if left.all() and right.all():

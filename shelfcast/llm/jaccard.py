@@ -20,13 +20,15 @@ from shelfcast.llm.components import connected_components, with_component
 from shelfcast.llm.divide_skip import InvertedIndex, Profile
 from shelfcast.llm.rows import unused_name
 from shelfcast.llm.shingle_lists import IndexLayout, document_profiles
-from shelfcast.operators.keys import union_all
+from shelfcast.operators.keys import for_skewed_join
 from shelfcast.sources.folders import Location, materialize, working_folder
 
 LINK = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("similarity", pa.float64())])
 
 
-def similar_groups(docs: DataFrame, words: int = 5, percent: int = 75, layout: IndexLayout = IndexLayout()) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, words: int = 5, percent: int = 75, layout: IndexLayout = IndexLayout()
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links.
 
     A large group of near copies is not searched pair by pair. The most central document of each cell is searched
@@ -100,7 +102,7 @@ class _Index:
         cells = with_component(self.cells, "set_id", known).withColumnRenamed("component_id", "group")
         tally = cells.groupBy("cell", "group").count().groupBy("cell")
         largest = tally.agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
-        mixed = materialize(cells.join(largest.where(F.col("groups") > 1), "cell"), self.work)
+        mixed = materialize(cells.join(for_skewed_join(largest.where("groups > 1")), "cell"), self.work)
         outside, core = F.col("group") != F.col("largest"), F.col("is_core")
         annex = mixed.withColumn("hub", F.xxhash64("hub"))
         queries = mixed.where(outside).union(annex.where(outside & core))
@@ -135,10 +137,11 @@ class _Index:
             }
             return pa.table([[a for a, _ in links], [b for _, b in links], list(links.values())], schema=LINK)
 
-        sides = [side.select("hub", "set_id", "group", F.lit(side is queries).alias("is_query")) for side in (queries, indexed)]
-        both = materialize(union_all(sides).distinct(), self.work)
+        member = ["hub", "set_id", "group"]
+        sides = queries.select(*member, F.lit(True).alias("is_query")).union(indexed.select(*member, F.lit(False)))
+        both = materialize(sides.distinct(), self.work)
         sizes = both.groupBy("hub").agg(block_count(is_query).alias("across"), block_count(~is_query).alias("down"))
-        placed = both.join(sizes.where("across > 0 AND down > 0"), "hub").join(self.sets, "set_id")
+        placed = both.join(for_skewed_join(sizes.where("across > 0 AND down > 0")), "hub").join(self.sets, "set_id")
         tiled = placed.withColumn("column", blocks(is_query, "across")).withColumn("row", blocks(~is_query, "down"))
         tiles = tiled.select("hub", "column", "row", "is_query", *Profile._fields).groupBy("hub", "column", "row")
         return tiles.applyInArrow(search_block, "a long, b long, similarity double")
@@ -153,7 +156,8 @@ def _cells(sets: DataFrame) -> DataFrame:
     cells = joined.withColumn("is_core", F.col("rank") < F.col("core"))
     centre = F.max(F.struct((F.col("shared") / F.col("size")).alias("centrality"), "set_id"))
     centres = cells.groupBy("cell").agg(centre.alias("centre"), (F.max("is_core") & (F.count("*") > 1)).alias("useful"))
-    return cells.join(centres.where("useful"), "cell").selectExpr("cell", "set_id", "is_core", "centre", "centre.set_id AS hub")
+    centred = cells.join(for_skewed_join(centres.where("useful")), "cell")
+    return centred.selectExpr("cell", "set_id", "is_core", "centre", "centre.set_id AS hub")
 
 
 def _on_their_own(rows: DataFrame) -> DataFrame:

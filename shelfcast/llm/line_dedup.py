@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.rows import ROW_KEY, keyed_texts, let, number_overlaps, with_findings
+from shelfcast.operators.keys import for_skewed_join
 from shelfcast.session import enable_skew_handling
 from shelfcast.sources.folders import materialize, working_folder
 
@@ -63,12 +64,12 @@ def repeated_runs(docs: DataFrame, least: RunLength = RunLength()) -> DataFrame:
         selected = let(_hashed_lines(F.col("text"), least), lambda lines: _fingerprints(lines, least))
         positions = materialize(keyed_texts(docs).select(*ROW_KEY, F.inline(selected)), work)
         repeated = positions.groupBy("fingerprint").count().where(F.col("count") > 1)
-        matches = positions.join(repeated, "fingerprint", "left_semi")
+        matches = positions.join(for_skewed_join(repeated), "fingerprint", "left_semi")
         extended = materialize(matches.select(*ROW_KEY, "fingerprint", F.inline(_extensions(least))), work)
 
         place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY, "start")
         firsts = extended.groupBy("fingerprint", "run_hash").agg(F.min(place).alias("first"))
-        later = extended.join(firsts, ["fingerprint", "run_hash"]).where(place > F.col("first"))
+        later = extended.join(for_skewed_join(firsts), ["fingerprint", "run_hash"]).where(place > F.col("first"))
         stretches = number_overlaps(later.select(*ROW_KEY, "start", "end").distinct()).groupBy(*ROW_KEY, "stretch")
         runs = stretches.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("run"))
         return materialize(runs.groupBy(*ROW_KEY).agg(F.array_sort(F.collect_list("run")).alias("runs")))

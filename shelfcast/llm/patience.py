@@ -13,15 +13,19 @@ def align(text: Sequence[str], template: Sequence[str], anchor: Pair) -> list[Pa
     In each gap between pairs, equal words next to those pairs are paired first. Then the words that are unique on
     both sides of the gap become anchors, as far as they keep their order, and the gaps between them are next.
     """
+
+    def same_word(in_text: int, in_template: int) -> bool:
+        return text[in_text] == template[in_template]
+
     pairs = [anchor]
     outside = (-1, -1), (len(text), len(template))
     gaps = [(outside[0], anchor), (anchor, outside[1])]
     while gaps:
         (top, left), (bottom, right) = after, before = gaps.pop()
-        while after not in outside and top + 1 < bottom and left + 1 < right and text[top + 1] == template[left + 1]:
+        while after not in outside and min(bottom - top, right - left) > 1 and same_word(top + 1, left + 1):
             top, left = top + 1, left + 1
             pairs.append((top, left))
-        while before not in outside and top + 1 < bottom and left + 1 < right and text[bottom - 1] == template[right - 1]:
+        while before not in outside and min(bottom - top, right - left) > 1 and same_word(bottom - 1, right - 1):
             bottom, right = bottom - 1, right - 1
             pairs.append((bottom, right))
 

@@ -21,6 +21,7 @@ from shelfcast.llm.batches import prepare_workers
 from shelfcast.llm.json_values import require_supported
 from shelfcast.llm.rows import whole_text
 from shelfcast.llm.tool_blocks import split_turn
+from shelfcast.operators.keys import for_skewed_join
 from shelfcast.sources.folders import materialize
 
 EVENTS = "array<struct<kind: string, message: string, call_id: string, after: array<string>, problems: array<string>>>"
@@ -90,7 +91,7 @@ def transcripts(events: DataFrame, turns_per_part: int = 256, events_per_part: i
     part = F.struct(first_turn.alias("turn"), F.coalesce(cut, F.lit(0)).alias("cut"))
     messages = F.array_sort(F.collect_list(F.struct("place", "message")))["message"]
     return (
-        placed.join(crowded, "stretch", "left")
+        placed.join(for_skewed_join(crowded), "stretch", "left")
         .groupBy("conv_id", part.alias("part"))
         .agg(
             F.count("*").alias("n_messages"),
