@@ -2,7 +2,8 @@
 
 A vector is described by its nearest pivots, in order of nearness. Close vectors have nearly the same description,
 so each pivot gets an inverted list, and only vectors that share enough pivots are compared. The index holds every
-row; only the pivots come from a sample, of ``SAMPLED_PER_PIVOT`` rows for each pivot.
+row; only the pivots come from a sample, of ``SAMPLED_PER_PIVOT`` rows for each. Unless the caller chooses them, there
+are at most ``MOST_PIVOTS``, which take at most ``PIVOT_BYTES`` in each task.
 
 The list of a pivot is divided by a second pivot as the table grows. A list that is still too long, as with a large
 group of near copies, is searched in blocks. A pair is counted in just one place, the list of the two first pivots
@@ -25,7 +26,9 @@ from shelfcast.operators.keys import for_skewed_join
 from shelfcast.sources.folders import Location, materialize, working_folder
 
 SAMPLED_PER_PIVOT = 2
-ROWS_PER_PRODUCT = 512
+FEWEST_PIVOTS, MOST_PIVOTS = 2048, 65_536
+PIVOT_BYTES = 32 << 20
+DISTANCES_PER_PRODUCT = 1 << 20
 TILE = ["dimension", "pivot", "part", "low_block", "high_block"]
 
 
@@ -37,7 +40,7 @@ class PivotIndex:
     ``nearest``. One task compares about ``block_rows`` vectors with as many others.
     """
 
-    pivots: int = 2048
+    pivots: int = FEWEST_PIVOTS
     nearest: int = 6
     shared: int = 2
     block_rows: int = 512
@@ -46,15 +49,27 @@ class PivotIndex:
         if not 2 <= self.shared <= self.nearest <= self.pivots:
             raise ValueError("2 <= shared <= nearest <= pivots must hold")
 
+    @classmethod
+    def for_table(cls, vectors: int, dimension: int) -> "PivotIndex":
+        """An index that keeps its recall, and about the length of its lists, as the number of ``vectors`` grows.
+
+        Candidates meet under two pivots, so the pivots grow with the square root of the table. The more there are,
+        the more the nearest ones of two close vectors differ, and the more of them each has to keep.
+        """
+        wanted = min(max(2 * math.isqrt(vectors), FEWEST_PIVOTS), MOST_PIVOTS)
+        pivots = max(min(wanted, PIVOT_BYTES // (np.float32().itemsize * dimension)), cls.nearest)
+        return cls(pivots, max(math.ceil(math.log2(pivots) / 2), cls.nearest))
+
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = 0.95, index: PivotIndex = PivotIndex()
+    embeddings: DataFrame, threshold: float = 0.95, index: PivotIndex | None = None
 ) -> DataFrame:
     """For each row of ``embeddings(vec_id, embedding)``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Every link has a cosine of at least ``threshold`` in double precision; the index may miss a few. ``n_links``
     counts the other rows linked directly, ``component_id`` is the smallest ``vec_id`` reachable, and ``kept`` marks
-    that one. Equal vectors, repeated rows included, are searched once and always link.
+    that one. Equal vectors, repeated rows included, are searched once and always link. Without an ``index``, one is
+    sized for the table.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, nor does a row
     without ``vec_id``, which is kept. Vectors of different lengths never link. Other columns are left out.
@@ -84,17 +99,19 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda component: component != 0), F.lit(False))
 
 
-def _search(vectors: DataFrame, threshold: float, index: PivotIndex, work: Location) -> DataFrame:
+def _search(vectors: DataFrame, threshold: float, index: PivotIndex | None, work: Location) -> DataFrame:
     """Per tile and linked vector: its ``neighbours`` there, and the smallest id, ``root``, that it reaches there."""
     count, dimension = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    index = index or PivotIndex.for_table(count, dimension or 1)
     sample = vectors.orderBy("digest").limit(SAMPLED_PER_PIVOT * index.pivots).select("embedding").toArrow()
     chosen = _choose_pivots(sample["embedding"].combine_chunks(), dimension or 1, index.pivots, threshold)
     pivots = vectors.sparkSession.sparkContext.broadcast(chosen)
 
     def nearest_pivots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        points, rows = pivots.value.astype(float), max(DISTANCES_PER_PRODUCT // index.pivots, 1)
         for batch in batches:
-            for first in range(0, len(batch), ROWS_PER_PRODUCT):
-                yield _permutation_prefixes(batch[first : first + ROWS_PER_PRODUCT], pivots.value, index.nearest)
+            for first in range(0, len(batch), rows):
+                yield _permutation_prefixes(batch[first : first + rows], points, index.nearest)
 
     parts = max(math.ceil(count * math.comb(index.nearest, 2) / (index.pivots * index.block_rows)), 1)
     described = materialize(vectors.withColumn("nearest", F.arrow_udf(nearest_pivots, "array<int>")("embedding")), work)
