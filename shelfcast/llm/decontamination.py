@@ -144,7 +144,8 @@ def _extend(doc_marks: DataFrame, item_marks: DataFrame) -> DataFrame:
 
 
 def _hit_spans(ranges: DataFrame) -> DataFrame:
-    stretches = number_overlaps(ranges).groupBy(*ROW_KEY, "stretch")
+    """Repeated rows give equal ranges, which are thinned out before those of a row are gathered."""
+    stretches = number_overlaps(ranges.distinct()).groupBy(*ROW_KEY, "stretch")
     merged = stretches.agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("item_id").alias("ids")
     )
