@@ -53,10 +53,11 @@ def similar_pairs(
     with releasing_shuffles(docs.sparkSession), working_folder(docs.sparkSession) as work:
         index = _Index(docs, words, percent, layout, work)
         links = materialize(index.all_links())
-        copies = index.members.groupBy("set_id").count()
+        copies = materialize(index.members.groupBy("set_id").count(), work)
         ends = links.select("a", "b").union(links.select("b", "a")).union(copies.select("set_id", "set_id"))
         reached = ends.join(copies.toDF("b", "count"), "b").groupBy("a").agg(F.sum("count") - 1)
-        members = _for_each_row(docs, index.members, "set_id").join(reached.toDF("set_id", "n_links"), "set_id", "left")
+        per_set = for_skewed_join(reached.toDF("set_id", "n_links"))
+        members = _for_each_row(docs, index.members, "set_id").join(per_set, "set_id", "left")
         n_links = F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0))).alias("n_links")
         return links, materialize(members.select("doc_id", "n_shingles", "set_id", n_links))
 
