@@ -6,6 +6,7 @@ scored. Tasks share only the ids of the ``vocabulary_size`` commonest words. The
 trigrams, and each gets its share of that class from its exact count, by a join.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,9 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import MissingInputError
 from shelfcast.llm import ngram_trie
 from shelfcast.llm.arrays import run_starts, scramble, sum_by
 from shelfcast.llm.batches import annotate, map_texts, nest, releasing_shuffles
@@ -23,10 +25,11 @@ from shelfcast.llm.ngram_trie import Smoothing
 from shelfcast.llm.parcels import PARCEL, Route
 from shelfcast.llm.vocabulary import END, FIRST_WORD_ID, PSEUDO_COUNT, RARE, START, Vocabulary, count_tokens, trigrams
 from shelfcast.llm.words import AT_WHITESPACE, Words, cut_bytes, raw_bytes
-from shelfcast.sources.folders import materialize, scratch_folder, working_folder
+from shelfcast.sources.folders import Location, materialize, scratch_folder, working_folder
 
 ID_BYTES = 3
 NEIGHBOURING_ROWS = 256
+MODEL_PREFIX, COUNTS_FOLDER, DESCRIPTION_FILE = "trigrams", "token_counts", "description.json"
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,7 @@ class Shards:
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """A trained model. Its tries and word counts lie on shared storage for as long as the application runs."""
+    """A trained model. Its tries and word counts lie on shared storage."""
 
     token_counts: DataFrame
     vocabulary: Broadcast
@@ -80,25 +83,44 @@ class TrigramModel:
 
 
 def train(
-    docs: DataFrame, smoothing: Smoothing = Smoothing(), vocabulary_size: int = 1 << 17, shard_tokens: int = 1 << 20
+    docs: DataFrame,
+    smoothing: Smoothing = Smoothing(),
+    vocabulary_size: int = 1 << 17,
+    shard_tokens: int = 1 << 20,
+    model_dir: str | None = None,
 ) -> TrigramModel:
     """Learn from every text of ``docs``, repeated rows as often as they occur.
 
     Words are split at ASCII white space, with A-Z in lower case, and each text closes with one end token. A null
     or empty text is just that token. A model trained on no rows gives every text the probability 1.
+
+    The model lasts as long as the application. With a ``model_dir`` that all executors can reach, it is kept there
+    for ``load``, beside any earlier models, which running jobs may still be reading.
     """
     if not 0 < vocabulary_size <= ngram_trie.ANY_WORD - FIRST_WORD_ID:
         raise ValueError(f"vocabulary_size must lie between 1 and {ngram_trie.ANY_WORD - FIRST_WORD_ID}")
     spark = docs.sparkSession
-    folder = scratch_folder(spark)
+    folder = Location(spark, model_dir).new_folder(MODEL_PREFIX) if model_dir else scratch_folder(spark)
     with releasing_shuffles(spark), working_folder(spark) as work:
-        token_counts = materialize(count_tokens(docs), folder)
-        vocabulary = spark.sparkContext.broadcast(Vocabulary.commonest(token_counts, vocabulary_size))
-        shards = spark.sparkContext.broadcast(Shards.plan(folder.uri(), vocabulary.value, shard_tokens))
+        count_tokens(docs).write.parquet((folder / COUNTS_FOLDER).path)
+        token_counts, vocabulary, shards = _lay_out(folder, vocabulary_size, shard_tokens)
         counted = materialize(_count_trigrams(docs, vocabulary, shards), work)
         counts = counted.unionByName(_continuations_of_spread_words(counted, shards))
         sizes = _write_tries(counts, vocabulary, shards, smoothing).agg(F.sum("ngrams"), F.sum("bytes")).first()
-    return TrigramModel(token_counts, vocabulary, shards, sizes[0] or 0, sizes[1] or 0)
+    layout = {"vocabulary_size": vocabulary_size, "shard_tokens": shard_tokens}
+    stored = {"stored_ngrams": sizes[0] or 0, "stored_bytes": sizes[1] or 0}
+    (folder / DESCRIPTION_FILE).write_bytes(json.dumps({"layout": layout, "sizes": stored}).encode())
+    return TrigramModel(token_counts, vocabulary, shards, **stored)
+
+
+def load(spark: SparkSession, model_dir: str) -> TrigramModel:
+    """The latest model that ``train`` finished in ``model_dir``, which may have been moved since."""
+    home = Location(spark, model_dir)
+    for name in reversed(home.names()):
+        if name.startswith(MODEL_PREFIX) and (home / name / DESCRIPTION_FILE).exists():
+            description = json.loads((home / name / DESCRIPTION_FILE).read_bytes())
+            return TrigramModel(*_lay_out(home / name, **description["layout"]), **description["sizes"])
+    raise MissingInputError(f"there is no complete language model in {model_dir}")
 
 
 def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
@@ -137,6 +159,15 @@ def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
         return materialize(scores)
 
 
+def _lay_out(folder: Location, vocabulary_size: int, shard_tokens: int) -> tuple[DataFrame, Broadcast, Broadcast]:
+    """The stored word counts, and the vocabulary and the shards that follow from them."""
+    spark = folder.spark
+    token_counts = spark.read.parquet((folder / COUNTS_FOLDER).path)
+    vocabulary = Vocabulary.commonest(token_counts, vocabulary_size)
+    shards = Shards.plan(folder.uri(), vocabulary, shard_tokens)
+    return token_counts, spark.sparkContext.broadcast(vocabulary), spark.sparkContext.broadcast(shards)
+
+
 def _count_trigrams(docs: DataFrame, vocabulary: Broadcast, shards: Broadcast) -> DataFrame:
     route = shards.value.route
 

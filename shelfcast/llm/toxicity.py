@@ -5,8 +5,9 @@ many edits as lead to no harmless word. A logistic regression, fitted on the sam
 and merely quoted terms of a text into a probability. Scoring reads nothing but the text and needs no shuffle.
 """
 
+import json
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,19 @@ class ToxicityModel:
     weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
     context: Context = Context()
 
+    def to_json(self) -> str:
+        """The whole model in a form that a moderator can read and amend. ``terms`` gives each spelling its edits."""
+        weights = dict(zip(PRIOR_WEIGHTS, self.weights))
+        parts = {"terms": dict(self.terms), "weights": weights, "context": asdict(self.context)}
+        return json.dumps(parts, ensure_ascii=False, indent=2)
+
+    @classmethod
+    def from_json(cls, text: str | bytes) -> "ToxicityModel":
+        parts = json.loads(text)
+        cues = {name: tuple(value) if isinstance(value, list) else value for name, value in parts["context"].items()}
+        terms = tuple(Term(spelling.lower(), edits) for spelling, edits in parts["terms"].items())
+        return cls(terms, tuple(parts["weights"][name] for name in PRIOR_WEIGHTS), Context(**cues))
+
 
 def train(
     docs: DataFrame,

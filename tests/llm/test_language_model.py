@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from shelfcast.errors import MissingInputError
 from shelfcast.llm import language_model, ngram_trie
 from shelfcast.llm.jobs import language_model_scores
 from shelfcast.llm.ngram_trie import Smoothing
@@ -109,3 +110,16 @@ def test_empty_tables(spark):
     untrained = language_model.train(nothing)
     assert language_model.score(nothing, untrained).isEmpty()
     assert rows_of(language_model.score(documents(spark, ["a b"]), untrained)) == [pytest.approx((0, 3, 0, 0, 0, 1))]
+
+
+def test_the_latest_finished_model_is_loaded_and_scores_as_before(spark, texts, tmp_path):
+    docs, folder = documents(spark, texts), tmp_path / "models"
+    with pytest.raises(MissingInputError):
+        language_model.load(spark, str(folder))
+    language_model.train(documents(spark, ["an older model"]), model_dir=str(folder))
+    model = language_model.train(docs, vocabulary_size=50, shard_tokens=2000, model_dir=str(folder))
+    expected = language_model.score(docs, model)
+    (folder / f"{language_model.MODEL_PREFIX}-9-unfinished").mkdir()
+    loaded = language_model.load(spark, str(folder.rename(tmp_path / "moved")))
+    assert loaded.stored_ngrams == model.stored_ngrams
+    assert_same_rows(language_model.score(docs, loaded), expected)

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfcast.llm import toxicity
+from shelfcast.llm.abuse_context import Context
 from shelfcast.llm.jobs import toxicity_scores
 from shelfcast.llm.levenshtein import NO_TERM, FuzzyLexicon, Term
 from shelfcast.llm.toxicity import REJECTED_FROM, ToxicityModel
@@ -120,3 +121,8 @@ def test_repeated_rows_null_ids_clashing_columns_and_an_empty_table(spark):
     assert rows_of(toxicity.drop_toxic(docs, BY_HAND)) == [rows[0], rows[1], rows[3]]
     nothing = with_ids(spark, [])
     assert toxicity.score(nothing, toxicity.train(nothing, labels(spark, []))).isEmpty()
+
+
+def test_a_model_survives_being_written_as_json():
+    model = ToxicityModel((Term("crétin*", 1), Term("dolt", 0)), (-2.5, 1 / 3, 0.0, -1.0, 0.5), Context(window=3))
+    assert ToxicityModel.from_json(model.to_json().encode()) == model
