@@ -3,14 +3,20 @@
 Every stage takes the session, the documents that the stage before it kept, and the input folder, which holds
 ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns that they were given. A null or
 empty text passes every stage, and an empty table stays empty.
+
+From the command line: ``python corpus_pipeline.py --input FOLDER --output FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import decontamination, jaccard, jobs, line_dedup, tokenization, toxicity
 from shelfcast.llm.batches import releasing_shuffles
-from shelfcast.sources.folders import materialize, working_folder
+from shelfcast.session import session_builder
+from shelfcast.sources.folders import Location, materialize, working_folder
+from shelfcast.sources.tables import StoredTable
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +72,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir), work)
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``output_dir`` under the stage's name.
+
+    Started again after a stop, it goes on from the last stage that is stored whole. It does not look at whether the
+    input has changed since, so new input needs a new folder.
+    """
+    tables = [StoredTable(Location(spark, output_dir) / name) for name, _ in STAGES]
+    finished = max((number for number, table in enumerate(tables, start=1) if table.is_complete()), default=0)
+    docs = tables[finished - 1].read() if finished else jobs.read_table(spark, sf_dir, "documents")
+    with releasing_shuffles(spark):
+        for (_, stage), table in zip(STAGES[finished:], tables[finished:]):
+            docs = table.replace(stage(spark, docs, sf_dir))
+    return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, metavar="FOLDER", help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="folder for the result of each stage")
+    options = parser.parse_args()
+    run_resumable(session_builder("shelfcast corpus pipeline").getOrCreate(), options.input, options.output)
+
+
+if __name__ == "__main__":
+    main()
