@@ -46,9 +46,8 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, dict]) -> DataFrame:
     is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
     tool_use = events.where(is_call | is_result)
     firsts = tool_use.groupBy(CALL_KEY).agg(
-        F.min(F.when(is_call, F.col("place"))).alias("called"), F.min(
-            F.when(is_result, F.col("place"))
-        ).alias("answered")
+        F.min(F.when(is_call, F.col("place"))).alias("called"),
+        F.min(F.when(is_result, F.col("place"))).alias("answered"),
     )
     firsts = materialize(firsts).hint("shuffle_hash")
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from shelfcast.sources.folders import materialize
@@ -64,6 +65,25 @@ def test_the_whole_run_encodes_each_surviving_document_once(spark, folder):
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "lossless") == [(doc_id, True) for doc_id in survivors]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(doc_id: int, fault: str = "false"):
+        def stage(_spark, docs, _folder):
+            started.append(doc_id)
+            return docs.where(f"doc_id <> {doc_id} AND assert_true(NOT {fault}) IS NULL")
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1, fault="doc_id = 50"), dropping(2)])
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run_resumable(spark, folder, str(tmp_path))
+    corpus_pipeline.STAGES[1] = dropping(1)
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run_resumable(spark, folder, str(tmp_path)), "doc_id")[0] == (3,)
+        assert started == [0, 1, 1, 2]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, folder, name, stage):
     assert stage(spark, table(spark, [], DOCUMENTS), folder).isEmpty()
