@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.arrays import scramble
 from shelfcast.llm.batches import prepare_workers, releasing_shuffles
 from shelfcast.llm.components import connected_components, smallest_reachable, with_component
 from shelfcast.operators.keys import for_skewed_join
@@ -28,6 +29,8 @@ from shelfcast.sources.folders import Location, materialize, working_folder
 SAMPLED_PER_PIVOT = 2
 FEWEST_PIVOTS, MOST_PIVOTS = 2048, 65_536
 PIVOT_BYTES = 32 << 20
+LONGEST_PIVOT = 1024
+PIVOTS_PER_PRODUCT = 128
 DISTANCES_PER_PRODUCT = 1 << 20
 TILE = ["dimension", "pivot", "part", "low_block", "high_block"]
 
@@ -101,10 +104,11 @@ def _has_direction(vector: Column) -> Column:
 
 def _search(vectors: DataFrame, threshold: float, index: PivotIndex | None, work: Location) -> DataFrame:
     """Per tile and linked vector: its ``neighbours`` there, and the smallest id, ``root``, that it reaches there."""
-    count, dimension = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    index = index or PivotIndex.for_table(count, dimension or 1)
+    count, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    dimension = min(longest or 1, LONGEST_PIVOT)
+    index = index or PivotIndex.for_table(count, dimension)
     sample = vectors.orderBy("digest").limit(SAMPLED_PER_PIVOT * index.pivots).select("embedding").toArrow()
-    chosen = _choose_pivots(sample["embedding"].combine_chunks(), dimension or 1, index.pivots, threshold)
+    chosen = _choose_pivots(_directions(sample["embedding"].combine_chunks(), dimension), index, threshold)
     pivots = vectors.sparkSession.sparkContext.broadcast(chosen)
 
     def nearest_pivots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -141,31 +145,50 @@ def _lists_of(nearest: Column, parts: int) -> Column:
     return F.array_distinct(F.flatten(F.transform(nearest, with_later_ones)))
 
 
-def _unit_rows(vectors: pa.ListArray, dimension: int) -> np.ndarray:
-    """The vectors at length 1, in double precision. Shorter ones are filled up with zeros."""
-    matrix = np.zeros((len(vectors), dimension))
-    matrix[np.arange(dimension) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _unit_components(vectors: pa.ListArray) -> np.ndarray:
+    """The components of the vectors at length 1, in double precision, one vector after the other."""
+    components, lengths = vectors.flatten().to_numpy().astype(float), vectors.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    components /= np.maximum.reduceat(np.abs(components), starts).repeat(lengths)
+    return components / np.sqrt(np.add.reduceat(components**2, starts)).repeat(lengths)
 
 
-def _choose_pivots(sample: pa.ListArray, dimension: int, count: int, threshold: float) -> np.ndarray:
-    """Sampled vectors that lie over twice the linking angle apart, and seeded random directions for the rest.
+def _directions(vectors: pa.ListArray, dimension: int) -> np.ndarray:
+    """The vectors as the pivots see them. Shorter ones are filled up with zeros.
 
-    A large group of near copies would otherwise get many pivots, among which its members would scatter.
+    Longer ones are folded together under random signs, which nearly keeps their cosines. So a few very long vectors
+    cannot make the index wide for all.
     """
-    pivots = np.random.default_rng(0).standard_normal((count, dimension), np.float32)
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
-    taken = 0
-    for vector in _unit_rows(sample, dimension).astype(np.float32):
-        if taken < count and (pivots[:taken] @ vector).max(initial=-1) < 2 * threshold**2 - 1:
-            pivots[taken] = vector
-            taken += 1
-    return pivots
+    lengths = vectors.value_lengths().to_numpy()
+    rows = np.arange(len(vectors)).repeat(lengths)
+    places = np.arange(len(rows)) - (np.cumsum(lengths) - lengths)[rows]
+    signed = np.copysign(1, scramble(places)) * _unit_components(vectors)
+    return np.bincount(rows * dimension + places % dimension, signed, len(vectors) * dimension).reshape(-1, dimension)
+
+
+def _choose_pivots(sample: np.ndarray, index: PivotIndex, threshold: float) -> np.ndarray:
+    """Sampled directions, and then seeded random ones, as far as they lie over twice the linking angle apart.
+
+    Among closer pivots, linked vectors would scatter: in a large group of near copies, and everywhere if vectors are
+    short. Where there is no room for ``index.nearest`` such pivots, close ones fill up, and all vectors share them.
+    """
+    spare = np.random.default_rng(0).standard_normal((index.pivots, sample.shape[1]), np.float32)
+    spare /= np.linalg.norm(spare, axis=1, keepdims=True)
+    offered, too_close = np.vstack([sample, spare], dtype=np.float32), 2 * threshold**2 - 1
+    pivots, taken = spare, 0
+    for first in range(0, len(offered), PIVOTS_PER_PRODUCT):
+        block, earlier = offered[first : first + PIVOTS_PER_PRODUCT], taken
+        for direction in block[(block @ pivots[:earlier].T < too_close).all(axis=1)]:
+            if (pivots[earlier:taken] @ direction < too_close).all():
+                pivots[taken] = direction
+                taken += 1
+            if taken == index.pivots:
+                return pivots
+    return pivots[: max(taken, index.nearest)]
 
 
 def _permutation_prefixes(vectors: pa.ListArray, pivots: np.ndarray, length: int) -> pa.ListArray:
-    distances = -_unit_rows(vectors, pivots.shape[1]) @ pivots.T
+    distances = -_directions(vectors, pivots.shape[1]) @ pivots.T
     nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
     ordered = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, axis=1).argsort(axis=1), axis=1)
     return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * length, ordered.ravel().astype(np.int32))
@@ -177,7 +200,7 @@ def _search_tile(tile: pa.Table, threshold: float, least_shared: int, parts: int
     nearest = tile["nearest"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     one, other = _candidates(nearest, blocks == low_block, blocks == high_block, pivot, part, parts, least_shared)
 
-    units = _unit_rows(tile["embedding"].combine_chunks(), dimension)
+    units = _unit_components(tile["embedding"].combine_chunks()).reshape(-1, dimension)
     (rows, row_of), (columns, column_of) = np.unique(one, return_inverse=True), np.unique(other, return_inverse=True)
     close = (units[rows] @ units[columns].T)[row_of, column_of] >= threshold
     ends, others = np.append(one[close], other[close]), np.append(other[close], one[close])
