@@ -1,30 +1,11 @@
-"""Strict reading, canonical writing and schema checking of JSON values."""
+"""Strict reading and canonical writing of JSON values."""
 
 import json
 import math
-import operator
-import re
-from collections.abc import Iterator
 from typing import Any
 
-from shelfcast.errors import ConfigurationError
-
 DEEPEST_NESTING = 100
 LARGEST_EXACT_INTEGER = 2**53
-TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer", float: "number"}
-# Keyword: the types it applies to, what is measured, and how the measure must compare with the keyword's value.
-LIMITS = {
-    "minimum": ((int, float), operator.pos, operator.ge),
-    "maximum": ((int, float), operator.pos, operator.le),
-    "exclusiveMinimum": ((int, float), operator.pos, operator.gt),
-    "exclusiveMaximum": ((int, float), operator.pos, operator.lt),
-    "minLength": ((str,), len, operator.ge),
-    "maxLength": ((str,), len, operator.le),
-    "minItems": ((list,), len, operator.ge),
-    "maxItems": ((list,), len, operator.le),
-}
-STRUCTURE = {"type", "enum", "const", "pattern", "anyOf", "items", "properties", "required", "additionalProperties"}
-ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
 
 def parse(text: str) -> Any:
@@ -33,7 +14,7 @@ def parse(text: str) -> Any:
     Raises ``ValueError`` for bad syntax, repeated keys, lone surrogates, non-finite numbers and very deep nesting.
     """
     try:
-        value = _normalised(json.loads(text, object_pairs_hook=_without_repeats), DEEPEST_NESTING)
+        value = normalised(json.loads(text, object_pairs_hook=_without_repeats))
     except RecursionError as error:
         raise ValueError("nested too deeply") from error
     canonical(value).encode()
@@ -45,63 +26,19 @@ def canonical(value: Any) -> str:
     return json.dumps(value, ensure_ascii=False, allow_nan=False, sort_keys=True, separators=(",", ":"))
 
 
-def require_supported(schema: dict | bool) -> None:
-    """Refuse a schema with a keyword that ``violations`` would pass over in silence."""
-    if isinstance(schema, bool):
-        return
-    if unknown := schema.keys() - STRUCTURE - ANNOTATIONS - LIMITS.keys():
-        raise ConfigurationError(f"unsupported JSON Schema keyword(s): {', '.join(sorted(unknown))}")
-    inner = [schema[keyword] for keyword in ("items", "additionalProperties") if keyword in schema]
-    for part in [*inner, *schema.get("anyOf", ()), *schema.get("properties", {}).values()]:
-        require_supported(part)
-
-
-def violations(value: Any, schema: dict | bool, path: str = "$") -> Iterator[str]:
-    """``path: keyword`` for each way in which a parsed value breaks a JSON Schema."""
-    if isinstance(schema, bool):
-        yield from () if schema else [f"{path}: not allowed"]
-        return
-    yield from (f"{path}: {keyword}" for keyword in sorted(schema) if not _holds(keyword, schema[keyword], value))
-    if isinstance(value, list):
-        for number, element in enumerate(value):
-            yield from violations(element, schema.get("items", True), f"{path}[{number}]")
+def normalised(value: Any, depth_left: int = DEEPEST_NESTING) -> Any:
+    """``value`` with whole numbers as integers, so that equal numbers are spelled alike."""
+    if depth_left < 0:
+        raise ValueError("nested too deeply")
     if isinstance(value, dict):
-        yield from (f"{path}.{name}: required" for name in schema.get("required", ()) if name not in value)
-        for name in sorted(value):
-            own = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(value[name], own, f"{path}.{name}")
-
-
-def _holds(keyword: str, demand: Any, value: Any) -> bool:
-    if keyword in LIMITS:
-        types, measure, compare = LIMITS[keyword]
-        return type(value) not in types or compare(measure(value), demand)
-    match keyword:
-        case "type":
-            allowed, own = [demand] if isinstance(demand, str) else demand, TYPE_NAMES.get(type(value), "null")
-            return own in allowed or (own == "integer" and "number" in allowed)
-        case "enum" | "const":
-            choices = _normalised(list(demand) if keyword == "enum" else [demand], DEEPEST_NESTING)
-            return canonical(value) in map(canonical, choices)
-        case "pattern":
-            return not isinstance(value, str) or bool(re.search(demand, value))
-        case "anyOf":
-            return any(not any(violations(value, option)) for option in demand)
-    return True
+        return {name: normalised(member, depth_left - 1) for name, member in value.items()}
+    if isinstance(value, list):
+        return [normalised(element, depth_left - 1) for element in value]
+    is_whole = isinstance(value, float) and math.fabs(value) < LARGEST_EXACT_INTEGER and value.is_integer()
+    return int(value) if is_whole else value
 
 
 def _without_repeats(members: list[tuple[str, Any]]) -> dict:
     if len(dict(members)) < len(members):
         raise ValueError("repeated key")
     return dict(members)
-
-
-def _normalised(value: Any, depth_left: int) -> Any:
-    if depth_left < 0:
-        raise ValueError("nested too deeply")
-    if isinstance(value, dict):
-        return {name: _normalised(member, depth_left - 1) for name, member in value.items()}
-    if isinstance(value, list):
-        return [_normalised(element, depth_left - 1) for element in value]
-    is_whole = isinstance(value, float) and math.fabs(value) < LARGEST_EXACT_INTEGER and value.is_integer()
-    return int(value) if is_whole else value

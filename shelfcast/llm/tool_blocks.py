@@ -1,15 +1,19 @@
 """Taking one chat turn apart into its text, its tool calls in an order they can run in, and its tool results."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from heapq import heappop, heappush
 
 from shelfcast.llm import json_values
+from shelfcast.llm.json_schema import violations
 from shelfcast.llm.json_values import canonical
 
 ROLES = ("system", "user", "assistant", "tool")
 BLOCK_TAGS = {"assistant": "tool_call", "tool": "tool_result"}
+# JSON has angle brackets and backslashes only inside strings, so a tag ends a block only where it is not quoted.
+BLOCK_BODY = r'(?:[^"<\\]++|"(?:[^"\\]++|\\.)*+")*+'
 
 
 @dataclass
@@ -44,11 +48,11 @@ def split_turn(role: str | None, text: str, tools: Mapping[str, dict]) -> list[E
 
 def _parts(text: str, tag: str) -> Iterator[tuple[str, str | None]]:
     """The consecutive parts of ``text``, each with its body if it is a block."""
-    opening, closing, place = f"<{tag}>", f"</{tag}>", 0
-    while (start := text.find(opening, place)) >= 0 and (end := text.find(closing, start)) >= 0:
-        yield text[place:start], None
-        place = end + len(closing)
-        yield text[start:place], text[start + len(opening) : end]
+    place = 0
+    for block in re.finditer(f"<{tag}>({BLOCK_BODY})</{tag}>", text):
+        yield text[place : block.start()], None
+        yield block[0], block[1]
+        place = block.end()
     yield text[place:], None
 
 
@@ -61,7 +65,7 @@ def _read_block(body: str, tag: str) -> dict | None:
     }
     try:
         block = json_values.parse(body)
-        if any(json_values.violations(block, shape)):
+        if any(violations(block, shape)):
             return None
         if isinstance(block.get("arguments"), str):
             block["arguments"] = json_values.parse(block["arguments"])
@@ -80,7 +84,7 @@ def _call(block: dict, tools: Mapping[str, dict]) -> Event:
     after = sorted(set(block.get("after", ())))
     problems = ["unknown_tool"]
     if call["name"] in tools:
-        problems = [f"bad_argument {fault}" for fault in json_values.violations(call["arguments"], tools[call["name"]])]
+        problems = [f"bad_argument {fault}" for fault in violations(call["arguments"], tools[call["name"]])]
     message = {"role": "assistant", "tool_call": call | ({"after": after} if after else {})}
     return Event("call", canonical(message), call["id"], after, problems)
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from shelfcast.llm.batches import prepare_workers
-from shelfcast.llm.json_values import require_supported
+from shelfcast.llm.json_schema import require_supported
 from shelfcast.llm.rows import whole_text
 from shelfcast.llm.tool_blocks import split_turn
 from shelfcast.operators.keys import for_skewed_join
