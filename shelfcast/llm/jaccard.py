@@ -65,13 +65,18 @@ def similar_pairs(
 def keep_one_per_group(
     docs: DataFrame, words: int = 5, percent: int = 75, layout: IndexLayout = IndexLayout()
 ) -> DataFrame:
-    """One unchanged row of ``docs`` for each group, of its smallest ``doc_id``, and all rows without an id."""
+    """One unchanged row of ``docs`` for each group, of its smallest ``doc_id``, and all rows without an id.
+
+    Of several rows under that id, the one whose text sorts last stays. Between equal texts, the other columns decide,
+    compared as JSON, so the choice never depends on the order of the rows.
+    """
     name = unused_name(docs, "copy")
     groups = similar_groups(docs, words, percent, layout)
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(name))
     kept = docs.join(copies.hint("shuffle_hash"), F.col("doc_id") == F.col(name), "left_anti")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("text").desc()))
-    once = kept.where(F.col("doc_id").isNotNull()).withColumn(name, repeat).where(F.col(name) == 1).drop(name)
+    named = kept.where(F.col("doc_id").isNotNull()).withColumn(name, F.to_json(F.struct("*").dropFields("text")))
+    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("text").desc(), name))
+    once = named.withColumn(name, repeat).where(F.col(name) == 1).drop(name)
     return once.union(docs.where(F.col("doc_id").isNull()))
 
 

@@ -89,6 +89,12 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert rows_of(keep_one_per_group(docs)) == [*[(None, "a b", 3)] * 2, (-3, "a b", 1), (5, None, None)]
 
 
+def test_the_choice_among_rows_of_one_id_and_text_does_not_depend_on_their_order(spark):
+    rows = [(1, "a", {"site": "x"}), (1, "a", {"site": "y"}), (2, "b", {"site": "y"}), (2, "b", {"site": "x"})]
+    docs = table(spark, rows, "doc_id long, text string, `meta.tags` map<string, string>")
+    assert column(keep_one_per_group(docs).toDF("doc_id", "text", "tags"), "tags") == [[("site", "x")]] * 2
+
+
 def test_an_empty_table(spark):
     assert keep_one_per_group(with_ids(spark, [])).isEmpty()
 
