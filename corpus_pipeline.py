@@ -29,7 +29,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Identical rows are treated alike, and rows without ``doc_id`` count as the latest.
     """
-    cleaned = line_dedup.remove_repeated_runs(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    # Spark does not prune the fields of a struct before a join, so a text left in there would be shuffled twice.
+    without_text = F.struct("*").withField("text", F.lit(""))
+    cleaned = line_dedup.remove_repeated_runs(docs.select("doc_id", "text", without_text.alias("row")))
     shortened = F.col("n_removed_lines") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
