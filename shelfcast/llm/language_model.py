@@ -2,8 +2,10 @@
 
 The model keeps every trigram, so it grows with the corpus and no machine holds it. It is cut by middle word into
 shards of bounded size, each a file on shared storage. Trigrams travel to their shard, both to be counted and to be
-scored. Tasks share only the ids of the ``vocabulary_size`` commonest words. The other words act as one class inside
-trigrams, and each gets its share of that class from its exact count, by a join.
+scored. Every word has an id of its own: a short one if it is among the commonest, and else its hash.
+
+A context can have any number of rare successors, so n-grams that end in a rare word lie apart, in rare shards, which
+are cut by that word. The shard of the middle word still has the totals and backoff weights of all its contexts.
 """
 
 import json
@@ -18,18 +20,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError
-from shelfcast.llm import ngram_trie
+from shelfcast.llm import ngram_counts, ngram_trie
 from shelfcast.llm.arrays import run_starts, scramble, sum_by
 from shelfcast.llm.batches import annotate, map_texts, nest, releasing_shuffles
+from shelfcast.llm.ngram_counts import ANY_WORD, COUNT, FIRST, LAST, MIDDLE, SENDER, gather, records, where
 from shelfcast.llm.ngram_trie import Smoothing
 from shelfcast.llm.parcels import PARCEL, Route
-from shelfcast.llm.vocabulary import END, FIRST_WORD_ID, PSEUDO_COUNT, RARE, START, Vocabulary, count_tokens, trigrams
+from shelfcast.llm.vocabulary import (
+    END,
+    FIRST_WORD_ID,
+    PSEUDO_COUNT,
+    RARE,
+    START,
+    Vocabulary,
+    count_tokens,
+    trigrams,
+    with_hashes,
+)
 from shelfcast.llm.words import AT_WHITESPACE, Words, cut_bytes, raw_bytes
 from shelfcast.sources.folders import Location, materialize, scratch_folder, working_folder
 
 ID_BYTES = 3
+MOST_SHORT_IDS = (1 << 8 * ID_BYTES) - FIRST_WORD_ID
 NEIGHBOURING_ROWS = 256
 MODEL_PREFIX, COUNTS_FOLDER, DESCRIPTION_FILE = "trigrams", "token_counts", "description.json"
+MODEL_FORMAT = 2
+SIZES = "shard long, ngrams long, bytes long"
 
 
 @dataclass(frozen=True)
@@ -37,38 +53,42 @@ class Shards:
     """Where the trigrams of each middle word lie: in ``parts[word]`` shards from ``first[word]`` on.
 
     A word too frequent for one shard is spread over several by the word before it. Those shards come first and end
-    at ``spread``. ``seen`` says which words have trigrams at all.
+    at ``spread``. Rare middle words are dealt by their hash over the last shards, and there are as many rare shards.
     """
 
     folder: str
     first: np.ndarray
     parts: np.ndarray
     spread: int
-    seen: np.ndarray
 
     @classmethod
     def plan(cls, folder: str, vocabulary: Vocabulary, shard_tokens: int) -> "Shards":
         load = vocabulary.counts.copy()
         load[START], load[END] = load[END], 0
         parts = np.maximum(-(-load // shard_tokens), 1)
-        frequent = parts > 1
+        load[RARE] = 0
+        frequent = load > shard_tokens
         spread = int(parts[frequent].sum())
         first = spread + np.cumsum(np.where(frequent, 0, load)) // shard_tokens
+        first[RARE] = first.max() + 1
         first[frequent] = np.cumsum(parts[frequent]) - parts[frequent]
-        return cls(folder, first.astype(np.int32), parts.astype(np.int32), spread, load > 0)
+        return cls(folder, first.astype(np.int32), parts.astype(np.int32), spread)
 
-    @property
-    def route(self) -> Route:
-        return Route(int((self.first + self.parts).max()))
+    def route(self, rare: bool = False) -> Route:
+        return Route(int(self.parts[RARE] if rare else (self.first + self.parts).max()))
 
     def of(self, middle: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return self.first[middle] + scramble(other) % self.parts[middle]
+        short_ids, dealt_by = np.where(middle < 0, RARE, middle), np.where(middle < 0, middle, other)
+        return self.first[short_ids] + scramble(dealt_by) % self.parts[short_ids]
+
+    def of_rare(self, last: np.ndarray) -> np.ndarray:
+        return scramble(last) % self.parts[RARE]
 
-    def is_stored(self, shard: int) -> bool:
-        return shard < self.spread or bool(self.seen[self.first == shard].any())
+    def is_spread(self, middle: np.ndarray) -> np.ndarray:
+        return self.first[np.where(middle < 0, RARE, middle)] < self.spread
 
-    def file(self, shard: int) -> str:
-        return f"{self.folder}/trie-{shard}.arrow"
+    def file(self, shard: int, rare: bool = False) -> str:
+        return f"{self.folder}/{'rare' if rare else 'trie'}-{shard}.arrow"
 
 
 @dataclass(frozen=True)
@@ -94,22 +114,31 @@ def train(
     Words are split at ASCII white space, with A-Z in lower case, and each text closes with one end token. A null
     or empty text is just that token. A model trained on no rows gives every text the probability 1.
 
+    The ``vocabulary_size`` commonest words travel under short ids, which every task holds. Like ``shard_tokens``,
+    that sets how the work is laid out, and not which words and n-grams the model tells apart.
+
     The model lasts as long as the application. With a ``model_dir`` that all executors can reach, it is kept there
     for ``load``, beside any earlier models, which running jobs may still be reading.
     """
-    if not 0 < vocabulary_size <= ngram_trie.ANY_WORD - FIRST_WORD_ID:
-        raise ValueError(f"vocabulary_size must lie between 1 and {ngram_trie.ANY_WORD - FIRST_WORD_ID}")
+    if not 0 < vocabulary_size <= MOST_SHORT_IDS:
+        raise ValueError(f"vocabulary_size must lie between 1 and {MOST_SHORT_IDS}")
     spark = docs.sparkSession
     folder = Location(spark, model_dir).new_folder(MODEL_PREFIX) if model_dir else scratch_folder(spark)
     with releasing_shuffles(spark), working_folder(spark) as work:
         count_tokens(docs).write.parquet((folder / COUNTS_FOLDER).path)
         token_counts, vocabulary, shards = _lay_out(folder, vocabulary_size, shard_tokens)
         counted = materialize(_count_trigrams(docs, vocabulary, shards), work)
-        counts = counted.unionByName(_continuations_of_spread_words(counted, shards))
-        sizes = _write_tries(counts, vocabulary, shards, smoothing).agg(F.sum("ngrams"), F.sum("bytes")).first()
+        by_middle, by_last = (counted.where(F.col("rare") == rare).drop("rare") for rare in (False, True))
+        counts = by_middle.union(_totals_of_rare_successors(by_last, shards))
+        counts = counts.union(_continuations_of_spread_words(by_middle, by_last, shards))
+        written = materialize(_write_tries(counts, vocabulary, shards, smoothing), work)
+        rare_counts = by_last.union(written.where(F.col("parcel").isNotNull()).select("parcel.*"))
+        sizes = _finish(written.where(F.col("sizes").isNotNull()).select("sizes.*"), shards.value, rare=False)
+        sizes += _finish(_write_rare_tries(rare_counts, vocabulary, shards, smoothing), shards.value, rare=True)
     layout = {"vocabulary_size": vocabulary_size, "shard_tokens": shard_tokens}
-    stored = {"stored_ngrams": sizes[0] or 0, "stored_bytes": sizes[1] or 0}
-    (folder / DESCRIPTION_FILE).write_bytes(json.dumps({"layout": layout, "sizes": stored}).encode())
+    stored = {"stored_ngrams": int(sizes[0]), "stored_bytes": int(sizes[1])}
+    description = {"format": MODEL_FORMAT, "layout": layout, "sizes": stored}
+    (folder / DESCRIPTION_FILE).write_bytes(json.dumps(description).encode())
     return TrigramModel(token_counts, vocabulary, shards, **stored)
 
 
@@ -119,6 +148,8 @@ def load(spark: SparkSession, model_dir: str) -> TrigramModel:
     for name in reversed(home.names()):
         if name.startswith(MODEL_PREFIX) and (home / name / DESCRIPTION_FILE).exists():
             description = json.loads((home / name / DESCRIPTION_FILE).read_bytes())
+            if description.get("format") != MODEL_FORMAT:
+                raise MissingInputError(f"the language model in {model_dir} has another format; train it again")
             return TrigramModel(*_lay_out(home / name, **description["layout"]), **description["sizes"])
     raise MissingInputError(f"there is no complete language model in {model_dir}")
 
@@ -133,26 +164,26 @@ def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
     spark, vocabulary = docs.sparkSession, model.vocabulary.value
     with releasing_shuffles(spark), working_folder(spark) as work:
         encoded = materialize(_encode(docs, model.vocabulary), work)
-        in_context = materialize(_score_trigrams(encoded, model.vocabulary, model.shards), work)
+        by_middle, by_last = (materialize(_score_trigrams(encoded, model.shards, rare), work) for rare in (False, True))
+        in_context = by_middle.union(by_last).groupBy("row").agg(F.sum("units").alias("units"))
         rare = (
             encoded.select("row", F.explode("rare_words").alias("word"))
             .join(model.token_counts, "word", "left")
             .groupBy("row")
             .agg(
-                F.count("*").alias("n_rare"),
                 F.count("count").alias("rare_known"),
                 F.sum(F.log10(F.coalesce("count", F.lit(0)) + PSEUDO_COUNT)).alias("rare_weight"),
             )
         )
         rows = encoded.join(in_context, "row").join(rare, "row", "left").fillna(0, rare.columns)
-        within_class = F.col("rare_weight") - F.col("n_rare") * math.log10(vocabulary.weights[RARE])
-        log_probability = F.col("units") / ngram_trie.UNITS_PER_LOG10 + within_class
         weight = F.col("common_weight") + F.col("rare_weight")
+        base_score = weight - F.col("n_tokens") * math.log10(vocabulary.total_weight)
+        log_probability = base_score + F.col("units") / ngram_trie.UNITS_PER_LOG10
         scores = rows.select(
             "doc_id",
             "n_tokens",
             (F.col("common_known") + F.col("rare_known")).alias("n_known"),
-            (weight - F.col("n_tokens") * math.log10(vocabulary.total_weight)).alias("base_score"),
+            base_score.alias("base_score"),
             log_probability.alias("score"),
             F.pow(10.0, -log_probability / F.col("n_tokens")).alias("perplexity"),
         )
@@ -169,55 +200,116 @@ def _lay_out(folder: Location, vocabulary_size: int, shard_tokens: int) -> tuple
 
 
 def _count_trigrams(docs: DataFrame, vocabulary: Broadcast, shards: Broadcast) -> DataFrame:
-    route = shards.value.route
+    """Parcels of trigram counts. ``rare`` marks those for the rare shards."""
+    route, rare_route = shards.value.route(), shards.value.route(rare=True)
 
     def count_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.split(batch["text"], AT_WHITESPACE)
-        keys = ngram_trie.trigram_keys(*trigrams(vocabulary.value.ids(words), words.bounds))
-        keys, counts = np.unique(keys, return_counts=True)
-        first, middle, last = ngram_trie.word_ids(keys)
-        return route.send(shards.value.of(middle, first), first, middle, last, counts)
+        short_ids = vocabulary.value.short_ids(words)
+        ids = with_hashes(short_ids, words.values.filter(short_ids == RARE))
+        counted = ngram_counts.add_up(records(*trigrams(ids, words.bounds), 1))
+        common, rare = where(counted, counted[LAST] >= 0), where(counted, counted[LAST] < 0)
+        by_middle = route.send(shards.value.of(common[MIDDLE], common[FIRST]), *common)
+        by_last = rare_route.send(shards.value.of_rare(rare[LAST]), *rare)
+        columns = [pa.concat_arrays(both) for both in zip(by_middle.columns, by_last.columns)]
+        marks = np.repeat([False, True], [len(by_middle), len(by_last)])
+        return pa.record_batch([*columns, marks], [*by_middle.schema.names, "rare"])
+
+    return map_texts(docs, f"{PARCEL}, rare boolean", count_batch)
 
-    return map_texts(docs, PARCEL, count_batch)
 
+def _totals_of_rare_successors(by_last: DataFrame, shards: Broadcast) -> DataFrame:
+    """Tell the shard of each context what a rare shard adds to its total, and which one that is."""
+    route = shards.value.route()
 
-def _total_counts(portions: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Add counts up as they arrive, so that memory follows the different trigrams and not their frequency."""
-    held = [np.zeros((2, 0), np.int64)]
-    for first, middle, last, counts in portions:
-        held.append(np.stack([ngram_trie.trigram_keys(first, middle, last), counts]))
-        if sum(table.size for table in held) > 2 * held[0].size:
-            held = [np.stack(sum_by(*np.hstack(held)))]
-    return sum_by(*np.hstack(held))
+    def report(shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        own = gather(portions)
+        totals = ngram_counts.totals_of(own, ngram_counts.bigrams_of(where(own, ~shards.value.is_spread(own[MIDDLE]))))
+        totals[SENDER] = shard
+        yield route.send(shards.value.of(totals[MIDDLE], totals[FIRST]), *totals)
 
+    return shards.value.route(rare=True).receive(by_last, report)
 
-def _continuations_of_spread_words(counted: DataFrame, shards: Broadcast) -> DataFrame:
-    """Tell each shard of a spread word after how many different words each of its bigrams occurs in all of them."""
-    route, spread = shards.value.route, shards.value.spread
+
+def _continuations_of_spread_words(by_middle: DataFrame, by_last: DataFrame, shards: Broadcast) -> DataFrame:
+    """Tell each shard of a spread word after how many different words each of its bigrams occurs in all of them.
+
+    Of the bigrams that end in a rare word, it gets only the total.
+    """
+    route, spread = shards.value.route(), shards.value.spread
 
     def count_own(shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         if shard < spread:
-            bigrams, counts = np.unique(ngram_trie.bigram_keys(_total_counts(portions)[0]), return_counts=True)
-            any_word, middle, last = ngram_trie.word_ids(bigrams)
-            yield route.send(shards.value.of(middle, last), any_word, middle, last, counts)
+            bigrams = ngram_counts.bigrams_of(gather(portions))
+            yield route.send(shards.value.of(bigrams[MIDDLE], bigrams[LAST]), *bigrams)
+
+    def count_rare(_shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        own = gather(where(portion, shards.value.is_spread(portion[MIDDLE])) for portion in portions)
+        totals = ngram_counts.totals_of(ngram_counts.bigrams_of(own))
+        yield route.send(shards.value.of(totals[MIDDLE], totals[LAST]), *totals)
 
     def share_totals(_shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        bigrams, counts = _total_counts(portions)
-        any_word, middle, last = ngram_trie.word_ids(bigrams)
-        siblings = shards.value.first[middle[0]] + np.arange(shards.value.parts[middle[0]])
-        yield route.send(siblings.repeat(len(bigrams)), *np.tile([any_word, middle, last, counts], len(siblings)))
+        sums = gather(portions)
+        siblings = shards.value.first[sums[MIDDLE, 0]] + np.arange(shards.value.parts[sums[MIDDLE, 0]])
+        yield route.send(siblings.repeat(sums.shape[1]), *np.tile(sums, len(siblings)))
 
-    return route.receive(route.receive(counted.where(F.col("address") < spread), count_own), share_totals)
+    own = route.receive(by_middle.where(F.col("address") < spread), count_own)
+    return route.receive(own.union(shards.value.route(rare=True).receive(by_last, count_rare)), share_totals)
 
 
 def _write_tries(counts: DataFrame, vocabulary: Broadcast, shards: Broadcast, smoothing: Smoothing) -> DataFrame:
+    """A row has the ``sizes`` of a trie, or a ``parcel`` that takes the whole totals back to the rare shards."""
+    rare_route = shards.value.route(rare=True)
+
+    def write(shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        own = gather(portions)
+        own, elsewhere = where(own, own[LAST] != ANY_WORD), where(own, own[LAST] == ANY_WORD)
+        own, given = where(own, own[FIRST] != ANY_WORD), where(own, own[FIRST] == ANY_WORD)
+        bigrams = given if shard < shards.value.spread else ngram_counts.bigrams_of(own)
+        totals = ngram_counts.totals_of(own, bigrams, elsewhere)
+        parts = ngram_trie.build_trie(own, bigrams, totals, vocabulary.value.unigram[bigrams[LAST]], smoothing)
+        sizes = _store(parts, shards.value, shard, rare=False).to_struct_array()
+
+        contexts = where(elsewhere, elsewhere[FIRST] != ANY_WORD)
+        roots = ngram_counts.add_up(records(ANY_WORD, contexts[MIDDLE], ANY_WORD, 0, sender=contexts[SENDER]))
+        asked = np.hstack([contexts, roots])
+        whole = ngram_counts.look_up(totals, asked)
+        # Several shards of a spread word return its total. Their senders keep those from being added up.
+        whole[SENDER] = shard
+        parcels = rare_route.send(asked[SENDER], *whole).to_struct_array()
+        yield pa.record_batch({"sizes": sizes, "parcel": pa.nulls(1, parcels.type)})
+        yield pa.record_batch({"sizes": pa.nulls(len(parcels), sizes.type), "parcel": parcels})
+
+    return shards.value.route().receive(counts, write, f"sizes struct<{SIZES}>, parcel struct<{PARCEL}>")
+
+
+def _write_rare_tries(counts: DataFrame, vocabulary: Broadcast, shards: Broadcast, smoothing: Smoothing) -> DataFrame:
+    """A rare shard has all trigrams that end in its words, and so their bigram and unigram counts too."""
+
     def write(shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        parts = ngram_trie.build_trie(*_total_counts(portions), vocabulary.value.unigram, smoothing)
-        ngram_trie.write_trie(shards.value.file(shard), parts)
-        ngrams = len(parts["bigrams.codes"]) + len(parts["trigrams.codes"])
-        yield pa.record_batch({"ngrams": [ngrams], "bytes": [sum(map(len, parts.values()))]})
+        own = gather(portions)
+        own, totals = where(own, own[LAST] != ANY_WORD), where(own, own[LAST] == ANY_WORD)
+        bigrams, (words, tokens) = ngram_counts.bigrams_of(own), sum_by(own[LAST], own[COUNT])
+        unigram = (tokens[np.searchsorted(words, bigrams[LAST])] + PSEUDO_COUNT) / vocabulary.value.total_weight
+        parts = ngram_trie.build_trie(own, bigrams, totals, unigram, smoothing, backs_off=False)
+        yield _store(parts, shards.value, shard, rare=True)
+
+    return shards.value.route(rare=True).receive(counts, write, SIZES)
+
+
+def _store(parts: dict[str, bytes], shards: Shards, shard: int, rare: bool) -> pa.RecordBatch:
+    ngram_trie.write_trie(shards.file(shard, rare), parts)
+    ngrams = len(parts["bigrams.codes"]) + len(parts["trigrams.codes"])
+    return pa.record_batch({"shard": [shard], "ngrams": [ngrams], "bytes": [sum(map(len, parts.values()))]})
+
 
-    return shards.value.route.receive(counts, write, "ngrams long, bytes long")
+def _finish(sizes: DataFrame, shards: Shards, rare: bool) -> np.ndarray:
+    """The n-grams and bytes of all tries. Shards that got nothing get an empty trie, so that none can be missed."""
+    written, ngrams, stored_bytes = (column.to_numpy() for column in sizes.toArrow().columns)
+    nothing = gather([])
+    for shard in np.setdiff1d(np.arange(shards.route(rare).addresses), written):
+        _store(ngram_trie.build_trie(nothing, nothing, nothing, np.zeros(0), Smoothing()), shards, shard, rare)
+    return np.array([ngrams.sum(), stored_bytes.sum()])
 
 
 def _encode(docs: DataFrame, shared: Broadcast) -> DataFrame:
@@ -225,7 +317,7 @@ def _encode(docs: DataFrame, shared: Broadcast) -> DataFrame:
 
     def describe(texts: pa.Array) -> dict:
         vocabulary, words = shared.value, Words.split(texts, AT_WHITESPACE)
-        ids = vocabulary.ids(words)
+        ids = vocabulary.short_ids(words)
         common, log_weights = ids != RARE, np.log10(vocabulary.weights)
         packed = ids.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :ID_BYTES].ravel()
         return {
@@ -241,23 +333,26 @@ def _encode(docs: DataFrame, shared: Broadcast) -> DataFrame:
     return encoded.drop("text").withColumn("row", F.monotonically_increasing_id())
 
 
-def _score_trigrams(encoded: DataFrame, vocabulary: Broadcast, shards: Broadcast) -> DataFrame:
-    """``row`` and ``units``, the log probability of its sequence of ids."""
-    route = shards.value.route
+def _score_trigrams(encoded: DataFrame, shards: Broadcast, rare: bool) -> DataFrame:
+    """``row`` and ``units``: what the ``rare`` shards, or else the others, add to its log unigram probability."""
+    route = shards.value.route(rare)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed, offsets = raw_bytes(batch["ids"])
             ids = sum(packed[place::ID_BYTES].astype(np.int32) << 8 * place for place in range(ID_BYTES))
-            first, middle, last = trigrams(ids, offsets // ID_BYTES)
+            first, middle, last = trigrams(with_hashes(ids, batch["rare_words"].flatten()), offsets // ID_BYTES)
             rows = batch["row"].to_numpy().repeat(np.diff(offsets) // ID_BYTES + 1)
-            yield route.send(shards.value.of(middle, first), rows, first, middle, last)
+            if rare:
+                rows, first, middle, last = [column[last < 0] for column in (rows, first, middle, last)]
+                yield route.send(shards.value.of_rare(last), rows, first, middle, last)
+            else:
+                yield route.send(shards.value.of(middle, first), rows, first, middle, np.where(last < 0, RARE, last))
 
     def answer(shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        unigram = ngram_trie.log_units(vocabulary.value.unigram)
-        trie = ngram_trie.open_trie(shards.value.file(shard)) if shards.value.is_stored(shard) else None
+        trie = ngram_trie.open_trie(shards.value.file(shard, rare))
         for rows, first, middle, last in portions:
-            units = trie.score(first, middle, last, unigram) if trie else unigram[last]
+            units = trie.score(first, middle, last)
             starts = run_starts(rows)
             homes = scramble(rows[starts] // NEIGHBOURING_ROWS) % route.addresses
             yield route.send(homes, rows[starts], np.add.reduceat(units, starts))
@@ -265,6 +360,7 @@ def _score_trigrams(encoded: DataFrame, vocabulary: Broadcast, shards: Broadcast
     def add_up(_home: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(list(sum_by(*portion)), ["row", "units"]) for portion in portions)
 
-    answers = route.receive(encoded.select("row", "ids").mapInArrow(ask, PARCEL), answer, divisible=True)
+    questions = encoded.select("row", "ids", "rare_words").mapInArrow(ask, PARCEL)
+    answers = route.receive(questions, answer, divisible=True)
     sums = route.receive(answers, add_up, "row long, units long", divisible=True)
     return sums.groupBy("row").agg(F.sum("units").alias("units"))

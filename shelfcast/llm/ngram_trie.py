@@ -8,6 +8,7 @@ The layout follows Pibiri and Venturini, "Efficient Data Structures for Massive
                            └─ trigrams: rank     P(last | first middle)
 
 A trigram names its last word by its rank among the successors of the middle word, which takes fewer bits than an id.
+Probabilities are stored as multiples of the last word's unigram probability, so scoring needs no table of all words.
 """
 
 from dataclasses import dataclass
@@ -18,30 +19,24 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
 from shelfcast.llm import elias_fano
-from shelfcast.llm.arrays import run_lengths, run_starts
+from shelfcast.llm.ngram_counts import (
+    ANY_WORD,
+    COUNT,
+    FIRST,
+    LAST,
+    MIDDLE,
+    SUCCESSORS,
+    LocalIds,
+    pair_keys,
+    places_in,
+    split_keys,
+)
 
-ID_BITS = 21
-ANY_WORD = (1 << ID_BITS) - 1
 GREATEST_CODE = 255
 # Log probabilities are whole millionths, so that their sums do not depend on the order of adding.
 UNITS_PER_LOG10 = 1_000_000
 
 
-def trigram_keys(first: np.ndarray | int, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """One integer per trigram. Keys sort by middle word, then first word, then last word."""
-    return (middle << 2 * ID_BITS) | (first << ID_BITS) | last
-
-
-def word_ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The inverse of ``trigram_keys``."""
-    return (keys >> ID_BITS) & ANY_WORD, keys >> 2 * ID_BITS, keys & ANY_WORD
-
-
-def bigram_keys(keys: np.ndarray) -> np.ndarray:
-    """The keys with ``ANY_WORD`` as their first word."""
-    return keys | (ANY_WORD << ID_BITS)
-
-
 def log_units(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) * UNITS_PER_LOG10).astype(np.int64)
 
@@ -57,45 +52,73 @@ class Smoothing:
         if not 0 < self.discount <= 1 or self.strength < 0:
             raise ValueError("discount must lie in (0, 1] and strength must not be negative")
 
-    def interpolate(self, counts: np.ndarray, starts: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each n-gram, and the backoff weight of each context; contexts begin at ``starts``."""
-        successors = run_lengths(starts, len(counts))
-        totals = np.add.reduceat(counts, starts) + self.strength
-        backoff = (self.discount * successors + self.strength) / totals
-        return (counts - self.discount) / totals.repeat(successors) + backoff.repeat(successors) * shorter, backoff
+    def backoff(self, totals: np.ndarray, successors: np.ndarray) -> np.ndarray:
+        """The weight that each context leaves to the shorter one."""
+        return (self.discount * successors + self.strength) / (totals + self.strength)
+
+    def share(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """The probability that each n-gram has by its own count, given the total of its context."""
+        return (counts - self.discount) / (totals + self.strength)
 
 
-def build_trie(keys: np.ndarray, counts: np.ndarray, unigram: np.ndarray, smoothing: Smoothing) -> dict[str, bytes]:
-    """The encoded parts of a shard, from its distinct keys in ascending order and their counts.
+def build_trie(
+    trigrams: np.ndarray,
+    bigrams: np.ndarray,
+    totals: np.ndarray,
+    unigram: np.ndarray,
+    smoothing: Smoothing,
+    backs_off: bool = True,
+) -> dict[str, bytes]:
+    """The encoded parts of a shard, from its distinct n-grams and the corpus-wide ``totals`` of its contexts.
 
-    A bigram counts once for each word seen before it. Where a middle word is spread over several shards, those
-    numbers cannot be found here, and come along as keys whose first word is ``ANY_WORD``.
+    ``unigram`` has the probability of the last word of each bigram. Unless the shard ``backs_off``, another one applies
+    the backoff weights of its contexts, and they are divided out here, so that the scores of the two add up.
     """
-    given = bigram_keys(keys) == keys
-    if given.any():
-        bigrams, continuations, keys, counts = keys[given], counts[given], keys[~given], counts[~given]
-        bigram_of = np.searchsorted(bigrams, bigram_keys(keys))
-    else:
-        bigrams, bigram_of, continuations = np.unique(bigram_keys(keys), return_inverse=True, return_counts=True)
-
-    _, middle, last = word_ids(bigrams)
-    roots, middle_starts = middle.max(initial=0) + 1, run_starts(middle)
-    bigram_probability, backoff = smoothing.interpolate(continuations, middle_starts, unigram[last])
-    root_backoff = np.ones(roots)
-    root_backoff[middle[middle_starts]] = backoff
-    successors = np.bincount(middle, minlength=roots)
-    parts = _quantise("roots", root_backoff) | _encode_level("bigrams", successors, last, bigram_probability)
-
-    context_starts = run_starts(keys >> ID_BITS)
-    probability, backoff = smoothing.interpolate(counts, context_starts, bigram_probability[bigram_of])
-    first, middle, _ = word_ids(keys[context_starts])
-    parts |= _encode_level("contexts", np.bincount(middle, minlength=roots), first, backoff)
-    ranks = bigram_of - (np.cumsum(successors) - successors)[keys >> 2 * ID_BITS]
-    return parts | _encode_level("trigrams", run_lengths(context_starts, len(keys)), ranks, probability)
-
-
-def _encode_level(name: str, children: np.ndarray, labels: np.ndarray, values: np.ndarray) -> dict[str, bytes]:
+    local = LocalIds.of(totals[FIRST], totals[MIDDLE], bigrams[LAST])
+    root_total, root_backoff, contexts, context_total, context_backoff = _weights(totals, local, smoothing)
+    roots = len(root_total)
+
+    bigram_keys, places = np.unique(local.pairs(bigrams[MIDDLE], bigrams[LAST]), return_index=True)
+    root_of, _ = split_keys(bigram_keys)
+    bigram_gain = smoothing.share(bigrams[COUNT, places], root_total[root_of]) / unigram[places] + root_backoff[root_of]
+    successors = np.bincount(root_of, minlength=roots)
+
+    middle = local[trigrams[MIDDLE]]
+    context_of = places_in(contexts, pair_keys(middle, local[trigrams[FIRST]]))
+    bigram_of = places_in(bigram_keys, pair_keys(middle, local[trigrams[LAST]]))
+    gain = smoothing.share(trigrams[COUNT], context_total[context_of]) / unigram[places[bigram_of]]
+    gain += context_backoff[context_of] * bigram_gain[bigram_of]
+    if not backs_off:
+        bigram_gain /= root_backoff[root_of]
+        gain /= root_backoff[middle] * context_backoff[context_of]
+        root_backoff, context_backoff = np.ones(roots), np.ones(len(contexts))
+
+    trigram_keys = pair_keys(context_of, bigram_of - (np.cumsum(successors) - successors)[middle])
+    order = np.argsort(trigram_keys)
+    return {
+        "words": np.append(local.short, local.hashes).astype("<i8").tobytes(),
+        **_quantise("roots", root_backoff),
+        **_encode_level("bigrams", roots, bigram_keys, bigram_gain),
+        **_encode_level("contexts", roots, contexts, context_backoff),
+        **_encode_level("trigrams", len(contexts), trigram_keys[order], gain[order]),
+    }
+
+
+def _weights(totals: np.ndarray, local: LocalIds, smoothing: Smoothing) -> tuple[np.ndarray, ...]:
+    """The total and backoff weight of each middle word, then the ascending keys of the contexts with theirs."""
+    keys, places = np.unique(local.pairs(totals[MIDDLE], totals[FIRST]), return_index=True)
+    total, backoff = totals[COUNT, places], smoothing.backoff(totals[COUNT, places], totals[SUCCESSORS, places])
+    middle, first = split_keys(keys)
+    roots, is_root = middle.max(initial=0) + 1, first == ANY_WORD
+    root_total, root_backoff = np.zeros(roots), np.ones(roots)
+    root_total[middle[is_root]], root_backoff[middle[is_root]] = total[is_root], backoff[is_root]
+    return root_total, root_backoff, keys[~is_root], total[~is_root], backoff[~is_root]
+
+
+def _encode_level(name: str, parents: int, keys: np.ndarray, values: np.ndarray) -> dict[str, bytes]:
     """Labels ascend among siblings. Counting each family on from where the last one ended makes all of them ascend."""
+    parent_of, labels = split_keys(keys)
+    children = np.bincount(parent_of, minlength=parents)
     pointers = np.append(0, np.cumsum(children))
     steps = np.diff(labels, prepend=0)
     eldest = pointers[:-1][children > 0]
@@ -107,12 +130,13 @@ def _encode_level(name: str, children: np.ndarray, labels: np.ndarray, values: n
     }
 
 
-def _quantise(name: str, probabilities: np.ndarray) -> dict[str, bytes]:
-    """One byte per value, on an even grid of logarithms from that of 1 down to that of the least value."""
-    units = log_units(probabilities)
-    step = min(units.min(initial=0) // GREATEST_CODE, -1)
-    codes = np.rint(units / step).astype(np.uint8)
-    return {f"{name}.codes": codes.tobytes(), f"{name}.step": np.array(step, "<i8").tobytes()}
+def _quantise(name: str, values: np.ndarray) -> dict[str, bytes]:
+    """One byte per value, on an even grid of logarithms from that of the greatest value, or of 1, down to the least."""
+    units = log_units(values)
+    top = units.max(initial=0)
+    step = min((units.min(initial=top) - top) // GREATEST_CODE, -1)
+    codes = np.rint((units - top) / step).astype(np.uint8)
+    return {f"{name}.codes": codes.tobytes(), f"{name}.grid": np.array([top, step], "<i8").tobytes()}
 
 
 class _Values:
@@ -120,10 +144,10 @@ class _Values:
 
     def __init__(self, parts: dict, name: str):
         self.codes = np.frombuffer(parts[f"{name}.codes"], np.uint8)
-        self._step = np.frombuffer(parts[f"{name}.step"], "<i8")
+        self._top, self._step = np.frombuffer(parts[f"{name}.grid"], "<i8")
 
     def __getitem__(self, nodes: np.ndarray) -> np.ndarray:
-        return self.codes[nodes] * self._step
+        return self._top + self.codes[nodes].astype(np.int64) * self._step
 
 
 class _Level:
@@ -146,14 +170,17 @@ class Trie:
     """A shard opened for scoring."""
 
     def __init__(self, parts: dict):
+        words = np.frombuffer(parts["words"], "<i8")
+        self._local = LocalIds(int(words[0]), words[1:])
         self._roots = _Values(parts, "roots")
         self._bigrams = _Level(parts, "bigrams")
         self._contexts = _Level(parts, "contexts")
         self._trigrams = _Level(parts, "trigrams")
 
-    def score(self, first: np.ndarray, middle: np.ndarray, last: np.ndarray, unigram_units: np.ndarray) -> np.ndarray:
-        """The log probability, in ``UNITS_PER_LOG10``, of each last word after its first and middle word."""
-        units = unigram_units[last]
+    def score(self, first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """What its first and middle word add to the log unigram probability of each last, in ``UNITS_PER_LOG10``."""
+        first, middle, last = self._local[first], self._local[middle], self._local[last]
+        units = np.zeros(len(last), np.int64)
         rows = np.flatnonzero(middle < len(self._roots.codes))
         first, middle, last = first[rows], middle[rows], last[rows]
 

@@ -1,4 +1,4 @@
-"""The words of a language model: exact counts of all of them, and ids for the commonest."""
+"""The words of a language model: exact counts of all of them, short ids for the commonest, hashes for the rest."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -31,9 +31,10 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The part of the word counts that every task holds. All other words share the id ``RARE``.
+    """The part of the word counts that every task holds. All other words are called rare, and go by their hashes.
 
-    ``counts`` has the number of training tokens of each id, and ``different_tokens`` counts rare words one by one.
+    ``counts`` has the number of training tokens of each short id, and at ``RARE`` that of all rare words together.
+    ``different_tokens`` counts rare words one by one.
     """
 
     words: pa.StringArray
@@ -62,16 +63,15 @@ class Vocabulary:
 
     @cached_property
     def weights(self) -> np.ndarray:
-        """The part of ``total_weight`` that belongs to each id."""
-        weights = self.counts + PSEUDO_COUNT
-        weights[RARE] += PSEUDO_COUNT * (self.different_tokens - len(self.words) - bool(self.counts[END]))
-        return weights
+        """The part of ``total_weight`` that belongs to each word with a short id."""
+        return self.counts + PSEUDO_COUNT
 
     @cached_property
     def unigram(self) -> np.ndarray:
         return self.weights / self.total_weight
 
-    def ids(self, words: Words) -> np.ndarray:
+    def short_ids(self, words: Words) -> np.ndarray:
+        """``RARE`` holds the places of the rare words, for ``with_hashes`` to fill."""
         spellings, places = words.distinct
         in_batch = pc.index_in(self.words, spellings).fill_null(-1).to_numpy()
         present = np.flatnonzero(in_batch >= 0)
@@ -80,6 +80,13 @@ class Vocabulary:
         return ids[places]
 
 
+def with_hashes(short_ids: np.ndarray, rare_words: pa.Array) -> np.ndarray:
+    """An id of its own for every word. That of a rare word is its hash with the sign bit set, so it is negative."""
+    ids = short_ids.astype(np.int64)
+    ids[short_ids == RARE] = Words(rare_words, np.array([0, len(rare_words)])).hashes | np.iinfo(np.int64).min
+    return ids
+
+
 def _commonest_rows(word_counts: DataFrame, size: int) -> pa.Table:
     """Finding the least count that makes it first spares each task from offering ``size`` words of its own."""
     spectrum = word_counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(size)

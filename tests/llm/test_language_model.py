@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from shelfcast.errors import MissingInputError
-from shelfcast.llm import language_model, ngram_trie
+from shelfcast.llm import language_model, ngram_counts, ngram_trie
 from shelfcast.llm.jobs import language_model_scores
 from shelfcast.llm.ngram_trie import Smoothing
+from shelfcast.llm.vocabulary import FIRST_WORD_ID
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_ids
 
@@ -22,31 +23,27 @@ def tokens(text: str | None) -> list[bytes]:
 
 
 class PlainModel:
-    def __init__(self, texts: list, vocabulary_size: int):
+    def __init__(self, texts: list):
         self.counts = Counter(token for text in texts for token in tokens(text))
-        ranked = sorted(set(self.counts) - {b""}, key=lambda word: (-self.counts[word], word))
-        self.common = {b"", *ranked[:vocabulary_size]}
         self.total = self.counts.total() + 0.5 * (len(self.counts) + 1)
-        self.rare = 0.5 + sum(self.counts[word] + 0.5 for word in ranked[vocabulary_size:])
         self.after = defaultdict(Counter)
         for first, middle, last in (trigram for text in texts for trigram in self.trigrams(text)):
             self.after[middle][last] += last not in self.after[first, middle]
             self.after[first, middle][last] += 1
 
     def trigrams(self, text):
-        classes = ["start", "start", *(token if token in self.common else "rare" for token in tokens(text))]
-        return zip(classes, classes[1:], classes[2:])
+        padded = ["start", "start", *tokens(text)]
+        return zip(padded, padded[1:], padded[2:])
 
     def score(self, text, smoothing=Smoothing()) -> float:
         total = 0
-        for token, (first, middle, last) in zip(tokens(text), self.trigrams(text)):
-            weight = self.rare if last == "rare" else self.counts[token] + 0.5
-            probability = weight / self.total
+        for first, middle, last in self.trigrams(text):
+            probability = (self.counts[last] + 0.5) / self.total
             for seen in (self.after[middle], self.after[first, middle]):
                 left_over = smoothing.strength + smoothing.discount * len(seen)
                 own = max(seen[last] - smoothing.discount, 0)
                 probability = (own + left_over * probability) / (seen.total() + smoothing.strength)
-            total += math.log10(probability * (self.counts[token] + 0.5) / weight)
+            total += math.log10(probability)
         return total
 
 
@@ -66,7 +63,7 @@ def test_scores_equal_those_of_a_plain_model_however_it_is_sharded(spark, texts)
         assert (model.shards.value.spread > 0) == (shard_tokens == 150)
         results.append(language_model.score(documents(spark, scored), model))
 
-    plain = PlainModel(training, 60)
+    plain = PlainModel(training)
     for row in results[0].union(results[1]).collect():
         text = scored[row.doc_id]
         own = tokens(text)
@@ -76,17 +73,49 @@ def test_scores_equal_those_of_a_plain_model_however_it_is_sharded(spark, texts)
     assert_same_rows(*(result.drop("score", "perplexity") for result in results))
 
 
+def test_words_without_a_short_id_keep_their_own_contexts(spark):
+    training = [f"the code k{number} opens door{number}" for number in range(200)] * 3
+    scored = ["the code k7 opens door7", "the code k8 opens door7", "the code unseen opens door7", "k7 door7 unseen"]
+    model = language_model.train(documents(spark, training), vocabulary_size=2, shard_tokens=200)
+    scores = language_model.score(documents(spark, scored), model).orderBy("doc_id").collect()
+    seen, swapped, unseen, _ = (row.score - row.base_score for row in scores)
+    assert seen > swapped + 1 and swapped > unseen + 1
+
+    plain = PlainModel(training)
+    for row, text in zip(scores, scored):
+        assert row.score == pytest.approx(plain.score(text), abs=QUANTISATION_ERROR * row.n_tokens)
+
+
+def test_the_successors_of_a_hot_context_are_split_over_shards(spark, tmp_path):
+    docs = documents(spark, [f"order number n{number}" for number in range(20_000)])
+    model = language_model.train(docs, vocabulary_size=2, shard_tokens=2000, model_dir=str(tmp_path))
+    # Four n-grams for each number, two shared trigrams, and two shared bigrams that lie in ten shards each.
+    assert model.stored_ngrams == 4 * 20_000 + 2 + 2 * 10
+    assert max(file.stat().st_size for file in tmp_path.rglob("*.arrow")) < model.stored_bytes / 10
+
+
+def test_different_trigrams_with_one_sort_key_are_counted_apart():
+    step = ngram_counts.SORT_FACTORS[ngram_counts.FIRST]
+    sums = ngram_counts.add_up(ngram_counts.records(np.array([4, 3, 4]), 5, np.array([6, 6 + step, 6]), 1))
+    assert sums[[ngram_counts.FIRST, ngram_counts.COUNT]].tolist() == [[4, 3], [2, 1]]
+
+
 def test_a_mapped_trie_is_a_distribution_in_every_context_and_compact(tmp_path):
     ids = np.random.default_rng(0).zipf(1.5, 50_000) % 300
-    keys, counts = np.unique(ngram_trie.trigram_keys(ids[:-2], ids[1:-1], ids[2:]), return_counts=True)
+    words = ids + FIRST_WORD_ID
+    trigrams = ngram_counts.add_up(ngram_counts.records(words[:-2], words[1:-1], words[2:], 1))
+    bigrams = ngram_counts.bigrams_of(trigrams)
     unigram = (np.bincount(ids, minlength=310) + 0.5) / (len(ids) + 155)
+    of_bigrams = unigram[bigrams[ngram_counts.LAST] - FIRST_WORD_ID]
+    parts = ngram_trie.build_trie(trigrams, bigrams, ngram_counts.totals_of(trigrams, bigrams), of_bigrams, Smoothing())
     path = tmp_path / "shard"
-    ngram_trie.write_trie(path.as_uri(), ngram_trie.build_trie(keys, counts, unigram, Smoothing()))
+    ngram_trie.write_trie(path.as_uri(), parts)
     trie, last = ngram_trie.open_trie(path.as_uri()), np.arange(310)
     for first, middle in [(1, 1), (2, 7), (305, 1), (1, 305), (299, 298)]:
-        units = trie.score(np.full(310, first), np.full(310, middle), last, ngram_trie.log_units(unigram))
+        asked = np.stack([np.full(310, first), np.full(310, middle), last]) + FIRST_WORD_ID
+        units = ngram_trie.log_units(unigram) + trie.score(*asked)
         assert (10 ** (units / ngram_trie.UNITS_PER_LOG10)).sum() == pytest.approx(1, abs=0.04)
-    assert path.stat().st_size < 5 * len(keys)
+    assert path.stat().st_size < 5 * trigrams.shape[1]
 
 
 def test_context_makes_held_out_sample_documents_likelier(spark, sample_dir):
