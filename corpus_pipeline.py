@@ -25,13 +25,14 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came earlier, drop the rows that are left blank by that, and recount ``n_chars``.
+    """Delete runs of lines and boilerplate that came earlier, drop the rows left blank, and recount ``n_chars``.
 
     Identical rows are treated alike, and rows without ``doc_id`` count as the latest.
     """
     # Spark does not prune the fields of a struct before a join, so a text left in there would be shuffled twice.
     without_text = F.struct("*").withField("text", F.lit(""))
-    cleaned = line_dedup.remove_repeated_runs(docs.select("doc_id", "text", without_text.alias("row")))
+    packed = docs.select("doc_id", "text", without_text.alias("row"))
+    cleaned = line_dedup.remove_repeated_runs(packed, boilerplate=line_dedup.BOILERPLATE_DOCUMENTS)
     shortened = F.col("n_removed_lines") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

@@ -17,7 +17,7 @@ from shelfcast.llm import jaccard, language_model, tokenization, tool_calls, tox
 from shelfcast.llm.decontamination import find_contamination
 from shelfcast.llm.embedding_dedup import near_duplicate_vectors
 from shelfcast.llm.licenses import find_licenses
-from shelfcast.llm.line_dedup import RunLength, remove_repeated_runs
+from shelfcast.llm.line_dedup import BOILERPLATE_DOCUMENTS, RunLength, remove_repeated_runs
 from shelfcast.llm.secret_scan import find_secrets
 from shelfcast.session import session_builder
 from shelfcast.sources.folders import Location
@@ -49,9 +49,15 @@ def score_toxicity(rows: DataFrame, output: Location, model: str) -> None:
     StoredTable(output).replace(toxicity.score(rows, learned))
 
 
-def dedup_lines(rows: DataFrame, output: Location, lines: int = RunLength.lines, words: int = RunLength.words) -> None:
-    """Delete the later copies of runs that have at least LINES lines or WORDS words."""
-    StoredTable(output).replace(remove_repeated_runs(rows, RunLength(lines, words)))
+def dedup_lines(
+    rows: DataFrame,
+    output: Location,
+    lines: int = RunLength.lines,
+    words: int = RunLength.words,
+    documents: int = BOILERPLATE_DOCUMENTS,
+) -> None:
+    """Delete the later copies of runs that have at least LINES lines or WORDS words, or stand in DOCUMENTS texts."""
+    StoredTable(output).replace(remove_repeated_runs(rows, RunLength(lines, words), documents))
 
 
 def dedup_documents(rows: DataFrame, output: Location, words: int = 5, percent: int = 75) -> None:

@@ -15,7 +15,7 @@ from shelfcast.llm.decontamination import find_contamination
 from shelfcast.llm.embedding_dedup import near_duplicate_vectors
 from shelfcast.llm.jaccard import similar_groups
 from shelfcast.llm.licenses import find_licenses
-from shelfcast.llm.line_dedup import remove_repeated_runs
+from shelfcast.llm.line_dedup import BOILERPLATE_DOCUMENTS, remove_repeated_runs
 from shelfcast.llm.secret_scan import KNOWN_FORMS, find_secrets
 from shelfcast.sources.folders import Location
 
@@ -103,8 +103,8 @@ def token_round_trip(spark: SparkSession, input_dir: str, tokenizer_dir: str | N
 
 
 def documents_without_repeated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The text of each document without the runs of lines that came earlier in the corpus."""
-    cleaned = remove_repeated_runs(read_table(spark, input_dir, "documents"))
+    """The text of each document without the runs of lines and the boilerplate that came earlier in the corpus."""
+    cleaned = remove_repeated_runs(read_table(spark, input_dir, "documents"), boilerplate=BOILERPLATE_DOCUMENTS)
     return cleaned.select("doc_id", "text", _count("removed_runs").alias("n_removed_runs"), "n_removed_lines")
 
 

@@ -6,6 +6,8 @@
 3. The matches are extended to both sides, line by line. All positions that still agree have the same hash for the
    extended run, so a line in a third of all documents costs one partial aggregate and never a row per pair.
 4. Every occurrence of an extended run but the first is deleted. Overlapping ones chain into runs of any length.
+
+Shorter runs can be deleted as boilerplate: an exact count finds the lines that stand in many documents.
 """
 
 from dataclasses import dataclass
@@ -16,7 +18,9 @@ from pyspark.sql import functions as F
 from shelfcast.llm.rows import ROW_KEY, keyed_texts, let, number_overlaps, with_findings
 from shelfcast.operators.keys import for_skewed_join
 from shelfcast.session import enable_skew_handling
-from shelfcast.sources.folders import materialize, working_folder
+from shelfcast.sources.folders import Location, materialize, working_folder
+
+BOILERPLATE_DOCUMENTS = 20
 
 
 @dataclass(frozen=True)
@@ -35,9 +39,11 @@ class RunLength:
         return (F.size(run) >= self.lines) | (words >= self.words)
 
 
-def remove_repeated_runs(docs: DataFrame, least: RunLength = RunLength()) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, least: RunLength = RunLength(), boilerplate: int | None = None) -> DataFrame:
     """``docs`` with every line taken out of ``text`` that lies in a long enough run that also occurs earlier.
 
+    A line that stands in at least ``boilerplate`` documents, if that is given, is such a run however short it is.
+
     Earlier means in a document of smaller ``doc_id`` or further up in the same one. Lines end at ``\\n`` and compare
     without outer white space. Blank lines are passed over, and go only from the inside of a deleted run. Added are
     ``removed_runs``, as line numbers from 0 with exclusive ends, and ``n_removed_lines``.
@@ -54,11 +60,13 @@ def remove_repeated_runs(docs: DataFrame, least: RunLength = RunLength()) -> Dat
             "n_removed_lines": F.aggregate(runs, F.lit(0), lambda total, run: total + run["end"] - run["start"]),
         }
 
-    return with_findings(docs, repeated_runs(docs, least), rewritten)
+    return with_findings(docs, repeated_runs(docs, least, boilerplate), rewritten)
 
 
-def repeated_runs(docs: DataFrame, least: RunLength = RunLength()) -> DataFrame:
+def repeated_runs(docs: DataFrame, least: RunLength = RunLength(), boilerplate: int | None = None) -> DataFrame:
     """``doc_id``, ``text_hash`` and the ``runs`` that ``remove_repeated_runs`` deletes, for the texts that have any."""
+    if boilerplate is not None and boilerplate < 1:
+        raise ValueError("boilerplate needs at least one document")
     enable_skew_handling(docs.sparkSession)
     with working_folder(docs.sparkSession) as work:
         selected = let(_hashed_lines(F.col("text"), least), lambda lines: _fingerprints(lines, least))
@@ -66,6 +74,8 @@ def repeated_runs(docs: DataFrame, least: RunLength = RunLength()) -> DataFrame:
         repeated = positions.groupBy("fingerprint").count().where(F.col("count") > 1)
         matches = positions.join(for_skewed_join(repeated), "fingerprint", "left_semi")
         extended = materialize(matches.select(*ROW_KEY, "fingerprint", F.inline(_extensions(least))), work)
+        if boilerplate is not None:
+            extended = extended.unionByName(_boilerplate_lines(docs, boilerplate, work))
 
         place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY, "start")
         firsts = extended.groupBy("fingerprint", "run_hash").agg(F.min(place).alias("first"))
@@ -75,6 +85,24 @@ def repeated_runs(docs: DataFrame, least: RunLength = RunLength()) -> DataFrame:
         return materialize(runs.groupBy(*ROW_KEY).agg(F.array_sort(F.collect_list("run")).alias("runs")))
 
 
+def _boilerplate_lines(docs: DataFrame, documents: int, work: Location) -> DataFrame:
+    """Each occurrence of a line that stands in at least so many ``documents``, as a run of its own.
+
+    The lines of a longer run are at least as common as the run, so counting single lines finds those runs too.
+    """
+    hashed = _hashed_lines(F.col("text"), RunLength(lines=1, words=1))
+    lines = materialize(keyed_texts(docs).select(*ROW_KEY, F.inline(hashed)).drop("words"), work)
+    common = lines.select("hash", *ROW_KEY).distinct().groupBy("hash").count().where(F.col("count") >= documents)
+    runs = lines.join(for_skewed_join(common), "hash", "left_semi").select(
+        *ROW_KEY,
+        F.col("hash").alias("fingerprint"),
+        F.xxhash64(F.array("hash")).alias("run_hash"),
+        F.col("number").alias("start"),
+        (F.col("number") + 1).alias("end"),
+    )
+    return materialize(runs, work)
+
+
 def _hashed_lines(text: Column, least: RunLength) -> Column:
     """``number``, ``hash`` and ``words`` of the lines that are not blank. Words are counted as far as they matter."""
 

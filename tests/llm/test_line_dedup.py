@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+import corpus_pipeline
+from shelfcast.llm.jobs import documents_without_repeated_lines
 from shelfcast.llm.line_dedup import RunLength, remove_repeated_runs
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, table, with_ids
@@ -49,6 +51,17 @@ def test_a_common_short_line_stays_and_a_long_passage_goes(spark):
     assert column(cleaned, "removed_runs") == [[], *[[{"start": 2, "end": 3}]] * 2]
 
 
+def test_the_job_and_the_pipeline_delete_short_lines_that_stand_in_twenty_documents(spark, tmp_path):
+    own = [f"own {number}\nin nineteen\nend {number}" if number else "own" for number in range(20)]
+    texts = [f"Menu\n{text}\n Share this \nAll rights reserved" for text in own]
+    # An identical row is no further document, but a row without an id is one.
+    docs = with_ids(spark, [*enumerate(texts[:19]), (18, texts[18]), (None, texts[19])])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [texts[0], *own[1:19], own[18], own[19]]
+    assert column(documents_without_repeated_lines(spark, str(tmp_path)), "text") == expected
+    assert column(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)), "text") == expected
+
+
 def test_a_copy_of_a_very_long_text_goes_as_one_run(spark):
     text = "\n".join(f"line {number}" for number in range(30_000))
     cleaned = remove_repeated_runs(documents(spark, [text, f"before\n{text}\nafter"]))
