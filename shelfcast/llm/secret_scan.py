@@ -6,9 +6,10 @@ unless the allow-list says that the candidate is harmless.
 """
 
 import math
+import operator
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,12 +30,16 @@ class KnownForm:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of ``alphabet`` are secret where ``window`` characters have ``least_bits`` of entropy per character."""
+    """Runs of ``alphabet`` are secret where ``window`` characters have ``least_bits`` of entropy per character.
+
+    A ``fallback`` class catches what the others miss: it leaves out numbered words, and what lies in another finding.
+    """
 
     kind: str
     alphabet: str
     window: int
     least_bits: float
+    fallback: bool = False
 
     @property
     def pattern(self) -> str:
@@ -50,6 +55,12 @@ KNOWN_FORMS = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=20, least_bits=3.0),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", window=24, least_bits=4.1),
+    # About 99 in 100 random windows of each alphabet reach its threshold.
+    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 16, least_bits=3.0, fallback=True),
+    CharacterClass("entropy_base32_lower", string.ascii_lowercase + "234567", 16, least_bits=3.0, fallback=True),
+    CharacterClass("entropy_base36", string.ascii_uppercase + string.digits, 16, least_bits=3.1, fallback=True),
+    CharacterClass("entropy_base36_lower", string.ascii_lowercase + string.digits, 16, least_bits=3.1, fallback=True),
+    CharacterClass("entropy_base62", string.ascii_letters + string.digits, 16, least_bits=3.3, fallback=True),
 )
 # Candidates that look random but are not secret: words and paths, plain numbers, UUIDs, integrity hashes,
 # placeholders, and alphabets written out.
@@ -61,6 +72,8 @@ ALLOW_LIST = (
     r"(?i)example|sample|placeholder|changeme|dummy",
     r"(?i)0123456789|abcdefghij",
 )
+# In a short window, words that end in a number have as much entropy as a key.
+NUMBERED_WORDS = r"^(?:[A-Z]?[a-z]++)++[0-9]+$"
 
 
 def find_secrets(
@@ -79,12 +92,37 @@ def find_secrets(
     """
 
     def findings(text: Column) -> Column:
-        by_kind = [_known_spans(text, form) for form in forms] + [_random_spans(text, c, allow_list) for c in classes]
-        return F.array_sort(F.concat(*by_kind), lambda one, other: one["start"] - other["start"])
+        by_kind = [_known_spans(text, form) for form in forms]
+        by_kind += [_random_spans(text, c, allow_list) for c in classes if not c.fallback]
+        if fallbacks := [c for c in classes if c.fallback]:
+            by_kind.append(_fallback_spans(text, classes, allow_list))
+        spans = _without_covered(F.concat(*by_kind), [c.kind for c in fallbacks])
+        kinds = F.lit([rule.kind for rule in (*forms, *classes)])
+        return _by_start(spans, lambda span: F.array_position(kinds, span["kind"]).cast("int"))
 
     return docs.withColumn("secrets", let(whole_text(), findings))
 
 
+def _by_start(spans: Column, then_by: Callable[[Column], Column]) -> Column:
+    def compare(one: Column, other: Column) -> Column:
+        distance = one["start"] - other["start"]
+        return F.when(distance != 0, distance).otherwise(then_by(one) - then_by(other))
+
+    return F.array_sort(spans, compare)
+
+
+def _without_covered(spans: Column, kinds: Sequence[str]) -> Column:
+    """Leave out the spans of ``kinds`` that lie within another one. Of equal spans, the first stays."""
+
+    def uncovered(ordered: Column) -> Column:
+        def kept(reached: Column) -> Column:
+            return F.filter(ordered, lambda span, place: ~span["kind"].isin(*kinds) | (span["end"] > reached[place]))
+
+        return let(let(F.array_prepend(ordered["end"], 0), lambda ends: _running(ends, F.greatest)), kept)
+
+    return let(_by_start(spans, lambda span: -span["end"]), uncovered)
+
+
 def _span(kind: str, start: Column, end: Column, entropy: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), entropy.alias("entropy"))
 
@@ -102,13 +140,31 @@ def _known_spans(text: Column, form: KnownForm) -> Column:
     return let(_matches(text, form.pattern), spans)
 
 
-def _random_spans(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
-    allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "^$"
+def _any_of(patterns: Sequence[str]) -> str:
+    return "|".join(f"(?:{pattern})" for pattern in patterns) or "^$"
+
+
+def _fallback_spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
+    """A narrow class sees only a piece of a token such as an integrity hash, so the whole token is judged first."""
+    fallbacks = [c for c in classes if c.fallback]
+    alphabet = "".join(sorted({character for c in classes for character in c.alphabet}))
+    tokens = CharacterClass("token", alphabet, min(c.window for c in fallbacks), least_bits=0.0)
+
+    def spans(token: Column) -> Column:
+        harmless = [*allow_list, NUMBERED_WORDS]
+        return F.concat(*(_random_spans(token["value"], c, harmless, token["start"]) for c in fallbacks))
+
+    suspect = F.filter(_matches(text, tokens.pattern), lambda token: ~token["value"].rlike(_any_of(allow_list)))
+    return F.flatten(F.transform(suspect, spans))
+
+
+def _random_spans(text: Column, characters: CharacterClass, harmless: Sequence[str], shift: Column | int = 0) -> Column:
+    allowed = _any_of(harmless)
 
     def span(candidate: Column) -> Column:
         def located(seen: Column) -> Column:
             start, end = candidate["start"] + seen["start"], candidate["start"] + seen["end"]
-            return F.when(seen["end"] > 0, _span(characters.kind, start, end, seen["peak"]))
+            return F.when(seen["end"] > 0, _span(characters.kind, start + shift, end + shift, seen["peak"]))
 
         return F.when(~candidate["value"].rlike(allowed), let(_slide(candidate["value"], characters), located))
 
@@ -160,7 +216,7 @@ def _matches(text: Column, pattern: str) -> Column:
 
     def placed(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        ends = let(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), _running_sums)
+        ends = let(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), _running)
         matches = F.zip_with(
             values, ends, lambda value, end: F.struct((end - F.length(value)).alias("start"), value.alias("value"))
         )
@@ -169,11 +225,11 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
-def _running_sums(numbers: Column) -> Column:
-    """Prefix sums by doubling. Appending one sum at a time would copy the array once for each of its elements."""
+def _running(numbers: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """Prefix sums or maxima by doubling. Appending one at a time would copy the array once for each of its elements."""
 
     def double_reach(sums: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - reach), F.lit(0)))
+        return F.transform(sums, lambda own, place: combine(own, F.coalesce(F.get(sums, place - reach), F.lit(0))))
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int")), numbers, double_reach)

@@ -4,13 +4,14 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pandas as pd
 import pytest
 
 from shelfcast.llm.jobs import secret_findings
-from shelfcast.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, find_secrets
+from shelfcast.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, NUMBERED_WORDS, find_secrets
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, column, documents, table, with_ids
 
@@ -33,16 +34,27 @@ def entropy(window: str) -> float:
 
 def plain_scan(text: str) -> list[tuple]:
     spans = known_spans(text)
+    tokens = re.finditer("[A-Za-z0-9+/_-]+", text)
+    allowed = [range(*token.span()) for token in tokens if any(re.search(pattern, token[0]) for pattern in ALLOW_LIST)]
     for characters in CHARACTER_CLASSES:
+        harmless = [*ALLOW_LIST, NUMBERED_WORDS] if characters.fallback else ALLOW_LIST
         for run in re.finditer(f"[{re.escape(characters.alphabet)}]+", text):
+            if characters.fallback and any(run.start() in token for token in allowed):
+                continue
             starts = range(run.start(), run.end() - characters.window + 1)
             bits = {start: entropy(text[start : start + characters.window]) for start in starts}
             secret = [start for start in starts if bits[start] >= characters.least_bits]
-            if secret and not any(re.search(pattern, run[0]) for pattern in ALLOW_LIST):
+            if secret and not any(re.search(pattern, run[0]) for pattern in harmless):
                 spans.append(
                     (characters.kind, secret[0], secret[-1] + characters.window, pytest.approx(max(bits.values())))
                 )
-    return sorted(spans, key=lambda span: span[1])
+    fallbacks = {characters.kind for characters in CHARACTER_CLASSES if characters.fallback}
+
+    def covered(place: int, span: tuple) -> bool:
+        rivals = [other for number, other in enumerate(spans) if number < place or other[1:3] != span[1:3]]
+        return span[0] in fallbacks and any(other[1] <= span[1] and span[2] <= other[2] for other in rivals)
+
+    return sorted((span for place, span in enumerate(spans) if not covered(place, span)), key=lambda span: span[1])
 
 
 def scan(spark, texts, **options) -> list[list[tuple]]:
@@ -63,6 +75,23 @@ def test_spans_and_entropies_equal_those_counted_afresh_for_every_window(spark):
     assert scan(spark, texts) == [plain_scan(text or "") for text in texts]
 
 
+def test_random_keys_of_each_alphabet_are_found(spark):
+    chance = random.Random(0)
+    alphabets = [string.ascii_letters + string.digits]
+    for letters in (string.ascii_lowercase, string.ascii_uppercase):
+        alphabets += [letters + string.digits, letters + "234567"]
+    # The shorter a key, the likelier it has no digit and passes for a word.
+    least_recall = {16: 0.9, 20: 0.95, 24: 0.97, 32: 0.99}
+    cases = [(alphabet, length) for alphabet in alphabets for length in least_recall]
+    keys = [(case, "".join(chance.choices(case[0], k=case[1]))) for case in cases for _ in range(1000)]
+    found = Counter(case for (case, _), spans in zip(keys, scan(spark, [key for _, key in keys])) if spans)
+    assert [case for case in cases if found[case] < 1000 * least_recall[case[1]]] == []
+
+
+def test_numbered_words_are_not_taken_for_short_keys(spark):
+    assert scan(spark, ["quarterlybudget2024", "getUserAccountById2", "release-notes-2024"]) == [[], [], []]
+
+
 def test_only_the_random_stretch_of_a_padded_key_is_reported(spark):
     [[(kind, start, end, _)]] = scan(spark, ["z" * 100 + RANDOM_KEY + "z" * 100])
     assert kind == "entropy_base64" and 90 < start <= 100 and 128 <= end < 138
