@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import ConfigurationError, MissingInputError, NotConvergedError, NotEnoughDataError
 from shelfcast.functions.history import HISTORY_FEATURES
-from shelfcast.models import inputs, linear
+from shelfcast.models import inputs, linear, trees
 from shelfcast.models.forest import Forest, fit_forest
 from shelfcast.models.inputs import EXCLUDED_COLUMNS, NUMERIC_INPUTS, TEXT_INPUTS, Scaling
 from shelfcast.models.linear import fit_linear_model
@@ -187,3 +187,34 @@ def test_trees_that_drew_no_row_have_no_vote(split):
     assert fitted.predict(row).first().prediction == pytest.approx(1000, abs=25)
     with pytest.raises(NotEnoughDataError):
         fit_forest(row.limit(0), ForestSettings())
+
+
+def test_the_forest_is_the_same_however_its_rows_are_shared_out(split, forest, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    monkeypatch.setattr(trees, "LEAST_ROWS_PER_TASK", 100)
+    again = fit_forest(split.train.repartition(4), SMALL_FOREST.forest)
+    assert_same_rows(again.predict(split.test), forest.predict(split.test))
+
+
+def test_more_trees_take_no_more_passes_over_the_rows(spark, many_rows):
+    context = spark.sparkContext
+
+    def jobs_of(tree_count: int) -> int:
+        context.setJobGroup(f"{tree_count} trees", "counted")
+        fit_forest(many_rows, ForestSettings(trees=tree_count))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"{tree_count} trees"))
+
+    assert jobs_of(200) <= jobs_of(2) + 2
+
+
+def test_a_tree_scores_rows_by_the_splits_that_it_learned(many_rows):
+    rows = many_rows.withColumn("qty", F.expr("IF(store_id = 'S2', 50, 0) + IF(day_of_month > 17, 7, 0)"))
+    scored = fit_forest(rows, ForestSettings(trees=1, max_depth=2)).predict(rows)
+    assert scored.where("prediction <> qty").count() == 0
+
+
+def test_a_row_that_is_drawn_twice_makes_no_leaf_of_its_own(split):
+    rows = split.train.orderBy("date", "store_id", "product_id").limit(3)
+    rows = rows.withColumn("qty", F.pmod(F.xxhash64("date", "store_id", "product_id"), 1000))
+    assert fit_forest(rows, ForestSettings()).model.totalNumNodes == 200
