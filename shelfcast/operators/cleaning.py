@@ -1,18 +1,23 @@
 """From the raw sales feed to one priced row per series and day, with a reason for every row left out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import month_start
 from shelfcast.functions.money import expected_revenue, is_revenue_off, net_unit_price, revenue_diff
 from shelfcast.functions.promotions import has_promo
 from shelfcast.functions.rules import broken_rules
 from shelfcast.functions.values import any_missing, any_of, first_that_applies, parse_date
-from shelfcast.operators.keys import greatest_per_key, repeat_rows
+from shelfcast.operators.keys import greatest_per_key, join_few, repeat_rows
 from shelfcast.operators.masters import Masters
-from shelfcast.schemas import DATASET_COLUMNS, SALES, SALES_PRECEDENCE, SERIES_DAY
+from shelfcast.schemas import DATASET_COLUMNS, SALES, SALES_PRECEDENCE, SERIES_DAY, SERIES_MONTH
 
 REVENUE_MISMATCH = "revenue_mismatch"
 SUPERSEDED = "superseded"
+# A series with more rows than this in one month has so many resends that they could swamp a task.
+CROWDED_MONTH_ROWS = 10_000
 
 
 def screen_sales(sales: DataFrame, masters: Masters) -> DataFrame:
@@ -66,6 +71,26 @@ def counted_winners(valid: DataFrame) -> DataFrame:
     return winners.select(*SERIES_DAY, "winner.*", "contenders")
 
 
+def crowded_months(valid: DataFrame) -> DataFrame:
+    """Each ``_month`` and series that has too many rows to send them to one task."""
+    counts = valid.withColumn("_month", month_start()).groupBy(*SERIES_MONTH).count()
+    return counts.where(F.col("count") > CROWDED_MONTH_ROWS).drop("count")
+
+
+def winners_by_month(valid: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The ``counted_winners`` with their ``_month``, ranged and sorted by month, series and date.
+
+    One shuffle both brings rivals together and orders the rows. The ``crowded_months`` are thinned out before it.
+    """
+    rows = valid.withColumns({"_month": month_start(), "contenders": F.lit(1).cast("bigint")})
+    if not crowded.isEmpty():
+        thinned = counted_winners(rows.join(crowded, SERIES_MONTH, "left_semi").drop("_month", "contenders"))
+        rows = rows.join(crowded, SERIES_MONTH, "left_anti").unionByName(thinned.withColumn("_month", month_start()))
+    keys = rows.repartitionByRange(*SERIES_MONTH, "date").groupBy(*SERIES_MONTH, "date")
+    winners = keys.agg(F.max(F.struct(*_precedence(valid))).alias("winner"), F.sum("contenders").alias("contenders"))
+    return winners.select("_month", *SERIES_DAY, "winner.*", "contenders")
+
+
 def _precedence(valid: DataFrame) -> list[str]:
     """Extra columns settle only what would otherwise be left to chance."""
     return [*SALES_PRECEDENCE, *(name for name in valid.columns if name not in SALES.columns)]
@@ -83,9 +108,16 @@ def describe_sales(sales: DataFrame, masters: Masters) -> DataFrame:
     return described.select(*DATASET_COLUMNS, *(name for name in described.columns if name not in DATASET_COLUMNS))
 
 
-def clean_sales(sales: DataFrame, masters: Masters) -> DataFrame:
-    """The retail dataset. Names join after the winners are chosen, so that shuffle carries only the feed's columns."""
-    return describe_sales(winning_sales(valid_sales(sales, masters)), masters)
+def clean_sales(sales: DataFrame, masters: Masters, order: Sequence[str] = ()) -> DataFrame:
+    """The retail dataset. Names join after the winners are chosen, so that shuffle carries only the feed's columns.
+
+    A caller that will sort by the SQL expressions ``order`` names them, and the rows are sorted while they are narrow.
+    Spark then skips the caller's sort, unless a master was too large to broadcast.
+    """
+    winners = winning_sales(valid_sales(sales, masters))
+    if order:
+        winners = winners.repartitionByRange(*map(F.expr, order)).sortWithinPartitions(*map(F.expr, order))
+    return describe_sales(winners, masters)
 
 
 def left_out_sales(screened: DataFrame, contested: DataFrame) -> DataFrame:
@@ -95,7 +127,7 @@ def left_out_sales(screened: DataFrame, contested: DataFrame) -> DataFrame:
     +1 and the winners -1 towards each distinct row. Unlike ranking the rows of a key, that never brings all the
     resends of one day into one task.
     """
-    contenders = passed_rows(screened).join(contested, SERIES_DAY, "left_semi")
+    contenders = join_few(passed_rows(screened), contested, SERIES_DAY, "left_semi")
     kept = contested.select(*SALES.columns, F.lit(-1).alias("copies"))
     counted = contenders.select(*SALES.columns, F.lit(1).alias("copies")).union(kept)
     beaten = repeat_rows(counted.groupBy(*SALES.columns).agg(F.sum("copies").alias("copies")), "copies")

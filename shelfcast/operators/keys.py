@@ -7,11 +7,13 @@ input partition first, so only a few of them per partition ever meet in one task
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 100_000
 MOST_PARTITIONS = 2**24
+# The most 64-bit words of a Bloom filter. With ten million keys, it still turns away nine in ten other rows.
+FILTER_WORDS = 2**20
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -28,6 +30,29 @@ def for_skewed_join(per_key: DataFrame) -> DataFrame:
     return per_key.coalesce(MOST_PARTITIONS)
 
 
+def join_few(rows: DataFrame, few: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join in which only a small share of ``rows`` has a partner in ``few``.
+
+    A small share of a large table is still too much to broadcast. A Bloom filter of bounded size is broadcast in its
+    place, and only the rows that pass it are shuffled for the exact join. The key has the same types on both sides.
+    """
+    word, bits = _filter_place(key)
+    words = few.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    joined = probed.where(passes).drop(*words.columns).join(few, list(key), how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(probed.where(~passes).drop(*words.columns), allowMissingColumns=True)
+
+
+def _filter_place(key: Sequence[str]) -> tuple[Column, Column]:
+    """The word of a Bloom filter in which a key sets three bits, and those bits."""
+    code = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (32, 38, 44))
+    return F.expr(f"pmod({code}, {FILTER_WORDS})"), F.expr(bits)
+
+
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the ``order`` columns.
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.errors import ConfigurationError
 from shelfcast.operators.features import FEATURE_COLUMNS
 from shelfcast.operators.masters import Masters
-from shelfcast.schemas import MASTER_TABLES, RAW_TABLES, WORKING_COLUMNS, InputTable
-from shelfcast.session import enable_skew_handling, run_together
+from shelfcast.schemas import MASTER_TABLES, RAW_TABLES, SALES, WORKING_COLUMNS, InputTable
+from shelfcast.session import enable_skew_handling, run_together, size_tasks
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Location, scratch_folder
 from shelfcast.sources.inputs import Inputs
@@ -37,6 +37,7 @@ class Workspace:
         enable_skew_handling(spark)
         self.spark = spark
         self.inputs = Inputs(spark, input_dir)
+        size_tasks(spark, self.inputs.size(SALES))
         self.settings = settings
         self.stores_stages = store_stages or settings.strict or settings.keep_extra_columns or output_dir is not None
         self._output_dir = output_dir

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 SERIES = ["store_id", "product_id"]
 SERIES_DAY = ["date", *SERIES]
 SERIES_ORDER = [*SERIES, "date"]
+SERIES_MONTH = ["_month", *SERIES]
 # Sales are stored month by month, so that Parquet's statistics let a reader of a few days skip all other months.
 STORAGE_ORDER = ["trunc(date, 'month')", *SERIES_ORDER]
 
@@ -121,6 +122,6 @@ DATASET_COLUMNS = [*SALES.required, *PRODUCT_COLUMNS, *STORE_COLUMNS, *PROMOTION
 # Names that the jobs use on the way to features and predictions, and that an extra input column cannot have.
 WORKING_COLUMNS = [
     *("received_at", "start_date", "end_date", "sales_date", "reason", "contenders", "rival", "outcome"),
-    *("history", "row_no", "first_change", "rows_back", "changed", "affected"),
+    *("history", "row_no", "first_change", "rows_back", "changed", "affected", "_month", "_word", "_bits"),
     *("is_test", "model", "prediction", "absolute_error"),
 ]

@@ -1,6 +1,6 @@
 """The Spark session that the jobs are written for, and small helpers for working with it."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -16,6 +16,16 @@ SKEW_SETTINGS = {
     # reuse. By default Spark would rather keep that partitioning than split a hot product.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Sales take ten to fifty times as much room in a sort as in a file or a shuffle. Tasks of Spark's usual size spill.
+TASK_SIZE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, which is what Spark would generate for all the columns of a feature row.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+FEED_BYTES_PER_PARTITION = 4 << 20
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Jobs and stream batches repeat the same cleaning stages, which can then share their compiled code.
@@ -33,7 +43,27 @@ def session_builder(app_name: str = "shelfcast") -> SparkSession.Builder:
 
 def enable_skew_handling(spark: SparkSession) -> None:
     """Let the session split hot keys in joins. Whatever its owner has set is left as it is."""
-    for name, value in SKEW_SETTINGS.items():
+    _set_unless_chosen(spark, SKEW_SETTINGS)
+
+
+def size_tasks(spark: SparkSession, feed_bytes: int) -> None:
+    """Keep tasks small enough to sort in memory. Sizes that the session's owner has set are left as they are.
+
+    The number of partitions that a shuffle starts with is only ever raised; Spark merges those that turn out small.
+    """
+    _set_unless_chosen(spark, TASK_SIZE_SETTINGS)
+    if (needed := feed_bytes // FEED_BYTES_PER_PARTITION) > shuffle_partitions(spark):
+        spark.conf.set(INITIAL_PARTITIONS_SETTING, str(needed))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The most partitions that a shuffle has unless it asks for a number of its own."""
+    initial = spark.conf.get(INITIAL_PARTITIONS_SETTING, "1")
+    return max(int(initial), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

@@ -42,6 +42,13 @@ class Inputs:
                 return location
         raise MissingInputError(f"{self.folder.path} has no {table.file_name}.parquet and no {table.file_name}.csv")
 
+    def size(self, table: InputTable) -> int:
+        """The bytes of the stored table; 0 if it is absent."""
+        try:
+            return self.locate(table).size()
+        except MissingInputError:
+            return 0
+
     def absent_columns(self, table: InputTable) -> list[str]:
         """The required columns that the stored table, or one of its CSV files, lacks."""
         return [name for name in table.required if any(name not in part.columns for part in self._parts(table))]

@@ -67,13 +67,15 @@ class StoredTable:
         check: Check | None = None,
         marks: Marks | None = None,
         attach: Attach | None = None,
+        is_sorted: bool = False,
         **options,
     ) -> DataFrame:
         """Make ``rows`` the whole table, written with the Parquet ``options``, and return them as stored.
 
         ``check`` sees the stored rows and may raise. ``attach`` writes what belongs with them into the given folder.
         A complete table is only replaced once a draft beside it has been written and checked. Should the job stop
-        while it is being replaced, the draft stays and is read in its place.
+        while it is being replaced, the draft stays and is read in its place. ``is_sorted`` says that ``rows`` already
+        are in the table's order.
         """
 
         def store(content: DataFrame, folder: Location, verify: Check | None) -> DataFrame:
@@ -86,7 +88,7 @@ class StoredTable:
             return written
 
         if not self.is_complete():
-            return store(self._in_order(rows), self.folder, check)
+            return store(rows if is_sorted else self._in_order(rows), self.folder, check)
         draft = self.folder.parent.new_folder(self._draft_prefix())
         try:
             checked = store(rows, draft, check)
