@@ -1,5 +1,7 @@
 """The model table: what is known about a series on the morning of each day."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,10 @@ def extra_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in (*FEATURE_COLUMNS, "received_at")]
 
 
-def feature_rows(dataset: DataFrame) -> DataFrame:
-    """The feature table of a dataset, at the cost of one shuffle by series."""
-    features = with_history_features(dataset).withColumns(known_features())
-    return features.select(*FEATURE_COLUMNS, *extra_columns(dataset))
+def feature_rows(dataset: DataFrame, describe: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The feature table of a dataset, at the cost of one shuffle by series.
+
+    Rows that still lack their master columns go through that shuffle narrow, and then get them from ``describe``.
+    """
+    features = describe(with_history_features(dataset)).withColumns(known_features())
+    return features.select(*FEATURE_COLUMNS, *extra_columns(features))

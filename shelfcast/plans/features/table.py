@@ -1,13 +1,16 @@
 """Building the feature table, and the ways in which other jobs get at it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.inputs import MODEL_COLUMNS
+from shelfcast.operators.cleaning import describe_sales
 from shelfcast.operators.features import extra_columns, feature_rows
 from shelfcast.operators.table_checks import feature_faults, require_no_faults
 from shelfcast.plans.preparation.dataset import DATASET, dataset_of
 from shelfcast.plans.workspace import Stage, Workspace
-from shelfcast.schemas import SERIES_DAY
+from shelfcast.schemas import SALES, SERIES_DAY
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import materialize
 from shelfcast.sources.tables import StoredTable
@@ -36,7 +39,10 @@ FEATURES = Stage("feature_table", _write_features, SERIES_DAY)
 
 def features_of(workspace: Workspace) -> DataFrame:
     """The stored feature table, or for a one-off report an unevaluated one."""
-    return FEATURES.load(workspace) if workspace.stores_stages else feature_rows(dataset_of(workspace))
+    if workspace.stores_stages:
+        return FEATURES.load(workspace)
+    narrow = dataset_of(workspace).select(*SALES.required)
+    return feature_rows(narrow, partial(describe_sales, masters=workspace.masters))
 
 
 def model_rows(workspace: Workspace, columns: list[str] = MODEL_COLUMNS) -> DataFrame:
