@@ -129,8 +129,10 @@ def train(
         token_counts, vocabulary, shards = _lay_out(folder, vocabulary_size, shard_tokens)
         counted = materialize(_count_trigrams(docs, vocabulary, shards), work)
         by_middle, by_last = (counted.where(F.col("rare") == rare).drop("rare") for rare in (False, True))
-        counts = by_middle.union(_totals_of_rare_successors(by_last, shards))
-        counts = counts.union(_continuations_of_spread_words(by_middle, by_last, shards))
+        # As jobs of their own, these two free their shuffles before the largest one is written.
+        totals = materialize(_totals_of_rare_successors(by_last, shards), work)
+        continuations = materialize(_continuations_of_spread_words(by_middle, by_last, shards), work)
+        counts = by_middle.union(totals).union(continuations)
         written = materialize(_write_tries(counts, vocabulary, shards, smoothing), work)
         rare_counts = by_last.union(written.where(F.col("parcel").isNotNull()).select("parcel.*"))
         sizes = _finish(written.where(F.col("sizes").isNotNull()).select("sizes.*"), shards.value, rare=False)
