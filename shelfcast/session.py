@@ -21,8 +21,6 @@ TASK_SIZE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # The JVM never compiles a longer method, which is what Spark would generate for all the columns of a feature row.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 FEED_BYTES_PER_PARTITION = 4 << 20
 INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
