@@ -5,8 +5,10 @@ Each row is handled alone and nothing is shuffled, so ids and repeats do not mat
 
 import os
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from struct import pack
 
 import numpy as np
@@ -105,7 +107,14 @@ class Codec:
             visible = np.flatnonzero(self._kinds[ids] != CONTROL)
             first_ids = ids[visible[np.searchsorted(visible, bounds[filled])]]
             starts[filled] += (self._kinds[first_ids] == NORMAL) & (data[starts[filled]] == SPACE)
-        return pa.array([_as_text(data[start:end].tobytes()) for start, end in zip(starts, ends)], pa.string())
+        # Bytes on either side of a control id do not join into one character.
+        controls = offsets[:-1][self._kinds[ids] == CONTROL].tolist()
+
+        def text(start: int, end: int) -> str:
+            cuts = [start, *controls[bisect(controls, start) : bisect(controls, end)], end]
+            return "".join(_as_text(data[first:last].tobytes()) for first, last in pairwise(cuts))
+
+        return pa.array(list(map(text, starts, ends)), pa.string())
 
     def _encode_words(self, words: pa.DictionaryArray) -> pa.Array:
         """The packed ids of each different word. Short words that recur are remembered for later batches."""
