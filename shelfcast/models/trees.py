@@ -4,6 +4,7 @@ Tasks sum their rows into histograms, Spark brings the histograms of a tree toge
 back. How often a tree draws a row follows from the row's hash, so nothing is kept per row and tree.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from shelfcast.models.bundles import Bundle, bundle_slots, cheapest_cover
 from shelfcast.settings import ForestSettings
 from shelfcast.sources.folders import materialize, working_folder
 from shelfcast.sources.shipping import ship_package
@@ -24,6 +26,9 @@ from shelfcast.sources.shipping import ship_package
 LEAST_ROWS_PER_TASK, MOST_ROWS_PER_PORTION = 8_000, 2_000_000
 # So many rows fit the processor's cache while they are added to one histogram after the other.
 ROWS_PER_STEP = 16_384
+# The rows of a node lie close together if they are more than one in so many of the stretch that they span.
+WIDEST_SPREAD = 8
+LEADING_SLOTS = 4
 # A block holds thousands of rows, so Parquet has to cut its row groups after a few for Spark to share them out.
 BLOCK_LAYOUT = {"parquet.block.size": 1 << 18, "parquet.page.size.row.check.min": 1, "compression": "zstd"}
 # One complex addition sums three figures: a row counts this much on top of its draws, and its target is imaginary.
@@ -66,7 +71,8 @@ class _Growth:
     def draws(self, tree: int, lots: np.ndarray) -> np.ndarray:
         """How often the tree's bootstrap sample has each row."""
         factor, offset = self._random(tree, 0).integers(1 << 32, size=2, dtype=np.uint32)
-        return DRAWS.take((lots * (factor | np.uint32(1)) + offset) >> 16)
+        steps = (lots[first : first + ROWS_PER_STEP] for first in range(0, len(lots), ROWS_PER_STEP))
+        return np.concatenate([DRAWS.take((some * (factor | np.uint32(1)) + offset) >> 16) for some in steps])
 
     def candidates(self, tree: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The slots that each open node may split on, where their histograms start, and the size of them all.
@@ -157,44 +163,79 @@ def _sum_portions(blocks: DataFrame, shared: Broadcast) -> DataFrame:
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         growth = shared.value
-        # Rows that agree in the commonest first split take like ways down the trees, so they are put side by side.
-        leading_slot = np.bincount([max(nodes[0].slot, 0) for nodes in growth.trees]).argmax()
+        # Rows that are alike in the first splits take like ways down the trees, so they are put side by side.
+        leading_slots = Counter(max(nodes[0].slot, 0) for nodes in growth.trees).most_common(LEADING_SLOTS)
         for lots, targets, bins in _portions(batches, growth.bin_counts):
-            order = bins[leading_slot].argsort(kind="stable")
+            order = sum(bins[slot].astype(np.uint16) for slot, _ in leading_slots).argsort(kind="stable")
             for column in (lots, targets, *bins):
                 column[:] = column.take(order)
+            bundles = bundle_slots(bins)
             for tree in growth.open_trees():
-                sums = _histograms(growth, tree, growth.draws(tree, lots), targets, list(bins))
+                sums = _histograms(growth, tree, growth.draws(tree, lots), targets, list(bins), bundles)
                 yield pa.record_batch({"tree": [tree], "histograms": [_pack(sums, growth.settings.min_leaf_rows)]})
 
     return blocks.mapInArrow(sum_up, "tree long, histograms binary")
 
 
 def _histograms(
-    growth: _Growth, tree: int, draws: np.ndarray, targets: np.ndarray, bins: list[np.ndarray]
+    growth: _Growth, tree: int, draws: np.ndarray, targets: np.ndarray, bins: list[np.ndarray], bundles: list[Bundle]
 ) -> np.ndarray:
-    nodes, first_open = growth.trees[tree], growth.first_open[tree]
     slots, starts, size = growth.candidates(tree)
     slots, starts, sums = slots.tolist(), starts.tolist(), np.zeros(size, complex)
-    waiting = [(0, np.flatnonzero(draws > 0))]
+    for place, rows in _rows_of_open_nodes(growth, tree, draws > 0, bins):
+        own = {slot: sums[start:] for slot, start in zip(slots[place], starts[place])}
+        shared, alone = cheapest_cover(bundles, own.keys(), len(rows))
+        joint = [(np.zeros(bundle.size, complex), bundle.codes) for bundle in shared]
+        columns = [*joint, *((own[slot], bins[slot]) for slot in alone)]
+        for first in range(0, len(rows), ROWS_PER_STEP):
+            some = rows[first : first + ROWS_PER_STEP]
+            weights, amounts = draws.take(some).astype(float), np.empty(len(some), complex)
+            np.add(weights, ONE_ROW, out=amounts.real)
+            np.multiply(weights, targets.take(some), out=amounts.imag)
+            for histogram, column in columns:
+                np.add.at(histogram, column.take(some).astype(np.intp), amounts)
+        for bundle, (histogram, _) in zip(shared, joint):
+            for slot in own.keys() & bundle.bins.keys():
+                np.add.at(own[slot], bundle.bins[slot], histogram)
+    return sums
+
+
+def _rows_of_open_nodes(
+    growth: _Growth, tree: int, is_drawn: np.ndarray, bins: list[np.ndarray]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The place of each open node among the open ones, and the drawn rows that reach it.
+
+    While the rows of a node lie close together, they are marks on a stretch of rows from ``first`` on: comparing a
+    whole stretch is much cheaper for each row than picking rows out. From then on they are a list.
+    """
+    nodes, first_open = growth.trees[tree], growth.first_open[tree]
+    waiting = [(0, 0, is_drawn)]
     while waiting:
-        number, rows = waiting.pop()
-        node = nodes[number]
-        if number >= first_open:
-            for first in range(0, len(rows), ROWS_PER_STEP):
-                some = rows[first : first + ROWS_PER_STEP]
-                weights, amounts = draws.take(some), np.empty(len(some), complex)
-                amounts.real, amounts.imag = np.add(weights, ONE_ROW, dtype=float), weights * targets.take(some)
-                for slot, start in zip(slots[number - first_open], starts[number - first_open]):
-                    np.add.at(sums[start:], bins[slot].take(some).astype(np.intp), amounts)
-        elif node.slot >= 0 and len(rows):
+        number, first, rows = waiting.pop()
+        node, is_open = nodes[number], number >= first_open
+        if not is_open and node.slot < 0:
+            continue
+        is_numeric = 0 <= node.slot < growth.numeric_slots
+        if rows.dtype == bool:
+            marks = rows.tobytes()
+            begin, end = max(marks.find(1), 0), marks.rfind(1) + 1
+            first, rows = first + begin, rows[begin:end]
+            if is_numeric and len(rows) < WIDEST_SPREAD * np.count_nonzero(rows):
+                left = bins[node.slot][first : first + len(rows)] < node.goes_left.count(1)
+                left &= rows
+                waiting += [(node.left, first, left), (node.left + 1, first, rows ^ left)]
+                continue
+            rows = np.flatnonzero(rows)
+            rows += first
+        if is_open:
+            yield number - first_open, rows
+        elif len(rows):
             values = bins[node.slot].take(rows)
-            if node.slot < growth.numeric_slots:
+            if is_numeric:
                 is_left = values < node.goes_left.count(1)
             else:
                 is_left = np.frombuffer(node.goes_left, bool).take(values)
-            waiting += [(node.left, rows.compress(is_left)), (node.left + 1, rows.compress(~is_left))]
-    return sums
+            waiting += [(node.left, 0, rows.compress(is_left)), (node.left + 1, 0, rows.compress(~is_left))]
 
 
 def _pack(sums: np.ndarray, enough_rows: int) -> bytes:
