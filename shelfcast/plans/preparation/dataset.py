@@ -19,7 +19,7 @@ from shelfcast.plans.workspace import Stage, Workspace
 from shelfcast.schemas import MASTER_TABLES, SALES, SERIES_DAY, SERIES_MONTH, STORAGE_ORDER
 from shelfcast.session import run_together
 from shelfcast.settings import DEFAULTS, Settings
-from shelfcast.sources.folders import Location, materialize, working_folder
+from shelfcast.sources.folders import DENSE, Location, materialize, working_folder
 from shelfcast.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -66,7 +66,7 @@ def write_dataset(workspace: Workspace, table: StoredTable, sales: DataFrame | N
     feed = Observation()
     with working_folder(workspace.spark) as work, ExitStack() as at_end:
         screened = cleaning.screen_sales(sales, workspace.masters)
-        screened = materialize(screened.observe(feed, F.count("*").alias("rows"), feed_mark()), work)
+        screened = materialize(screened.observe(feed, F.count("*").alias("rows"), feed_mark()), work, **DENSE)
         valid = cleaning.passed_rows(screened)
         # Unlike a stored table, a cached one keeps its ranges and their order for the write.
         winners = cleaning.winners_by_month(valid, materialize(cleaning.crowded_months(valid), work)).persist()

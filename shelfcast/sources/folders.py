@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.errors import ConfigurationError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Parquet options for the tables that grow with the sales.
+DENSE = {"compression": "zstd"}
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import MissingInputError
 from shelfcast.operators.keys import greatest_per_key, join_few, sift, union_all
 from shelfcast.schemas import SERIES
-from shelfcast.sources.folders import Location, materialize, working_folder
+from shelfcast.sources.folders import DENSE, Location
 
 COMPLETE_MARKER = "_COMPLETE"
 CHANGES_FOLDER = "_changes"
@@ -25,7 +25,7 @@ Attach = Callable[[Location], object]
 
 def _write(rows: DataFrame, folder: Location, **options) -> DataFrame:
     folder.require_replaceable()
-    rows.write.options(**options).parquet(folder.path, mode="overwrite")
+    rows.write.options(**DENSE | options).parquet(folder.path, mode="overwrite")
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -125,7 +125,7 @@ class StoredTable:
         Each value of the leading ``order`` expression gets files of its own. That allows skipping and takes no shuffle.
         """
         sections = ledger.withColumn("section", F.expr(self.order[0] if self.order else "0"))
-        return lambda folder: sections.write.partitionBy("section").parquet((folder / LEDGER_FOLDER).path)
+        return lambda folder: sections.write.partitionBy("section").parquet((folder / LEDGER_FOLDER).path, **DENSE)
 
     def read_ledger(self, where: Column | None = None) -> DataFrame:
         """The current rows of the ledger that was stored by ``attach_ledger``."""
