@@ -11,6 +11,7 @@ from shelfcast.operators.table_checks import feature_faults, require_no_faults
 from shelfcast.plans.preparation.dataset import DATASET, dataset_of
 from shelfcast.plans.workspace import Stage, Workspace
 from shelfcast.schemas import SALES, SERIES_DAY
+from shelfcast.session import COMPILED_CODE, FREED_SHUFFLES, running_with
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import materialize
 from shelfcast.sources.tables import StoredTable
@@ -31,7 +32,16 @@ def _write_features(workspace: Workspace, table: StoredTable) -> DataFrame:
     def check(features: DataFrame) -> None:
         require_no_faults(feature_faults(features), "the feature table")
 
-    return table.replace(feature_rows(DATASET.load(workspace)), check)
+    dataset = DATASET.load(workspace)
+    # A dataset from an earlier run may hold other names and prices than today's masters, and has to keep them.
+    has_same_masters = DATASET.name in workspace.built and not extra_columns(dataset)
+    with running_with(workspace.spark, FREED_SHUFFLES):
+        return table.replace(_named_last(workspace, dataset) if has_same_masters else feature_rows(dataset), check)
+
+
+def _named_last(workspace: Workspace, sales: DataFrame) -> DataFrame:
+    """The features of winning ``sales``, which go through their shuffle and sort without the master columns."""
+    return feature_rows(sales.select(*SALES.required), partial(describe_sales, masters=workspace.masters))
 
 
 FEATURES = Stage("feature_table", _write_features, SERIES_DAY)
