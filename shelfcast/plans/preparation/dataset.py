@@ -135,7 +135,7 @@ def latest_dataset_rows(workspace: Workspace, count: int) -> DataFrame:
     """The ``count`` latest dataset rows of every series. A one-off report picks them before it adds the names."""
     if workspace.stores_stages:
         return latest_rows(DATASET.load(workspace), count)
-    latest = latest_rows(cleaning.winning_sales(_valid_feed(workspace)), count)
+    latest = latest_rows(feed_by_series(workspace), count)
     return cleaning.describe_sales(latest, workspace.masters)
 
 
