@@ -15,7 +15,9 @@ from shelfcast.plans.preparation.dataset import dataset_of
 from shelfcast.plans.quality.gates import enforce_input_gate, input_gate
 from shelfcast.plans.workspace import Workspace
 from shelfcast.schemas import DATASET_COLUMNS, PROMOTIONS, RAW_TABLES, SALES, SERIES_DAY, InputTable
+from shelfcast.session import COMPILED_CODE, FREED_SHUFFLES, running_with
 from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources.folders import materialize
 from shelfcast.sources.inputs import Inputs
 
 
@@ -90,7 +92,8 @@ def check_retail_dataset(spark: SparkSession, input_dir: str, output_dir: str |
 
 def check_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit the feature table, for instance after refreshes: columns, missing cells and repeated keys."""
-    return feature_faults(features_of(Workspace(spark, input_dir, output_dir)))
+    with running_with(spark, COMPILED_CODE | FREED_SHUFFLES):
+        return materialize(feature_faults(features_of(Workspace(spark, input_dir, output_dir))))
 
 
 def _raw_tables(spark: SparkSession, input_dir: str, tables: Sequence[InputTable] = RAW_TABLES) -> RawTables:
