@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from shelfcast.errors import ConfigurationError
 from shelfcast.operators.features import FEATURE_COLUMNS, INTERACTION_FEATURES
 from shelfcast.operators.ranking import with_running_totals
+from shelfcast.session import COMPILED_CODE, running_with
 from shelfcast.sources.folders import materialize
 
 TARGET = "qty"
@@ -69,15 +70,11 @@ class Scaling:
     def learn(cls, train: DataFrame) -> "Scaling":
         """Mean and population standard deviation. A constant input is centred on its value and keeps scale 1."""
         names = ModelInputs.of(train).numeric
-        numbers = F.array(*(F.expr(f"double(`{name}`)") for name in names))
-        summary = (
-            train.select(F.posexplode(numbers).alias("input_no", "value"))
-            .groupBy("input_no")
-            .agg(F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
-        )
+        figures = "array(avg({0}), stddev_pop({0}), min({0}), max({0}))"
+        with running_with(train.sparkSession, COMPILED_CODE):
+            [summary] = train.selectExpr(*(figures.format(f"double(`{name}`)") for name in names)).collect()
         centers, scales = {}, {}
-        for input_no, mean, deviation, least, greatest in sorted(summary.collect()):
-            name = names[input_no]
+        for name, (mean, deviation, least, greatest) in zip(names, summary):
             centers[name], scales[name] = (least, 1.0) if least == greatest else (mean, deviation)
         return cls(centers, scales)
 
