@@ -23,7 +23,7 @@ from shelfcast.errors import MissingInputError
 from shelfcast.llm import ngram_counts, ngram_trie
 from shelfcast.llm.arrays import run_starts, scramble, sum_by
 from shelfcast.llm.batches import annotate, map_texts, nest, releasing_shuffles
-from shelfcast.llm.ngram_counts import ANY_WORD, COUNT, FIRST, LAST, MIDDLE, SENDER, gather, records, where
+from shelfcast.llm.ngram_counts import ANY_WORD, COUNT, FIRST, LAST, MIDDLE, SENDER, gather, records, sent_by, where
 from shelfcast.llm.ngram_trie import Smoothing
 from shelfcast.llm.parcels import PARCEL, Route
 from shelfcast.llm.vocabulary import (
@@ -227,8 +227,7 @@ def _totals_of_rare_successors(by_last: DataFrame, shards: Broadcast) -> DataFra
     def report(shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         own = gather(portions)
         totals = ngram_counts.totals_of(own, ngram_counts.bigrams_of(where(own, ~shards.value.is_spread(own[MIDDLE]))))
-        totals[SENDER] = shard
-        yield route.send(shards.value.of(totals[MIDDLE], totals[FIRST]), *totals)
+        yield route.send(shards.value.of(totals[MIDDLE], totals[FIRST]), *sent_by(totals, shard))
 
     return shards.value.route(rare=True).receive(by_last, report)
 
@@ -252,8 +251,8 @@ def _continuations_of_spread_words(by_middle: DataFrame, by_last: DataFrame, sha
 
     def share_totals(_shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         sums = gather(portions)
-        siblings = shards.value.first[sums[MIDDLE, 0]] + np.arange(shards.value.parts[sums[MIDDLE, 0]])
-        yield route.send(siblings.repeat(sums.shape[1]), *np.tile(sums, len(siblings)))
+        siblings = shards.value.first[sums[MIDDLE][0]] + np.arange(shards.value.parts[sums[MIDDLE][0]])
+        yield route.send(siblings.repeat(len(sums[COUNT])), *(np.tile(values, len(siblings)) for values in sums))
 
     own = route.receive(by_middle.where(F.col("address") < spread), count_own)
     return route.receive(own.union(shards.value.route(rare=True).receive(by_last, count_rare)), share_totals)
@@ -269,16 +268,19 @@ def _write_tries(counts: DataFrame, vocabulary: Broadcast, shards: Broadcast, sm
         own, given = where(own, own[FIRST] != ANY_WORD), where(own, own[FIRST] == ANY_WORD)
         bigrams = given if shard < shards.value.spread else ngram_counts.bigrams_of(own)
         totals = ngram_counts.totals_of(own, bigrams, elsewhere)
+        contexts = where(elsewhere, elsewhere[FIRST] != ANY_WORD)
+        del elsewhere
         parts = ngram_trie.build_trie(own, bigrams, totals, vocabulary.value.unigram[bigrams[LAST]], smoothing)
         sizes = _store(parts, shards.value, shard, rare=False).to_struct_array()
+        del own, given, bigrams, parts
 
-        contexts = where(elsewhere, elsewhere[FIRST] != ANY_WORD)
         roots = ngram_counts.add_up(records(ANY_WORD, contexts[MIDDLE], ANY_WORD, 0, sender=contexts[SENDER]))
-        asked = np.hstack([contexts, roots])
-        whole = ngram_counts.look_up(totals, asked)
+        asked = [np.concatenate(both) for both in zip(contexts[:COUNT], roots)]
+        del contexts, roots
+        whole, senders = ngram_counts.look_up(totals, asked), asked[SENDER]
+        del totals, asked
         # Several shards of a spread word return its total. Their senders keep those from being added up.
-        whole[SENDER] = shard
-        parcels = rare_route.send(asked[SENDER], *whole).to_struct_array()
+        parcels = rare_route.send(senders, *sent_by(whole, shard)).to_struct_array()
         yield pa.record_batch({"sizes": sizes, "parcel": pa.nulls(1, parcels.type)})
         yield pa.record_batch({"sizes": pa.nulls(len(parcels), sizes.type), "parcel": parcels})
 
@@ -293,6 +295,7 @@ def _write_rare_tries(counts: DataFrame, vocabulary: Broadcast, shards: Broadcas
         own, totals = where(own, own[LAST] != ANY_WORD), where(own, own[LAST] == ANY_WORD)
         bigrams, (words, tokens) = ngram_counts.bigrams_of(own), sum_by(own[LAST], own[COUNT])
         unigram = (tokens[np.searchsorted(words, bigrams[LAST])] + PSEUDO_COUNT) / vocabulary.value.total_weight
+        del words, tokens
         parts = ngram_trie.build_trie(own, bigrams, totals, unigram, smoothing, backs_off=False)
         yield _store(parts, shards.value, shard, rare=True)
 

@@ -8,6 +8,8 @@ A table has one row per field and one column per record. ``ANY_WORD`` stands in
     any    middle  any     the same total over the bigrams of a word
 
 ``SENDER`` is the shard that a total comes from, where that shard is to be told apart from the others.
+
+The tables of a whole shard are lists of fields, each in the narrowest type that holds it.
 """
 
 from collections.abc import Iterable, Sequence
@@ -23,6 +25,7 @@ FIRST, MIDDLE, LAST, SENDER, COUNT, SUCCESSORS = FIELDS = range(6)
 ANY_WORD = RARE
 # Short ids sort by middle, first and last word, which compresses well. Odd factors lose no bit of a hash.
 SORT_FACTORS = ((1 << 21) + 1, (1 << 42) + 1, 1, 0x2545F4914F6CDD1D)
+IDS_PER_SEARCH = 1 << 17
 
 Field = np.ndarray | int
 Table = np.ndarray | Sequence[np.ndarray]
@@ -35,7 +38,15 @@ def records(first: Field, middle: Field, last: Field, count: Field, successors:
 
 def add_up(*tables: Table) -> np.ndarray:
     """One record for all that have the same words and sender."""
+    return np.stack(_narrow_sums(*tables), dtype=np.int64)
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """A copy in the narrowest signed type."""
+    return values.astype(np.min_scalar_type(min(int(values.min(initial=0)), -1 - int(values.max(initial=0)))))
 
+
+def _narrow_sums(*tables: Table) -> Table:
     def joined(field: int) -> np.ndarray:
         return np.concatenate([table[field] for table in tables], dtype=np.int64)
 
@@ -43,49 +54,63 @@ def add_up(*tables: Table) -> np.ndarray:
     order = np.argsort(keys)
     keys.sort()
     starts, repeats = run_starts(keys), np.flatnonzero(keys[1:] == keys[:-1])
+    del keys
     one, other = order[repeats], order[repeats + 1]
     if any((values[one] != values[other]).any() for values in map(joined, range(COUNT))):
         # Different records met in one key, so only the slower sort by all fields tells them apart.
         order = np.lexsort([joined(field) for field in range(COUNT)])
         starts = run_starts(*(joined(field)[order] for field in range(COUNT)))
-    sums, leaders = np.empty((len(FIELDS), len(starts)), np.int64), order[starts]
-    for field in range(COUNT):
-        sums[field] = joined(field)[leaders]
-    for field in (COUNT, SUCCESSORS):
-        sums[field] = np.add.reduceat(values[order], starts) if (values := joined(field)).any() else 0
-    return sums
+    del repeats, one, other
+    sums = [_narrow(np.add.reduceat(joined(field)[order], starts)) for field in (COUNT, SUCCESSORS)]
+    leaders = order[starts]
+    del order, starts
+    return [*(_narrow(joined(field)[leaders]) for field in range(COUNT)), *sums]
 
 
-def gather(portions: Iterable[Table]) -> np.ndarray:
+def gather(portions: Iterable[Table]) -> Table:
     """Add counts up as they arrive, so that memory follows the different n-grams and not their frequency."""
     held = [np.zeros((len(FIELDS), 0), np.int64)]
     for portion in portions:
         if len(held) > 1 and sum(len(table[COUNT]) for table in held) > 2 * len(held[0][COUNT]):
-            held = [add_up(*held)]
-        held.append(portion)
-    return add_up(*held)
+            held = [_narrow_sums(*held)]
+        held.append(list(map(_narrow, portion)))
+    return _narrow_sums(*held)
+
 
+def where(table: Table, chosen: np.ndarray) -> Table:
+    return [values.compress(chosen) for values in table]
 
-def where(table: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    return table.compress(chosen, axis=1)
 
+def sent_by(table: Table, sender: int) -> Table:
+    return records(table[FIRST], table[MIDDLE], table[LAST], table[COUNT], table[SUCCESSORS], sender)
 
-def bigrams_of(trigrams: np.ndarray) -> np.ndarray:
+
+def bigrams_of(trigrams: Table) -> Table:
     """Given distinct trigrams, their bigrams. Each counts once for each word seen before it."""
-    return add_up(records(ANY_WORD, trigrams[MIDDLE], trigrams[LAST], 1))
+    return _narrow_sums(records(ANY_WORD, trigrams[MIDDLE], trigrams[LAST], 1))
 
 
-def totals_of(*tables: np.ndarray) -> np.ndarray:
+def totals_of(*tables: Table) -> Table:
     """The total of each context, given distinct n-grams and the totals of any others."""
     successors = [np.where(table[LAST] == ANY_WORD, table[SUCCESSORS], 1) for table in tables]
-    return add_up(*(records(t[FIRST], t[MIDDLE], ANY_WORD, t[COUNT], own) for t, own in zip(tables, successors)))
+    return _narrow_sums(*(records(t[FIRST], t[MIDDLE], ANY_WORD, t[COUNT], own) for t, own in zip(tables, successors)))
 
 
-def look_up(totals: np.ndarray, asked: np.ndarray) -> np.ndarray:
+def look_up(totals: Table, asked: Table) -> Table:
     """The record of ``totals`` for the context of each record of ``asked``."""
     local = LocalIds.of(totals[FIRST], totals[MIDDLE])
-    keys, places = np.unique(local.pairs(totals[MIDDLE], totals[FIRST]), return_index=True)
-    return totals.take(places[places_in(keys, local.pairs(asked[MIDDLE], asked[FIRST]))], axis=1)
+    keys, places = distinct_keys(local.pairs(totals[MIDDLE], totals[FIRST]))
+    found = places[places_in(keys, local.pairs(asked[MIDDLE], asked[FIRST]))]
+    return [values[found] for values in totals]
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order and a place of each, with fewer copies than ``np.unique`` makes."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = run_starts(keys)
+    keys = keys[starts]
+    return keys, order[starts]
 
 
 def places_in(ascending: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -105,16 +130,17 @@ class LocalIds:
 
     @classmethod
     def of(cls, *columns: np.ndarray) -> "LocalIds":
-        hashes = np.sort(np.concatenate([ids[ids < 0] for ids in columns]))
+        hashes = np.sort(np.concatenate([ids[ids < 0] for ids in columns], dtype=np.int64))
         return cls(max(int(ids.max(initial=ANY_WORD)) for ids in columns) + 1, hashes[run_starts(hashes)])
 
     def __getitem__(self, ids: np.ndarray) -> np.ndarray:
         """A word that the shard has no number for becomes ``ANY_WORD``, which is in none of its n-grams."""
-        local = np.where((ids >= 0) & (ids < self.short), ids, ANY_WORD)
+        local = np.where((ids >= 0) & (ids < self.short), ids, np.int64(ANY_WORD))
         if len(self.hashes):
-            rare = np.flatnonzero(ids < 0)
-            ranks = places_in(self.hashes, ids[rare])
-            local[rare] = np.where(self.hashes.take(ranks, mode="clip") == ids[rare], self.short + ranks, ANY_WORD)
+            for first in range(0, len(ids), IDS_PER_SEARCH):
+                rare = first + np.flatnonzero(ids[first : first + IDS_PER_SEARCH] < 0)
+                ranks = places_in(self.hashes, ids[rare])
+                local[rare] = np.where(self.hashes.take(ranks, mode="clip") == ids[rare], self.short + ranks, ANY_WORD)
         return local
 
     def pairs(self, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -27,6 +27,8 @@ from shelfcast.llm.ngram_counts import (
     MIDDLE,
     SUCCESSORS,
     LocalIds,
+    Table,
+    distinct_keys,
     pair_keys,
     places_in,
     split_keys,
@@ -54,17 +56,17 @@ class Smoothing:
 
     def backoff(self, totals: np.ndarray, successors: np.ndarray) -> np.ndarray:
         """The weight that each context leaves to the shorter one."""
-        return (self.discount * successors + self.strength) / (totals + self.strength)
+        return (float(self.discount) * successors + self.strength) / (totals + float(self.strength))
 
     def share(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """The probability that each n-gram has by its own count, given the total of its context."""
-        return (counts - self.discount) / (totals + self.strength)
+        return (counts - float(self.discount)) / (totals + float(self.strength))
 
 
 def build_trie(
-    trigrams: np.ndarray,
-    bigrams: np.ndarray,
-    totals: np.ndarray,
+    trigrams: Table,
+    bigrams: Table,
+    totals: Table,
     unigram: np.ndarray,
     smoothing: Smoothing,
     backs_off: bool = True,
@@ -78,10 +80,10 @@ def build_trie(
     root_total, root_backoff, contexts, context_total, context_backoff = _weights(totals, local, smoothing)
     roots = len(root_total)
 
-    bigram_keys, places = np.unique(local.pairs(bigrams[MIDDLE], bigrams[LAST]), return_index=True)
-    root_of, _ = split_keys(bigram_keys)
-    bigram_gain = smoothing.share(bigrams[COUNT, places], root_total[root_of]) / unigram[places] + root_backoff[root_of]
-    successors = np.bincount(root_of, minlength=roots)
+    bigram_keys, places = distinct_keys(local.pairs(bigrams[MIDDLE], bigrams[LAST]))
+    root_of = split_keys(bigram_keys)[0]
+    bigram_gain = smoothing.share(bigrams[COUNT][places], root_total[root_of]) / unigram[places] + root_backoff[root_of]
+    del root_total
 
     middle = local[trigrams[MIDDLE]]
     context_of = places_in(contexts, pair_keys(middle, local[trigrams[FIRST]]))
@@ -93,25 +95,32 @@ def build_trie(
         gain /= root_backoff[middle] * context_backoff[context_of]
         root_backoff, context_backoff = np.ones(roots), np.ones(len(contexts))
 
+    del context_total, places
+    successors = np.bincount(root_of, minlength=roots)
     trigram_keys = pair_keys(context_of, bigram_of - (np.cumsum(successors) - successors)[middle])
+    del root_of, successors, middle, context_of, bigram_of
     order = np.argsort(trigram_keys)
+    trigram_keys, gain = trigram_keys[order], gain[order]
+    del order
     return {
         "words": np.append(local.short, local.hashes).astype("<i8").tobytes(),
         **_quantise("roots", root_backoff),
         **_encode_level("bigrams", roots, bigram_keys, bigram_gain),
         **_encode_level("contexts", roots, contexts, context_backoff),
-        **_encode_level("trigrams", len(contexts), trigram_keys[order], gain[order]),
+        **_encode_level("trigrams", len(contexts), trigram_keys, gain),
     }
 
 
-def _weights(totals: np.ndarray, local: LocalIds, smoothing: Smoothing) -> tuple[np.ndarray, ...]:
+def _weights(totals: Table, local: LocalIds, smoothing: Smoothing) -> tuple[np.ndarray, ...]:
     """The total and backoff weight of each middle word, then the ascending keys of the contexts with theirs."""
-    keys, places = np.unique(local.pairs(totals[MIDDLE], totals[FIRST]), return_index=True)
-    total, backoff = totals[COUNT, places], smoothing.backoff(totals[COUNT, places], totals[SUCCESSORS, places])
-    middle, first = split_keys(keys)
-    roots, is_root = middle.max(initial=0) + 1, first == ANY_WORD
+    keys, places = distinct_keys(local.pairs(totals[MIDDLE], totals[FIRST]))
+    total = totals[COUNT][places]
+    backoff = smoothing.backoff(total, totals[SUCCESSORS][places])
+    del places
+    roots, is_root = split_keys(keys.max(initial=0))[0] + 1, split_keys(keys)[1] == ANY_WORD
+    middle = split_keys(keys[is_root])[0]
     root_total, root_backoff = np.zeros(roots), np.ones(roots)
-    root_total[middle[is_root]], root_backoff[middle[is_root]] = total[is_root], backoff[is_root]
+    root_total[middle], root_backoff[middle] = total[is_root], backoff[is_root]
     return root_total, root_backoff, keys[~is_root], total[~is_root], backoff[~is_root]
 
 
@@ -123,6 +132,7 @@ def _encode_level(name: str, parents: int, keys: np.ndarray, values: np.ndarray)
     steps = np.diff(labels, prepend=0)
     eldest = pointers[:-1][children > 0]
     steps[eldest] = labels[eldest] + 1
+    del parent_of, labels, children, eldest
     return {
         f"{name}.pointers": elias_fano.encode(pointers),
         f"{name}.labels": elias_fano.encode(np.append(0, np.cumsum(steps))),

@@ -101,6 +101,8 @@ def _portions(parcels: Iterable[dict]) -> Iterator[np.ndarray]:
 
 def _per_address(parcels: DataFrame, handle: Handler, fields: str) -> DataFrame:
     def received(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and Arrow holds on to what it took for the texts of earlier tasks.
+        pa.default_memory_pool().release_unused()
         arrived = (parcel for batch in batches for parcel in batch.to_pylist())
         for address, own in groupby(arrived, itemgetter("address")):
             yield from handle(address, _portions(own))
