@@ -14,6 +14,8 @@ COPIES_PER_CHUNK = 100_000
 MOST_PARTITIONS = 2**24
 # The most 64-bit words of a Bloom filter. With ten million keys, it still turns away nine in ten other rows.
 FILTER_WORDS = 2**20
+# A look-up table up to this size is sent to every executor, which costs far less than shuffling the sales to it.
+MOST_BROADCAST_BYTES = 96 << 20
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -30,6 +32,17 @@ def for_skewed_join(per_key: DataFrame) -> DataFrame:
     return per_key.coalesce(MOST_PARTITIONS)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a look-up table is small enough to broadcast; never in a session that has turned broadcasts off.
+
+    Its rows are measured. Spark itself learns their size only when it has already shuffled the other side of the join.
+    """
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    [size] = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= MOST_BROADCAST_BYTES
+
+
 def join_few(rows: DataFrame, few: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which only a small share of ``rows`` has a partner in ``few``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.rules import broken_rules
 from shelfcast.functions.values import any_missing, any_of, first_that_applies, parse_date
-from shelfcast.operators.keys import undisputed_per_key, union_all
+from shelfcast.operators.keys import fits_broadcast, undisputed_per_key, union_all
 from shelfcast.schemas import PRODUCTS, PROMOTIONS, STORES, InputTable
 
 USABLE = "usable"
@@ -20,6 +20,7 @@ class Masters:
     products: DataFrame
     stores: DataFrame
     promotions: DataFrame
+    is_catalogue_small: bool = False
 
     @classmethod
     def from_raw(cls, products: DataFrame, stores: DataFrame, promotions: DataFrame) -> "Masters":
@@ -29,17 +30,18 @@ class Masters:
             products=usable_rows(products, PRODUCTS),
             stores=usable_rows(stores, STORES),
             promotions=usable_rows(promotions, PROMOTIONS).withColumns(dated).drop(*PROMOTIONS.text_dates),
+            is_catalogue_small=fits_broadcast(products),
         )
 
     def attach_to(self, sales: DataFrame) -> DataFrame:
         """Add the master columns to ``sales``; they are null where an id has no usable row.
 
-        There are no broadcast hints, because the catalogue grows with the business: Spark broadcasts a
-        master if its size allows it, and otherwise shuffles and splits the partitions of hot ids. As every
-        id is unique, Spark also drops each join whose columns the caller never reads.
+        The catalogue grows with the business, so it is broadcast only if it was measured and found small. Otherwise
+        Spark shuffles, and splits the partitions of hot ids. As every id is unique, Spark also drops each join whose
+        columns the caller never reads.
         """
         return (
-            sales.join(self.products, "product_id", "left")
+            sales.join(F.broadcast(self.products) if self.is_catalogue_small else self.products, "product_id", "left")
             .join(self.stores, "store_id", "left")
             .join(self.promotions, "promotion_id", "left")
         )
