@@ -3,8 +3,10 @@
 from pyspark.sql import functions as F
 
 from shelfcast.models.forest import fit_forest
+from shelfcast.operators.forecasting import daily_forecast, series_tails
 from shelfcast.settings import ForestSettings
 from shelfcast.sources.folders import materialize
+from tests.made_up import LAST_DAY
 from tests.shuffling import shuffled
 
 STUMP = ForestSettings(trees=1, max_depth=1)
@@ -15,3 +17,9 @@ def test_training_rows_are_not_shuffled_to_meet_their_products(spark, chain_feat
     rows = materialize(copies.coalesce(1))
     configure("spark.sql.autoBroadcastJoinThreshold", "1")
     assert shuffled(spark, lambda: fit_forest(rows, STUMP))[0] < rows.count() / 4
+
+
+def test_the_days_of_a_forecast_take_no_shuffle(spark, chain_dataset, chain_features, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    forest, tails = fit_forest(chain_features, STUMP), materialize(series_tails(chain_dataset))
+    assert shuffled(spark, daily_forecast(tails, LAST_DAY, forest.predict, 2).collect)[0] == 0
