@@ -22,8 +22,10 @@ from shelfcast.settings import ForestSettings
 from shelfcast.sources.folders import materialize, working_folder
 from shelfcast.sources.shipping import ship_package
 
-# Every portion of rows sends histograms for every node, which is worth it only if it has enough rows.
-LEAST_ROWS_PER_TASK, MOST_ROWS_PER_PORTION = 8_000, 2_000_000
+# Every task sends histograms for every node, which is worth it only if it has enough rows.
+LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 8_000, 8_000_000
+# A task holds so many of its rows in memory at a time.
+MOST_ROWS_PER_PORTION = 2_000_000
 # So many rows fit the processor's cache while they are added to one histogram after the other.
 ROWS_PER_STEP = 16_384
 # The rows of a node lie close together if they are more than one in so many of the stretch that they span.
@@ -113,7 +115,7 @@ def grow_trees(
     bin_counts = np.array([*(len(own) + 1 for own in cuts), *category_counts])
     growth = _Growth(settings, bin_counts, len(cuts), [[Node()] for _ in range(settings.trees)], [0] * settings.trees)
     cores = spark.sparkContext.defaultParallelism
-    tasks = min(ceil(row_count / LEAST_ROWS_PER_TASK), cores * ceil(row_count / MOST_ROWS_PER_PORTION / cores))
+    tasks = min(ceil(row_count / LEAST_ROWS_PER_TASK), cores * ceil(row_count / MOST_ROWS_PER_TASK / cores))
     with working_folder(spark) as work:
         blocks = materialize(_binned_blocks(examples, cuts, bin_counts), work, **BLOCK_LAYOUT).coalesce(tasks)
         for _ in range(settings.max_depth):
@@ -159,10 +161,10 @@ def _portions(batches: Iterator[pa.RecordBatch], bin_counts: np.ndarray) -> Iter
 
 
 def _sum_portions(blocks: DataFrame, shared: Broadcast) -> DataFrame:
-    """For each portion of the rows and each ``tree``, the compressed ``histograms`` of its open nodes."""
+    """For each task and ``tree``, the compressed ``histograms`` of its open nodes over all portions of the task."""
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        growth = shared.value
+        growth, packed = shared.value, {}
         # Rows that are alike in the first splits take like ways down the trees, so they are put side by side.
         leading_slots = Counter(max(nodes[0].slot, 0) for nodes in growth.trees).most_common(LEADING_SLOTS)
         for lots, targets, bins in _portions(batches, growth.bin_counts):
@@ -171,8 +173,12 @@ def _sum_portions(blocks: DataFrame, shared: Broadcast) -> DataFrame:
                 column[:] = column.take(order)
             bundles = bundle_slots(bins)
             for tree in growth.open_trees():
-                sums = _histograms(growth, tree, growth.draws(tree, lots), targets, list(bins), bundles)
-                yield pa.record_batch({"tree": [tree], "histograms": [_pack(sums, growth.settings.min_leaf_rows)]})
+                sums = _figures(_histograms(growth, tree, growth.draws(tree, lots), targets, list(bins), bundles))
+                if tree in packed:
+                    _add_packed(sums, packed[tree])
+                packed[tree] = _pack(sums, growth.settings.min_leaf_rows)
+        for tree, histograms in packed.items():
+            yield pa.record_batch({"tree": [tree], "histograms": [histograms]})
 
     return blocks.mapInArrow(sum_up, "tree long, histograms binary")
 
@@ -238,12 +244,17 @@ def _rows_of_open_nodes(
             waiting += [(node.left, 0, rows.compress(is_left)), (node.left + 1, 0, rows.compress(~is_left))]
 
 
-def _pack(sums: np.ndarray, enough_rows: int) -> bytes:
-    """The rows, weight and total of each filled bin. Rows are counted only as far as the size of a leaf asks for."""
-    is_filled = sums.real > 0
-    filled = sums[is_filled]
-    rows = np.floor(filled.real / ONE_ROW)
-    figures = np.array([np.minimum(rows, enough_rows), filled.real - rows * ONE_ROW, filled.imag])
+def _figures(sums: np.ndarray) -> np.ndarray:
+    """The rows, weight and total that each of the complex ``sums`` holds."""
+    rows = np.floor(sums.real / ONE_ROW)
+    return np.array([rows, sums.real - rows * ONE_ROW, sums.imag])
+
+
+def _pack(sums: np.ndarray, enough_rows: float) -> bytes:
+    """The ``_figures`` of each filled bin. Rows are counted only up to ``enough_rows``."""
+    is_filled = sums[1] > 0
+    rows, weights, totals = sums.compress(is_filled, axis=1)
+    figures = np.array([np.minimum(rows, enough_rows), weights, totals])
     by_byte = figures.view(np.uint8).reshape(-1, 8).T.tobytes()
     return np.packbits(is_filled).tobytes() + pa.compress(by_byte, "zstd", asbytes=True)
 
