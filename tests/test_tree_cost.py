@@ -1,5 +1,6 @@
 """Ways to spare work in growing trees, none of which changes a tree."""
 
+import numpy as np
 import pytest
 
 from shelfcast.models import trees
@@ -26,3 +27,17 @@ def test_a_task_sends_one_set_of_histograms_for_all_its_portions(spark, grow, mo
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
     assert shuffled(spark, lambda: grown.extend(grow(rows, settings)))[0] == settings.trees * settings.max_depth
     assert grown == shared_out
+
+
+@pytest.mark.parametrize("rows, depth", [(20_000, 8), (20_000, 3), (25, 8), (1, 8)])
+def test_subtracting_from_the_parents_gives_the_same_trees(grow, monkeypatch, rows, depth):
+    settings = ForestSettings(trees=6, max_depth=depth)
+    summed_up = grow(rows, settings)
+    monkeypatch.setattr(trees, "LEAST_ROWS_TO_SUBTRACT", 1)
+    assert grow(rows, settings) == summed_up
+
+
+def test_only_the_lighter_child_is_summed_up():
+    nodes = [trees.Node(100, slot=0, goes_left=b"\x01\x00", left=1), trees.Node(90), trees.Node(10)]
+    growth = trees._Growth(ForestSettings(), np.array([2, 3]), 2, [nodes], [1], subtracts=True, depth=1)
+    assert growth.summed(0) == ({1: {0: 0, 1: 2}}, 5)
