@@ -12,3 +12,12 @@ def test_each_task_sums_up_all_inputs_in_one_row(spark):
     scaling = Scaling.learn(rows)
     assert list(scaling.centers.values()) == list(range(24))
     assert list(scaling.scales.values()) == pytest.approx([1, *(factor * (2 / 3) ** 0.5 for factor in range(1, 24))])
+
+
+def test_the_aggregate_over_all_inputs_is_compiled_as_a_whole(spark, monkeypatch, capsys):
+    rows = spark.range(3).selectExpr(*(f"id * {factor} AS input_{factor}" for factor in range(24)))
+    collected, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda table: collected.append(table) or collect(table))
+    Scaling.learn(rows)
+    collected[0].explain()
+    assert "*(1) HashAggregate" in capsys.readouterr().out
