@@ -1,6 +1,8 @@
 """Measuring what a job shuffles, and a chain to measure it on."""
 
+from contextlib import suppress
 from datetime import date, timedelta
+from pathlib import Path
 from random import Random
 from uuid import uuid4
 
@@ -30,3 +32,13 @@ def long_chain(folder, name_bytes: int = 4) -> tuple[str, int]:
     sales = [made_up.sale(day, "S1", product) for day in days for product in made_up.PRICES]
     stores = {STORES: [("S1", Random(1).randbytes(name_bytes).hex(), "Mall", 1.0)]}
     return made_up.write_tables(folder, made_up.tidy_chain(sales) | stores), len(sales)
+
+
+def written_shuffle_files(spark) -> dict[Path, int]:
+    """The size of each shuffle file that the local session has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    sizes = {}
+    for path in (path for folder in folders for path in Path(folder).rglob("shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes

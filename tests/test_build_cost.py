@@ -9,7 +9,7 @@ from shelfcast.schemas import SALES
 from shelfcast.session import shuffle_partitions, size_tasks
 from shelfcast.sources.folders import materialize
 from tests.comparing import assert_same_rows
-from tests.shuffling import long_chain, shuffled
+from tests.shuffling import long_chain, shuffled, written_shuffle_files
 
 
 def test_a_build_shuffles_each_sale_once(spark, tmp_path):
@@ -33,3 +33,10 @@ def test_shuffles_get_more_partitions_as_the_feed_grows(spark):
         size_tasks(session, feed_bytes)
         assert shuffle_partitions(session) == partitions
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+
+
+def test_a_build_leaves_its_shuffle_of_the_sales_to_no_later_stage(spark, tmp_path):
+    folder, _ = long_chain(tmp_path)
+    earlier = written_shuffle_files(spark)
+    _, written = shuffled(spark, lambda: retail_dataset(spark, folder))
+    assert sum(size for path, size in written_shuffle_files(spark).items() if path not in earlier) < written / 2
