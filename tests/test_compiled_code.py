@@ -2,8 +2,10 @@
 
 import pytest
 
+from shelfcast.plans.forecasting.forest import promotion_scenario_forecast
 from shelfcast.plans.workspace import Stage, Workspace
 from shelfcast.session import COMPILED_CODE, running_with
+from tests.made_up import SMALL_FOREST
 
 [METHOD_LIMIT] = COMPILED_CODE
 
@@ -23,3 +25,9 @@ def test_settings_are_taken_back_after_a_failure_and_never_replace_the_owners(sp
     with running_with(session, COMPILED_CODE):
         assert session.conf.get(METHOD_LIMIT) == "30000"
     assert session.conf.get(METHOD_LIMIT) == "30000"
+
+
+def test_a_week_of_forecasts_generates_no_code_that_fails_to_compile(spark, chain_dir, chain_output, configure):
+    configure("spark.sql.codegen.fallback", "false")
+    scenario = promotion_scenario_forecast(spark, chain_dir, chain_output, SMALL_FOREST).collect()
+    assert len({row.date for row in scenario}) == 7
