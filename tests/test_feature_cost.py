@@ -1,7 +1,10 @@
 """What building the feature table shuffles, and where its names come from."""
 
+import pyarrow.parquet as pq
+
 from shelfcast.plans.features.table import feature_table
 from shelfcast.plans.preparation.dataset import retail_dataset
+from shelfcast.settings import Settings
 from tests.shuffling import long_chain, shuffled
 
 
@@ -15,3 +18,11 @@ def test_features_of_an_earlier_dataset_keep_its_names(spark, tmp_path_factory):
     stored = retail_dataset(spark, long_chain(then, name_bytes=4)[0], str(output)).select("store_name").first()
     features = feature_table(spark, long_chain(now, name_bytes=5)[0], str(output))
     assert features.select("store_name").distinct().collect() == [stored]
+
+
+def test_features_with_extra_columns_shuffle_no_names_either(spark, tmp_path):
+    folder, sales = long_chain(tmp_path, name_bytes=2000)
+    feed = pq.read_table(tmp_path / "sales_transaction.parquet")
+    pq.write_table(feed.append_column("booked", feed["qty"]), tmp_path / "sales_transaction.parquet")
+    keeping = Settings(keep_extra_columns=True)
+    assert shuffled(spark, lambda: feature_table(spark, folder, settings=keeping))[1] < 150 * sales
