@@ -6,12 +6,16 @@ scored. Every word has an id of its own: a short one if it is among the commones
 
 A context can have any number of rare successors, so n-grams that end in a rare word lie apart, in rare shards, which
 are cut by that word. The shard of the middle word still has the totals and backoff weights of all its contexts.
+
+A shuffle of all trigrams is larger than the corpus. Tries are therefore written, and texts scored, in waves, each of
+which frees its shuffle files when it ends.
 """
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +47,8 @@ from shelfcast.sources.folders import Location, materialize, scratch_folder, wor
 ID_BYTES = 3
 MOST_SHORT_IDS = (1 << 8 * ID_BYTES) - FIRST_WORD_ID
 NEIGHBOURING_ROWS = 256
+# More waves need less disk, but each reads the stored counts or texts again.
+WAVES = 3
 MODEL_PREFIX, COUNTS_FOLDER, DESCRIPTION_FILE = "trigrams", "token_counts", "description.json"
 MODEL_FORMAT = 2
 SIZES = "shard long, ngrams long, bytes long"
@@ -75,7 +81,7 @@ class Shards:
         return cls(folder, first.astype(np.int32), parts.astype(np.int32), spread)
 
     def route(self, rare: bool = False) -> Route:
-        return Route(int(self.parts[RARE] if rare else (self.first + self.parts).max()))
+        return Route.even(int(self.parts[RARE] if rare else (self.first + self.parts).max()))
 
     def of(self, middle: np.ndarray, other: np.ndarray) -> np.ndarray:
         short_ids, dealt_by = np.where(middle < 0, RARE, middle), np.where(middle < 0, middle, other)
@@ -133,10 +139,13 @@ def train(
         totals = materialize(_totals_of_rare_successors(by_last, shards), work)
         continuations = materialize(_continuations_of_spread_words(by_middle, by_last, shards), work)
         counts = by_middle.union(totals).union(continuations)
-        written = materialize(_write_tries(counts, vocabulary, shards, smoothing), work)
+        waves = shards.value.route().divide(counts, WAVES)
+        written = _one_by_one((_write_tries(wave, vocabulary, shards, smoothing) for wave in waves), work)
         rare_counts = by_last.union(written.where(F.col("parcel").isNotNull()).select("parcel.*"))
+        rare_waves = shards.value.route(rare=True).divide(rare_counts, WAVES)
+        rare_sizes = _one_by_one((_write_rare_tries(wave, vocabulary, shards, smoothing) for wave in rare_waves), work)
         sizes = _finish(written.where(F.col("sizes").isNotNull()).select("sizes.*"), shards.value, rare=False)
-        sizes += _finish(_write_rare_tries(rare_counts, vocabulary, shards, smoothing), shards.value, rare=True)
+        sizes += _finish(rare_sizes, shards.value, rare=True)
     layout = {"vocabulary_size": vocabulary_size, "shard_tokens": shard_tokens}
     stored = {"stored_ngrams": int(sizes[0]), "stored_bytes": int(sizes[1])}
     description = {"format": MODEL_FORMAT, "layout": layout, "sizes": stored}
@@ -166,8 +175,9 @@ def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
     spark, vocabulary = docs.sparkSession, model.vocabulary.value
     with releasing_shuffles(spark), working_folder(spark) as work:
         encoded = materialize(_encode(docs, model.vocabulary), work)
-        by_middle, by_last = (materialize(_score_trigrams(encoded, model.shards, rare), work) for rare in (False, True))
-        in_context = by_middle.union(by_last).groupBy("row").agg(F.sum("units").alias("units"))
+        wave_of_row = F.pmod(F.xxhash64(F.col("row") - F.col("row") % NEIGHBOURING_ROWS), WAVES)
+        waves = (encoded.where(wave_of_row == wave) for wave in range(WAVES))
+        in_context = _one_by_one((_score_trigrams(wave, model.shards) for wave in waves), work)
         rare = (
             encoded.select("row", F.explode("rare_words").alias("word"))
             .join(model.token_counts, "word", "left")
@@ -192,6 +202,11 @@ def score(docs: DataFrame, model: TrigramModel) -> DataFrame:
         return materialize(scores)
 
 
+def _one_by_one(tables: Iterable[DataFrame], work: Location) -> DataFrame:
+    """The rows of all ``tables``. Each is computed by a job of its own, so their shuffles are not held together."""
+    return reduce(DataFrame.union, (materialize(table, work) for table in tables))
+
+
 def _lay_out(folder: Location, vocabulary_size: int, shard_tokens: int) -> tuple[DataFrame, Broadcast, Broadcast]:
     """The stored word counts, and the vocabulary and the shards that follow from them."""
     spark = folder.spark
@@ -338,9 +353,10 @@ def _encode(docs: DataFrame, shared: Broadcast) -> DataFrame:
     return encoded.drop("text").withColumn("row", F.monotonically_increasing_id())
 
 
-def _score_trigrams(encoded: DataFrame, shards: Broadcast, rare: bool) -> DataFrame:
-    """``row`` and ``units``: what the ``rare`` shards, or else the others, add to its log unigram probability."""
-    route = shards.value.route(rare)
+def _score_trigrams(encoded: DataFrame, shards: Broadcast) -> DataFrame:
+    """``row`` and ``units``: what all shards add to its log unigram probability. Rare shards are addressed last."""
+    first_rare = shards.value.route().addresses
+    route = Route.even(first_rare + shards.value.route(rare=True).addresses)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -348,14 +364,13 @@ def _score_trigrams(encoded: DataFrame, shards: Broadcast, rare: bool) -> DataFr
             ids = sum(packed[place::ID_BYTES].astype(np.int32) << 8 * place for place in range(ID_BYTES))
             first, middle, last = trigrams(with_hashes(ids, batch["rare_words"].flatten()), offsets // ID_BYTES)
             rows = batch["row"].to_numpy().repeat(np.diff(offsets) // ID_BYTES + 1)
-            if rare:
-                rows, first, middle, last = [column[last < 0] for column in (rows, first, middle, last)]
-                yield route.send(shards.value.of_rare(last), rows, first, middle, last)
-            else:
-                yield route.send(shards.value.of(middle, first), rows, first, middle, np.where(last < 0, RARE, last))
-
-    def answer(shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        trie = ngram_trie.open_trie(shards.value.file(shard, rare))
+            yield route.send(shards.value.of(middle, first), rows, first, middle, np.where(last < 0, RARE, last))
+            rows, first, middle, last = [column[last < 0] for column in (rows, first, middle, last)]
+            yield route.send(first_rare + shards.value.of_rare(last), rows, first, middle, last)
+
+    def answer(address: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        rare = address >= first_rare
+        trie = ngram_trie.open_trie(shards.value.file(address - first_rare if rare else address, rare))
         for rows, first, middle, last in portions:
             units = trie.score(first, middle, last)
             starts = run_starts(rows)

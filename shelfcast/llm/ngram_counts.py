@@ -52,7 +52,7 @@ def _narrow_sums(*tables: Table) -> Table:
 
     keys = sum(joined(field) * factor for field, factor in enumerate(SORT_FACTORS))
     order = np.argsort(keys)
-    keys.sort()
+    keys = keys[order]
     starts, repeats = run_starts(keys), np.flatnonzero(keys[1:] == keys[:-1])
     del keys
     one, other = order[repeats], order[repeats + 1]

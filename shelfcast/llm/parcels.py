@@ -4,6 +4,7 @@ As Spark rows, such records would weigh many times as much as the text they came
 holds all records that a batch has for one address, column by column.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -35,10 +36,21 @@ class Route:
     addresses: int
     fan_out: int = 512
 
+    @classmethod
+    def even(cls, addresses: int) -> "Route":
+        """As few shuffles as usual, all with one fan-out, so that the first has enough ranges to ``divide`` evenly."""
+        return cls(addresses, math.ceil(addresses ** (1 / len(cls(addresses)._range_widths()))))
+
     def send(self, addresses: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         """Inside a task: the parcels that take each record to its address."""
         return _parcels(np.stack([addresses, *columns], dtype=np.int64), self._range_widths()[0])
 
+    def divide(self, parcels: DataFrame, parts: int) -> list[DataFrame]:
+        """Up to ``parts`` tables that can be received one after another. All records of an address are in one."""
+        width = self._range_widths()[0]
+        firsts = range(0, self.addresses, width)[:parts]
+        return [parcels.where(F.col("address") % (parts * width) == first) for first in firsts]
+
     def receive(self, parcels: DataFrame, handle: Handler, fields: str = PARCEL, divisible: bool = False) -> DataFrame:
         """Call ``handle(address, portions)`` for each address with records. A portion has one row per column sent.
 

@@ -1,7 +1,19 @@
-"""What training a language model holds on disk at one time."""
+"""What training a language model, and scoring with it, holds on disk at one time."""
+
+import random
+
+import numpy as np
+import pyarrow as pa
+import pytest
 
 from shelfcast.llm import language_model
+from shelfcast.llm.batches import prepare_workers
+from shelfcast.llm.parcels import PARCEL, Route
 from shelfcast.session import small_table
+from shelfcast.sources.folders import materialize
+from tests.comparing import rows_of
+from tests.llm.corpus import column, documents, prose
+from tests.shuffling import shuffled
 
 
 def test_no_earlier_shuffle_is_held_while_the_tries_are_written(spark, monkeypatch, capsys):
@@ -11,3 +23,40 @@ def test_no_earlier_shuffle_is_held_while_the_tries_are_written(spark, monkeypat
     assert language_model.train(docs, vocabulary_size=2, shard_tokens=2).stored_ngrams > 0
     plan = capsys.readouterr().out
     assert "FileScan" in plan and "Exchange" not in plan
+
+
+def test_no_job_shuffles_the_trigrams_of_the_whole_corpus(spark, monkeypatch):
+    tables, shuffle_bytes = [], []
+
+    def measured(*arguments):
+        shuffle_bytes.append(shuffled(spark, lambda: tables.append(materialize(*arguments)))[1])
+        return tables[-1]
+
+    monkeypatch.setattr(language_model, "materialize", measured)
+    # Made-up texts of random words, so that hardly any trigram occurs twice.
+    chance, texts, length = random.Random(1), 12_000, 50
+    docs = documents(spark, [prose(chance, length) for _ in range(texts)])
+    model = language_model.train(docs, shard_tokens=100_000)
+    training = max(shuffle_bytes) / (texts * length)
+    shuffle_bytes.clear()
+    assert column(language_model.score(docs, model), "n_known") == [length + 1] * texts
+    scoring = max(shuffle_bytes) / (texts * length)
+    assert training < 2.5 and scoring < 3.5, f"{training:.2f} and {scoring:.2f} bytes a word"
+
+
+@pytest.mark.parametrize("addresses", [2, 24, 513])
+def test_waves_share_the_addresses_evenly_and_split_none(spark, addresses):
+    route = Route.even(addresses)
+
+    def post(numbers):
+        return (route.send(batch["id"].to_numpy() % addresses, batch["id"].to_numpy()) for batch in numbers)
+
+    def add_up(address, portions):
+        yield pa.record_batch({"address": [address], "total": [np.hstack(list(portions)).sum()]})
+
+    prepare_workers(spark)
+    parcels = spark.range(5000, numPartitions=2).mapInArrow(post, PARCEL)
+    waves = [rows_of(route.receive(wave, add_up, "address long, total long")) for wave in route.divide(parcels, 3)]
+    expected = [(address, sum(range(address, 5000, addresses))) for address in range(addresses)]
+    assert sorted(row for wave in waves for row in wave) == expected
+    assert max(map(len, waves)) <= max(1, 0.4 * addresses)
